@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from rowrinse.functions.columns import column
 from rowrinse.functions.text import is_blank
 from rowrinse.operators.cleanse import drop_blank_keys
 from rowrinse.operators.ordering import number_rows
-from rowrinse.operators.skew import join_skewed
+from rowrinse.operators.skew import find_hot_keys, join_skewed
 from rowrinse.sinks.writers import write_parquet
 
 BLANK_CODE = 0
@@ -34,19 +35,25 @@ class CodeTable:
 
         The commonest come first, and ties go by code point.
         """
-        known = self.read()
-        counts = drop_blank_keys(rows, [self.name]).groupBy(column(self.name).alias("value")).count()
-        ranked = number_rows(counts.join(known, "value", "left_anti"), [F.desc("count"), "value"], "rank")
+        known, value = self.read(), column(self.name).alias("value")
+        counts = drop_blank_keys(rows, [self.name]).groupBy(value).count()
+        new = counts.join(known, "value", "left_anti")
+        ranked = number_rows(new, [F.desc("count"), "value"], "rank")
         highest = known.agg(F.coalesce(F.max("code"), F.lit(BLANK_CODE))).scalar()
         codes = ranked.select("value", (F.col("rank") + highest).cast("int").alias("code"))
         write_parquet(codes, storage.join(self.root, f"run-{len(self._runs()) + 1:06d}"))
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``<name>_code``: 0 for a blank value, and null for one never learned."""
-        codes = self.read().toDF("_value", "_code")
-        coded = join_skewed(rows.withColumn("_value", column(self.name)), codes, ["_value"], "left")
-        code = F.when(is_blank(column(self.name)), BLANK_CODE).otherwise(F.col("_code"))
-        return coded.select(*map(column, rows.columns), code.alias(f"{self.name}_code"))
-
     def _runs(self) -> list[str]:
         return storage.finished_folders(self.spark, self.root, "run-*")
+
+
+def with_codes(rows: DataFrame, tables: Iterable[CodeTable]) -> DataFrame:
+    """Add ``<name>_code`` for each table: 0 for a blank value, and null for one never learned."""
+    coded = rows
+    for table in tables:
+        value, codes = column(table.name), table.read().toDF("_value", "_code")
+        common = find_hot_keys(rows.withColumn("_value", value), ["_value"])
+        joined = join_skewed(coded.withColumn("_value", value), codes, ["_value"], "left", common)
+        code = F.when(is_blank(value), BLANK_CODE).otherwise(F.col("_code"))
+        coded = joined.select(*map(column, coded.columns), code.alias(f"{table.name}_code"))
+    return coded

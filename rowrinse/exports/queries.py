@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowrinse.exports.analyst_tables import pseudonymize, spending_summary, with_real_types
-from rowrinse.exports.code_tables import CodeTable
+from rowrinse.exports.code_tables import CodeTable, with_codes
 from rowrinse.exports.samples import sample_by_key
 from rowrinse.operators.cleanse import cleanse
 from rowrinse.operators.versions import split_by_time
@@ -57,7 +56,7 @@ def encode_categories(
     for run in split_by_time(delivered, "landed_at", runs_begin):
         for table in tables:
             table.learn(run)
-    coded = reduce(lambda rows, table: table.encode(rows), tables, delivered)
+    coded = with_codes(delivered, tables)
     return coded.select("txn_id", "category", "category_code", "merchant", "merchant_code")
 
 

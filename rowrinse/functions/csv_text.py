@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rowrinse.functions.text import matches
 
+BYTE_ORDER_MARK = "\ufeff"
 LINE_END = r"\r?\n"
 QUOTED_FIELD = '"(?:[^"]++|"")*+"'
 
@@ -21,7 +22,7 @@ _RECORD = rf'(?:[^"\r\n]++|{QUOTED_FIELD}|\r(?!\n))++'
 
 
 def without_byte_order_mark(body: Column) -> Column:
-    return F.when(body.startswith("﻿"), F.substr(body, F.lit(2))).otherwise(body)
+    return F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
 
 
 def is_well_quoted(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""What users' functions receive and may return. This is the only library code run by workers.
+"""What users' functions receive and may return.
 
 The rules are those of an ordinary PySpark UDF, so functions written for one run unchanged: structs
 arrive as ``Row``, and a result of the wrong Python type becomes null instead of being converted.
@@ -11,26 +11,23 @@ from datetime import date, datetime, timezone
 from decimal import ROUND_HALF_UP, Context, Decimal
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Row
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 Converter = Callable[[Any], Any]
 
 
-def as_argument(value: Any, data_type: T.DataType) -> Any:
-    """A value from an Arrow batch as a function expects it; timestamps are naive, in UTC."""
-    if value is None:
-        return None
-    match data_type:
-        case T.TimestampType():
-            return value.astimezone(timezone.utc).replace(tzinfo=None)
-        case T.ArrayType():
-            return [as_argument(item, data_type.elementType) for item in value]
-        case T.MapType():
-            return {key: as_argument(item, data_type.valueType) for key, item in value}
-        case T.StructType():
-            return Row(**{f.name: as_argument(value[f.name], f.dataType) for f in data_type})
-    return value
+def arguments(values: pa.Array) -> list:
+    """The values of an Arrow batch as a function expects them; timestamps are naive, in UTC."""
+    if pa.types.is_string(values.type):
+        # Several times faster than ``to_pylist``, which makes an Arrow scalar of each value first.
+        return values.to_numpy(zero_copy_only=False).tolist()
+    if not pa.types.is_nested(values.type) and not pa.types.is_timestamp(values.type):
+        return values.to_pylist()
+    data_type = from_arrow_type(values.type, prefer_timestamp_ntz=True)
+    return [_as_argument(value, data_type) for value in values.to_pylist()]
 
 
 def result_converter(data_type: T.DataType) -> Converter:
@@ -65,6 +62,21 @@ def result_converter(data_type: T.DataType) -> Converter:
     raise ValueError(f"A Python function can't return {data_type.simpleString()}")
 
 
+def _as_argument(value: Any, data_type: T.DataType) -> Any:
+    if value is None:
+        return None
+    match data_type:
+        case T.TimestampType():
+            return value.astimezone(timezone.utc).replace(tzinfo=None)
+        case T.ArrayType():
+            return [_as_argument(item, data_type.elementType) for item in value]
+        case T.MapType():
+            return {key: _as_argument(item, data_type.valueType) for key, item in value}
+        case T.StructType():
+            return Row(**{f.name: _as_argument(value[f.name], f.dataType) for f in data_type})
+    return value
+
+
 def _accepting(python_types: type | tuple[type, ...], convert: Converter) -> Converter:
     return lambda value: convert(value) if isinstance(value, python_types) else None
 

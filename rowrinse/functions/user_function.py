@@ -9,10 +9,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
 
 from rowrinse.functions import python_values
-from rowrinse.functions.python_values import as_argument, result_converter
+from rowrinse.functions.python_values import arguments, result_converter
 
 # The converters travel with each task, so workers don't need this library installed.
 cloudpickle.register_pickle_by_value(python_values)
@@ -56,11 +56,7 @@ class UserFunction:
         arrow_type, deterministic = to_arrow_type(data_type), self.deterministic
 
         def call_on_each(values: pa.Array) -> pa.Array:
-            items = values.to_pylist()
-            if pa.types.is_nested(values.type) or pa.types.is_timestamp(values.type):
-                item_type = from_arrow_type(values.type, prefer_timestamp_ntz=True)
-                items = [as_argument(item, item_type) for item in items]
-            return pa.array([call(item) for item in items], arrow_type)
+            return pa.array([call(item) for item in arguments(values)], arrow_type)
 
         def call_on_batch(values: pa.Array) -> pa.Array:
             if deterministic and pa.types.is_string(values.type):

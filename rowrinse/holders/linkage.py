@@ -71,9 +71,9 @@ def link_holders(
 ) -> tuple[DataFrame, LinkageModel]:
     """Score the compared pairs of accounts, with a stored model or with one fitted to them.
 
-    A pair that reaches ``min_probability`` has a ``holder_id``, the smallest account that such pairs
-    connect it to. ``same_ssn`` plays no part in the score: where it is null or false beside a
-    holder, an ssn is missing or wrong.
+    A pair that reaches ``min_probability`` has a ``holder_id``, the smallest account that such
+    pairs connect it to. ``same_ssn`` plays no part in the score: where it is null or false beside
+    a holder, an ssn is missing or wrong.
     """
     profiles, n_accounts = materialize_and_count(holder_profiles(records))
     pairs, n_pairs = materialize_and_count(_compare(_candidate_pairs(profiles), profiles))
@@ -83,7 +83,8 @@ def link_holders(
 
     is_linked = model.probability() >= min_probability
     holders = connected_components(pairs.where(is_linked)).withColumnRenamed("node", "b")
-    scored = join_skewed(pairs, holders, ["b"], "left", find_hot_keys(pairs, ["b"], n_pairs)).select(
+    hubs = find_hot_keys(pairs, ["b"], n_pairs)
+    scored = join_skewed(pairs, holders, ["b"], "left", hubs).select(
         F.col("a").alias("acct_a"),
         F.col("b").alias("acct_b"),
         *AGREEMENTS,
@@ -111,7 +112,8 @@ def holder_profiles(records: DataFrame) -> DataFrame:
         F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*VERSION_ORDER))).alias(name)
         for name in values
     ]
-    return drop_blank_keys(records, ["acct_num"]).withColumns(values).groupBy("acct_num").agg(*latest)
+    versions = drop_blank_keys(records, ["acct_num"]).withColumns(values)
+    return versions.groupBy("acct_num").agg(*latest)
 
 
 def fit_model(patterns: dict[tuple, int], u: list[float], n_all_pairs: int) -> LinkageModel:
@@ -134,7 +136,8 @@ def fit_model(patterns: dict[tuple, int], u: list[float], n_all_pairs: int) -> L
     def share_of(n_matches: float) -> float:
         return (min(n_matches, n_all_pairs) + 1) / (n_all_pairs + 2)
 
-    m, share, by_chance = np.full(len(FIELDS), 0.8), share_of(counts.sum()), likelihoods(np.array(u))
+    by_chance = likelihoods(np.array(u))
+    m, share = np.full(len(FIELDS), 0.8), share_of(counts.sum())
     for _ in range(_FITTING_STEPS):
         if_matched = likelihoods(m)
         seen = counts * share * if_matched / (share * if_matched + (1 - share) * by_chance)

@@ -28,8 +28,10 @@ def holder_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_clusters(read_table(spark, data_dir, "account_records"))
 
 
-def holder_linkage_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn and store how far agreeing details show a shared holder, and score pairs of accounts."""
+def holder_linkage_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Learn and store how far agreeing details show a shared holder, and score account pairs."""
     (model_file,) = output_paths(spark, output, "linkage_model.json")
     pairs, model = link_holders(read_table(spark, data_dir, "account_records"))
     model.save(spark, model_file)

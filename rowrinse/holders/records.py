@@ -41,6 +41,7 @@ def golden_records(records: DataFrame) -> DataFrame:
         "address": is_filled(F.col("address.postcode")),
     }
     recency = F.struct(*VERSION_ORDER)
+    latest = [F.max_by(name, F.when(test, recency)).alias(name) for name, test in is_usable.items()]
     return (
         records.withColumn("ssn", normal_ssn(F.col("ssn")))
         .where(F.col("ssn").isNotNull())
@@ -48,6 +49,6 @@ def golden_records(records: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("record_id").alias("n_records"),
             F.count_distinct(blank_to_null(F.col("acct_num"))).alias("n_accounts"),
-            *[F.max_by(name, F.when(test, recency)).alias(name) for name, test in is_usable.items()],
+            *latest,
         )
     )

@@ -36,7 +36,8 @@ IDENTITY_CLUSTERS = f"""
                 AS value
         FROM {_WITH_NUMBER} WHERE {filled("acct_num")}
     ), links AS (
-        SELECT DISTINCT a.acct_num AS near, b.acct_num AS far FROM claims a JOIN claims b USING (value)
+        SELECT DISTINCT a.acct_num AS near, b.acct_num AS far
+        FROM claims a JOIN claims b USING (value)
     ), reach (acct_num, member) AS (
         SELECT acct_num, acct_num FROM claims
         UNION SELECT acct_num, far FROM reach JOIN links ON member = near

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowrinse import storage
-from rowrinse.functions.columns import row_digest
+from rowrinse.functions.columns import column, row_digest
 from rowrinse.functions.dates import month_of, strict_date
-from rowrinse.operators.cleanse import encode_flag, require_columns, usable_rows
+from rowrinse.operators.cleanse import drop_blank_keys, encode_flag, require_columns, usable_rows
 from rowrinse.plans.stages import Progress, run_stages
 from rowrinse.sinks.writers import replace_partitions, write_parquet, write_partitioned
 from rowrinse.sources.readers import read_stage, stored_schema
@@ -28,6 +28,8 @@ DIGEST = "row_digest"
 MONTH = "trans_month"
 LOAD = "load_no"
 
+_NEEDED_COLUMNS = (*REQUIRED_COLUMNS, "trans_date")
+
 
 def append_load(delivery: DataFrame, table: str, load_no: int) -> None:
     """Add the delivery's unpublished rows in a folder of their own, leaving earlier loads alone.
@@ -101,13 +103,18 @@ def _months(rows: DataFrame) -> list[str]:
 
 
 def _publishable(rows: DataFrame) -> DataFrame:
-    require_columns(rows, [*REQUIRED_COLUMNS, "trans_date"])
-    identity = {DIGEST: row_digest(rows.columns), MONTH: _trans_month()}
-    return encode_flag(usable_rows(rows).withColumns(identity))
+    require_columns(rows, _NEEDED_COLUMNS)
+    return _as_stored(usable_rows(rows))
 
 
 def _unpublished(delivery: DataFrame, published: DataFrame) -> DataFrame:
+    """One shuffle, by digest, drops both the delivery's own repeats and what is published."""
+    require_columns(delivery, _NEEDED_COLUMNS)
     months = _months(delivery.select(_trans_month().alias(MONTH)))
     seen = published.where(F.col(MONTH).isin(months)).select(DIGEST)
-    rows = _publishable(delivery)
-    return rows.join(seen, DIGEST, "left_anti").select(rows.columns)
+    rows = _as_stored(drop_blank_keys(delivery)).dropDuplicates([DIGEST])
+    return rows.join(seen, DIGEST, "left_anti").select([column(name) for name in rows.columns])
+
+
+def _as_stored(rows: DataFrame) -> DataFrame:
+    return encode_flag(rows.withColumns({DIGEST: row_digest(rows.columns), MONTH: _trans_month()}))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from rowrinse.functions.columns import names_where
 
 
-def diff_snapshots(old: DataFrame, new: DataFrame, key: str, ignore: Sequence[str] = ()) -> DataFrame:
+def diff_snapshots(
+    old: DataFrame, new: DataFrame, key: str, ignore: Sequence[str] = ()
+) -> DataFrame:
     """One row per key that was ``added``, ``removed`` or ``changed``, with the structs old and new.
 
     ``changed_columns`` lists the differing columns in table order, apart from those to ``ignore``.
@@ -26,6 +28,6 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: str, ignore: Sequence[st
     return (
         old.select(key, F.struct("*").alias("old"))
         .join(new.select(key, F.struct("*").alias("new")), key, "full")
-        .select(key, change_type.alias("change_type"), differing.alias("changed_columns"), before, after)
+        .withColumns({"change_type": change_type, "changed_columns": differing})
         .where(~in_both | (F.size("changed_columns") > 0))
     )

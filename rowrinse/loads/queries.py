@@ -1,10 +1,12 @@
-"""The service's year of deliveries, loaded period by period as it would have been at the time.
+"""The service's deliveries, loaded period by period as they would have been at the time.
 
-Some queries load a period twice, as happens after a restart, which must change nothing.
+Each query takes its calendar as an argument. Some default calendars name a period twice, as happens
+after a restart, which must change nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -21,6 +23,14 @@ from rowrinse.sinks.snapshots import list_snapshots, publish_snapshot
 from rowrinse.tables import TEXT_COLUMNS, literal_table, read_table
 from rowrinse.workspace import output_paths
 
+_NOVEMBER, _NEW_YEAR = datetime(2024, 11, 1), datetime(2025, 1, 1)
+_RUN_TIMES = (
+    datetime(2024, 9, 30, 23, 59, 59),
+    _NEW_YEAR,
+    datetime(2025, 4, 30, 13, 5, 9),
+    _NEW_YEAR,
+)
+
 
 def cleansed_as_of(delivered: DataFrame, run_time: datetime) -> DataFrame:
     """The standard cleanse of everything that had landed at a UTC time."""
@@ -29,13 +39,15 @@ def cleansed_as_of(delivered: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def publish_run_snapshots(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_times: Sequence[datetime] = _RUN_TIMES,
 ) -> DataFrame:
-    """Publish three standard runs side by side, and list what each stamped folder holds."""
+    """Publish several standard runs side by side, and list what each stamped folder holds."""
     (root,) = output_paths(spark, output, "snapshots")
     delivered = read_table(spark, data_dir, "raw_transactions")
-    autumn, new_year = datetime(2024, 9, 30, 23, 59, 59), datetime(2025, 1, 1)
-    for run_time in (autumn, new_year, datetime(2025, 4, 30, 13, 5, 9), new_year):
+    for run_time in run_times:
         publish_snapshot(cleansed_as_of(delivered, run_time), root, run_time)
     contents = [
         spark.read.parquet(snapshot.path).agg(
@@ -49,28 +61,45 @@ def publish_run_snapshots(
     return reduce(DataFrame.unionByName, contents)
 
 
-def incremental_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append three loads, each adding only unpublished rows, to equal one full standard run."""
+def incremental_append(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    loads_begin: Sequence[datetime] = (_NOVEMBER, datetime(2025, 3, 1)),
+    load_order: Sequence[int] = (1, 2, 2, 3),
+) -> DataFrame:
+    """Append numbered loads, each adding only unpublished rows, to equal one full standard run."""
     (table,) = output_paths(spark, output, "transactions")
-    loads = _periods(spark, data_dir, datetime(2024, 11, 1), datetime(2025, 3, 1))
-    for load_no in (1, 2, 2, 3):
+    loads = _periods(spark, data_dir, loads_begin)
+    for load_no in load_order:
         deliveries.append_load(loads[load_no - 1].select(*TEXT_COLUMNS), table, load_no)
     return deliveries.read_loads(spark, table)
 
 
-def upsert_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge two batches by ``txn_id``, so that each transaction stands once, in its latest version."""
+def upsert_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batches_begin: Sequence[datetime] = (_NEW_YEAR,),
+    batch_order: Sequence[int] = (1, 2, 1),
+) -> DataFrame:
+    """Merge batches by ``txn_id``, so that each transaction stands once, in its latest version."""
     (table,) = output_paths(spark, output, "transactions")
-    first, second = _periods(spark, data_dir, datetime(2025, 1, 1))
-    for batch in (first, second, first):
-        corrections.merge_corrections(batch, table)
+    batches = _periods(spark, data_dir, batches_begin)
+    for batch_no in batch_order:
+        corrections.merge_corrections(batches[batch_no - 1], table)
     return corrections.read_corrected(spark, table)
 
 
-def backfill_late_months(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def backfill_late_months(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    late_from: datetime = datetime(2025, 4, 1),
+) -> DataFrame:
     """Fold the last deliveries into a table published by month, and list the months rewritten."""
     table, stage = output_paths(spark, output, "transactions", "backfill_stage")
-    periods = _periods(spark, data_dir, datetime(2025, 4, 1))
+    periods = _periods(spark, data_dir, [late_from])
     published, late = (rows.select(*TEXT_COLUMNS) for rows in periods)
     deliveries.publish_by_month(published, table)
     before = deliveries.rows_by_month(spark, table)
@@ -83,13 +112,19 @@ def backfill_late_months(spark: SparkSession, data_dir: str, output: str | None
     return literal_table(spark, lines, schema)
 
 
-def snapshot_diff(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def snapshot_diff(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    earlier: datetime = _NOVEMBER,
+    later: datetime = datetime(2025, 5, 1),
+) -> DataFrame:
     """Publish the open accounts at two times, and list those added, removed or changed between."""
     (root,) = output_paths(spark, output, "snapshots")
     records = read_table(spark, data_dir, "account_records")
     old, new = (
         publish_snapshot(open_accounts_at(records, moment), root, moment)
-        for moment in (datetime(2024, 11, 1), datetime(2025, 5, 1))
+        for moment in (earlier, later)
     )
     return diff_snapshots(old, new, "acct_num", ignore=VERSION_ORDER).select(
         "acct_num",
@@ -100,15 +135,20 @@ def snapshot_diff(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
-def account_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def account_history(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    recent_from: datetime = _NOVEMBER,
+) -> DataFrame:
     """Periods of credit limit and active state, from recent versions and then the older ones."""
     (table,) = output_paths(spark, output, "history")
     records = read_table(spark, data_dir, "account_records")
-    older, recent = split_by_time(records, "updated_at", [datetime(2024, 11, 1)])
+    older, recent = split_by_time(records, "updated_at", [recent_from])
     for export in (recent, older):
         history.merge_into_history(export, table)
     return history.read_history(spark, table)
 
 
-def _periods(spark: SparkSession, data_dir: str, *cuts: datetime) -> list[DataFrame]:
+def _periods(spark: SparkSession, data_dir: str, cuts: Sequence[datetime]) -> list[DataFrame]:
     return split_by_time(read_table(spark, data_dir, "raw_transactions"), "landed_at", cuts)

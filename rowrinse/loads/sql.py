@@ -76,7 +76,8 @@ ACCOUNT_CHANGES = f"""
         END AS change_type,
         CASE WHEN change_type = 'changed' THEN {_DIFFERING} ELSE [] END AS changed_columns,
         a.record_id AS old_record_id, b.record_id AS new_record_id
-    FROM {_open_accounts("2024-11-01")} a FULL JOIN {_open_accounts("2025-05-01")} b USING (acct_num)
+    FROM {_open_accounts("2024-11-01")} a
+    FULL JOIN {_open_accounts("2025-05-01")} b USING (acct_num)
     WHERE change_type <> 'changed' OR len(changed_columns) > 0
 """
 

@@ -79,9 +79,10 @@ def learn_rules(transactions: DataFrame) -> DataFrame:
             F.try_divide(F.sum(n * (n - 1.0)), F.sum(n) - 1).alias("n_consistent"),
         )
     )
-    consistency = F.try_divide(F.sum("n_consistent"), F.sum(F.when(F.col("n_seen") > 1, F.col("n_seen"))))
+    n_recurring = F.sum(F.when(F.col("n_seen") > 1, F.col("n_seen")))
+    consistency = F.zeroifnull(F.round(F.try_divide(F.sum("n_consistent"), n_recurring), 6))
     # One row for each of the five kinds.
-    kinds = F.broadcast(cues.groupBy("kind").agg(F.zeroifnull(F.round(consistency, 6)).alias("prior")))
+    kinds = F.broadcast(cues.groupBy("kind").agg(consistency.alias("prior")))
     right = F.col("n_right") - 1 + PRIOR_STRENGTH * F.col("prior")
     confidence = right / (F.col("n_seen") - 1 + PRIOR_STRENGTH)
     return cues.join(kinds, "kind").select(*_CUE, "category", confidence.alias("confidence"))

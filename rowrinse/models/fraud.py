@@ -93,6 +93,8 @@ def evaluate(scored: DataFrame) -> FraudQuality:
     test = scored.where(F.col("data_split") == "test")
     label = F.col("fraud_label")
     squared_error = (F.col("score") - label) ** 2
-    n_rows, n_frauds, brier = test.agg(F.count("*"), F.count_if(label == 1), F.avg(squared_error)).first()
+    totals = test.agg(F.count("*"), F.count_if(label == 1), F.avg(squared_error))
+    n_rows, n_frauds, brier = totals.first()
     roc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="fraud_label")
-    return FraudQuality(n_rows, n_frauds, roc.evaluate(test) if 0 < n_frauds < n_rows else None, brier)
+    area = roc.evaluate(test) if 0 < n_frauds < n_rows else None
+    return FraudQuality(n_rows, n_frauds, area, brier)

@@ -17,7 +17,7 @@ TEST_FROM = datetime(2025, 2, 1)
 def fraud_score_model(
     spark: SparkSession, data_dir: str, output: str | None = None, test_from: datetime = TEST_FROM
 ) -> DataFrame:
-    """Learn from the earlier verdicts, score every transaction, and report on the later verdicts."""
+    """Learn from the earlier verdicts, score every transaction, and report on the later ones."""
     model_path, scores_path, report = output_paths(spark, output, "model", "scores", "quality.json")
     features = fraud.transaction_features(read_table(spark, data_dir, "raw_transactions"))
     reviews = read_table(spark, data_dir, "fraud_reviews")

@@ -60,7 +60,7 @@ def link_sharers(claims: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the undirected edges ``a``-``b``, with its ``component`` and that one's size.
+    """Each ``node`` of the undirected edges ``a``-``b``, with its ``component`` and its ``size``.
 
     A component is named by its smallest node. A node linked only to itself is left out.
 
@@ -82,7 +82,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = _relabel(leaders, "leader", labels, find_hot_keys(leaders, ["leader"], n_nodes))
     labels, n_nodes = materialize_and_count(labels)
 
-    groups = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    groups = labels.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     giants = find_hot_keys(labels, ["leader"], n_nodes)
     return join_skewed(labels, groups, ["leader"], hot_keys=giants).drop("leader")
 

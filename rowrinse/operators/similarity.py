@@ -10,7 +10,7 @@ again in the same way on the parts in which its texts may differ. No match is ev
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations, product
 from typing import NamedTuple
 
@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowrinse.functions.columns import all_of
-from rowrinse.operators.skew import join_skewed
+from rowrinse.operators.skew import hot_among, join_skewed
 from rowrinse.workspace import materialize, materialize_and_count
 
 MAX_EDITS = 2
 SEGMENTS = 4
+# Filing a text makes about this many rows, so a smaller block is cheaper to compare unfiled.
+SMALL_BLOCK = 30
 CROWDED_BUCKET = 200
 
 
@@ -78,19 +80,19 @@ def _candidates(entries: DataFrame, probes: DataFrame, growths: Sequence[int]) -
     """Pairs of an entry and a probe that share a bucket, after cutting up the crowded buckets."""
     unedited = [_Layout(*pair, 0, 0) for pair in combinations(range(SEGMENTS), 2)]
     edited = [layout for layout in _edited_layouts() if layout.growth in growths]
-    found = []
+    found, limit = [], SMALL_BLOCK
     while True:
-        entries, probes = _refile(entries, unedited), _refile(probes, edited)
         # Texts that can differ in only two characters all match, so cutting them gains nothing.
         sizes = entries.where(F.length("rest") > MAX_EDITS).groupBy("bucket").count()
-        crowded, n_crowded = materialize_and_count(
-            sizes.where(F.col("count") > CROWDED_BUCKET).select("bucket")
-        )
+        crowded, n_crowded = materialize_and_count(sizes.where(F.col("count") > limit))
         if not n_crowded:
             return reduce(DataFrame.unionByName, found, _pair_up(entries, probes))
-        found.append(_pair_up(entries.join(crowded, "bucket", "left_anti"), probes))
-        entries = materialize(entries.join(crowded, "bucket", "left_semi"))
-        probes = materialize(probes.join(crowded, "bucket", "left_semi"))
+        hot = hot_among(crowded, ["bucket"], "count")
+        sift = partial(join_skewed, lookup=crowded, keys=["bucket"], hot_keys=hot)
+        found.append(_pair_up(sift(entries, how="left_anti"), probes))
+        entries = _refile(materialize(sift(entries, how="left_semi")), unedited)
+        probes = _refile(materialize(sift(probes, how="left_semi")), edited)
+        limit = CROWDED_BUCKET
 
 
 def _pair_up(entries: DataFrame, probes: DataFrame) -> DataFrame:

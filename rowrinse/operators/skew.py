@@ -13,7 +13,7 @@ HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 2_000
 
 _SIGHTINGS_OF_HOT_KEY = 100
-_COPIES_PER_CHUNK = 10_000
+_COPIES_PER_CHUNK = 50_000
 _SALT = "_salt"
 
 
@@ -47,7 +47,7 @@ def join_skewed(
     how: str = "inner",
     hot_keys: Sequence[int] | None = None,
 ) -> DataFrame:
-    """An inner or left join of rows, whose keys may be hot, to a table with few rows per key.
+    """An inner, left, semi or anti join of rows with hot keys to a table with few rows per key.
 
     The rows of a hot key are salted with the number of the partition that they come from, which
     spreads even exact copies and is the same when a task is retried. Only the lookup rows of hot

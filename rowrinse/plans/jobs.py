@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,7 +80,8 @@ def load_dataset(spark: SparkSession, stage: str, destination: Dataset) -> None:
     write_table(rows, destination.location, destination.format, **destination.options)
 
 
-def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
+def require_apart(spark: SparkSession, input_path: str, *output_paths: str) -> None:
     """Spark empties an output before it reads the input, so an overlap would destroy the data."""
-    if storage.overlaps(spark, input_path, output_path):
-        raise ValueError(f"{output_path} can't be written from {input_path}: the two overlap")
+    for first, second in combinations([input_path, *output_paths], 2):
+        if storage.overlaps(spark, first, second):
+            raise ValueError(f"{second} can't be written, because it overlaps {first}")

@@ -17,7 +17,7 @@ from rowrinse.workspace import output_paths
 def transform_configured_stage(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stage the transactions through three entries that build on each other, ending in birth years."""
+    """Stage the transactions through three entries that build on each other to get birth years."""
     return _transform_transactions(spark, data_dir, "birth_year", output)
 
 
@@ -41,7 +41,9 @@ def udf_nested_types(spark: SparkSession, data_dir: str, output: str | None = No
     return _with_settings_listed(write_parquet(_apply(texts, "nested_types"), stage))
 
 
-def dedup_rows_with_maps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def dedup_rows_with_maps(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store each account's distinct sets of settings, whatever order they were written in."""
     (table,) = output_paths(spark, output, "settings")
     texts = read_table(spark, data_dir, "account_records").select("acct_num", "prefs")

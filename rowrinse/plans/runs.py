@@ -1,7 +1,7 @@
 """Whole runs from a raw source to a published destination, in one Spark application.
 
 A staged run writes the extracted and the transformed rows as Parquet, so that it can be inspected
-and continued. An unstaged run is a single plan that reads once and writes once.
+and continued. An unstaged run is a single plan that parses the source once and writes once.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ from rowrinse.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
+# Tells a destination that lies inside its own source from the raw files around it.
+OUTPUT_MARKER = "_PUBLISHED"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -48,9 +51,9 @@ class Run:
         return storage.overlaps(self.spark, self.source.location, self.destination.location)
 
     def run_unstaged(self) -> None:
-        source, destination = self.source, self.destination
-        jobs.require_apart(self.spark, source.location, destination.location)
-        rows = self.change(read_source(self.spark, source.location, source.format, **source.options))
+        spark, source, destination = self.spark, self.source, self.destination
+        jobs.require_apart(spark, source.location, destination.location)
+        rows = self.change(read_source(spark, source.location, source.format, **source.options))
         write_table(rows, destination.location, destination.format, **destination.options)
 
     def run_staged(self, root: str, resume: bool = False, until: str | None = None) -> None:
@@ -68,15 +71,36 @@ class Run:
             log.warning("Finishing the interrupted load of %s", self.destination.location)
             resume = True
 
-        extracted, transformed = (storage.join(folder, name) for name in ("extracted", "transformed"))
-        own_output = self.destination.location
+        extracted = storage.join(folder, "extracted")
+        transformed = storage.join(folder, "transformed")
         stages = {
-            "extract": lambda: jobs.extract_dataset(spark, self.source, extracted, own_output),
+            "extract": lambda: self._extract(extracted),
             "transform": lambda: jobs.transform_stage(spark, extracted, self.change, transformed),
-            "load": lambda: jobs.load_dataset(spark, transformed, self.destination),
+            "load": lambda: self._load(transformed),
         }
         run_stages(progress, stages, resume, until)
 
+    def _extract(self, stage: str) -> None:
+        """Earlier output inside the source is left out, or every run would add its rows again."""
+        output = self.destination.location
+        if not (self._publishes_inside_source() and storage.exists(self.spark, output)):
+            jobs.extract_dataset(self.spark, self.source, stage)
+        elif storage.exists(self.spark, storage.join(output, OUTPUT_MARKER)):
+            jobs.extract_dataset(self.spark, self.source, stage, leave_out=output)
+        else:
+            raise ValueError(f"{output} is part of the source, and no earlier run's output")
+
+    def _load(self, stage: str) -> None:
+        jobs.load_dataset(self.spark, stage, self.destination)
+        if self._publishes_inside_source():
+            marker = storage.join(self.destination.location, OUTPUT_MARKER)
+            storage.write_text(self.spark, marker, "")
+
+    def _publishes_inside_source(self) -> bool:
+        spark, source, output = self.spark, self.source.location, self.destination.location
+        is_within = storage.contains(spark, source, output)
+        return is_within and not storage.contains(spark, output, source)
+
 
 def run_standard(
     spark: SparkSession,
@@ -93,6 +117,7 @@ def run_standard(
     Calling it again with the same time and ``stage_root`` continues a run that stopped, or replaces
     the snapshot of one that finished. Without a ``stage_root`` the stages end with the application.
     """
+    _require_stages_to_stop_at(staged, until)
     snapshot = snapshot_path(output_root, run_time or datetime.now(timezone.utc))
     run = Run(spark, Dataset(source_path, "csv"), cleanse, Dataset(snapshot, "parquet"))
     jobs.require_apart(spark, source_path, snapshot)
@@ -120,6 +145,7 @@ def run_configured(
     The whole spec is checked, and its functions found, before any data is read. ``cleanse_first``
     applies the standard cleanse before the spec's entries. Returns the destination.
     """
+    _require_stages_to_stop_at(staged, until)
     spec = Spec.load(spark, config_path)
     rewrite = jobs.spec_transform(spec)
 
@@ -141,3 +167,8 @@ def folder_name(text: str) -> str:
     """Text from a user as the name of exactly one folder, with no special meaning in a path."""
     name = quote(text, safe="=")
     return name if name.strip(".") else name.replace(".", "%2E") or "%"
+
+
+def _require_stages_to_stop_at(staged: bool, until: str | None) -> None:
+    if until and not staged:
+        raise ValueError(f"An unstaged run can't stop after {until}")

@@ -66,7 +66,7 @@ class Spec:
     def __init__(self, text: str):
         try:
             self._document = yaml.safe_load(text)
-        except (yaml.YAMLError, ValueError) as error:
+        except (yaml.YAMLError, ValueError, RecursionError) as error:
             raise SpecError(f"The spec is not valid YAML: {error}") from error
 
     @classmethod
@@ -89,7 +89,7 @@ class Spec:
     def owners(self) -> tuple[str, ...]:
         """Whom to tell about the spec's runs."""
         owners = _value(self._document, "dataSource", dict).get("owner") or []
-        return tuple(map(str, owners if isinstance(owners, list) else [owners]))
+        return tuple(map(_text, owners if isinstance(owners, list) else [owners]))
 
     def _dataset(self, location_key: str, format_key: str, options_key: str) -> Dataset:
         section = _value(self._document, "dataSource", dict)
@@ -107,7 +107,7 @@ def parse_return_type(name: object) -> T.DataType:
     Examples of the latter are ``array<string>``, ``struct<a:int>`` and ``decimal(12,2)``.
     """
     # YAML reads an unquoted null as no value at all.
-    text = "null" if name is None else str(name)
+    text = "null" if name is None else _text(name)
     if text in SCALAR_TYPES:
         return SCALAR_TYPES[text]
     if text.replace(" ", "") in ("array", "map", "struct", "struct<>"):
@@ -126,13 +126,18 @@ def _entry(item: object) -> Entry:
         raise SpecError(f"The entry for {function_name} has no returnType")
     return Entry(
         function_name=function_name,
-        package=str(item["udfFile"]) if item.get("udfFile") else None,
+        package=_text(item["udfFile"]) if item.get("udfFile") else None,
         return_type=parse_return_type(item["returnType"]),
-        features=tuple(map(str, _value(item, "features", list))),
+        features=tuple(map(_text, _value(item, "features", list))),
         deterministic=item.get("deterministic") is True,
     )
 
 
+def _text(value: object) -> str:
+    """A scalar as text. Collections aren't spelt out, as a few YAML aliases can make them huge."""
+    return f"<{type(value).__name__}>" if isinstance(value, (list, tuple, dict)) else str(value)
+
+
 def _value(section: object, key: str, kind: type, default: Any = _REQUIRED) -> Any:
     value = section.get(key) if isinstance(section, dict) else None
     if value is None or value == "":

@@ -81,7 +81,7 @@ class Tenant:
 
 
 def list_tenants(specs: DataFrame) -> list[Tenant]:
-    """The tenants of a spec table. It holds one line of configuration each, and none of their data."""
+    """The tenants of a spec table, which holds one line of configuration each and no data."""
     return [Tenant(*row) for row in specs.select("tenant_id", "user_prefix", "spec_yaml").collect()]
 
 

@@ -11,11 +11,18 @@ from rowrinse.functions.amounts import strict_amount
 from rowrinse.functions.columns import column, names_where
 from rowrinse.functions.dates import month_of, sanitizer_verdict, strict_date, strict_timestamp
 from rowrinse.functions.text import all_filled
-from rowrinse.operators.cleanse import FLAG_COLUMN, drop_blank_keys, flag, usable_rows
+from rowrinse.operators.cleanse import (
+    FLAG_COLUMN,
+    distinct_rows,
+    drop_blank_keys,
+    flag,
+    usable_rows,
+)
 from rowrinse.operators.ordering import with_previous
-from rowrinse.operators.skew import find_hot_keys
+from rowrinse.operators.skew import find_hot_keys, hot_among, join_skewed
 from rowrinse.quality.profiles import cells
 from rowrinse.tables import DATE_COLUMNS, KEY_COLUMNS, TEXT_COLUMNS
+from rowrinse.workspace import materialize
 
 
 def audit_dates(delivered: DataFrame, names: Sequence[str] = DATE_COLUMNS) -> DataFrame:
@@ -59,11 +66,17 @@ def audit_gender_encoding(rows: DataFrame) -> DataFrame:
 
 
 def conflicting_versions(rows: DataFrame, key: str = "txn_id") -> DataFrame:
-    """The ids that survive the standard cleanse in several versions, and the columns that differ."""
+    """The ids that survive the standard cleanse in several versions, and the columns that differ.
+
+    Most ids occur once. A count over the keys alone rules them out before whole rows are compared.
+    """
+    identified = drop_blank_keys(rows, [key, *KEY_COLUMNS])
+    repeated = materialize(identified.groupBy(key).count().where(F.col("count") > 1))
+    hot_ids = hot_among(repeated, [key], "count")
+    versions = distinct_rows(join_skewed(identified, repeated, [key], "left_semi", hot_ids))
     differing = names_where({name: _varies(column(name)) for name in rows.columns if name != key})
     return (
-        usable_rows(rows, [key, *KEY_COLUMNS])
-        .groupBy(key)
+        versions.groupBy(key)
         .agg(F.count("*").alias("n_versions"), differing.alias("differing"))
         .where(F.col("n_versions") > 1)
     )
@@ -143,8 +156,9 @@ def double_charges(rows: DataFrame, within_seconds: int = 120) -> DataFrame:
     charges = parsed.where(all_filled(["txn_id", "acct_num", "merchant"])).dropna().distinct()
     previous = {"prev_txn_id": "txn_id", "prev_ts": "trans_ts"}
     gap = F.timestamp_diff("SECOND", "prev_ts", "trans_ts")
+    common_charges = find_hot_keys(parsed, alike)
     return (
-        with_previous(charges, alike, ["trans_ts", "txn_id"], previous, find_hot_keys(parsed, alike))
+        with_previous(charges, alike, ["trans_ts", "txn_id"], previous, common_charges)
         .where((F.col("prev_txn_id") != F.col("txn_id")) & (gap <= within_seconds))
         .select(*parsed.columns, "prev_txn_id", gap.cast("int").alias("gap_seconds"))
     )

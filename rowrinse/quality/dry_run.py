@@ -13,6 +13,7 @@ from rowrinse.operators.rewrite import Rewrite, rewrite_columns
 from rowrinse.tables import literal_table
 
 _FEATURE = ["entry_no", "feature"]
+_LISTED_SCHEMA = "entry_no int, feature string, skipped boolean"
 
 
 def dry_run(rows: DataFrame, rewrites: Sequence[Rewrite]) -> DataFrame:
@@ -43,7 +44,7 @@ def dry_run(rows: DataFrame, rewrites: Sequence[Rewrite]) -> DataFrame:
             F.count_distinct("after").alias("distinct_after"),
         )
     )
-    listed = literal_table(rows.sparkSession, features, "entry_no int, feature string, skipped boolean")
+    listed = literal_table(rows.sparkSession, features, _LISTED_SCHEMA)
     return listed.join(measured, _FEATURE, "left").fillna(0)
 
 

@@ -38,7 +38,8 @@ def publish_through_gate(
     )
 
     busy_days = hot_among(verdicts, TENANT_DAY, "n_rows")
-    judged = join_skewed(rows, verdicts.select(*TENANT_DAY, "passed"), TENANT_DAY, "inner", busy_days)
+    outcomes = verdicts.select(*TENANT_DAY, "passed")
+    judged = join_skewed(rows, outcomes, TENANT_DAY, hot_keys=busy_days)
     write_parquet(judged.where(~F.col("passed")).select(delivered.columns), holding_path)
     admitted = judged.where("passed").select(rows.columns).drop("landed_at")
     published = write_parquet(cleanse(admitted), published_path)

@@ -12,6 +12,7 @@ from rowrinse.functions.dates import strict_date
 from rowrinse.functions.text import all_filled, is_blank, is_filled, matches, shape
 from rowrinse.operators.cleanse import COPIES, FLAG_COLUMN, count_copies, flag
 from rowrinse.tables import KEY_COLUMNS, literal_table
+from rowrinse.workspace import materialize
 
 MIN_FITTING_PERCENT = 95
 
@@ -70,14 +71,17 @@ def profile_shapes(delivered: DataFrame, names: Sequence[str]) -> DataFrame:
         .groupBy("column_name", shape(F.col("value")).alias("shape"), "tenant_id")
         .agg(F.count("*").alias("n_rows"), F.min("landed_at").alias("first_landed"))
     )
-    shapes = by_tenant.groupBy("column_name", "shape").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("*").alias("n_tenants"),
-        F.min("first_landed").alias("first_landed"),
+    shapes = materialize(
+        by_tenant.groupBy("column_name", "shape").agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_tenants"),
+            F.min("first_landed").alias("first_landed"),
+        )
     )
-    counts = F.array(*[F.count(column(name)) for name in names])
-    n_values = delivered.agg(F.map_from_arrays(F.lit(list(names)), counts)).scalar()
-    return shapes.withColumn("row_share", F.col("n_rows") / n_values[F.col("column_name")])
+    # One row for each of the named columns.
+    totals = F.broadcast(shapes.groupBy("column_name").agg(F.sum("n_rows").alias("n_values")))
+    share = (F.col("n_rows") / F.col("n_values")).alias("row_share")
+    return shapes.join(totals, "column_name").select(*shapes.columns, share)
 
 
 def suggest_types(rows: DataFrame) -> DataFrame:

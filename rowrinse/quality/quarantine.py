@@ -74,7 +74,8 @@ def rewrite_or_quarantine(
             attempted = attempted.withColumns({name: outcome["result"], "_failure": first_failure})
 
     failed = failure.isNotNull()
-    settled = materialize(attempted.drop("_outcome").withColumn("_original", F.when(failed, original)))
+    needed = attempted.drop("_outcome").withColumn("_original", F.when(failed, original))
+    settled = materialize(needed)
     succeeded = settled.where(~failed).drop("_original", "_failure")
     rejected = settled.where(failed).select("_original.*", "_failure.*")
     return write_parquet(succeeded, published_path), write_parquet(rejected, quarantine_path)

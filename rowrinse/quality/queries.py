@@ -24,7 +24,9 @@ def cleanse_with_quarantine(
     return cleanse_or_quarantine(read_transactions(spark, data_dir), *paths)
 
 
-def udf_error_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def udf_error_quarantine(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run two strict user functions, quarantining the rows on which either raises an error."""
     paths = output_paths(spark, output, "published", "quarantine")
     rewrites = example_rewrites(spark, "strict_numbers")
@@ -40,7 +42,9 @@ def run_reconciliation(spark: SparkSession, data_dir: str, output: str | None =
     return publish_and_reconcile(read_transactions(spark, data_dir), snapshot)
 
 
-def quality_gate_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quality_gate_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the tenant days with at most a fifth of their keys blank, and hold back the rest."""
     paths = output_paths(spark, output, "published", "held")
     return publish_through_gate(_delivered(spark, data_dir), *paths)
@@ -88,7 +92,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The formats in which keys, dates and amounts arrive, which say what functions a spec needs."""
+    """The formats in which keys, dates and amounts arrive, to choose a spec's functions by."""
     formatted = ["acct_num", "ssn", "trans_date", "trans_time", "dob", "amt"]
     return profiles.profile_shapes(_delivered(spark, data_dir), formatted)
 
@@ -98,8 +102,10 @@ def suggest_return_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.suggest_types(read_table(spark, data_dir, "statement_uploads"))
 
 
-def approx_distinct_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each tenant's distinct accounts and transactions per month and to date, from stored sketches."""
+def approx_distinct_keys(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each tenant's distinct accounts and transactions per month and to date, from sketches."""
     (path,) = output_paths(spark, output, "key_summaries")
     summaries = write_parquet(sketches.summarize_keys(_delivered(spark, data_dir)), path)
     return sketches.estimate_keys(summaries)

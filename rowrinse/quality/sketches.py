@@ -45,7 +45,8 @@ def estimate_keys(summaries: DataFrame) -> DataFrame:
     A month may have several summaries, say one for each delivery.
     """
     months = summaries.groupBy(*_TENANT_MONTH).agg(
-        F.sum("n_rows").alias("n_rows"), *[F.hll_union_agg(name).alias(name) for name in COUNTED_KEYS]
+        F.sum("n_rows").alias("n_rows"),
+        *[F.hll_union_agg(name).alias(name) for name in COUNTED_KEYS],
     )
     so_far = Window.partitionBy("tenant_id").orderBy("landed_month")
     return months.select(

@@ -63,7 +63,8 @@ RECONCILIATION = f"""
 GATE_VERDICTS = f"""
     SELECT tenant_id, landed_at::DATE AS landed_day, count(*) AS n_rows,
         count(*) FILTER (NOT {HAS_KEYS}) AS n_blank, 5 * n_blank <= n_rows AS passed,
-        CASE WHEN passed THEN count(DISTINCT [{TEXTS}]) FILTER ({HAS_KEYS}) ELSE 0 END AS n_published
+        CASE WHEN passed THEN count(DISTINCT [{TEXTS}]) FILTER ({HAS_KEYS}) ELSE 0 END
+            AS n_published
     FROM raw_transactions GROUP BY 1, 2
 """
 
@@ -202,7 +203,8 @@ SUGGESTED_TYPES = f"""
     SELECT column_name, count(*) FILTER ({filled("value")}) AS n_values,
         count(*) FILTER ({upper_ascii("value")} IN ('TRUE', 'FALSE')) AS n_boolean,
         count(*) FILTER (regexp_full_match(value, '-?(0|[1-9][0-9]{{0,8}})')) AS n_int,
-        count(*) FILTER (regexp_full_match(value, '-?(0|[1-9][0-9]{{0,8}})([.][0-9]+)?')) AS n_double,
+        count(*) FILTER (regexp_full_match(value, '-?(0|[1-9][0-9]{{0,8}})([.][0-9]+)?'))
+            AS n_double,
         count({strict_date("value")}) AS n_date,
         CASE
             WHEN n_values = 0 THEN 'string'

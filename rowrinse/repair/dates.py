@@ -21,8 +21,10 @@ def repair_date_columns(rows: DataFrame, names: Sequence[str] = DATE_COLUMNS) ->
     selected = []
     for name in rows.columns:
         text, day = column(name), column(f"_{name}")
-        is_date = name in names
-        selected += [day.alias(name), _status(text, day).alias(f"{name}_status")] if is_date else [text]
+        if name in names:
+            selected += [day.alias(name), _status(text, day).alias(f"{name}_status")]
+        else:
+            selected.append(text)
     return repaired.select(selected)
 
 

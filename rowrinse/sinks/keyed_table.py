@@ -69,7 +69,8 @@ class KeyedTable:
 
     def _has_room_for_changes(self, live: Sequence[str]) -> bool:
         full, *changes = (storage.size_in_bytes(self.spark, folder) for folder in live)
-        return len(changes) < self.max_change_folders and sum(changes) < self.max_change_share * full
+        are_few = len(changes) < self.max_change_folders
+        return are_few and sum(changes) < self.max_change_share * full
 
     def _missing(self) -> list[str]:
         raise FileNotFoundError(f"Nothing has been merged into {self.root} yet")

@@ -59,9 +59,12 @@ def write_partitioned(rows: DataFrame, path: str, folders: Sequence[str]) -> Non
     """Replace a Parquet table that has one ``key=value`` folder level for each of ``folders``.
 
     The schema is stored with it, as folder names have no types and an empty table has no files.
+    Only then is the table marked as finished.
     """
-    _partitioned(rows, folders).option("partitionOverwriteMode", "static").parquet(path)
-    storage.write_text(rows.sparkSession, storage.join(path, SCHEMA_FILE), rows.schema.json())
+    writer = _partitioned(rows, folders).option("partitionOverwriteMode", "static")
+    writer.option(_MARK_SUCCESS, False).parquet(path)
+    for name, text in ((SCHEMA_FILE, rows.schema.json()), (storage.SUCCESS_MARKER, "")):
+        storage.write_text(rows.sparkSession, storage.join(path, name), text)
 
 
 def replace_partitions(rows: DataFrame, path: str, folders: Sequence[str]) -> None:

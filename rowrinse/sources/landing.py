@@ -45,14 +45,14 @@ class ExtractionReport(NamedTuple):
     records_skipped: int
 
 
-def read_landing_tree(spark: SparkSession, root: str) -> DataFrame:
+def read_landing_tree(spark: SparkSession, root: str, as_stream: bool = False) -> DataFrame:
     """The UTF-8 files below a folder as rows of ``rel_path``, ``landed_at`` and ``body``."""
-    files = spark.read.schema(_BINARY_FILE_SCHEMA).load(root, "binaryFile", recursiveFileLookup=True)
-    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    reader = spark.readStream if as_stream else spark.read
+    files = reader.load(root, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
     below_root = len(storage.join(storage.qualified(spark, root), "")) + 1
     modified = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime"))
     return files.select(
-        F.substr(path, F.lit(below_root)).alias("rel_path"),
+        F.substr("path", F.lit(below_root)).alias("rel_path"),
         modified.alias("landed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
@@ -110,7 +110,8 @@ def is_sound() -> Column:
 
 
 def sound_records(inspected: DataFrame, layout: Layout = Layout()) -> DataFrame:
-    return inspected.where(is_record() & is_sound()).select("rel_path", *map(column, layout.expected))
+    records = inspected.where(is_record() & is_sound())
+    return records.select("rel_path", *map(column, layout.expected))
 
 
 def faults(inspected: DataFrame) -> DataFrame:

@@ -42,7 +42,9 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.schema_drift(_files(spark, data_dir))
 
 
-def landing_repeated_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def landing_repeated_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store a manifest of the files that marks those sent again under a new path."""
     (manifest,) = output_paths(spark, output, "manifest")
     return write_parquet(landing.delivery_manifest(_files(spark, data_dir)), manifest)

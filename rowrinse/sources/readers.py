@@ -11,24 +11,14 @@ from pyspark.sql.types import StructType
 from rowrinse import storage
 from rowrinse.functions.columns import column
 from rowrinse.functions.csv_values import from_text
+from rowrinse.sources.csv_trees import read_csv, reader_options
 from rowrinse.tables import text_schema
 
 FORMATS = ("csv", "parquet")
 SCHEMA_FILE = "_schema.json"
 
-CSV_OPTIONS = {
-    "recursiveFileLookup": True,
-    "header": True,
-    # Check every file's header, so that a different one fails the job instead of swapping values.
-    "enforceSchema": False,
-    "escape": '"',
-    "multiLine": True,
-}
 PARQUET_OPTIONS = {"recursiveFileLookup": True, "mergeSchema": True}
 
-_PEEKED_FILES = 16
-_PEEKED_BYTES = 8192
-
 Paths = str | Sequence[str]
 
 
@@ -50,36 +40,11 @@ def read_parquet(spark: SparkSession, path: Paths, **options) -> DataFrame:
     return spark.read.options(**{**PARQUET_OPTIONS, **options}).load(path, "parquet")
 
 
-def read_csv(spark: SparkSession, path: Paths, **options) -> DataFrame:
-    """Read CSV files that share one header. Values stay text, unchanged, but empty becomes null.
-
-    Quoted values may span lines, so each file is read by one task. Where none does,
-    ``multiLine=False`` lets Spark split large files.
-    """
-    reader = spark.read.options(**{**CSV_OPTIONS, **options})
-    rows = reader.csv(path)
-    # Where Spark has to detect CRLF line ends itself, it turns CRLF inside values into LF.
-    if options.keys().isdisjoint({"lineSep", "multiLine"}) and _has_crlf_line_ends(rows):
-        return reader.csv(path, schema=rows.schema, lineSep="\r\n")
-    return rows
-
-
-def _has_crlf_line_ends(rows: DataFrame) -> bool:
-    files = rows.inputFiles()
-    openings = (
-        storage.peek(rows.sparkSession, storage.from_uri(file), _PEEKED_BYTES)
-        for file in files[:: len(files) // _PEEKED_FILES + 1]
-    )
-    headers = (opening.partition(b"\n")[0] for opening in openings if b"\n" in opening)
-    ends_in_crlf = (header.endswith(b"\r") for header in headers)
-    return next(ends_in_crlf, False) and all(ends_in_crlf)
-
-
 def read_typed(spark: SparkSession, path: Paths, file_format: str, schema: StructType) -> DataFrame:
     """Read what ``write_table`` wrote, in either format, with the types that it had."""
     if known_format(file_format) == "parquet":
         return spark.read.schema(schema).options(**PARQUET_OPTIONS).load(path, "parquet")
-    texts = spark.read.schema(text_schema(schema.names)).options(**CSV_OPTIONS).csv(path)
+    texts = spark.read.schema(text_schema(schema.names)).options(**reader_options({})).csv(path)
     return texts.select(
         [from_text(column(field.name), field.dataType).alias(field.name) for field in schema]
     )
@@ -98,4 +63,5 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
 
 def stored_schema(spark: SparkSession, path: str) -> StructType:
     """The schema that ``write_partitioned`` recorded for a table."""
-    return StructType.fromJson(json.loads(storage.read_text(spark, storage.join(path, SCHEMA_FILE))))
+    text = storage.read_text(spark, storage.join(path, SCHEMA_FILE))
+    return StructType.fromJson(json.loads(text))

@@ -116,10 +116,10 @@ def _raw_fields(record: Column) -> Column:
 
 
 def _values(raw_fields: Column) -> Column:
-    return F.transform(
-        raw_fields,
-        lambda field: F.when(matches(field, QUOTED_FIELD), csv_text.unquote(field)).otherwise(field),
-    )
+    def value(field: Column) -> Column:
+        return F.when(matches(field, QUOTED_FIELD), csv_text.unquote(field)).otherwise(field)
+
+    return F.transform(raw_fields, value)
 
 
 def _has_stray_quote(field: Column) -> Column:

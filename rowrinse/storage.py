@@ -6,6 +6,8 @@ removes a file.
 
 from __future__ import annotations
 
+import codecs
+import re
 from contextlib import closing
 from urllib.parse import unquote
 
@@ -14,6 +16,8 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_CHUNK_BYTES = 4096
+
 
 def join(root: str, *names: str) -> str:
     return "/".join([root.rstrip("/"), *names])
@@ -28,6 +32,11 @@ def from_uri(uri: str) -> str:
     return unquote(uri)
 
 
+def as_pattern(path: str) -> str:
+    """The pattern that matches only this path, for Spark's readers, which expand wildcards."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
+
+
 def java_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
 
@@ -58,14 +67,14 @@ def overlaps(spark: SparkSession, source: str, target: str) -> bool:
 
 
 def without(spark: SparkSession, root: str, excluded: str) -> list[str]:
-    """Paths that together hold the data below ``root``, except for one folder deeper inside it."""
-    if contains(spark, excluded, root) or not contains(spark, root, excluded):
-        return [root]
+    """Patterns that together match the data below ``root``, except for one folder inside it."""
+    if not contains(spark, root, excluded):
+        return [as_pattern(root)]
     return [
-        path
-        for child in glob(spark, join(root, "[^._]*"))
+        pattern
+        for child in glob(spark, join(as_pattern(root), "[^._]*"))
         if child != qualified(spark, excluded)
-        for path in without(spark, child, excluded)
+        for pattern in without(spark, child, excluded)
     ]
 
 
@@ -98,6 +107,8 @@ def finished_folders(spark: SparkSession, root: str, pattern: str = "*") -> list
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"There is no file {path}")
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes())
 
@@ -116,11 +127,23 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
-def peek(spark: SparkSession, path: str, length: int) -> bytes:
-    """The opening bytes of a file, decompressed if its name says that it is compressed."""
+def is_compressed(spark: SparkSession, path: str) -> bool:
+    return _codec(spark, path) is not None
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """A text file's first line that isn't empty, up to its LF; empty text if there is none."""
     file_system, location = locate(spark, path)
-    codecs = java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-    codec = codecs(file_system.getConf()).getCodec(location)
-    stored = file_system.open(location)
+    codec, stored = _codec(spark, path), file_system.open(location)
+    opening = b""
     with closing(codec.createInputStream(stored) if codec else stored) as stream:
-        return bytes(stream.readNBytes(length))
+        while b"\n" not in opening and (chunk := stream.readNBytes(_CHUNK_BYTES)):
+            opening = (opening + chunk).removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n")
+    return opening.partition(b"\n")[0].decode(errors="replace")
+
+
+def _codec(spark: SparkSession, path: str) -> JavaObject | None:
+    """The compression that a file's name announces."""
+    file_system, location = locate(spark, path)
+    factory = java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    return factory(file_system.getConf()).getCodec(location)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,7 +31,7 @@ def start_cleanse(rows: DataFrame, output_path: str, runtime: StreamRuntime) ->
     """
     require_columns(rows, REQUIRED_COLUMNS)
     identified = drop_blank_keys(rows).withColumn(_DIGEST, row_digest(rows.columns))
-    unseen = identified.dropDuplicates([_DIGEST]).drop(_DIGEST)
+    unseen = _drop_nearby_copies(identified).dropDuplicates([_DIGEST]).drop(_DIGEST)
     return runtime.append_parquet(encode_flag(unseen), output_path)
 
 
@@ -47,7 +49,9 @@ def start_configured(
     return runtime.start(spark, rows.writeStream.format(destination.format).options(**options))
 
 
-def start_ingest(files: DataFrame, stage: str, ledger: str, runtime: StreamRuntime) -> StreamingQuery:
+def start_ingest(
+    files: DataFrame, stage: str, ledger: str, runtime: StreamRuntime
+) -> StreamingQuery:
     """Stage the sound records of each raw file that lands, and keep one ledger line for it."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -80,3 +84,19 @@ def read_ingested(spark: SparkSession, stage: str, ledger: str) -> Sequence[Data
         spark.read.parquet(*[storage.join(root, batch) for batch in batches])
         for root in (stage, ledger)
     ]
+
+
+def _drop_nearby_copies(identified: DataFrame) -> DataFrame:
+    """Keep one row per digest in each Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` combines nothing before it shuffles, so every copy of a row that
+    is repeated without end would otherwise go to one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digest_numbers = batch[_DIGEST].dictionary_encode().indices
+            _, firsts = np.unique(digest_numbers, return_index=True)
+            yield batch.take(firsts)
+
+    return identified.mapInArrow(first_of_each, identified.schema)

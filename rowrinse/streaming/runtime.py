@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rowrinse import storage
 from rowrinse.session import scoped_settings
-from rowrinse.sources.readers import CSV_OPTIONS, PARQUET_OPTIONS, known_format
+from rowrinse.sources.csv_trees import reader_options
+from rowrinse.sources.readers import PARQUET_OPTIONS, known_format
 
 # State lives on the executors' disks, not in their heaps, and only its changes are uploaded.
 _STATE_DEFAULTS = {
@@ -19,6 +21,13 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a local disk, Hadoop's default way of renaming starts a shell command for every file.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 _POLL_SECONDS = 5
 
 
@@ -46,7 +55,9 @@ class StreamRuntime:
         settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Start a query. It keeps a copy of the settings, and the session gets its own back."""
-        chosen = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        is_local = storage.qualified(spark, self.checkpoint).startswith("file:")
+        defaults = {**_STATE_DEFAULTS, **(_LOCAL_DISK_DEFAULTS if is_local else {})}
+        chosen = {name: spark.conf.get(name, value) for name, value in defaults.items()}
         if self.state_partitions:
             chosen["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -69,8 +80,8 @@ def read_arrivals(
     Options such as ``maxFilesPerTrigger`` go to Spark's reader.
     """
     file_format = known_format(file_format)
-    defaults = CSV_OPTIONS if file_format == "csv" else PARQUET_OPTIONS
-    return spark.readStream.load(inbox, file_format, schema, **{**defaults, **options})
+    settings = reader_options(options) if file_format == "csv" else {**PARQUET_OPTIONS, **options}
+    return spark.readStream.load(inbox, file_format, schema, **settings)
 
 
 def await_stream(query: StreamingQuery) -> None:
