@@ -37,7 +37,7 @@ AMOUNTS = [
     *["$1,234.50", "NaN", "1e3", "５", *BLANKS],
 ]
 SHOPS = ["Café Nord", "Cafe Nord", "CAFÉ NORD", "A", "AB", "Shop #1", 'The "X", Ltd', "😀 Mart"]
-TYPED_SHOPS = [*SHOPS, " café  nord #12", "Caf Nrd", "shop #1 #2", "#7", "Mart", "Elsewhere", *BLANKS]
+TYPED_SHOPS = [*SHOPS, " café  nord #12", "Caf Nrd", "shop #1 #2", "#7", "Mart", "Other", *BLANKS]
 CATEGORIES = ["home", "Home ", "fee=2%", "a/b", "É", "😀", "ｚ", *BLANKS]
 MEMOS = [None, None, "", "NULL", ' "a", b ', "a\\", '\\"', "a\nb", "a\r\nb", "\r", "#x", "x" * 9000]
 LANDINGS = [
@@ -50,10 +50,10 @@ LANDINGS = [
 HEADER = ",".join(TEXT_COLUMNS)
 KEYS = "acct_num,ssn,gender"
 FILE_BODIES = [
-    *["", "", "﻿", "\n\r\n", " ", '""', "\r", KEYS, f"﻿﻿{KEYS}\n1,2,F"],
+    *["", "", "\ufeff", "\n\r\n", " ", '""', "\r", KEYS, f"\ufeff\ufeff{KEYS}\n1,2,F"],
     f"{HEADER}\n1,2,3,F,5,6,7,8,9,10,11\n",
     f"{HEADER}\n1,2,3,F,5,6,7,8,9,10,11\n",
-    f'﻿\r\n\n"gender",ssn,acct_num\r\n\r\nF,"a""b","x\r\n\r\ny"\n,"",\r\n \n""\nM,a\rb,c\r',
+    f'\ufeff\r\n\n"gender",ssn,acct_num\r\n\r\nF,"a""b","x\r\n\r\ny"\n,"",\r\n \n""\nM,a\rb,c\r',
     f'{KEYS},memo,memo,,\n1,2,F,first,second,,\n"acct_num",ssn,gender,memo,memo,"",\n1,2\n,,,,,,,',
     f'{KEYS},DOB, amt\n1,2,F,"""","a,b"\n1,2,F,"""","a,b"',
     f'{KEYS}\n1,2,F\n1,12" pipe,F\n',

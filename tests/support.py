@@ -1,20 +1,72 @@
-"""Comparing Spark results with expected rows and with DuckDB."""
+"""Building small inputs, and comparing Spark results with expected rows and with DuckDB."""
 
 from __future__ import annotations
 
 import io
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from contextlib import redirect_stdout
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import yaml
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rowrinse.tables import SCHEMAS, table_path
+from rowrinse.tables import SCHEMAS, literal_table, table_path
+
+# As on a cluster, where tables are too large to broadcast and partitions too large to combine.
+NO_BROADCAST = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def table(ddl: str, *rows: tuple) -> DataFrame:
+    return literal_table(SparkSession.active(), rows, ddl)
+
+
+def write_files(root: Path, texts: Mapping[str, str]) -> str:
+    """Write each text to its path below a root, exactly as given."""
+    for name, text in texts.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+    return str(root)
+
+
+def write_spec(folder: Path, entries: Iterable[dict] = (), **data_source) -> str:
+    """Write a spec that leads from CSV in ``raw`` to Parquet in ``out``, unless told otherwise."""
+    ends = {
+        "sourceLocation": str(folder / "raw"),
+        "sourceDataType": "csv",
+        "destinationLocation": str(folder / "out"),
+        "targetDataType": "parquet",
+    }
+    document = {"dataSource": {**ends, **data_source}, "transformSpecs": list(entries)}
+    write_files(folder, {"spec.yaml": yaml.safe_dump(document)})
+    return str(folder / "spec.yaml")
+
+
+def entry(name: str, *features: str, **keys) -> dict:
+    return {"udfName": name, "returnType": "string", "features": list(features), **keys}
+
+
+def files_below(root: Path | str) -> dict[Path, bytes]:
+    return {file: file.read_bytes() for file in Path(root).rglob("*") if file.is_file()}
+
+
+def leave_unfinished(rows: DataFrame, path: Path | str) -> None:
+    """Leave data files without a success marker, as a job does that stops while committing."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(path))
+
+
+def stored_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of one of the service's tables, read without Spark."""
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
 def comparable(value):
@@ -34,8 +86,9 @@ def rows_of(frame: DataFrame) -> list[dict]:
 
 def assert_rows(actual: DataFrame, expected: Iterable | DataFrame) -> None:
     """Assert that the rows are the expected ones, as often as expected, in any order."""
-    found = Counter(map(comparable, rows_of(actual)))
-    wanted = Counter(map(comparable, rows_of(expected) if isinstance(expected, DataFrame) else expected))
+    if isinstance(expected, DataFrame):
+        expected = rows_of(expected)
+    found, wanted = (Counter(map(comparable, rows)) for rows in (rows_of(actual), expected))
     surplus, lacking = list((found - wanted).elements()), list((wanted - found).elements())
     assert not surplus and not lacking, (
         f"{len(surplus)} surplus rows, such as {surplus[:3]}; "
