@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowrinse.examples import example_rewrites
 from rowrinse.quality import audits, profiles, sketches

@@ -43,6 +43,8 @@ def write_csv(rows: DataFrame, path: str, **options) -> None:
 
     Values of every type can be restored by ``read_typed``, except that empty comes back null.
     """
+    if options.get("lineSep", "\n") != "\n":
+        log.warning("%s: Spark also writes line feeds inside values as the chosen lineSep", path)
     _overwriting(as_csv_text(rows)).options(**{**CSV_OPTIONS, **options}).csv(path)
 
 

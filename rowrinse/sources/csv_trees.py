@@ -144,6 +144,6 @@ def _read_group(
     large = sorted(oversized.intersection(paths)) if is_one_line else []
     if not large:
         return reader.csv(whole_tree or [storage.as_pattern(path) for path in paths])
-    rows, taken_apart = read_large_files(spark, large, schema.names)
-    others = [storage.as_pattern(path) for path in paths if path not in taken_apart]
-    return rows.union(reader.csv(others))
+    rows, misquoted = read_large_files(spark, large, schema.names)
+    others = [path for path in paths if path not in oversized] + misquoted
+    return rows.union(reader.csv([storage.as_pattern(path) for path in others]))

@@ -28,10 +28,10 @@ def is_empty_line() -> Column:
 
 def read_large_files(
     spark: SparkSession, paths: Sequence[str], names: Sequence[str]
-) -> tuple[DataFrame, set[str]]:
-    """The rows of files that have a one-line header, and the paths that those rows come from.
+) -> tuple[DataFrame, list[str]]:
+    """The rows of files that have a one-line header, and the files that the caller must read whole.
 
-    A file with a stray or unclosed quote can't be taken apart safely, and is left to the caller.
+    Those have a stray or unclosed quote, and so can't be taken apart safely.
     """
     lines = _store_lines(spark, paths)
     blocks = materialize(_describe_blocks(lines))
@@ -42,7 +42,7 @@ def read_large_files(
     records = _join_lines(_place(lines.where(~F.col("file").isin(misquoted)), blocks))
     fields = records.select(csv_text.split_fields(F.col("record")).alias("fields"))
     values = [F.nullif(F.get("fields", i), F.lit("")).alias(name) for i, name in enumerate(names)]
-    return fields.select(values), set(paths) - set(map(storage.from_uri, misquoted))
+    return fields.select(values), [storage.from_uri(file) for file in misquoted]
 
 
 def _store_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
