@@ -4,6 +4,9 @@ A transaction offers cues: its shop, each word of the shop's name and of its mem
 its amount. The model is a table with one rule per cue, naming the cue's commonest category and how
 far that can be trusted. The most trusted of a transaction's rules decides. Being a table, the model
 is learned and applied by aggregations and joins, for any number of shops, words and categories.
+
+Many transactions are the same ``purchase``: one shop, memo and size of amount. Cues are worked out
+once for each distinct purchase.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from rowrinse.functions.amounts import strict_amount
 from rowrinse.functions.dates import wall_clock
 from rowrinse.functions.text import blank_to_null, lower_ascii, normal_category, normal_merchant
 from rowrinse.operators.cleanse import drop_blank_keys
-from rowrinse.operators.skew import join_skewed
+from rowrinse.operators.skew import hot_among, join_skewed
 from rowrinse.workspace import materialize
 
 # A cue's own record outweighs the record of its kind once it has been seen this often.
@@ -33,7 +36,7 @@ class CategoryQuality(NamedTuple):
 
 
 def categorized_transactions(delivered: DataFrame, test_from: datetime) -> DataFrame:
-    """One row per ``txn_id`` with its ``known_category``, its ``data_split`` and what predicts it.
+    """One row per ``txn_id`` with its ``known_category``, ``data_split`` and ``purchase``.
 
     A transaction without a category is to ``fill``. The others are ``train`` if they first landed
     before ``test_from``, else ``test``.
@@ -44,16 +47,16 @@ def categorized_transactions(delivered: DataFrame, test_from: datetime) -> DataF
         .when(F.min("landed_at") < wall_clock(test_from), "train")
         .otherwise("test")
     )
+    amount = F.min(strict_amount(F.col("amt")))
+    purchase = F.struct(
+        normal_merchant(F.min(blank_to_null(F.col("merchant")))).alias("shop"),
+        lower_ascii(F.min(blank_to_null(F.col("memo")))).alias("memo"),
+        F.floor(F.log2(F.abs(amount) + 1)).cast("string").alias("size"),
+    )
     return (
         drop_blank_keys(delivered, ["txn_id"])
         .groupBy("txn_id")
-        .agg(
-            known.alias("known_category"),
-            split.alias("data_split"),
-            normal_merchant(F.min(blank_to_null(F.col("merchant")))).alias("shop"),
-            lower_ascii(F.min(blank_to_null(F.col("memo")))).alias("memo"),
-            F.min(strict_amount(F.col("amt"))).alias("amount"),
-        )
+        .agg(known.alias("known_category"), split.alias("data_split"), purchase.alias("purchase"))
     )
 
 
@@ -65,12 +68,13 @@ def learn_rules(transactions: DataFrame) -> DataFrame:
     that happened to recur.
     """
     examples = transactions.where(F.col("data_split") == "train")
+    purchases = examples.groupBy("purchase", "known_category").count()
     n = F.col("count")
     commonest = F.min(F.struct((-n).alias("rarity"), "known_category"))
     cues = materialize(
-        _cues(examples, "known_category")
+        _cues(purchases)
         .groupBy(*_CUE, "known_category")
-        .count()
+        .agg(F.sum(n).alias("count"))
         .groupBy(*_CUE)
         .agg(
             commonest["known_category"].alias("category"),
@@ -90,10 +94,15 @@ def learn_rules(transactions: DataFrame) -> DataFrame:
 
 def predict(transactions: DataFrame, rules: DataFrame) -> DataFrame:
     """Each transaction's id, known category and split, with its ``predicted_category``."""
-    kept = ["txn_id", "known_category", "data_split"]
+    purchases = materialize(transactions.groupBy("purchase").count())
     most_trusted = F.max(F.struct("confidence", "category"))["category"]
-    applicable = join_skewed(_cues(transactions, *kept), rules, _CUE, "left")
-    return applicable.groupBy(*kept).agg(most_trusted.alias("predicted_category"))
+    decided = (
+        join_skewed(_cues(purchases), rules, _CUE)
+        .groupBy("purchase")
+        .agg(most_trusted.alias("predicted_category"))
+    )
+    common = hot_among(purchases, ["purchase"], "count")
+    return join_skewed(transactions, decided, ["purchase"], "left", common).drop("purchase")
 
 
 def evaluate(predicted: DataFrame) -> CategoryQuality:
@@ -102,17 +111,17 @@ def evaluate(predicted: DataFrame) -> CategoryQuality:
     return CategoryQuality(*test.agg(F.count("*"), F.avg(is_right.cast("int"))).first())
 
 
-def _cues(transactions: DataFrame, *kept: str) -> DataFrame:
-    """One row per transaction and cue. All share the cue ``any``, whose rule is the last resort."""
+def _cues(purchases: DataFrame) -> DataFrame:
+    """One row per purchase and cue. All share the cue ``any``, whose rule is the last resort."""
     kinds = {
-        "shop": F.array("shop"),
-        "shop_word": _words(F.col("shop")),
-        "memo_word": _words(F.col("memo")),
-        "amount": F.array(F.floor(F.log2(F.abs("amount") + 1)).cast("string")),
+        "shop": F.array("purchase.shop"),
+        "shop_word": _words(F.col("purchase.shop")),
+        "memo_word": _words(F.col("purchase.memo")),
+        "amount": F.array("purchase.size"),
         "any": F.array(F.lit("any")),
     }
     lists = [F.struct(F.lit(kind).alias("kind"), cues.alias("cue")) for kind, cues in kinds.items()]
-    by_kind = transactions.select(*kept, F.inline(F.array(*lists)))
+    by_kind = purchases.select("*", F.inline(F.array(*lists)))
     return by_kind.withColumn("cue", F.explode("cue")).where(F.col("cue").isNotNull())
 
 

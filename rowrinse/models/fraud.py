@@ -20,7 +20,19 @@ from rowrinse.operators.cleanse import drop_blank_keys, flag
 from rowrinse.operators.versions import latest_per_key
 from rowrinse.tables import KEY_COLUMNS, literal_table
 
-FEATURES = ["log_amount", "amount_sign", "hour", "weekday", "category", "gender", "age_band"]
+FEATURES = [
+    "log_amount",
+    "amount_sign",
+    "hour",
+    "quarter_of_day",
+    "weekday",
+    "category",
+    "gender",
+    "age_band",
+]
+
+# The pull of each weight towards zero. It is fixed, so it counts for less as verdicts accumulate.
+RIDGE_PENALTY = 10.0
 
 # Hashing needs no dictionary of values, so the model has this size whatever the data holds.
 _HASHED_FEATURES = 2**12
@@ -39,9 +51,11 @@ class FraudQuality(NamedTuple):
 def transaction_features(delivered: DataFrame) -> DataFrame:
     """``FEATURES`` of the last delivered version of each transaction; a dirty value is unknown."""
     amount, day = strict_amount(F.col("amt")), strict_date(F.col("trans_date"))
+    hour = strict_hour(F.col("trans_time"))
     levels = {
         "amount_sign": F.coalesce(F.sign(amount).cast("string"), F.lit("unknown")),
-        "hour": strict_hour(F.col("trans_time")),
+        "hour": hour,
+        "quarter_of_day": F.floor(hour / 6),
         "weekday": F.weekday(day),
         "category": normal_category(F.col("category")),
         "gender": flag(F.col("gender")),
@@ -67,24 +81,31 @@ def with_labels(features: DataFrame, reviews: DataFrame, test_from: datetime) ->
     return features.join(labels, "txn_id", "left").fillna({"data_split": "unreviewed"})
 
 
-def train(labelled: DataFrame, model_path: str) -> None:
-    """Fit the model to the ``train`` rows alone, and store it.
+def train(labelled: DataFrame, model_path: str) -> PipelineModel:
+    """Fit the model to the ``train`` rows alone, store it, and return it as later runs load it.
 
     One featureless row of each label acts as a prior, so it is defined even without any fraud.
     """
     prior = literal_table(labelled.sparkSession, [(0,), (1,)], "fraud_label int")
-    examples = labelled.where(F.col("data_split") == "train").select("fraud_label", *FEATURES)
-    stages = [
-        FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(labelCol="fraud_label", family="binomial", regParam=0.01, tol=1e-4),
-    ]
-    model = Pipeline(stages=stages).fit(examples.unionByName(prior, allowMissingColumns=True))
+    verdicts = labelled.where(F.col("data_split") == "train").select("fraud_label", *FEATURES)
+    examples = verdicts.unionByName(prior, allowMissingColumns=True)
+    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
+    regression = LogisticRegression(
+        labelCol="fraud_label",
+        family="binomial",
+        regParam=RIDGE_PENALTY / examples.count(),
+        standardization=False,
+        tol=1e-4,
+    )
+    model = Pipeline(stages=[hasher, regression]).fit(examples)
     model.write().overwrite().save(model_path)
+    # The fitted object refers to its session, which Spark may be unable to send to executors.
+    return PipelineModel.load(model_path)
 
 
-def score(features: DataFrame, model_path: str) -> DataFrame:
-    """Replace the features by ``score``, the chance of fraud according to a stored model."""
-    predictions = PipelineModel.load(model_path).transform(features)
+def score(features: DataFrame, model: PipelineModel) -> DataFrame:
+    """Replace the features by ``score``, the chance of fraud according to the model."""
+    predictions = model.transform(features)
     chance = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS)
     return predictions.select(*features.drop(*FEATURES).columns, chance.alias("score"))
 

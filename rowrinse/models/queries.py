@@ -22,8 +22,8 @@ def fraud_score_model(
     features = fraud.transaction_features(read_table(spark, data_dir, "raw_transactions"))
     reviews = read_table(spark, data_dir, "fraud_reviews")
     labelled = materialize(fraud.with_labels(features, reviews, test_from))
-    fraud.train(labelled, model_path)
-    scores = write_parquet(fraud.score(labelled, model_path), scores_path)
+    model = fraud.train(labelled, model_path)
+    scores = write_parquet(fraud.score(labelled, model), scores_path)
     write_report(spark, report, fraud.evaluate(scores)._asdict())
     return scores
 

@@ -61,7 +61,7 @@ def _verified(
     same_block = all_of(F.col("own")[name] == F.col("other")[name] for name in block)
     distance = F.levenshtein("own.text", "other.text", MAX_EDITS).alias("edit_distance")
     return (
-        _candidates(entries, probes, growths)
+        _candidates(entries, probes, growths, in_blocks=bool(block))
         .where(same_block)
         .select("own.*", "other", distance)
         .where(F.col("edit_distance") >= 0)
@@ -76,23 +76,36 @@ def _unfiled(texts: DataFrame, block: Sequence[str], name: str) -> DataFrame:
     )
 
 
-def _candidates(entries: DataFrame, probes: DataFrame, growths: Sequence[int]) -> DataFrame:
+def _candidates(
+    entries: DataFrame, probes: DataFrame, growths: Sequence[int], in_blocks: bool
+) -> DataFrame:
     """Pairs of an entry and a probe that share a bucket, after cutting up the crowded buckets."""
     unedited = [_Layout(*pair, 0, 0) for pair in combinations(range(SEGMENTS), 2)]
     edited = [layout for layout in _edited_layouts() if layout.growth in growths]
-    found, limit = [], SMALL_BLOCK
-    while True:
-        # Texts that can differ in only two characters all match, so cutting them gains nothing.
-        sizes = entries.where(F.length("rest") > MAX_EDITS).groupBy("bucket").count()
-        crowded, n_crowded = materialize_and_count(sizes.where(F.col("count") > limit))
-        if not n_crowded:
-            return reduce(DataFrame.unionByName, found, _pair_up(entries, probes))
-        hot = hot_among(crowded, ["bucket"], "count")
-        sift = partial(join_skewed, lookup=crowded, keys=["bucket"], hot_keys=hot)
-        found.append(_pair_up(sift(entries, how="left_anti"), probes))
-        entries = _refile(materialize(sift(entries, how="left_semi")), unedited)
-        probes = _refile(materialize(sift(probes, how="left_semi")), edited)
-        limit = CROWDED_BUCKET
+    found, pending = [], (entries, probes)
+    if in_blocks:
+        pairs, pending = _pair_up_uncrowded(entries, probes, SMALL_BLOCK)
+        found.append(pairs)
+    while pending:
+        entries, probes = _refile(pending[0], unedited), _refile(pending[1], edited)
+        pairs, pending = _pair_up_uncrowded(entries, probes, CROWDED_BUCKET)
+        found.append(pairs)
+    return reduce(DataFrame.unionByName, found)
+
+
+def _pair_up_uncrowded(
+    entries: DataFrame, probes: DataFrame, limit: int
+) -> tuple[DataFrame, tuple[DataFrame, DataFrame] | None]:
+    """The pairs in buckets of up to ``limit`` entries, and the contents of any fuller buckets."""
+    # Texts that can differ in only two characters all match, so cutting them gains nothing.
+    sizes = entries.where(F.length("rest") > MAX_EDITS).groupBy("bucket").count()
+    crowded, n_crowded = materialize_and_count(sizes.where(F.col("count") > limit))
+    if not n_crowded:
+        return _pair_up(entries, probes), None
+    hot_buckets = hot_among(crowded, ["bucket"], "count")
+    sift = partial(join_skewed, lookup=crowded, keys=["bucket"], hot_keys=hot_buckets)
+    pending = tuple(materialize(sift(rows, how="left_semi")) for rows in (entries, probes))
+    return _pair_up(sift(entries, how="left_anti"), probes), pending
 
 
 def _pair_up(entries: DataFrame, probes: DataFrame) -> DataFrame:

@@ -5,14 +5,14 @@ Every job replaces its output, and checks its arguments before it touches that o
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowrinse import storage
-from rowrinse.operators.cleanse import cleanse
+from rowrinse.operators.cleanse import cleanse, require_columns
 from rowrinse.operators.rewrite import rewrite_columns
 from rowrinse.plans.registry import resolve_entries
 from rowrinse.plans.spec import Dataset, Spec
@@ -61,12 +61,18 @@ def spec_transform(spec: Spec) -> Transform:
 
 
 def extract_dataset(
-    spark: SparkSession, source: Dataset, stage: str, leave_out: str | None = None
+    spark: SparkSession,
+    source: Dataset,
+    stage: str,
+    required: Sequence[str] = (),
+    leave_out: str | None = None,
 ) -> DataFrame:
-    """Stage a source, except for the folder ``leave_out`` if that lies below it."""
+    """Stage a source that has the ``required`` columns, except for a folder to ``leave_out``."""
     require_apart(spark, source.location, stage)
     paths = storage.without(spark, source.location, leave_out) if leave_out else source.location
-    return write_parquet(read_source(spark, paths, source.format, **source.options), stage)
+    rows = read_source(spark, paths, source.format, **source.options)
+    require_columns(rows, required)
+    return write_parquet(rows, stage)
 
 
 def transform_stage(spark: SparkSession, stage: str, change: Transform, output: str) -> DataFrame:

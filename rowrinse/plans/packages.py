@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import inspect
 import io
+import sys
 from pathlib import Path, PurePosixPath
 from zipfile import ZipFile, ZipInfo
 
@@ -26,6 +28,14 @@ def ship_package(spark: SparkSession, path: str) -> None:
         shared_copy = storage.join(scratch_folder(spark), name)
         storage.write_bytes(spark, shared_copy, archive)
         spark.sparkContext.addPyFile(storage.qualified(spark, shared_copy))
+        _forget_modules_from(name)
+
+
+def _forget_modules_from(archive_name: str) -> None:
+    """Modules imported under an earlier Spark context point to a copy that ended with it."""
+    for name, module in list(sys.modules.items()):
+        if archive_name in str(inspect.getattr_static(module, "__file__", "")):
+            del sys.modules[name]
 
 
 def _zip_members(spark: SparkSession, path: str) -> dict[str, bytes]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from urllib.parse import quote
@@ -22,6 +23,7 @@ from rowrinse.plans.stages import Progress, run_stages
 from rowrinse.sinks.snapshots import snapshot_path
 from rowrinse.sinks.writers import write_table
 from rowrinse.sources.readers import read_source
+from rowrinse.tables import REQUIRED_COLUMNS
 from rowrinse.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -32,12 +34,16 @@ OUTPUT_MARKER = "_PUBLISHED"
 
 @dataclass(frozen=True)
 class Run:
-    """A source, what is done to its rows, and the destination that they replace."""
+    """A source, what is done to its rows, and the destination that they replace.
+
+    A source that lacks a ``required`` column is refused before it is staged.
+    """
 
     spark: SparkSession
     source: Dataset
     change: jobs.Transform
     destination: Dataset
+    required: Sequence[str] = ()
 
     def stage_folder(self, root: str) -> str:
         """The run's own folder below a root: the same for all attempts, and no other run's."""
@@ -81,14 +87,16 @@ class Run:
         run_stages(progress, stages, resume, until)
 
     def _extract(self, stage: str) -> None:
-        """Earlier output inside the source is left out, or every run would add its rows again."""
+        jobs.extract_dataset(self.spark, self.source, stage, self.required, self._earlier_output())
+
+    def _earlier_output(self) -> str | None:
+        """What an earlier run published inside the source. Reading it would add its rows again."""
         output = self.destination.location
         if not (self._publishes_inside_source() and storage.exists(self.spark, output)):
-            jobs.extract_dataset(self.spark, self.source, stage)
-        elif storage.exists(self.spark, storage.join(output, OUTPUT_MARKER)):
-            jobs.extract_dataset(self.spark, self.source, stage, leave_out=output)
-        else:
+            return None
+        if not storage.exists(self.spark, storage.join(output, OUTPUT_MARKER)):
             raise ValueError(f"{output} is part of the source, and no earlier run's output")
+        return output
 
     def _load(self, stage: str) -> None:
         jobs.load_dataset(self.spark, stage, self.destination)
@@ -119,7 +127,8 @@ def run_standard(
     """
     _require_stages_to_stop_at(staged, until)
     snapshot = snapshot_path(output_root, run_time or datetime.now(timezone.utc))
-    run = Run(spark, Dataset(source_path, "csv"), cleanse, Dataset(snapshot, "parquet"))
+    source, destination = Dataset(source_path, "csv"), Dataset(snapshot, "parquet")
+    run = Run(spark, source, cleanse, destination, REQUIRED_COLUMNS)
     jobs.require_apart(spark, source_path, snapshot)
     if staged:
         root = storage.join(stage_root or scratch_folder(spark), storage.base_name(snapshot))
@@ -152,7 +161,8 @@ def run_configured(
     def change(rows: DataFrame) -> DataFrame:
         return rewrite(cleanse(rows) if cleanse_first else rows)
 
-    run = Run(spark, spec.source, change, spec.destination)
+    required = REQUIRED_COLUMNS if cleanse_first else ()
+    run = Run(spark, spec.source, change, spec.destination, required)
     if not staged:
         run.run_unstaged()
     elif stage_root is None and run.is_in_place():

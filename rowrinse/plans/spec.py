@@ -144,6 +144,9 @@ def _value(section: object, key: str, kind: type, default: Any = _REQUIRED) -> A
         if default is _REQUIRED:
             raise SpecError(f"The spec has no {key}")
         return default
+    if kind is str and not isinstance(value, (list, dict)):
+        # YAML reads an unquoted folder name such as 2025 as a number.
+        return str(value)
     if not isinstance(value, kind):
         raise SpecError(f"{key} must be a {kind.__name__}, not a {type(value).__name__}")
     return value

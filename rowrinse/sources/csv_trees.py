@@ -36,7 +36,8 @@ _CHANGE_THE_HEADER = {"header", "schema", "linesep", "encoding", "charset", "com
 class _File(NamedTuple):
     path: str
     size: int
-    first_line: str
+    header: str
+    is_crlf: bool
 
 
 def reader_options(overrides: Options) -> dict[str, Any]:
@@ -81,17 +82,20 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], **options) -> DataF
 def _files_with_headers(
     spark: SparkSession, path: str | Sequence[str], options: Options
 ) -> list[_File]:
-    """Each file that isn't empty, with its first line. A CR at the end of that line is kept."""
+    """Each file that isn't empty, with its header line and how that ends."""
     reader = spark.read.options(**{"recursiveFileLookup": True, **options})
     lines = reader.text(path, lineSep="\n")
     paths = [storage.from_uri(uri) for uri in lines.inputFiles()]
     if len(paths) > FEW_FILES:
         return _scan_for_headers(lines)
-    files = (
-        _File(path, storage.size_in_bytes(spark, path), storage.first_line(spark, path))
-        for path in paths
-    )
-    return [file for file in files if file.first_line]
+    files = (_open_for_header(spark, path) for path in paths)
+    return [file for file in files if file.header]
+
+
+def _open_for_header(spark: SparkSession, path: str) -> _File:
+    line = storage.first_line(spark, path)
+    size = storage.size_in_bytes(spark, path)
+    return _File(path, size, line.rstrip("\r\n"), line.endswith("\r\n"))
 
 
 def _scan_for_headers(lines: DataFrame) -> list[_File]:
@@ -102,16 +106,22 @@ def _scan_for_headers(lines: DataFrame) -> list[_File]:
         "value",
         F.monotonically_increasing_id().alias("line_no"),
     )
+    line = F.min_by("value", "line_no")
+    header = F.substring_index(line, "\r", 1)
     # With ``mode`` among them the aggregates are hashed. Without it Spark would sort every line.
-    files = openings.groupBy("file_path").agg(F.mode("file_size"), F.min_by("value", "line_no"))
-    return [_File(storage.from_uri(uri), size, line) for uri, size, line in files.collect()]
+    files = openings.groupBy("file_path").agg(
+        F.mode("file_size"), header, line == F.concat(header, F.lit("\r"))
+    )
+    return [_File(storage.from_uri(uri), *details) for uri, *details in files.collect()]
 
 
 def _group_by_header(files: Sequence[_File]) -> list[list[_File]]:
     """The group with the most data comes first, and so decides the order of the columns."""
     groups = defaultdict(list)
     for file in sorted(files):
-        groups[file.first_line].append(file)
+        if not file.header.strip():
+            raise ValueError(f"{file.path} begins with a line of white space instead of a header")
+        groups[file.header, file.is_crlf].append(file)
     return sorted(groups.values(), key=lambda group: -sum(file.size for file in group))
 
 
@@ -132,9 +142,9 @@ def _read_group(
     whole_tree: str | Sequence[str] | None,
 ) -> DataFrame:
     """Read files that share a header. If they are a ``whole_tree``, it is listed in one go."""
-    paths, header = [file.path for file in group], group[0].first_line
-    is_one_line = header.count('"') % 2 == 0
-    line_end = {"lineSep": "\r\n"} if header.endswith("\r") else {}
+    paths = [file.path for file in group]
+    is_one_line = group[0].header.count('"') % 2 == 0
+    line_end = {"lineSep": "\r\n"} if group[0].is_crlf else {}
     # Spark's own header check would refuse an empty or repeated name, so it is used only if needed.
     settings = reader_options({"enforceSchema": is_one_line, **line_end, **options})
     example = spark.read.options(**{**settings, "multiLine": not is_one_line})

@@ -1,7 +1,7 @@
 """Strict extraction of delivered CSV files whose headers, line ends and soundness differ.
 
 Files are rows with a ``rel_path`` and the whole text as ``body``. They are taken apart by column
-expressions, without a shuffle, and fields are bound by header name, so no value is ever swapped.
+expressions, and fields are bound by header name, so no value is ever swapped.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from rowrinse.workspace import materialize, materialize_and_count
 log = logging.getLogger(__name__)
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_RECORDS_PER_RUN = 1000
 
 
 @dataclass(frozen=True)
@@ -83,6 +84,7 @@ def inspect_files(files: DataFrame, layout: Layout = Layout()) -> DataFrame:
             "file_fault",
             F.posexplode_outer(pieces.otherwise(F.array("body"))).alias("record_no", "raw_text"),
         )
+        .transform(spread_records)
         .withColumn("fields", F.when(is_record(), csv_text.split_fields(F.col("raw_text"))))
     )
     record_fault = (
@@ -100,6 +102,11 @@ def inspect_files(files: DataFrame, layout: Layout = Layout()) -> DataFrame:
     )
 
 
+def spread_records(records: DataFrame) -> DataFrame:
+    """Deal out runs of records, so that many tasks split the fields of one very large file."""
+    return records.repartition("rel_path", F.floor(F.col("record_no") / _RECORDS_PER_RUN))
+
+
 def is_record() -> Column:
     """Whether a row of ``inspect_files`` stands for a record rather than for a file."""
     return F.col("record_no") > 0

@@ -14,7 +14,7 @@ from rowrinse.functions import csv_text
 from rowrinse.functions.columns import all_of, names_where
 from rowrinse.functions.csv_text import LINE_END, QUOTED_FIELD
 from rowrinse.functions.text import matches
-from rowrinse.sources.landing import Layout
+from rowrinse.sources.landing import Layout, spread_records
 
 DELIMITERS = (",", ";", "\t", "|")
 
@@ -38,7 +38,7 @@ def salvage_files(files: DataFrame, layout: Layout = Layout()) -> DataFrame:
     )
     n_complete = F.size(raw_fields) - F.col("cut_off").cast("int")
     records = (
-        _records(_refused_files(files, layout))
+        spread_records(_records(_refused_files(files, layout)))
         .withColumn("raw_fields", _raw_fields(F.col("raw_text")))
         .withColumn("cut_off", cut_off)
         .withColumn("fields", F.slice(_values(raw_fields), 1, n_complete))

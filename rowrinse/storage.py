@@ -132,14 +132,14 @@ def is_compressed(spark: SparkSession, path: str) -> bool:
 
 
 def first_line(spark: SparkSession, path: str) -> str:
-    """A text file's first line that isn't empty, up to its LF; empty text if there is none."""
+    """A text file's first line that isn't empty, with its line end; empty text if there is none."""
     file_system, location = locate(spark, path)
     codec, stored = _codec(spark, path), file_system.open(location)
     opening = b""
     with closing(codec.createInputStream(stored) if codec else stored) as stream:
-        while b"\n" not in opening and (chunk := stream.readNBytes(_CHUNK_BYTES)):
+        while not re.search(rb"\n|\r.", opening) and (chunk := stream.readNBytes(_CHUNK_BYTES)):
             opening = (opening + chunk).removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n")
-    return opening.partition(b"\n")[0].decode(errors="replace")
+    return b"".join(opening.splitlines(keepends=True)[:1]).decode(errors="replace")
 
 
 def _codec(spark: SparkSession, path: str) -> JavaObject | None:

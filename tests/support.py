@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import yaml
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowrinse.tables import SCHEMAS, literal_table, table_path
@@ -115,6 +116,12 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(actual, expected.to_pylist())
 
 
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(Counter(tasks.to_numpy()).values()) / len(tasks)
+
+
 def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain()

@@ -6,12 +6,21 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from rowrinse.session import scoped_settings
 from rowrinse.sources import landing, queries
 from rowrinse.sources.readers import read_stage
 from rowrinse.sources.salvage import salvage_files
 from rowrinse.tables import REQUIRED_COLUMNS, TEXT_COLUMNS, read_table
 from tests.plain import CsvFile
-from tests.support import assert_rows, plan_of, stored_rows, table, write_files
+from tests.support import (
+    NO_BROADCAST,
+    assert_rows,
+    largest_task_share,
+    plan_of,
+    stored_rows,
+    table,
+    write_files,
+)
 
 KEYS = "acct_num,ssn,gender"
 PIECES = ["1,2,F\n", '"a""b",",\n",\r\n', f"{KEYS}\n", '""', '"', ",", "\n", "\r", "x"]
@@ -86,9 +95,16 @@ def test_faults_keep_their_raw_text():
     assert_rows(landing.faults(inspected).select("raw_text"), [('"a\nb",c',), ('stray"\n',)])
 
 
-def test_inspection_needs_neither_python_nor_a_shuffle(spark, small_dir):
+def test_inspection_reads_each_file_once_and_needs_no_python(spark, small_dir):
     plan = plan_of(landing.inspect_files(read_table(spark, small_dir, "landing_files")))
-    assert "Python" not in plan and "Exchange" not in plan
+    assert "Python" not in plan and plan.count("FileScan") == plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize(("read", "ending"), [(landing.inspect_files, ""), (salvage_files, '"cut')])
+def test_one_very_large_file_is_parsed_by_many_tasks(spark, read, ending):
+    with scoped_settings(spark, NO_BROADCAST):
+        records = read(files_of(f"{KEYS}\n" + "1,2,F\n" * 60_000 + ending))
+        assert largest_task_share(records) < 0.3
 
 
 def test_a_folder_tree_becomes_rows_with_relative_paths(spark, tmp_path):
@@ -134,4 +150,4 @@ class TestSalvage:
 
     def test_most_records_of_typical_broken_files_are_saved(self, spark, medium_dir):
         found = queries.csv_salvage_broken_files(spark, medium_dir).collect()
-        assert sum(record.salvaged for record in found) > 0.85 * len(found)
+        assert sum(record.salvaged for record in found) > 0.97 * len(found)

@@ -116,7 +116,8 @@ class TestLinkage:
         pairs = holder_linkage_model(spark, medium_dir).where("same_ssn IS NOT NULL").collect()
         linked = [pair for pair in pairs if pair.holder_id is not None]
         n_right = sum(pair.same_ssn for pair in linked)
-        assert n_right > 0.8 * len(linked) and n_right > 0.9 * sum(pair.same_ssn for pair in pairs)
+        assert n_right > 0.97 * len(linked)
+        assert n_right > 0.97 * sum(pair.same_ssn for pair in pairs)
 
     @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
     def test_any_table_gives_distinct_pairs_with_probabilities(self, spark, request, tables):

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from rowrinse.functions.dates import wall_clock
@@ -13,12 +14,15 @@ from rowrinse.models.queries import TEST_FROM, category_fill_model, fraud_score_
 from rowrinse.sinks.writers import write_parquet
 from rowrinse.sources.readers import read_stage
 from rowrinse.tables import read_table, table_path
+from rowrinse.workspace import materialize_and_count
 from tests import plain
 from tests.support import assert_rows, stored_rows
 
 
 @pytest.fixture(scope="module")
 def scored(spark, medium_dir, tmp_path_factory):
+    # Once a session has observed metrics it can't be serialised, so no model may hold on to it.
+    materialize_and_count(spark.range(1))
     output = tmp_path_factory.mktemp("fraud")
     return output, fraud_score_model(spark, medium_dir, str(output))
 
@@ -72,7 +76,8 @@ class TestFraud:
     def test_the_stored_model_scores_later_runs(self, spark, medium_dir, scored):
         output, scores = scored
         features = fraud.transaction_features(read_table(spark, medium_dir, "raw_transactions"))
-        assert_rows(fraud.score(features, str(output / "model")), scores.select("txn_id", "score"))
+        model = PipelineModel.load(str(output / "model"))
+        assert_rows(fraud.score(features, model), scores.select("txn_id", "score"))
 
 
 class TestCategories:

@@ -12,7 +12,7 @@ from rowrinse.operators.graph import connected_components, follow_chains, link_s
 from rowrinse.operators.ordering import number_rows, with_previous
 from rowrinse.session import scoped_settings
 from tests import plain
-from tests.support import NO_BROADCAST, assert_rows, table
+from tests.support import NO_BROADCAST, assert_rows, largest_task_share, table
 
 N_ROWS = 300_000
 
@@ -30,12 +30,6 @@ def skewed(spark, as_on_a_cluster):
     return spark.range(N_ROWS, numPartitions=8).withColumn("k", key)
 
 
-def largest_task_share(rows) -> float:
-    sizes = rows.select("*", F.spark_partition_id().alias("task")).toArrow()["task"].value_counts()
-    counts = sizes.field("counts").to_pylist()
-    return max(counts) / sum(counts)
-
-
 def words(draw: random.Random, count: int, prefix: str = "") -> list[str]:
     drawn = {prefix + "".join(draw.choices("ab😀", k=draw.randrange(9))) for _ in range(count)}
     return sorted(drawn)

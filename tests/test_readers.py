@@ -79,9 +79,14 @@ class TestCsvTrees:
         assert rows.columns == ["b", "two\nlines", "_c0", "a1", "a2"]
         assert_rows(rows, [("4", "5", None, None, None), (None, None, "1", "2", "3")])
 
-    def test_a_tree_without_any_header_is_refused(self, spark, tmp_path):
-        with pytest.raises(ValueError, match="no CSV file with a header"):
-            read_csv(spark, write_files(tmp_path, {"a.csv": "\r\n"}))
+    def test_lines_may_end_in_a_lone_carriage_return(self, spark, tmp_path):
+        root = write_files(tmp_path, {"1": "a,b\r1,2\r", "2": "a,b\r3,4\r5,6"})
+        assert_rows(read_csv(spark, root), [("1", "2"), ("3", "4"), ("5", "6")])
+
+    @pytest.mark.parametrize("body", ["\r\n", " \na,b\n1,2\n"])
+    def test_a_tree_without_a_header_is_refused(self, spark, tmp_path, body):
+        with pytest.raises(ValueError, match="a header"):
+            read_csv(spark, write_files(tmp_path, {"a.csv": body}))
 
 
 def test_files_that_all_begin_differently_are_taken_to_lack_headers(spark, tmp_path):

@@ -30,7 +30,7 @@ def birth_dates():
 
 @pytest.fixture(autouse=True)
 def no_pauses(monkeypatch):
-    monkeypatch.setattr(stages.time, "sleep", lambda seconds: None)
+    monkeypatch.setattr(stages, "RETRY_PAUSES", [0] * len(stages.RETRY_PAUSES))
 
 
 @pytest.fixture
@@ -116,10 +116,11 @@ class TestStandardRun:
 
     def test_a_missing_column_fails_at_once(self, tmp_path, standard_run, monkeypatch):
         write_files(tmp_path / "raw", dict.fromkeys(RAW_FILES, "acct_num,gender\n1,F\n"))
-        attempts = fail_first(monkeypatch, "transform_stage", 0)
+        attempts = fail_first(monkeypatch, "extract_dataset", 0)
         with pytest.raises(ValueError, match="ssn"):
             standard_run()
         assert len(attempts) == 1 and not (tmp_path / "out").exists()
+        assert not list(tmp_path.rglob("*.parquet"))
 
     def test_a_stage_is_retried_three_times(self, spark, standard_run, monkeypatch):
         fail_first(monkeypatch, "transform_stage", 3)

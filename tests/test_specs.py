@@ -1,12 +1,16 @@
 """Parsing specs, finding their functions, and applying their entries."""
 
+import subprocess
+import sys
 import uuid
+from pathlib import Path
 from zipfile import ZipFile
 
 import pytest
 import yaml
 from pyspark.errors import PythonException
 
+import rowrinse
 from rowrinse.examples import example_rewrites, ship_card_functions
 from rowrinse.plans.jobs import spec_transform
 from rowrinse.plans.packages import ship_package
@@ -50,6 +54,10 @@ def test_formats_are_read_in_any_case_and_unknown_keys_are_ignored():
     assert spec.owners == ("a@x.example",)
 
 
+def test_a_location_may_look_like_a_number():
+    assert spec_of(sourceLocation=2025).source.location == "2025"
+
+
 @pytest.mark.parametrize("key", ENDS)
 @pytest.mark.parametrize("value", [None, "", ["csv"]])
 def test_a_missing_or_misshapen_key_is_named(key, value):
@@ -154,3 +162,21 @@ def test_shipping_a_package_again_adds_nothing(spark):
     shipped = spark.sparkContext.listFiles
     assert len(example_rewrites(spark, "onboarding")) == 3
     assert spark.sparkContext.listFiles == shipped
+
+
+TWO_APPLICATIONS = """
+import sys
+sys.path.insert(0, sys.argv[1])
+from pyspark.sql import SparkSession
+from rowrinse.plans import queries
+
+for query in (queries.udf_by_name, queries.udf_nested_types):
+    with SparkSession.builder.master("local").config("spark.ui.enabled", False).getOrCreate() as s:
+        assert query(s, sys.argv[2]).count() > 0
+"""
+
+
+def test_workers_need_no_library_and_a_new_context_ships_anew(odd_dir, tmp_path):
+    library = str(Path(rowrinse.__file__).parents[1])
+    command = [sys.executable, "-c", TWO_APPLICATIONS, library, odd_dir]
+    subprocess.run(command, cwd=tmp_path, check=True, timeout=300)
