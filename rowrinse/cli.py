@@ -49,6 +49,8 @@ _OPTIONS = {
     "root": {"help": "the folder that holds all tenants' data, stages and the report"},
     "checkpoint": {"help": "the stream's progress and state; give it again to resume"},
     "interval": {"help": "such as '1 minute'; without it the stream ends once it has caught up"},
+    "batch_size": {"help": "such as '500g'; without it a backlog is worked off as one batch"},
+    "allowed_disorder": {"default": bursts.ALLOWED_DISORDER, "help": "how late a row may come"},
     "schema": {"default": text_schema(TEXT_COLUMNS), "help": "the files' columns and SQL types"},
     "name": {"help": "one of the names that list-queries prints"},
     "data_dir": {"help": "the folder that holds the service's tables"},
@@ -206,7 +208,8 @@ def _stream_ingest(spark: SparkSession, args: Namespace) -> None:
 def _stream_bursts(spark: SparkSession, args: Namespace) -> None:
     """Collapse copies of a row that land within seven days of each other."""
     rows = _arrivals(spark, args, SCHEMAS["raw_transactions"])
-    await_stream(bursts.start_burst_collapse(rows, args.output_path, _runtime(args)))
+    allowance = {"allowed_disorder": args.allowed_disorder}
+    await_stream(bursts.start_burst_collapse(rows, args.output_path, _runtime(args), **allowance))
 
 
 def _stream_quality(spark: SparkSession, args: Namespace) -> None:
@@ -227,7 +230,8 @@ def _staging(args: Namespace) -> dict:
 
 def _arrivals(spark: SparkSession, args: Namespace, schema: str) -> DataFrame:
     jobs.require_apart(spark, args.input_path, args.output_path, args.checkpoint)
-    return read_arrivals(spark, args.input_path, schema)
+    pace = {"maxBytesPerTrigger": args.batch_size} if args.batch_size else {}
+    return read_arrivals(spark, args.input_path, schema, **pace)
 
 
 def _runtime(args: Namespace) -> StreamRuntime:
@@ -236,6 +240,7 @@ def _runtime(args: Namespace) -> StreamRuntime:
 
 _STAGING = ("stage_root", "unstaged", "until")
 _STREAM_ENDS = ("input_path", "output_path", "checkpoint")
+_PACE = ("interval", "batch_size")
 
 _COMMANDS = {
     "run-standard": _Command(_run_standard, ["input_path", "output_root"], ["run_time", *_STAGING]),
@@ -251,13 +256,13 @@ _COMMANDS = {
     "load": _Command(_load, ["input_path"], one_of=["output_path", "config_path"]),
     "check-spec": _Command(_check_spec, ["config_path"], ["package"]),
     "dry-run": _Command(_dry_run, ["config_path"], ["package"]),
-    "stream-cleanse": _Command(_stream_cleanse, _STREAM_ENDS, ["schema", "interval"]),
+    "stream-cleanse": _Command(_stream_cleanse, _STREAM_ENDS, ["schema", *_PACE]),
     "stream-configured": _Command(
         _stream_configured, ["config_path", "checkpoint"], ["package", "schema", "interval"]
     ),
     "stream-ingest": _Command(_stream_ingest, _STREAM_ENDS, ["interval"]),
-    "stream-bursts": _Command(_stream_bursts, _STREAM_ENDS, ["interval"]),
-    "stream-quality": _Command(_stream_quality, _STREAM_ENDS, ["interval"]),
-    "stream-accounts": _Command(_stream_accounts, _STREAM_ENDS, ["interval"]),
+    "stream-bursts": _Command(_stream_bursts, _STREAM_ENDS, ["allowed_disorder", *_PACE]),
+    "stream-quality": _Command(_stream_quality, _STREAM_ENDS, _PACE),
+    "stream-accounts": _Command(_stream_accounts, _STREAM_ENDS, _PACE),
     "query": _Command(_query, ["name", "data_dir", "output_path"], ["secret_path"]),
 }

@@ -23,8 +23,7 @@ from rowrinse.workspace import materialize, materialize_and_count
 
 MAX_EDITS = 2
 SEGMENTS = 4
-# Filing a text makes about this many rows, so a smaller block is cheaper to compare unfiled.
-SMALL_BLOCK = 30
+# Checking a text against this many others costs about as much as filing it once more.
 CROWDED_BUCKET = 200
 
 
@@ -44,38 +43,64 @@ def near_matches(texts: DataFrame, targets: DataFrame, block: Sequence[str] = ()
     Returns the row, the target as the struct ``other``, and ``edit_distance``. The targets are
     filed seven times as often, so they should be the smaller table.
     """
-    return _verified(texts, targets, block, range(-MAX_EDITS, MAX_EDITS + 1)).distinct()
+    growths = range(-MAX_EDITS, MAX_EDITS + 1)
+    return _verified(texts, targets, block, growths, is_wanted=F.lit(True))
 
 
 def near_pairs(texts: DataFrame, block: Sequence[str] = ()) -> DataFrame:
     """Like ``near_matches`` of a table with itself, giving each pair of different texts once."""
-    pairs = _verified(texts, texts, block, range(MAX_EDITS + 1))
-    own, other = (F.struct(F.length(text), F.col(text)) for text in ("text", "other.text"))
-    return pairs.where(own < other).distinct()
+    own, other = (F.struct(F.length(text), F.col(text)) for text in ("own.text", "other.text"))
+    return _verified(texts, texts, block, range(MAX_EDITS + 1), is_wanted=own < other)
 
 
 def _verified(
-    texts: DataFrame, targets: DataFrame, block: Sequence[str], growths: Sequence[int]
+    texts: DataFrame,
+    targets: DataFrame,
+    block: Sequence[str],
+    growths: Sequence[int],
+    is_wanted: Column,
 ) -> DataFrame:
     entries, probes = _unfiled(texts, block, "own"), _unfiled(targets, block, "other")
+    may_match = _few_bigrams_lost("own", "other") & _few_bigrams_lost("other", "own")
     same_block = all_of(F.col("own")[name] == F.col("other")[name] for name in block)
-    distance = F.levenshtein("own.text", "other.text", MAX_EDITS).alias("edit_distance")
+    # As separate filters, Spark would put the costly distance before the cheap tests.
+    distance = F.when(
+        may_match & is_wanted & same_block, F.levenshtein("own.text", "other.text", MAX_EDITS)
+    )
     return (
         _candidates(entries, probes, growths, in_blocks=bool(block))
-        .where(same_block)
-        .select("own.*", "other", distance)
+        .select("own.*", "other", distance.alias("edit_distance"))
         .where(F.col("edit_distance") >= 0)
+        .distinct()
     )
 
 
 def _unfiled(texts: DataFrame, block: Sequence[str], name: str) -> DataFrame:
     return texts.select(
         F.struct("*").alias(name),
+        _bigram_bits(F.col("text")).alias(f"{name}_bigrams"),
         F.xxhash64(F.lit(0), *block).alias("bucket"),
         F.col("text").alias("rest"),
     )
 
 
+def _bigram_bits(text: Column) -> Column:
+    """A 64-bit set that holds a hash of each pair of neighbouring characters."""
+
+    def with_bigram_at(bits: Column, start: Column) -> Column:
+        position = F.pmod(F.hash(text.substr(start, F.lit(2))), F.lit(64))
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), position))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    return F.aggregate(starts, F.lit(0).cast("long"), with_bigram_at)
+
+
+def _few_bigrams_lost(before: str, after: str) -> Column:
+    """An edit destroys at most two bigrams. This rules out most candidates at almost no cost."""
+    lost = F.col(f"{before}_bigrams").bitwiseAND(F.bitwise_not(f"{after}_bigrams"))
+    return F.bit_count(lost) <= 2 * MAX_EDITS
+
+
 def _candidates(
     entries: DataFrame, probes: DataFrame, growths: Sequence[int], in_blocks: bool
 ) -> DataFrame:
@@ -84,22 +109,22 @@ def _candidates(
     edited = [layout for layout in _edited_layouts() if layout.growth in growths]
     found, pending = [], (entries, probes)
     if in_blocks:
-        pairs, pending = _pair_up_uncrowded(entries, probes, SMALL_BLOCK)
+        pairs, pending = _pair_up_uncrowded(entries, probes)
         found.append(pairs)
     while pending:
         entries, probes = _refile(pending[0], unedited), _refile(pending[1], edited)
-        pairs, pending = _pair_up_uncrowded(entries, probes, CROWDED_BUCKET)
+        pairs, pending = _pair_up_uncrowded(entries, probes)
         found.append(pairs)
     return reduce(DataFrame.unionByName, found)
 
 
 def _pair_up_uncrowded(
-    entries: DataFrame, probes: DataFrame, limit: int
+    entries: DataFrame, probes: DataFrame
 ) -> tuple[DataFrame, tuple[DataFrame, DataFrame] | None]:
-    """The pairs in buckets of up to ``limit`` entries, and the contents of any fuller buckets."""
+    """The pairs in the buckets that aren't crowded, and the contents of any that are."""
     # Texts that can differ in only two characters all match, so cutting them gains nothing.
     sizes = entries.where(F.length("rest") > MAX_EDITS).groupBy("bucket").count()
-    crowded, n_crowded = materialize_and_count(sizes.where(F.col("count") > limit))
+    crowded, n_crowded = materialize_and_count(sizes.where(F.col("count") > CROWDED_BUCKET))
     if not n_crowded:
         return _pair_up(entries, probes), None
     hot_buckets = hot_among(crowded, ["bucket"], "count")

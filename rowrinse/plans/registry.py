@@ -17,6 +17,10 @@ from rowrinse.operators.rewrite import ColumnFunction, Rewrite
 from rowrinse.plans.spec import Entry, SpecError
 
 
+class NotAFunctionError(SpecError, TypeError):
+    """A user's module lacks the function that it is named after."""
+
+
 @dataclass(frozen=True)
 class BuiltIn:
     """A text function that runs inside the JVM and accepts every value."""
@@ -62,5 +66,5 @@ def _users_own(entry: Entry) -> UserFunction:
     module = importlib.import_module(f"{entry.package}.{entry.function_name}")
     function = vars(module).get(entry.function_name)
     if not callable(function):
-        raise TypeError(f"Module {module.__name__} has no function named {entry.function_name}")
+        raise NotAFunctionError(f"{module.__name__} has no function named {entry.function_name}")
     return UserFunction(function, entry.return_type, entry.deterministic)

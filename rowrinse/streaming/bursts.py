@@ -11,6 +11,8 @@ from rowrinse.operators.cleanse import drop_blank_keys
 from rowrinse.streaming.runtime import StreamRuntime
 from rowrinse.tables import TEXT_COLUMNS
 
+ALLOWED_DISORDER = "1 day"
+
 _MEASURES = ("first_landed", "last_landed", "n_copies")
 
 # Merge each task's copies before the shuffle, so that a row repeated without end is no hot spot.
@@ -22,7 +24,7 @@ def start_burst_collapse(
     output_path: str,
     runtime: StreamRuntime,
     horizon: str = "168 hours",
-    allowed_disorder: str = "1 day",
+    allowed_disorder: str = ALLOWED_DISORDER,
 ) -> StreamingQuery:
     """Append one row for each burst of copies that land at most ``horizon`` after one another.
 

@@ -13,12 +13,12 @@ from rowrinse.session import scoped_settings
 from rowrinse.sources.csv_trees import reader_options
 from rowrinse.sources.readers import PARQUET_OPTIONS, known_format
 
-# State lives on the executors' disks, not in their heaps, and only its changes are uploaded.
+# State lives on the executors' disks, not in their heaps. Changelogs stay off: batches of files
+# are large, and replaying them would make every restart as slow as the batches themselves.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # On a local disk, Hadoop's default way of renaming starts a shell command for every file.
@@ -92,4 +92,4 @@ def await_stream(query: StreamingQuery) -> None:
         states = (state for batch in query.recentProgress for state in batch.stateOperators)
         if any(state.numRowsDroppedByWatermark for state in states):
             query.stop()
-            raise LateRowsError("Rows arrived later than allowed: rerun with more allowed disorder")
+            raise LateRowsError("Rows came too late: allow more disorder, and use a new checkpoint")

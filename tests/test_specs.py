@@ -114,6 +114,7 @@ def test_functions_are_found_before_any_table_is_seen(package):
         (SpecError, entry("trim_spaces", returnType="int")),
         (ModuleNotFoundError, entry("absent", udfFile=package)),
         (TypeError, entry("constant", udfFile=package)),
+        (SpecError, entry("constant", udfFile=package)),
         (TypeError, entry("marks", udfFile=package)),
     ]
     for error, item in faults:
