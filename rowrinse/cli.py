@@ -30,6 +30,7 @@ PARTLY_DONE = 1
 REFUSED = 2
 
 _SHOWN_ROWS = 1000
+_SIZE_UNITS = {"k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 
 _OPTIONS = {
     "input_path": {"help": "the file, folder tree or stage to read"},
@@ -230,10 +231,15 @@ def _staging(args: Namespace) -> dict:
 
 def _arrivals(spark: SparkSession, args: Namespace, schema: str) -> DataFrame:
     jobs.require_apart(spark, args.input_path, args.output_path, args.checkpoint)
-    pace = {"maxBytesPerTrigger": args.batch_size} if args.batch_size else {}
+    pace = {"maxBytesPerTrigger": _in_bytes(args.batch_size)} if args.batch_size else {}
     return read_arrivals(spark, args.input_path, schema, **pace)
 
 
+def _in_bytes(size: str) -> int:
+    number, unit = size[:-1], size[-1].lower()
+    return int(number) * _SIZE_UNITS[unit] if unit in _SIZE_UNITS else int(size)
+
+
 def _runtime(args: Namespace) -> StreamRuntime:
     return StreamRuntime(args.checkpoint, args.interval)
 

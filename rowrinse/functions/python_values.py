@@ -1,7 +1,9 @@
 """What users' functions receive and may return.
 
 The rules are those of an ordinary PySpark UDF, so functions written for one run unchanged: structs
-arrive as ``Row``, and a result of the wrong Python type becomes null instead of being converted.
+arrive as ``Row``, and a result of the wrong Python type is never converted. It is an error for a
+date, timestamp or struct, and otherwise becomes null. Two cases that would fail there are allowed:
+NumPy scalars count as Python values, and a decimal with too many digits becomes null.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from datetime import date, datetime, timezone
 from decimal import ROUND_HALF_UP, Context, Decimal
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Row
 from pyspark.sql import types as T
@@ -31,22 +34,22 @@ def arguments(values: pa.Array) -> list:
 
 
 def result_converter(data_type: T.DataType) -> Converter:
-    """A function that makes any Python value fit for a column of the type, or None."""
+    """A function that makes a Python value fit for a column of the type, or None."""
     match data_type:
         case T.StringType():
             return _as_text
         case T.BooleanType():
-            return _accepting(bool, bool)
+            return _accepting((bool, np.bool_), bool)
         case T.IntegralType():
-            return _integer_converter(data_type)
+            return _accepting((int, np.integer), _integer_converter(data_type))
         case T.FloatType() | T.DoubleType():
-            return _accepting(float, float)
+            return _accepting((float, np.floating), float)
         case T.DecimalType():
             return _accepting(Decimal, _decimal_converter(data_type))
         case T.DateType():
-            return _accepting(date, lambda day: date(day.year, day.month, day.day))
+            return _requiring(date, lambda day: date(day.year, day.month, day.day))
         case T.TimestampType() | T.TimestampNTZType():
-            return _accepting(datetime, lambda moment: moment)
+            return _requiring(datetime, lambda moment: moment)
         case T.BinaryType():
             return _accepting((str, bytes, bytearray), _as_bytes)
         case T.ArrayType():
@@ -56,7 +59,7 @@ def result_converter(data_type: T.DataType) -> Converter:
             key, item = result_converter(data_type.keyType), result_converter(data_type.valueType)
             return _accepting(dict, lambda items: [(key(k), item(v)) for k, v in items.items()])
         case T.StructType():
-            return _accepting((dict, list, tuple), _struct_converter(data_type))
+            return _requiring((dict, list, tuple), _struct_converter(data_type))
         case T.NullType():
             return lambda value: None
     raise ValueError(f"A Python function can't return {data_type.simpleString()}")
@@ -81,6 +84,15 @@ def _accepting(python_types: type | tuple[type, ...], convert: Converter) -> Con
     return lambda value: convert(value) if isinstance(value, python_types) else None
 
 
+def _requiring(python_types: type | tuple[type, ...], convert: Converter) -> Converter:
+    def checked(value: Any) -> Any:
+        if value is not None and not isinstance(value, python_types):
+            raise TypeError(f"A result of type {type(value).__name__} doesn't fit the returnType")
+        return None if value is None else convert(value)
+
+    return checked
+
+
 def _as_text(value: Any) -> str | None:
     if value is None:
         return None
@@ -95,7 +107,7 @@ def _integer_converter(data_type: T.IntegralType) -> Converter:
     """Integers too large for the type wrap around, as in a cast."""
     bits = {T.ByteType: 8, T.ShortType: 16, T.IntegerType: 32, T.LongType: 64}[type(data_type)]
     half = 2 ** (bits - 1)
-    return lambda value: (value + half) % (2 * half) - half if type(value) is int else None
+    return lambda value: None if type(value) is bool else (int(value) + half) % (2 * half) - half
 
 
 def _decimal_converter(data_type: T.DecimalType) -> Converter:

@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 # Tells a destination that lies inside its own source from the raw files around it.
 OUTPUT_MARKER = "_PUBLISHED"
 
+# File systems allow 255 bytes, and callers may add a suffix.
+_LONGEST_NAME = 200
+
 
 @dataclass(frozen=True)
 class Run:
@@ -176,6 +179,8 @@ def run_configured(
 def folder_name(text: str) -> str:
     """Text from a user as the name of exactly one folder, with no special meaning in a path."""
     name = quote(text, safe="=")
+    if len(name) > _LONGEST_NAME:
+        return hashlib.sha256(name.encode()).hexdigest()
     return name if name.strip(".") else name.replace(".", "%2E") or "%"
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,10 @@ ALLOWED_DISORDER = "1 day"
 
 _MEASURES = ("first_landed", "last_landed", "n_copies")
 
+# Spark's watermark starts in 1970, which would make any earlier row late. So the stream's clock
+# runs 2,000 years ahead, and its progress reports show 2025 as 4025.
+_CLOCK_AHEAD = (datetime(4000, 1, 1) - datetime(2000, 1, 1)) // timedelta(microseconds=1)
+
 # Merge each task's copies before the shuffle, so that a row repeated without end is no hot spot.
 _MERGE_LOCALLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
@@ -35,7 +41,7 @@ def start_burst_collapse(
     measures = [F.min("landed_at"), F.max("landed_at"), F.count("*")]
     bursts = (
         drop_blank_keys(delivered)
-        .withColumn("clock", F.timestamp_micros(epoch_micros(F.col("landed_at"))))
+        .withColumn("clock", F.timestamp_micros(epoch_micros(F.col("landed_at")) + _CLOCK_AHEAD))
         .withWatermark("clock", allowed_disorder)
         .groupBy(*TEXT_COLUMNS, F.session_window("clock", horizon))
         .agg(*[measure.alias(name) for measure, name in zip(measures, _MEASURES, strict=True)])

@@ -40,11 +40,13 @@ SHOPS = ["Café Nord", "Cafe Nord", "CAFÉ NORD", "A", "AB", "Shop #1", 'The "X"
 TYPED_SHOPS = [*SHOPS, " café  nord #12", "Caf Nrd", "shop #1 #2", "#7", "Mart", "Other", *BLANKS]
 CATEGORIES = ["home", "Home ", "fee=2%", "a/b", "É", "😀", "ｚ", *BLANKS]
 MEMOS = [None, None, "", "NULL", ' "a", b ', "a\\", '\\"', "a\nb", "a\r\nb", "\r", "#x", "x" * 9000]
+MEMOS += ['\x00"\x00', "\ufeff\u2028"]
 LANDINGS = [
     *[datetime(2024, 3, 10, 2, 30), datetime(2024, 8, 25), datetime(2024, 9, 1)],
     *[datetime(2024, 9, 8, 0, 0, 0, 1), datetime(2024, 9, 30, 23, 59, 59), datetime(2024, 11, 1)],
     *[datetime(2024, 12, 31, 23, 59, 59, 999999), datetime(2025, 1, 1), datetime(2025, 2, 1)],
     *[datetime(2025, 3, 1), datetime(2025, 3, 1, 6), datetime(2025, 4, 1), datetime(2025, 5, 1)],
+    *[datetime(1582, 10, 10), datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(9999, 12, 20)],
 ]
 
 HEADER = ",".join(TEXT_COLUMNS)
@@ -106,11 +108,14 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "account_reissues": _reissues(draw),
         "statement_uploads": _statements(draw),
         "fraud_reviews": [
-            (number, f"t{draw.randrange(70)}", draw.choice([0, 0, 1, 2]), draw.choice(LANDINGS))
-            for number in range(80)
+            (number, txn_id, draw.choice([0, 0, 1, 2]), draw.choice(LANDINGS))
+            for number, txn_id in enumerate(["", *[f"t{draw.randrange(70)}" for _ in range(80)]])
         ],
         "merchants": [(99 - number, name, None) for number, name in enumerate([*SHOPS, "A", ""])],
-        "tenant_specs": [(number, "../same", spec) for number, spec in enumerate(SPECS, start=1)],
+        "tenant_specs": [
+            (number, "é" * 120 if number == 3 else "../same", spec)
+            for number, spec in enumerate(SPECS, start=1)
+        ],
     }
 
 

@@ -4,7 +4,9 @@ import math
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
+import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,6 +56,20 @@ def test_results_are_converted_as_in_an_ordinary_udf(spark, type_name):
     assert_rows(batched, ordinary)
 
 
+@pytest.mark.parametrize("type_name", ["date", "timestamp", "struct<a:string>"])
+def test_text_fails_where_it_would_in_an_ordinary_udf(type_name):
+    rows, data_type = table("a string", ("2024-01-15",)), T.DataType.fromDDL(type_name)
+    for as_column in (F.udf(str, data_type, useArrow=False), UserFunction(str, data_type).apply):
+        with pytest.raises(PythonException):
+            rows.select(as_column(F.col("a"))).collect()
+
+
+def test_numpy_scalars_count_as_python_values():
+    types = {np.int64: T.IntegerType(), np.float32: T.DoubleType(), np.bool_: T.BooleanType()}
+    results = [UserFunction(*pair).apply(F.col("n")) for pair in types.items()]
+    assert_rows(table("n int", (2,)).select(results), [(2, 2.0, True)])
+
+
 def test_arguments_arrive_as_in_an_ordinary_udf():
     ddl = ", ".join(f"c{number} {name}" for number, name in enumerate(ARGUMENTS))
     rows = table(ddl, tuple(ARGUMENTS.values()), (None,) * len(ARGUMENTS)).coalesce(1)
