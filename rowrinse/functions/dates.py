@@ -97,7 +97,8 @@ def repair_date(text: Column) -> Column:
         F.when(plain.rlike(pattern), F.regexp_replace(plain, pattern, "${year}-${month}-${day}"))
         for pattern in patterns
     ]
-    return F.coalesce(*readings).try_cast("date")
+    # Most dates need no repair, and are spared the other patterns.
+    return F.coalesce(strict_date(text), F.coalesce(*readings).try_cast("date"))
 
 
 def strict_timestamp(date_text: Column, time_text: Column) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowrinse.functions.amounts import strict_amount
+from rowrinse.functions.columns import row_digest
 from rowrinse.functions.dates import wall_clock
 from rowrinse.functions.text import blank_to_null, lower_ascii, normal_category, normal_merchant
 from rowrinse.operators.cleanse import drop_blank_keys
@@ -94,15 +95,17 @@ def learn_rules(transactions: DataFrame) -> DataFrame:
 
 def predict(transactions: DataFrame, rules: DataFrame) -> DataFrame:
     """Each transaction's id, known category and split, with its ``predicted_category``."""
-    purchases = materialize(transactions.groupBy("purchase").count())
+    # Joining by digest keeps a long memo from being copied to the row of each of its words.
+    keyed = transactions.withColumn("digest", row_digest(["purchase"]))
+    purchases = materialize(keyed.groupBy("digest", "purchase").count())
     most_trusted = F.max(F.struct("confidence", "category"))["category"]
     decided = (
-        join_skewed(_cues(purchases), rules, _CUE)
-        .groupBy("purchase")
+        join_skewed(_cues(purchases).select("digest", *_CUE), rules, _CUE, "left")
+        .groupBy("digest")
         .agg(most_trusted.alias("predicted_category"))
     )
-    common = hot_among(purchases, ["purchase"], "count")
-    return join_skewed(transactions, decided, ["purchase"], "left", common).drop("purchase")
+    common = hot_among(purchases, ["digest"], "count")
+    return join_skewed(keyed.drop("purchase"), decided, ["digest"], "left", common).drop("digest")
 
 
 def evaluate(predicted: DataFrame) -> CategoryQuality:

@@ -134,7 +134,8 @@ def _pair_up_uncrowded(
 
 
 def _pair_up(entries: DataFrame, probes: DataFrame) -> DataFrame:
-    return join_skewed(probes.drop("rest"), entries.drop("rest"), ["bucket"])
+    # Spark's size estimates ignore that filing multiplies rows, so neither side may be broadcast.
+    return join_skewed(probes.drop("rest"), entries.drop("rest").hint("merge"), ["bucket"])
 
 
 def _edited_layouts() -> list[_Layout]:

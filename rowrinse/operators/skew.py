@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,15 +14,17 @@ HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 2_000
 
 _SIGHTINGS_OF_HOT_KEY = 100
+_TIER_GROWTH = 4
 _COPIES_PER_CHUNK = 50_000
 _SALT = "_salt"
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> list[int]:
-    """Hashes of the keys that have too many rows for one task, at most ``MAX_HOT_KEYS``.
+    """Hashes of up to ``MAX_HOT_KEYS`` keys that have too many rows for one task, hottest first.
 
-    The estimate decides only where rows are processed, never what the result is. A caller that
-    knows the number of rows saves the scan when there are too few for any key to be hot.
+    The estimate decides only where rows are processed, never what the result is: all other keys are
+    handled in the ordinary way. A caller that knows the number of rows saves the scan when there
+    are too few for any key to be hot.
     """
     if n_rows is not None and n_rows < HOT_KEY_ROWS:
         return []
@@ -40,6 +43,20 @@ def is_hot(keys: Sequence[str], hot_keys: Sequence[int]) -> Column:
     return F.xxhash64(*keys).isin(list(hot_keys))
 
 
+def salt_count(keys: Sequence[str], hot_keys: Sequence[int], n_tasks: int) -> Column:
+    """Over how many tasks to spread a key.
+
+    The r-th hottest key holds at most 1/r of the rows, so it needs only 1/r of the tasks. All hot
+    keys together then make under 20 copies per task, so a small lookup table stays small.
+    """
+    count, rank = F.lit(1), 1
+    while rank <= len(hot_keys) and rank < n_tasks:
+        tier = hot_keys[rank - 1 : rank * _TIER_GROWTH - 1]
+        count = F.when(is_hot(keys, tier), math.ceil(n_tasks / rank)).otherwise(count)
+        rank *= _TIER_GROWTH
+    return count
+
+
 def join_skewed(
     rows: DataFrame,
     lookup: DataFrame,
@@ -57,7 +74,7 @@ def join_skewed(
         hot_keys = find_hot_keys(rows, keys)
     if not hot_keys:
         return rows.join(lookup, list(keys), how)
-    n_salts = F.when(is_hot(keys, hot_keys), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    n_salts = salt_count(keys, hot_keys, shuffle_partitions(rows.sparkSession))
     salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), n_salts))
     replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(replicated, [*keys, _SALT], how).drop(_SALT)

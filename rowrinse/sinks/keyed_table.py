@@ -40,7 +40,7 @@ class KeyedTable:
         return int(storage.base_name(live[-1]).partition("-")[0]) + 1 if live else 1
 
     def read(self) -> DataFrame:
-        full, *changes = self._live_folders() or self._missing()
+        full, *changes = self._folders_to_read()
         rows = self.spark.read.parquet(full)
         if not changes:
             return rows
@@ -49,7 +49,7 @@ class KeyedTable:
 
     def read_versions(self) -> DataFrame:
         """The current rows together with those that pending changes replace, at a scan's cost."""
-        return self.spark.read.parquet(*self._live_folders() or self._missing())
+        return self.spark.read.parquet(*self._folders_to_read())
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new keys, and replace stored rows that are older than its own."""
@@ -61,10 +61,13 @@ class KeyedTable:
         write_parquet(latest_per_key(batch, self.keys, self.order), folder)
 
     def _live_folders(self) -> list[str]:
-        """The newest full folder and the changes that follow it."""
+        """The newest full folder and the changes that follow it. Older ones aren't looked into."""
         live: list[str] = []
-        for folder in storage.finished_folders(self.spark, self.root, "[0-9]*-*"):
-            live = [folder] if folder.endswith(_FULL) else [*live, folder]
+        for folder in reversed(storage.glob(self.spark, storage.join(self.root, "[0-9]*-*"))):
+            if storage.is_finished(self.spark, folder):
+                live.insert(0, folder)
+                if folder.endswith(_FULL):
+                    break
         return live
 
     def _has_room_for_changes(self, live: Sequence[str]) -> bool:
@@ -72,5 +75,8 @@ class KeyedTable:
         are_few = len(changes) < self.max_change_folders
         return are_few and sum(changes) < self.max_change_share * full
 
-    def _missing(self) -> list[str]:
-        raise FileNotFoundError(f"Nothing has been merged into {self.root} yet")
+    def _folders_to_read(self) -> list[str]:
+        live = self._live_folders()
+        if not live:
+            raise FileNotFoundError(f"Nothing has been merged into {self.root} yet")
+        return live

@@ -2,6 +2,9 @@
 
 import json
 from collections import defaultdict
+from datetime import datetime
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -16,7 +19,7 @@ from rowrinse.sources.readers import read_stage
 from rowrinse.tables import read_table, table_path
 from rowrinse.workspace import materialize_and_count
 from tests import plain
-from tests.support import assert_rows, stored_rows
+from tests.support import assert_rows, stored_rows, table
 
 
 @pytest.fixture(scope="module")
@@ -113,3 +116,15 @@ class TestCategories:
         again = categories.predict(transactions, read_stage(spark, str(output / "model")))
         shown = ["txn_id", "predicted_category"]
         assert_rows(again.select(shown), predicted.select(shown))
+
+    def test_the_last_word_of_a_very_long_memo_can_decide(self):
+        filler = " ".join(map("".join, product(ascii_lowercase, repeat=3)))
+        known = [("kibble", "pets"), ("diesel", "fuel"), ("diesel", "fuel")] * 9
+        rows = [*known, (f"{filler * 10} kibble", None)]
+        delivered = table(
+            "txn_id string, memo string, category string",
+            *[(str(number), *row) for number, row in enumerate(rows)],
+        ).withColumns({"merchant": F.lit(""), "amt": F.lit(""), "landed_at": wall_clock(TEST_FROM)})
+        transactions = categories.categorized_transactions(delivered, datetime.max)
+        predicted = categories.predict(transactions, categories.learn_rules(transactions))
+        assert_rows(predicted.where("data_split = 'fill'"), [("27", None, "fill", "pets")])

@@ -12,7 +12,7 @@ from rowrinse.operators.graph import connected_components, follow_chains, link_s
 from rowrinse.operators.ordering import number_rows, with_previous
 from rowrinse.session import scoped_settings
 from tests import plain
-from tests.support import NO_BROADCAST, assert_rows, largest_task_share, table
+from tests.support import NO_BROADCAST, assert_rows, largest_task_share, plan_of, table
 
 N_ROWS = 300_000
 
@@ -49,6 +49,14 @@ class TestSkew:
         lookup = table("k string, v int", ("a", 1), ("a", 2), ("c", 3), (None, 4), ("e", 5))
         assert_rows(skew.join_skewed(rows, lookup, ["k"], how), rows.join(lookup, "k", how))
 
+    def test_on_a_wide_cluster_each_key_gets_its_share_of_tasks_and_no_more(self, spark):
+        keys, n_tasks = spark.range(1, 3001), 20_000
+        hashes = [key_hash for (key_hash,) in keys.select(F.xxhash64("id")).collect()]
+        count = skew.salt_count(["id"], hashes[: skew.MAX_HOT_KEYS], n_tasks)
+        counts = dict(keys.select("id", count).collect())
+        assert all(counts[rank] >= n_tasks / rank for rank in range(1, skew.MAX_HOT_KEYS + 1))
+        assert counts[3000] == 1 and sum(counts.values()) < 20 * n_tasks
+
     def test_a_large_count_is_expanded_by_many_tasks(self):
         counts = [("a", 400_001), ("b", 1)]
         repeated = skew.repeat_rows(table("k string, n bigint", *counts, ("none", 0)), "n")
@@ -103,6 +111,8 @@ class TestSimilarity:
         )
         pairs = [(a, b, plain.edit_distance(a, b)) for a in texts for b in targets]
         expected = [pair for pair in pairs if pair[2] is not None]
+        assert "Cartesian" not in plan_of(found) and "NestedLoop" not in plan_of(found)
+        assert "SortMergeJoin [bucket" in plan_of(found)
         assert_rows(found.select("text", "other.text", "edit_distance").toDF(*"abd"), expected)
 
     def test_near_pairs_stay_within_large_and_small_blocks(self):
