@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from rowrinse.operators.skew import find_hot_keys, is_hot
 from rowrinse.operators.versions import latest_per_key
-from rowrinse.session import shuffle_partitions
 from rowrinse.tables import literal_table
 from rowrinse.workspace import materialize
 
@@ -70,8 +69,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
 def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     # Spark picks the ranges anew on each evaluation, so the slices are fixed by writing them.
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
 
 
 def _with_lags(

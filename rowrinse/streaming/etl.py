@@ -22,6 +22,9 @@ from rowrinse.tables import REQUIRED_COLUMNS
 _DIGEST = "_digest"
 _BATCH = "batch"
 
+# Without this, a cached batch keeps all shuffle partitions, and so is written as many tiny files.
+_FIT_CACHE_TO_BATCH = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def start_cleanse(rows: DataFrame, output_path: str, runtime: StreamRuntime) -> StreamingQuery:
     """Append each distinct row once, so that the output equals a batch cleanse of all arrivals.
@@ -57,7 +60,8 @@ def start_ingest(
     def ingest(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, batch_id, stage, ledger)
 
-    return runtime.start(files.sparkSession, files.writeStream.foreachBatch(ingest))
+    writer = files.writeStream.foreachBatch(ingest)
+    return runtime.start(files.sparkSession, writer, _FIT_CACHE_TO_BATCH)
 
 
 def ingest_batch(files: DataFrame, batch_id: int, stage: str, ledger: str) -> None:
