@@ -1,18 +1,23 @@
-"""Scoring transactions for fraud with a logistic regression learned from analysts' verdicts."""
+"""Scoring transactions for fraud with a logistic regression learned from analysts' verdicts.
+
+Spark ML fits the weights. They are stored as readable JSON and applied as one column expression, so
+scoring costs little more than the scan.
+"""
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowrinse import storage
 from rowrinse.functions.amounts import strict_amount
 from rowrinse.functions.dates import age_band, strict_date, strict_hour, wall_clock
 from rowrinse.functions.text import normal_category
@@ -20,23 +25,40 @@ from rowrinse.operators.cleanse import drop_blank_keys, flag
 from rowrinse.operators.versions import latest_per_key
 from rowrinse.tables import KEY_COLUMNS, literal_table
 
-FEATURES = [
-    "log_amount",
-    "amount_sign",
-    "hour",
-    "quarter_of_day",
-    "weekday",
-    "category",
-    "gender",
-    "age_band",
-]
+# The features that have one weight for each of their levels.
+FACTORS = ("amount_sign", "hour", "quarter_of_day", "weekday", "category", "gender", "age_band")
+FEATURES = ("log_amount", *FACTORS)
 
 # The pull of each weight towards zero. It is fixed, so it counts for less as verdicts accumulate.
 RIDGE_PENALTY = 10.0
+# The size of the model, whatever the data holds. Rarer levels weigh nothing, like unknown ones.
+MAX_LEVELS = 4096
+
+# Tasks finish in any order, which changes the last digits of a fit. Rounding makes it repeatable.
+_WEIGHT_DIGITS = 4
+
+
+@dataclass(frozen=True)
+class FraudModel:
+    """Log odds of fraud: an intercept, a slope, and a weight for each level of each factor."""
 
-# Hashing needs no dictionary of values, so the model has this size whatever the data holds.
-_HASHED_FEATURES = 2**12
-_SCORE_DIGITS = 6
+    intercept: float
+    per_log_amount: float
+    weights: dict[str, dict[str, float]]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        storage.write_text(spark, path, json.dumps(asdict(self), indent=2))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FraudModel:
+        return cls(**json.loads(storage.read_text(spark, path)))
+
+    def chance(self) -> Column:
+        terms = [self.per_log_amount * F.col("log_amount")] + [
+            F.from_json(F.lit(json.dumps(levels)), "map<string, double>")[F.col(factor)]
+            for factor, levels in self.weights.items()
+        ]
+        return 1 / (1 + F.exp(-sum(map(F.zeroifnull, terms), self.intercept)))
 
 
 class FraudQuality(NamedTuple):
@@ -81,33 +103,35 @@ def with_labels(features: DataFrame, reviews: DataFrame, test_from: datetime) ->
     return features.join(labels, "txn_id", "left").fillna({"data_split": "unreviewed"})
 
 
-def train(labelled: DataFrame, model_path: str) -> PipelineModel:
-    """Fit the model to the ``train`` rows alone, store it, and return it as later runs load it.
+def train(labelled: DataFrame) -> FraudModel:
+    """Fit the model to the ``train`` rows alone.
 
     One featureless row of each label acts as a prior, so it is defined even without any fraud.
     """
-    prior = literal_table(labelled.sparkSession, [(0,), (1,)], "fraud_label int")
     verdicts = labelled.where(F.col("data_split") == "train").select("fraud_label", *FEATURES)
+    levels = _commonest_levels(verdicts)
+    if not levels:
+        return FraudModel(0.0, 0.0, {})
+    prior = literal_table(labelled.sparkSession, [(0,), (1,)], "fraud_label int")
     examples = verdicts.unionByName(prior, allowMissingColumns=True)
-    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(
+    fitted = LogisticRegression(
         labelCol="fraud_label",
         family="binomial",
         regParam=RIDGE_PENALTY / examples.count(),
         standardization=False,
         tol=1e-4,
-    )
-    model = Pipeline(stages=[hasher, regression]).fit(examples)
-    model.write().overwrite().save(model_path)
-    # The fitted object refers to its session, which Spark may be unable to send to executors.
-    return PipelineModel.load(model_path)
+    ).fit(_with_vectors(examples, levels))
 
+    slope, *level_weights = fitted.coefficients.toArray().round(_WEIGHT_DIGITS).tolist()
+    weights = {factor: {} for factor in FACTORS}
+    for (factor, level), weight in zip(levels, level_weights, strict=True):
+        weights[factor][level] = weight
+    return FraudModel(round(fitted.intercept, _WEIGHT_DIGITS), slope, weights)
 
-def score(features: DataFrame, model: PipelineModel) -> DataFrame:
+
+def score(features: DataFrame, model: FraudModel) -> DataFrame:
     """Replace the features by ``score``, the chance of fraud according to the model."""
-    predictions = model.transform(features)
-    chance = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS)
-    return predictions.select(*features.drop(*FEATURES).columns, chance.alias("score"))
+    return features.withColumn("score", model.chance()).drop(*FEATURES)
 
 
 def evaluate(scored: DataFrame) -> FraudQuality:
@@ -119,3 +143,19 @@ def evaluate(scored: DataFrame) -> FraudQuality:
     roc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="fraud_label")
     area = roc.evaluate(test) if 0 < n_frauds < n_rows else None
     return FraudQuality(n_rows, n_frauds, area, brier)
+
+
+def _commonest_levels(examples: DataFrame) -> list[tuple[str, str]]:
+    levels = examples.unpivot([], list(FACTORS), "factor", "level").dropna()
+    ranked = levels.groupBy("factor", "level").count().orderBy(F.desc("count"), "factor", "level")
+    return sorted((factor, level) for factor, level, _ in ranked.take(MAX_LEVELS))
+
+
+def _with_vectors(examples: DataFrame, levels: list[tuple[str, str]]) -> DataFrame:
+    """Add the vector ``features``: the log amount, and then 1 or 0 for each of the levels."""
+    tokens = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), name) for name in FACTORS]))
+    vocabulary = [f"{factor}={level}" for factor, level in levels]
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "levels")
+    assembler = VectorAssembler(inputCols=["log_amount", "levels"], outputCol="features")
+    tokenized = examples.withColumn("tokens", tokens).fillna({"log_amount": 0.0})
+    return assembler.transform(encoder.transform(tokenized))

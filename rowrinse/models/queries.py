@@ -18,11 +18,13 @@ def fraud_score_model(
     spark: SparkSession, data_dir: str, output: str | None = None, test_from: datetime = TEST_FROM
 ) -> DataFrame:
     """Learn from the earlier verdicts, score every transaction, and report on the later ones."""
-    model_path, scores_path, report = output_paths(spark, output, "model", "scores", "quality.json")
+    names = ("model.json", "scores", "quality.json")
+    model_file, scores_path, report = output_paths(spark, output, *names)
     features = fraud.transaction_features(read_table(spark, data_dir, "raw_transactions"))
     reviews = read_table(spark, data_dir, "fraud_reviews")
     labelled = materialize(fraud.with_labels(features, reviews, test_from))
-    model = fraud.train(labelled, model_path)
+    model = fraud.train(labelled)
+    model.save(spark, model_file)
     scores = write_parquet(fraud.score(labelled, model), scores_path)
     write_report(spark, report, fraud.evaluate(scores)._asdict())
     return scores

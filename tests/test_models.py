@@ -8,7 +8,6 @@ from string import ascii_lowercase
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from rowrinse.functions.dates import wall_clock
@@ -79,7 +78,7 @@ class TestFraud:
     def test_the_stored_model_scores_later_runs(self, spark, medium_dir, scored):
         output, scores = scored
         features = fraud.transaction_features(read_table(spark, medium_dir, "raw_transactions"))
-        model = PipelineModel.load(str(output / "model"))
+        model = fraud.FraudModel.load(spark, str(output / "model.json"))
         assert_rows(fraud.score(features, model), scores.select("txn_id", "score"))
 
 
