@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowrinse.operators.skew import find_hot_keys, join_skewed
-from rowrinse.workspace import materialize_and_count
+from rowrinse.operators.skew import find_hot_keys, hot_among, join_skewed
+from rowrinse.workspace import materialize, materialize_and_count, release
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -63,50 +63,49 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges ``a``-``b``, with its ``component`` and its ``size``.
 
     A component is named by its smallest node. A node linked only to itself is left out.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node joins
-    whichever of itself and its neighbours has the lowest hash, and the groups become the nodes of
-    a graph that is smaller by a constant factor, whatever its shape.
     """
-    levels: list[tuple[DataFrame, int]] = []
-    edges, n_edges = materialize_and_count(_in_both_directions(edges))
-    while n_edges:
-        leaders, n_nodes = materialize_and_count(_choose_leaders(edges, seed=len(levels)))
-        levels.append((leaders, n_nodes))
-        hubs = find_hot_keys(edges, ["a"], n_edges)
-        merged = _relabel(_relabel(edges, "a", leaders, hubs), "b", leaders, hubs)
-        edges, n_edges = materialize_and_count(_in_both_directions(merged))
-
-    labels = levels.pop()[0] if levels else _choose_leaders(edges, seed=0)
-    for leaders, n_nodes in reversed(levels):
-        labels = _relabel(leaders, "leader", labels, find_hot_keys(leaders, ["leader"], n_nodes))
-    labels, n_nodes = materialize_and_count(labels)
-
-    groups = labels.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    giants = find_hot_keys(labels, ["leader"], n_nodes)
-    return join_skewed(labels, groups, ["leader"], hot_keys=giants).drop("leader")
-
-
-def _in_both_directions(edges: DataFrame) -> DataFrame:
-    forward = F.struct("a", "b")
-    backward = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.inline(F.array(forward, backward))).distinct()
+    followers = smallest_reachable(edges)
+    sizes = materialize(followers.groupBy("component").agg((F.count("*") + 1).alias("size")))
+    giants = hot_among(sizes, ["component"], "size")
+    members = join_skewed(followers, sizes, ["component"], hot_keys=giants)
+    return sizes.select(F.col("component").alias("node"), "component", "size").unionByName(members)
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    tickets = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    winner = F.min(F.least(*tickets))["node"]
-    return edges.groupBy(F.col("a").alias("node")).agg(winner.alias("leader"))
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that edges ``a``-``b`` lead to a smaller one, with the smallest: ``component``.
 
-
-def _relabel(rows: DataFrame, name: str, leaders: DataFrame, hot_keys: list[int]) -> DataFrame:
-    """Replace the nodes in one column by their leaders, where they have one."""
-    lookup = leaders.select(F.col("node").alias(name), F.col("leader").alias("_leader"))
-    joined = join_skewed(rows, lookup, [name], "left", hot_keys)
-    return joined.withColumn(name, F.coalesce("_leader", name)).drop("_leader")
+    Large-star and small-star steps alternate (Kiveris, Lattanzi, Mirrokni, Rastogi and
+    Vassilvitskii, 2014) until no edge moves. Edges that already form stars take a single pass.
+    """
+    downward = edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
+    )
+    edges, n_edges = materialize_and_count(downward)
+    n_moved = n_edges
+    while n_moved:
+        hubs = find_hot_keys(edges.select(F.explode(F.array("high", "low"))), ["col"], n_edges)
+        lowered, n_lowered = materialize_and_count(_large_star(edges, hubs), F.col("moved"))
+        release(edges)
+        edges, n_rehung = materialize_and_count(_small_star(lowered, hubs), F.col("moved"))
+        release(lowered)
+        n_moved = n_lowered + n_rehung
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+
+
+def _large_star(edges: DataFrame, hubs: list[int]) -> DataFrame:
+    """Move the low end of each edge on to its own smallest neighbour, and merge equal edges."""
+    onward = join_skewed(edges, _smallest_neighbours(edges, "low"), ["low"], "left", hubs)
+    lowered = onward.groupBy("high", F.coalesce("smallest", "low").alias("low"))
+    return lowered.agg(F.bool_or(F.col("smallest").isNotNull()).alias("moved"))
+
+
+def _small_star(edges: DataFrame, hubs: list[int]) -> DataFrame:
+    """Leave each node only its smallest lower neighbour, and hang the others from that one."""
+    paired = join_skewed(edges, _smallest_neighbours(edges, "high"), ["high"], hot_keys=hubs)
+    moved = F.col("low") != F.col("smallest")
+    high = F.when(moved, F.col("low")).otherwise(F.col("high"))
+    return paired.select(high.alias("high"), F.col("smallest").alias("low"), moved.alias("moved"))
+
+
+def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
+    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("smallest"))

@@ -9,14 +9,21 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowrinse import storage
+from rowrinse.session import scoped_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffle files that led to it.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a single-machine session may leave it unset."""
@@ -48,9 +55,21 @@ def output_paths(spark: SparkSession, output: str | None, *names: str) -> list[s
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a scratch table, and return them without their lineage."""
     spark = rows.sparkSession
-    path = storage.join(scratch_folder(spark), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    path = storage.join(folder, "rows")
+    with scoped_settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the scratch folders of tables that ``materialize`` returned and nothing reads again."""
+    for table in tables:
+        file_system, location = storage.locate(table.sparkSession, _folders.pop(table))
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
 
 def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
