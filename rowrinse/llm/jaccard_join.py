@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowrinse.llm.batches import from_lists, over_texts, with_fields
+from rowrinse.llm.batches import from_lists, over_texts
 from rowrinse.llm.divide_skip import InvertedLists
+from rowrinse.llm.rows import with_fields
 from rowrinse.llm.shingles import SIGNATURE, Similarity
 from rowrinse.operators.graph import smallest_reachable
 from rowrinse.operators.skew import hot_among, join_skewed

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowrinse.llm.batches import as_struct, over_texts, pieces, with_fields
+from rowrinse.llm.batches import as_struct, over_texts, pieces
+from rowrinse.llm.rows import with_fields
 from rowrinse.llm.samples import SampleBound
 from rowrinse.llm.words import flatten
 

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -163,7 +164,7 @@ def _cut_into_chunks(texts: pa.Array, filter_width: int) -> tuple[np.ndarray, np
     counts = 1 + -(-last_starts // CHUNK_STRIDE)
     rows, ranks = number_within(counts)
     starts = bounds[rows] + np.minimum(ranks * CHUNK_STRIDE, last_starts[rows])
-    windows = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, chunk_length)), chunk_length)
+    windows = sliding_window_view(np.pad(data, (0, chunk_length)), chunk_length)
     chunks = windows[starts].astype(np.int16)
     chunks[np.arange(chunk_length) >= lengths[rows, None]] = _PADDING
     return chunks.T, counts

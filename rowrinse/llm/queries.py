@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowrinse.llm import personal_data
+from rowrinse.llm.decontamination import find_contamination
 from rowrinse.llm.jaccard_join import near_duplicate_classes
 from rowrinse.llm.language_id import fit_languages, identify_languages
+from rowrinse.llm.mixing import plan_mix
+from rowrinse.llm.personal_data import DETECTORS, find_personal_data
 from rowrinse.llm.quality_classifier import fit_quality, score_quality
 from rowrinse.llm.quality_rules import BASE_RULES, apply_rules
+from rowrinse.llm.secret_scan import BASE_PATTERNS, find_secrets
 from rowrinse.llm.spans import summarize_spans
 from rowrinse.llm.substring_dedup import remove_repeated_passages
 from rowrinse.llm.tables import read_corpus
 
 REPORTED_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# Any run of white space other than a single space.
+_NOT_ONE_SPACE = r"\s(?:\s+|(?<! ))"
+
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, holding out a third of the labels to judge the scores."""
@@ -29,14 +35,14 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words that each document loses to earlier ones, and digest those that it keeps."""
     trimmed = remove_repeated_passages(read_corpus(spark, data_dir))
-    kept = F.trim(F.regexp_replace("text", r"\s(?:\s+|(?<! ))", " "))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), _NOT_ONE_SPACE, " "))
     return trimmed.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
 def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate the addresses, card and phone numbers and other personal data in each document."""
-    found = personal_data.find_personal_data(read_corpus(spark, data_dir))
-    base_kinds = [detector.kind for detector in personal_data.DETECTORS if detector.base]
+    found = find_personal_data(read_corpus(spark, data_dir))
+    base_kinds = [detector.kind for detector in DETECTORS if detector.base]
     return found.select("doc_id", *summarize_spans(F.col("spans"), base_kinds))
 
 
@@ -45,6 +51,14 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_corpus(spark, data_dir))
 
 
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of each document whether it holds benchmark items, as written or re-parameterised."""
+    benchmark = read_corpus(spark, data_dir, "benchmark")
+    found = find_contamination(read_corpus(spark, data_dir), benchmark)
+    counts = [F.size(name).alias(f"n_{name}") for name in ("copied_items", "varied_items")]
+    return found.select("doc_id", "contaminated", *counts)
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, with a quarter held out for judging the predictions."""
     docs, held_out = read_corpus(spark, data_dir), _in_fold(2, of=4)
@@ -52,6 +66,19 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words that a mix with weights of 5, 2 and 1 takes from each document."""
+    return plan_mix(read_corpus(spark, data_dir)).tally()
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the credentials in each document, with a verdict on each: live or not, and why."""
+    spans = F.col("spans")
+    summary = summarize_spans(spans, [pattern.kind for pattern in BASE_PATTERNS])
+    verdicts = F.array_join(spans["verdict"], ",").alias("verdicts")
+    return find_secrets(read_corpus(spark, data_dir)).select("doc_id", *summary, verdicts)
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document, and say whether it fails a base rule and whether it passes all."""
     judged = apply_rules(read_corpus(spark, data_dir), report=REPORTED_MEASURES)

@@ -20,15 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowrinse.llm.batches import (
-    as_lists,
-    as_struct,
-    from_lists,
-    is_in,
-    over_texts,
-    unused_name,
-    with_fields,
-)
+from rowrinse.llm.batches import as_lists, as_struct, from_lists, is_in, over_texts
+from rowrinse.llm.rows import unused_name, with_fields
 from rowrinse.llm.words import Spans, combine, find_words, flatten, window_hashes
 from rowrinse.operators.skew import hot_among, join_skewed
 from rowrinse.workspace import materialize, release
