@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowrinse import storage
-from rowrinse.operators.cleanse import cleanse, require_columns
+from rowrinse.operators.cleanse import cleanse
 from rowrinse.operators.rewrite import rewrite_columns
 from rowrinse.plans.registry import resolve_entries
 from rowrinse.plans.spec import Dataset, Spec
@@ -70,8 +70,7 @@ def extract_dataset(
     """Stage a source that has the ``required`` columns, except for a folder to ``leave_out``."""
     require_apart(spark, source.location, stage)
     paths = storage.without(spark, source.location, leave_out) if leave_out else source.location
-    rows = read_source(spark, paths, source.format, **source.options)
-    require_columns(rows, required)
+    rows = read_source(spark, paths, source.format, required, **source.options)
     return write_parquet(rows, stage)
 
 

@@ -1,52 +1,56 @@
 """Reading a tree of CSV files whose headers, line ends and sizes differ as one table of text.
 
-Spark's CSV reader binds fields by position and takes one line end for all files. So the files are
-grouped by their header line, Spark reads each group, and the groups are united by column name.
+Spark's CSV reader binds fields by position and takes one line end for all records. So here Spark
+lists the files and deals them out, and each task binds its files' fields by their own headers.
+Small and large files, batches and streams all go through the one grammar of ``Dialect``.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from typing import Any, NamedTuple
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial, reduce
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowrinse import storage
-from rowrinse.session import shuffle_partitions
-from rowrinse.sources.large_csv import is_empty_line, read_large_files
+from rowrinse import storage, task_files
+from rowrinse.functions.columns import column
+from rowrinse.sources.csv_dialect import CODECS, Dialect, check_header
+from rowrinse.sources.large_csv import cut_into_ranges
+from rowrinse.tables import text_schema
 
 Options = Mapping[str, Any]
 
-# Up to this many files are opened directly for their headers. More are scanned by a Spark job.
-FEW_FILES = 64
-# A tree with more different first lines than this most likely has files without a header.
-MAX_HEADERS = 200
-# Below this size, one task reads a file about as fast as many could take it apart.
-LARGE_FILE_BYTES = 2**30
-# Taking a file apart is about this many times the work of reading it whole.
-_COST_OF_TAKING_APART = 4
-
-# With any of these options, the first line of a file is no longer known to be its header.
-_CHANGE_THE_HEADER = {"header", "schema", "linesep", "encoding", "charset", "comment", "quote"}
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A larger file is read in ranges. That takes a second pass over it, and never changes a row.
+LARGE_FILE_BYTES = 2**30
+RANGE_BYTES = 2**27
 
-class _File(NamedTuple):
-    path: str
-    size: int
-    header: str
-    is_crlf: bool
+_DIALECT_OPTIONS = {"sep": "sep", "delimiter": "sep", "quote": "quote"}
+_OWN_OPTIONS = {*_DIALECT_OPTIONS, "directaccess", "header", "mergeschema", "multiline"}
+_LISTING_OPTIONS = set(
+    """
+    latestfirst maxbytespertrigger maxfileage maxfilespertrigger modifiedafter modifiedbefore
+    pathglobfilter recursivefilelookup
+    """.split()
+)
+# A number, date or time: text with a digit and without a letter.
+_LIKE_A_VALUE = r"\A(?=.*\d)\PL*\z"
 
 
 def reader_options(overrides: Options) -> dict[str, Any]:
-    """Options under which Spark reads RFC 4180 without changing a value, and the caller's own."""
+    """Options under which Spark's own reader takes RFC 4180 strictly, and the caller's own."""
     defaults = {
         "recursiveFileLookup": True,
         "header": True,
-        # A file with an unexpected header fails the job instead of having its values swapped.
+        # An unexpected header or a ragged record fails the job, instead of losing values.
         "enforceSchema": False,
+        "mode": "FAILFAST",
         "multiLine": True,
         "escape": '"',
         # Left unset, this is the NUL character, which would then vanish from quoted values.
@@ -55,105 +59,139 @@ def reader_options(overrides: Options) -> dict[str, Any]:
     return {**defaults, **overrides}
 
 
-def read_csv(spark: SparkSession, path: str | Sequence[str], **options) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str | Sequence[str],
+    required: Sequence[str] = (),
+    large_file_bytes: int = LARGE_FILE_BYTES,
+    range_bytes: int = RANGE_BYTES,
+    **options,
+) -> DataFrame:
     """Read a CSV file, or all files below a folder. Values stay text, but empty becomes null.
 
-    Fields are bound by header name, and a column that a file lacks is null. Finding the headers of
-    many files costs a scan of their text. ``mergeSchema=False`` saves it where all files are alike:
-    Spark then reads them in one pass, and a different header fails the job.
+    Fields are bound by header name, and a column or field that is lacking is null. A file without a
+    ``required`` column, with a surplus field or with an unclosed quote fails the job, by its name.
+
+    The columns are those of all headers, which are found from each file's opening bytes. With
+    ``mergeSchema=False``, a column that the main header lacks is an error. Parsing options other
+    than ``sep`` and ``quote``, such as ``encoding``, ask for Spark's own reader and its rules.
     """
-    merge_headers = str(options.pop("mergeSchema", True)).lower() == "true"
-    if not merge_headers or _CHANGE_THE_HEADER.intersection(map(str.lower, options)):
+    settings = _lower_case(options)
+    if not (dialect := _dialect(settings)):
         schema = options.pop("schema", None)
         return spark.read.options(**reader_options(options)).csv(path, schema)
 
-    files = _files_with_headers(spark, path, options)
-    groups = _group_by_header(files)
-    if not groups:
+    files = _list_files(spark, spark.read.load, path, settings)
+    can_be_cut = F.lit("content" not in files.columns) & ~_is_compressed()
+    is_large = can_be_cut & (F.col("length") > large_file_bytes)
+    headers = _distinct_headers(files, dialect, is_large, is_trusted="header" in settings)
+    if not headers:
         raise ValueError(f"There is no CSV file with a header in {path}")
-    if len(groups) > MAX_HEADERS:
-        raise ValueError(f"The files in {path} begin in {len(groups)} ways: some have no header")
-    oversized = set() if options else _oversized(spark, files)
-    whole_tree = path if len(groups) == 1 and not oversized else None
-    tables = [_read_group(spark, group, options, oversized, whole_tree) for group in groups]
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
-
-
-def _files_with_headers(
-    spark: SparkSession, path: str | Sequence[str], options: Options
-) -> list[_File]:
-    """Each file that isn't empty, with its header line and how that ends."""
-    reader = spark.read.options(**{"recursiveFileLookup": True, **options})
-    lines = reader.text(path, lineSep="\n")
-    paths = [storage.from_uri(uri) for uri in lines.inputFiles()]
-    if len(paths) > FEW_FILES:
-        return _scan_for_headers(lines)
-    files = (_open_for_header(spark, path) for path in paths)
-    return [file for file in files if file.header]
-
-
-def _open_for_header(spark: SparkSession, path: str) -> _File:
-    line = storage.first_line(spark, path)
-    size = storage.size_in_bytes(spark, path)
-    return _File(path, size, line.rstrip("\r\n"), line.endswith("\r\n"))
-
-
-def _scan_for_headers(lines: DataFrame) -> list[_File]:
-    """One line per file is shuffled and collected, which is no more than Spark's own listing."""
-    openings = lines.where((F.col("_metadata.file_block_start") == 0) & ~is_empty_line()).select(
-        "_metadata.file_path",
-        "_metadata.file_size",
-        "value",
-        F.monotonically_increasing_id().alias("line_no"),
-    )
-    line = F.min_by("value", "line_no")
-    header = F.substring_index(line, "\r", 1)
-    # With ``mode`` among them the aggregates are hashed. Without it Spark would sort every line.
-    files = openings.groupBy("file_path").agg(
-        F.mode("file_size"), header, line == F.concat(header, F.lit("\r"))
-    )
-    return [_File(storage.from_uri(uri), *details) for uri, *details in files.collect()]
+    spellings: dict[str, str] = {}
+    for header in headers[:1] if _is_off(settings, "mergeschema") else headers:
+        for name in header.names:
+            spellings.setdefault(name.lower(), name)
+    columns = list(spellings.values())
+    for header in headers:
+        check_header(header.path, header.names, required, columns)
+
+    parts = [files]
+    if n_ranges := math.ceil(sum(header.large_bytes for header in headers) / range_bytes):
+        ranges = cut_into_ranges(files.where(is_large), dialect, range_bytes, n_ranges)
+        parts = [files.where(~is_large), ranges]
+    read = partial(dialect.read, columns=columns, required=required)
+    return reduce(DataFrame.union, [_map_parts(some, read, text_schema(columns)) for some in parts])
+
+
+def stream_csv(spark: SparkSession, inbox: str, schema: str, **options) -> DataFrame:
+    """Like ``read_csv``, for the files that arrive below a folder. Each is read by one task."""
+    settings, declared = _lower_case(options), StructType.fromDDL(schema)
+    if not (dialect := _dialect(settings)):
+        return spark.readStream.load(inbox, "csv", schema, **reader_options(options))
+    files = _list_files(spark, spark.readStream.load, inbox, settings)
+    read = partial(dialect.read, columns=declared.names, required=())
+    typed = [column(field.name).try_cast(field.dataType).alias(field.name) for field in declared]
+    return _map_parts(files, read, text_schema(declared.names)).select(typed)
+
+
+def _lower_case(options: Options) -> dict[str, Any]:
+    return {name.lower(): value for name, value in options.items()}
+
+
+def _is_off(settings: Options, name: str) -> bool:
+    return str(settings.get(name)).lower() == "false"
+
+
+def _dialect(settings: Options) -> Dialect | None:
+    """None if the settings ask for something that only Spark's own reader does."""
+    signs = {
+        sign: str(settings[name]).replace(r"\t", "\t")
+        for name, sign in _DIALECT_OPTIONS.items()
+        if name in settings
+    }
+    are_single_bytes = all(len(sign.encode()) == 1 for sign in signs.values())
+    is_known = settings.keys() <= _OWN_OPTIONS | _LISTING_OPTIONS
+    if are_single_bytes and is_known and not _is_off(settings, "header"):
+        return Dialect(**signs)
+    return None
 
 
-def _group_by_header(files: Sequence[_File]) -> list[list[_File]]:
-    """The group with the most data comes first, and so decides the order of the columns."""
-    groups = defaultdict(list)
-    for file in sorted(files):
-        if not file.header.strip():
-            raise ValueError(f"{file.path} begins with a line of white space instead of a header")
-        groups[file.header, file.is_crlf].append(file)
-    return sorted(groups.values(), key=lambda group: -sum(file.size for file in group))
+def _list_files(
+    spark: SparkSession, load: Callable, path: str | Sequence[str], settings: Options
+) -> DataFrame:
+    """Each ``path`` and ``length``. Spark also fetches the ``content`` if tasks can't open it."""
+    choices = {name: settings[name] for name in _LISTING_OPTIONS.intersection(settings)}
+    files = load(path, "binaryFile", BINARY_FILE_SCHEMA, **{"recursivefilelookup": True, **choices})
+    roots = [path] if isinstance(path, str) else path
+    schemes = {storage.qualified(spark, root).partition(":")[0] for root in roots}
+    if schemes <= task_files.SCHEMES.keys() and not _is_off(settings, "directaccess"):
+        return files.select("path", "length")
+    return files.select("path", "length", "content")
 
 
-def _oversized(spark: SparkSession, files: Sequence[_File]) -> set[str]:
-    """The large files that hold the share of several tasks, and so would keep the rest waiting."""
-    n_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    share = sum(file.size for file in files) / n_tasks
-    limit = max(LARGE_FILE_BYTES, _COST_OF_TAKING_APART * share)
-    large = (file.path for file in files if file.size > limit)
-    return {path for path in large if not storage.is_compressed(spark, path)}
+def _is_compressed() -> Column:
+    return F.regexp_extract("path", r"\.\w+\z", 0).isin(*CODECS)
 
 
-def _read_group(
-    spark: SparkSession,
-    group: Sequence[_File],
-    options: Options,
-    oversized: set[str],
-    whole_tree: str | Sequence[str] | None,
+def _distinct_headers(
+    files: DataFrame, dialect: Dialect, is_large: Column, is_trusted: bool
+) -> list[Row]:
+    """Each header's ``names``, with a ``path`` that has it. That with the most data comes first.
+
+    Where first lines differ, one that holds a value is taken to be no header, unless it is trusted.
+    Such lines form a single group, so that files without headers don't each reach this process.
+    """
+
+    def read_header(file: dict) -> Iterator[pa.RecordBatch]:
+        if names := dialect.header(file):
+            found = {"path": [file["path"]], "length": [file["length"]], "names": [names]}
+            yield pa.record_batch(found)
+
+    has_value = F.lit(not is_trusted) & F.exists("names", lambda name: name.rlike(_LIKE_A_VALUE))
+    groups = (
+        _map_parts(files, read_header, "path string, length bigint, names array<string>")
+        .groupBy(F.when(~has_value, F.col("names")).alias("sure_names"))
+        .agg(
+            F.min("names").alias("names"),
+            F.max("names").alias("last_names"),
+            F.min("path").alias("path"),
+            F.sum("length").alias("all_bytes"),
+            F.sum(F.col("length") * is_large.cast("int")).alias("large_bytes"),
+        )
+        .collect()
+    )
+    for group in groups:
+        if not group.sure_names and (len(groups) > 1 or group.names != group.last_names):
+            raise ValueError(f"{group.path} seems to have no header; if it has, set header to true")
+    return sorted(groups, key=lambda group: (-group.all_bytes, group.path))
+
+
+def _map_parts(
+    parts: DataFrame, read: Callable[[dict], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Read files that share a header. If they are a ``whole_tree``, it is listed in one go."""
-    paths = [file.path for file in group]
-    is_one_line = group[0].header.count('"') % 2 == 0
-    line_end = {"lineSep": "\r\n"} if group[0].is_crlf else {}
-    # Spark's own header check would refuse an empty or repeated name, so it is used only if needed.
-    settings = reader_options({"enforceSchema": is_one_line, **line_end, **options})
-    example = spark.read.options(**{**settings, "multiLine": not is_one_line})
-    schema = example.csv(storage.as_pattern(paths[0])).schema
-
-    reader = spark.read.schema(schema).options(**settings)
-    large = sorted(oversized.intersection(paths)) if is_one_line else []
-    if not large:
-        return reader.csv(whole_tree or [storage.as_pattern(path) for path in paths])
-    rows, misquoted = read_large_files(spark, large, schema.names)
-    others = [path for path in paths if path not in oversized] + misquoted
-    return rows.union(reader.csv([storage.as_pattern(path) for path in others]))
+    def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batch.to_pylist():
+                yield from read(part)
+
+    return parts.mapInArrow(read_parts, schema)

@@ -1,110 +1,47 @@
-"""Reading a very large CSV file with many tasks, although its quoted values may span lines.
+"""Cutting very large CSV files into ranges for many tasks, although values may span lines.
 
-Spark gives such a file to one task, because a block of it can't tell whether it begins inside
-quotes. But in RFC 4180 text a line does so exactly if an odd number of quotes precede it (the
-two-pass method of Ge, Li, Eilebrecht, Chandramouli and Kossmann, 2019). So the file is read as
-plain lines, quotes are counted per block and then within each block, and the lines of a record that
-spans several are joined again.
+A task can't tell whether its range begins within quotes. So a first pass finds how each range would
+end in either case, and a window over those few rows chains the answers from the file's start (the
+two-pass method of Ge, Li, Eilebrecht, Chandramouli and Kossmann, 2019). No line is shuffled.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowrinse import storage
-from rowrinse.functions import csv_text
-from rowrinse.workspace import materialize
+from rowrinse.sources.csv_dialect import Dialect
 
-log = logging.getLogger(__name__)
+_EXAMINED = "path string, start bigint, end bigint, if_outside boolean, if_within boolean"
 
 
-def is_empty_line() -> Column:
-    return F.col("value").isin("", "\r")
+def cut_into_ranges(
+    files: DataFrame, dialect: Dialect, range_bytes: int, n_tasks: int
+) -> DataFrame:
+    """The ``start`` and ``end`` of each range of each ``path``, and whether it is ``in_quotes``."""
 
+    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if_outside, if_within = zip(*map(dialect.quote_states, batch.to_pylist()))
+            batch = batch.append_column("if_outside", pa.array(if_outside))
+            yield batch.append_column("if_within", pa.array(if_within))
 
-def read_large_files(
-    spark: SparkSession, paths: Sequence[str], names: Sequence[str]
-) -> tuple[DataFrame, list[str]]:
-    """The rows of files that have a one-line header, and the files that the caller must read whole.
-
-    Those have a stray or unclosed quote, and so can't be taken apart safely.
-    """
-    lines = _store_lines(spark, paths)
-    blocks = materialize(_describe_blocks(lines))
-    misquoted = _misquoted_files(_place(lines.where(F.col("value").contains('"')), blocks))
-    for file in misquoted:
-        log.warning("%s has a stray or unclosed quote, so it is read by a single task", file)
-
-    records = _join_lines(_place(lines.where(~F.col("file").isin(misquoted)), blocks))
-    fields = records.select(csv_text.split_fields(F.col("record")).alias("fields"))
-    values = [F.nullif(F.get("fields", i), F.lit("")).alias(name) for i, name in enumerate(names)]
-    return fields.select(values), [storage.from_uri(file) for file in misquoted]
-
-
-def _store_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Spark may cut a file differently on each scan, so the blocks are fixed by writing them."""
-    lines = spark.read.text([storage.as_pattern(path) for path in paths], lineSep="\n")
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return materialize(
-        lines.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            (n_quotes % 2).alias("flips"),
-            F.make_valid_utf8("value").alias("value"),
-        )
-    )
-
-
-def _describe_blocks(lines: DataFrame) -> DataFrame:
-    """For each block, the earlier lines of its file that open or close quotes, and its header."""
-    may_be_header = (F.col("block") == 0) & ~is_empty_line()
-    blocks = lines.groupBy("file", "block").agg(
-        F.sum("flips").alias("flips"),
-        F.min(F.when(may_be_header, F.col("line_no"))).alias("header_no"),
-    )
-    # The window holds one row per block.
-    so_far = F.sum("flips").over(Window.partitionBy("file").orderBy("block"))
-    return blocks.withColumn("earlier_flips", so_far - F.col("flips")).drop("flips")
-
-
-def _place(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add ``flips_so_far``, and whether each line ``starts_inside`` and ``ends_inside`` quotes."""
-    in_block = Window.partitionBy("file", "block").orderBy("line_no")
-    running = F.sum("flips").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-    so_far = F.col("flips_so_far")
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
+    ranges = files.select("path", F.explode(starts).alias("start"))
+    ranges = ranges.withColumn("end", F.col("start") + range_bytes)
+    # A range that ends alike in both cases settles the state. Any other keeps or flips it.
+    in_file = Window.partitionBy("path").orderBy("start")
+    n_settled = F.count_if(F.col("if_outside") == F.col("if_within")).over(in_file)
+    n_flips = F.count_if("if_outside").over(Window.partitionBy("path", "era").orderBy("start"))
     return (
-        lines.join(blocks, ["file", "block"])
-        .withColumn("flips_so_far", F.col("earlier_flips") + running)
-        .withColumn("starts_inside", (so_far - F.col("flips")) % 2 == 1)
-        .withColumn("ends_inside", so_far % 2 == 1)
-    )
-
-
-def _misquoted_files(placed: DataFrame) -> list[str]:
-    opening, closing = (F.when(F.col(end), '"') for end in ("starts_inside", "ends_inside"))
-    is_sound = csv_text.is_well_quoted(F.concat_ws("", opening, "value", closing, F.lit("\n")))
-    files = placed.groupBy("file").agg(
-        (F.bool_and(is_sound) & (F.sum("flips") % 2 == 0)).alias("is_sound")
-    )
-    return [file for (file,) in files.where(~F.col("is_sound")).select("file").collect()]
-
-
-def _join_lines(placed: DataFrame) -> DataFrame:
-    """The text of each ``record``. Only the lines of multi-line records are shuffled again."""
-    is_partial = F.col("starts_inside") | F.col("ends_inside")
-    is_header = F.col("line_no").eqNullSafe(F.col("header_no"))
-    whole = placed.where(~is_partial & ~is_empty_line() & ~is_header)
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "value")))
-    joined = (
-        placed.where(is_partial)
-        .groupBy("file", F.ceil(F.col("flips_so_far") / 2))
-        .agg(F.array_join(in_order["value"], "\n").alias("value"))
+        ranges.repartition(n_tasks)
+        .mapInArrow(examine, _EXAMINED)
+        .withColumn("era", n_settled)
+        .withColumn("ends_within", n_flips % 2 == 1)
+        .withColumn("in_quotes", F.lag("ends_within", default=False).over(in_file))
+        .select("path", "start", "end", "in_quotes")
+        .repartition(n_tasks)
     )
-    text = F.col("value")
-    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return whole.select(text).union(joined.select(text)).select(record.alias("record"))

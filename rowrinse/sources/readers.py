@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from rowrinse import storage
 from rowrinse.functions.columns import column
 from rowrinse.functions.csv_values import from_text
+from rowrinse.operators.cleanse import require_columns
 from rowrinse.sources.csv_trees import read_csv, reader_options
 from rowrinse.tables import text_schema
 
@@ -29,10 +30,19 @@ def known_format(name: object) -> str:
     return name.lower()
 
 
-def read_source(spark: SparkSession, path: Paths, file_format: str, **options) -> DataFrame:
-    """Read a file, or all files at any depth below a folder. Folder names add no columns."""
-    read = read_csv if known_format(file_format) == "csv" else read_parquet
-    return read(spark, path, **options)
+def read_source(
+    spark: SparkSession, path: Paths, file_format: str, required: Sequence[str] = (), **options
+) -> DataFrame:
+    """Read a file, or all files at any depth below a folder. Folder names add no columns.
+
+    Raises ``ValueError`` if the table, or any one CSV file, lacks a ``required`` column.
+    """
+    if known_format(file_format) == "csv":
+        rows = read_csv(spark, path, required, **options)
+    else:
+        rows = read_parquet(spark, path, **options)
+    require_columns(rows, required)
+    return rows
 
 
 def read_parquet(spark: SparkSession, path: Paths, **options) -> DataFrame:

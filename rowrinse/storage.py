@@ -6,18 +6,14 @@ removes a file.
 
 from __future__ import annotations
 
-import codecs
 import re
 from contextlib import closing
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
-_CHUNK_BYTES = 4096
-
 
 def join(root: str, *names: str) -> str:
     return "/".join([root.rstrip("/"), *names])
@@ -27,11 +23,6 @@ def base_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
-def from_uri(uri: str) -> str:
-    """The path of a file that Spark reports by its percent-encoded URI."""
-    return unquote(uri)
-
-
 def as_pattern(path: str) -> str:
     """The pattern that matches only this path, for Spark's readers, which expand wildcards."""
     return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
@@ -99,6 +90,10 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, SUCCESS_MARKER))
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    write_text(spark, join(folder, SUCCESS_MARKER), "")
+
+
 def finished_folders(spark: SparkSession, root: str, pattern: str = "*") -> list[str]:
     """The folders directly below ``root`` whose jobs committed, in name order."""
     markers = glob(spark, join(root, pattern, SUCCESS_MARKER))
@@ -127,23 +122,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
-def is_compressed(spark: SparkSession, path: str) -> bool:
-    return _codec(spark, path) is not None
-
-
-def first_line(spark: SparkSession, path: str) -> str:
-    """A text file's first line that isn't empty, with its line end; empty text if there is none."""
-    file_system, location = locate(spark, path)
-    codec, stored = _codec(spark, path), file_system.open(location)
-    opening = b""
-    with closing(codec.createInputStream(stored) if codec else stored) as stream:
-        while not re.search(rb"\n|\r.", opening) and (chunk := stream.readNBytes(_CHUNK_BYTES)):
-            opening = (opening + chunk).removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n")
-    return b"".join(opening.splitlines(keepends=True)[:1]).decode(errors="replace")
-
-
-def _codec(spark: SparkSession, path: str) -> JavaObject | None:
-    """The compression that a file's name announces."""
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = locate(spark, path)
-    factory = java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-    return factory(file_system.getConf()).getCodec(location)
+    if not file_system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")

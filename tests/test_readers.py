@@ -4,17 +4,21 @@ import csv
 import gzip
 import io
 import random
+from functools import partial
+from itertools import islice, permutations
 
+import pyarrow as pa
 import pytest
-from py4j.protocol import Py4JJavaError
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
-from rowrinse.session import scoped_settings
 from rowrinse.sinks.writers import write_parquet, write_partitioned
-from rowrinse.sources import csv_trees
+from rowrinse.sources import csv_dialect
+from rowrinse.sources.csv_dialect import Dialect
 from rowrinse.sources.csv_trees import read_csv
-from rowrinse.sources.large_csv import read_large_files
 from rowrinse.sources.readers import read_parquet, read_source, read_stage
-from tests.support import NO_BROADCAST, assert_rows, plan_of, table, write_files
+from tests.support import assert_rows, largest_task_share, plan_of, table, write_files
 
 AWKWARD = ["007", " ", ",", '"', "\\", "\r", "\n", "\r\n", "😀", "#", "\t", "\x00", "NULL", "\uffff"]
 
@@ -35,70 +39,93 @@ def csv_body(rows: list[tuple], line_end: str) -> str:
     return "".join(lines)
 
 
-@pytest.fixture(params=["opened", "scanned"])
-def either_way_to_find_headers(request, monkeypatch):
-    if request.param == "scanned":
-        monkeypatch.setattr(csv_trees, "FEW_FILES", 0)
-
-
-@pytest.fixture
-def tiny_blocks(spark, monkeypatch):
-    """Treat a few kilobytes as a very large file, in blocks shorter than some of its records."""
-    monkeypatch.setattr(csv_trees, "LARGE_FILE_BYTES", 1000)
-    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", **NO_BROADCAST}):
-        yield
+@pytest.fixture(
+    params=[{}, {"large_file_bytes": 0, "range_bytes": 2000}, {"directAccess": False}],
+    ids=["whole", "in ranges", "fetched by Spark"],
+)
+def read(spark, request):
+    """Each way in which a file's bytes can reach the tasks."""
+    return partial(read_csv, spark, **request.param)
 
 
-@pytest.mark.usefixtures("either_way_to_find_headers")
 class TestCsvTrees:
-    def test_files_at_any_depth_are_read_and_folders_add_no_columns(self, spark, tmp_path):
+    def test_files_at_any_depth_are_read_and_folders_add_no_columns(self, read, tmp_path):
         files = {"a.csv": "n\n01\n", "x/k=v/b [1] %20.csv": "n\n02"}
         files |= {"x/only a header": "n\n", "empty": "", "blank": "\n"}
-        rows = read_csv(spark, write_files(tmp_path, files))
+        rows = read(write_files(tmp_path, files))
         assert rows.dtypes == [("n", "string")]
         assert_rows(rows, [("01",), ("02",)])
-        assert_rows(read_csv(spark, str(tmp_path / "a.csv")), [("01",)])
+        assert_rows(read(str(tmp_path / "a.csv")), [("01",)])
 
-    def test_fields_are_bound_by_name_where_headers_differ(self, spark, tmp_path):
+    def test_fields_are_bound_by_name_where_headers_differ(self, read, tmp_path):
         files = {"1": "a,b.c\na1,b1\na2,b2\n", "{2}*": "b.c,a\nb3,a3\n"}
         files["3"] = '\ufeff\n"d",a\nd4,a4\n'
-        rows = read_csv(spark, write_files(tmp_path, files))
+        rows = read(write_files(tmp_path, files))
         assert rows.columns == ["a", "b.c", "d"]
         expected = [("a1", "b1", None), ("a2", "b2", None), ("a3", "b3", None), ("a4", None, "d4")]
         assert_rows(rows, expected)
 
-    def test_values_are_unchanged_under_mixed_line_ends_and_compression(self, spark, tmp_path):
+    def test_values_are_unchanged_under_mixed_line_ends_and_compression(self, read, tmp_path):
         rows = awkward_rows(300)
         root = write_files(tmp_path, {"lf": csv_body(rows, "\n"), "crlf": csv_body(rows, "\r\n")})
         (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(csv_body(rows, "\r\n").encode()))
-        assert_rows(read_csv(spark, root), rows * 3)
+        assert_rows(read(root), rows * 3)
 
-    def test_empty_repeated_and_multi_line_names_lose_no_column(self, spark, tmp_path):
+    def test_empty_repeated_and_multi_line_names_lose_no_column(self, read, tmp_path):
         root = write_files(tmp_path, {"1": ",a,a\n1,2,3\n", "2": 'b,"two\nlines"\n4,5\n'})
-        rows = read_csv(spark, root)
+        rows = read(root)
         assert rows.columns == ["b", "two\nlines", "_c0", "a1", "a2"]
         assert_rows(rows, [("4", "5", None, None, None), (None, None, "1", "2", "3")])
 
-    def test_lines_may_end_in_a_lone_carriage_return(self, spark, tmp_path):
+    def test_lines_may_end_in_a_lone_carriage_return(self, read, tmp_path):
         root = write_files(tmp_path, {"1": "a,b\r1,2\r", "2": "a,b\r3,4\r5,6"})
-        assert_rows(read_csv(spark, root), [("1", "2"), ("3", "4"), ("5", "6")])
+        assert_rows(read(root), [("1", "2"), ("3", "4"), ("5", "6")])
 
     @pytest.mark.parametrize("body", ["\r\n", " \na,b\n1,2\n"])
-    def test_a_tree_without_a_header_is_refused(self, spark, tmp_path, body):
+    def test_a_tree_without_a_header_is_refused(self, read, tmp_path, body):
         with pytest.raises(ValueError, match="a header"):
-            read_csv(spark, write_files(tmp_path, {"a.csv": body}))
+            read(write_files(tmp_path, {"a.csv": body}))
+
+    def test_one_file_may_mix_its_line_ends(self, read, tmp_path):
+        files = {"1": "a,b\r\n1,2\n3,4\n", "2": "a,b\n1,2\r\n3,4\r\n", "3": "a,b\r1,2\n\r3,4"}
+        assert_rows(read(write_files(tmp_path, files)), [("1", "2"), ("3", "4")] * 3)
+
+    @pytest.mark.parametrize("fault", ["1,2,3\n", '1,"open\n2,x\n', '1,"open\n2,"x"\n3,y\n'])
+    def test_no_record_is_cut_or_swallowed_silently(self, read, tmp_path, fault):
+        files = {"sound.csv": "a,b\n1,2\n", "faulty.csv": "a,b\n" + "0,0\n" * 1000 + fault}
+        with pytest.raises(PythonException, match="faulty.csv has"):
+            read(write_files(tmp_path, files)).collect()
+
 
+def test_any_number_of_different_headers_is_bound_by_name(spark, tmp_path):
+    orders = [",".join(order) for order in islice(permutations("abcdef"), 250)]
+    rows = read_csv(spark, write_files(tmp_path, {x: f"{x}\n{x.upper()}\n" for x in orders}))
+    assert_rows(rows.select(*"abcdef"), [tuple("ABCDEF")] * 250)
 
-def test_files_that_all_begin_differently_are_taken_to_lack_headers(spark, tmp_path):
-    files = {f"{n}.csv": f"{n},x\n" for n in range(csv_trees.MAX_HEADERS + 1)}
-    with pytest.raises(ValueError, match="no header"):
-        read_csv(spark, write_files(tmp_path, files))
 
+def test_a_file_without_a_header_is_told_by_its_first_line(spark, tmp_path):
+    root = write_files(tmp_path, {"1.csv": "n,day\n1,x\n", "2.csv": "2,2024-01-05\n3,y\n"})
+    with pytest.raises(ValueError, match="2.csv seems to have no header"):
+        read_csv(spark, root)
+    assert read_csv(spark, root, header=True).columns == ["2", "2024-01-05", "n", "day"]
 
-def test_without_merging_a_different_header_fails_instead_of_swapping_values(spark, tmp_path):
-    root = write_files(tmp_path, {"1.csv": "a,b\n1,2\n", "2.csv": "b,a\n2,1\n"})
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_csv(spark, root, mergeSchema=False).collect()
+
+def test_a_header_costs_a_small_part_of_its_file(monkeypatch):
+    class Watched(io.BytesIO):
+        def close(self):
+            positions.append(self.tell())
+
+    positions, file = [], Watched(b"a,b\n" + b"1,2\n" * 1_000_000)
+    monkeypatch.setattr(csv_dialect, "open_file", lambda path: pa.PythonFile(file, "r"))
+    assert Dialect().header({"path": "file:/large.csv"}) == ["a", "b"]
+    assert max(positions) < 40_000
+
+
+def test_without_merging_fields_are_still_bound_by_name_and_none_is_lost(spark, tmp_path):
+    root = write_files(tmp_path, {"1.csv": 'a,b\r\n1,"x\r\ny"\r\n', "2.csv": "b,a\n2,1\n"})
+    assert_rows(read_csv(spark, root, mergeSchema=False), [("1", "x\r\ny"), ("1", "2")])
+    with pytest.raises(ValueError, match="3.csv has columns that the schema lacks: c"):
+        read_csv(spark, write_files(tmp_path, {"3.csv": "c\n3\n"}), mergeSchema=False)
 
 
 @pytest.mark.parametrize(
@@ -117,32 +144,41 @@ def test_options_reach_the_reader(spark, tmp_path, content, options):
     assert_rows(rows.select("a", "b"), [("é", 'x"y')])
 
 
-@pytest.mark.usefixtures("tiny_blocks")
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_very_large_file_is_read_in_blocks_with_the_same_rows(spark, tmp_path, line_end):
+@pytest.mark.parametrize(("line_end", "sep"), [("\n", ","), ("\r\n", ";"), ("\r", "|")])
+def test_a_very_large_file_is_read_by_many_tasks_with_the_same_rows(spark, tmp_path, line_end, sep):
     rows = [*awkward_rows(400), ("spans", 'a line, ""quoted""\n\n' * 200, "blocks"), (None,) * 3]
-    ragged = f"{line_end}short{line_end}1,2,3,long"
-    files = {"huge [1].csv": "\ufeff" + csv_body(rows, line_end) + ragged}
-    files["small.csv"] = csv_body(rows[:5], line_end)
-    read = read_csv(spark, write_files(tmp_path, files))
-    assert "flips" in plan_of(read)
-    assert_rows(read, [*rows, ("short", None, None), ("1", "2", "3"), *rows[:5]])
-
-
-@pytest.mark.usefixtures("tiny_blocks")
-@pytest.mark.parametrize("fault", ['1,12" pipe,x\n2,6" nail,y\n', '1,x,12"\n2,y,6"\n', '1,2,"cut'])
-def test_a_very_large_file_with_a_stray_quote_is_read_whole(spark, tmp_path, fault):
-    root = write_files(tmp_path, {"huge.csv": csv_body(awkward_rows(100), "\n") + fault})
-    assert_rows(read_csv(spark, root), read_csv(spark, root, mergeSchema=False))
-
-
-def test_blocks_of_different_files_are_kept_apart(spark, tmp_path):
-    files = {"1": csv_body(awkward_rows(50), "\n"), "2": csv_body(awkward_rows(60), "\n")}
-    root = write_files(tmp_path, {**files, "stray": 'a,b,c\n1,2,3"\n'})
-    paths = [f"{root}/{name}" for name in ("1", "2", "stray")]
-    rows, misquoted = read_large_files(spark, paths, ["a", "b", "c"])
-    assert misquoted == [f"file:{root}/stray"]
-    assert_rows(rows, awkward_rows(50) + awkward_rows(60))
+    odd = f'{line_end}short{line_end}1,12" pipe,x{line_end}'
+    files = {"huge [1].csv": "\ufeff" + csv_body(rows, line_end).replace(line_end, odd, 1)}
+    files |= {"large.csv": csv_body(rows[:99], line_end), "small.csv": csv_body(rows[:5], line_end)}
+    root = write_files(tmp_path, {name: text.replace(",", sep) for name, text in files.items()})
+    found = read_csv(spark, root, large_file_bytes=1000, range_bytes=700, sep=sep)
+    rows += [("short", None, None), ("1", '12" pipe', "x"), *rows[:99], *rows[:5]]
+    assert_rows(found, [[value and value.replace(",", sep) for value in row] for row in rows])
+    assert largest_task_share(found) < 0.3
+
+
+@settings(max_examples=500)
+@given(
+    st.lists(st.sampled_from(["é", ",", "\n", "\r", "\r\n", '"', ',"x\r\n""y"\n', "\ufeff", "\0"])),
+    st.sampled_from(["a,b,c,d\n", '\ufeff"a,\n",b,c,d\r\n', "\n\r\n\na,b,c,d\r"]),
+    st.integers(1, 12),
+)
+def test_any_ranges_give_the_rows_or_the_refusal_of_the_whole_file(pieces, header, size):
+    file, dialect = {"path": "a.csv", "content": (header + "".join(pieces)).encode()}, Dialect()
+    ranges, in_quotes = [], False
+    for start in range(0, len(file["content"]), size):
+        ranges.append({**file, "start": start, "end": start + size, "in_quotes": in_quotes})
+        in_quotes = dialect.quote_states(ranges[-1])[in_quotes]
+
+    def outcome(parts):
+        names = dialect.header(file)
+        try:
+            batches = [batch for part in parts for batch in dialect.read(part, names, ())]
+        except ValueError:
+            return "refused"
+        return [row for batch in batches for row in batch.to_pylist()]
+
+    assert outcome(ranges) == outcome([file])
 
 
 def test_parquet_files_are_matched_by_column_name_at_any_depth(spark, tmp_path):
