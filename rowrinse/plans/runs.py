@@ -21,10 +21,10 @@ from rowrinse.plans import jobs
 from rowrinse.plans.spec import Dataset, Spec
 from rowrinse.plans.stages import Progress, run_stages
 from rowrinse.sinks.snapshots import snapshot_path
-from rowrinse.sinks.writers import write_table
+from rowrinse.sinks.writers import swap_in_table
 from rowrinse.sources.readers import read_source
 from rowrinse.tables import REQUIRED_COLUMNS
-from rowrinse.workspace import scratch_folder
+from rowrinse.workspace import shared_root
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,8 @@ _LONGEST_NAME = 200
 class Run:
     """A source, what is done to its rows, and the destination that they replace.
 
-    A source that lacks a ``required`` column is refused before it is staged.
+    A source that lacks a ``required`` column is refused before it is staged. The ``recipe`` tells
+    this run's stages from those of one that did something else between the same two paths.
     """
 
     spark: SparkSession
@@ -47,6 +48,7 @@ class Run:
     change: jobs.Transform
     destination: Dataset
     required: Sequence[str] = ()
+    recipe: str = ""
 
     def stage_folder(self, root: str) -> str:
         """The run's own folder below a root: the same for all attempts, and no other run's."""
@@ -60,26 +62,22 @@ class Run:
         return storage.overlaps(self.spark, self.source.location, self.destination.location)
 
     def run_unstaged(self) -> None:
-        spark, source, destination = self.spark, self.source, self.destination
-        jobs.require_apart(spark, source.location, destination.location)
-        rows = self.change(read_source(spark, source.location, source.format, **source.options))
-        write_table(rows, destination.location, destination.format, **destination.options)
+        """Read, change and write in one plan. The destination is replaced only if that succeeds."""
+        spark, source, target = self.spark, self.source, self.destination
+        jobs.require_apart(spark, source.location, target.location)
+        rows = read_source(spark, source.location, source.format, self.required, **source.options)
+        swap_in_table(self.change(rows), target.location, target.format, **target.options)
 
     def run_staged(self, root: str, resume: bool = False, until: str | None = None) -> None:
         """Extract, transform and load through Parquet stages in the run's folder below ``root``.
 
-        The source is replaced only once the transformed stage is complete. If an earlier attempt
-        stopped while replacing it, that stage is the only whole copy, so the load is finished from
-        it whatever ``resume`` says.
+        A run in place ignores ``resume``. It reads its source afresh, as an older stage would wipe
+        out rows that came since. But once a load has begun to replace the source, its stage is the
+        only whole copy. That load is finished first, and a changed recipe is applied after it.
         """
         spark, folder = self.spark, self.stage_folder(root)
         for end in (self.source, self.destination):
             jobs.require_apart(spark, end.location, folder)
-        progress = Progress(spark, folder)
-        if self.is_in_place() and progress.completed() == ["extract", "transform"]:
-            log.warning("Finishing the interrupted load of %s", self.destination.location)
-            resume = True
-
         extracted = storage.join(folder, "extracted")
         transformed = storage.join(folder, "transformed")
         stages = {
@@ -87,7 +85,14 @@ class Run:
             "transform": lambda: jobs.transform_stage(spark, extracted, self.change, transformed),
             "load": lambda: self._load(transformed),
         }
-        run_stages(progress, stages, resume, until)
+        progress = Progress(spark, folder, self.recipe)
+        if self.is_in_place() and progress.begun() == "load":
+            log.warning("Finishing the interrupted load of %s", self.destination.location)
+            interrupted = progress.as_recorded()
+            run_stages(interrupted, stages, resume=True)
+            if interrupted == progress:
+                return
+        run_stages(progress, stages, resume and not self.is_in_place(), until)
 
     def _extract(self, stage: str) -> None:
         jobs.extract_dataset(self.spark, self.source, stage, self.required, self._earlier_output())
@@ -126,7 +131,7 @@ def run_standard(
     """Cleanse a tree of CSV files into the snapshot for ``run_time``, and return its path.
 
     Calling it again with the same time and ``stage_root`` continues a run that stopped, or replaces
-    the snapshot of one that finished. Without a ``stage_root`` the stages end with the application.
+    the snapshot of one that finished. By default the stages are kept in the shared folder.
     """
     _require_stages_to_stop_at(staged, until)
     snapshot = snapshot_path(output_root, run_time or datetime.now(timezone.utc))
@@ -134,7 +139,7 @@ def run_standard(
     run = Run(spark, source, cleanse, destination, REQUIRED_COLUMNS)
     jobs.require_apart(spark, source_path, snapshot)
     if staged:
-        root = storage.join(stage_root or scratch_folder(spark), storage.base_name(snapshot))
+        root = storage.join(stage_root or _shared_stages(spark), storage.base_name(snapshot))
         run.run_staged(root, resume=True, until=until)
     else:
         run.run_unstaged()
@@ -165,13 +170,14 @@ def run_configured(
         return rewrite(cleanse(rows) if cleanse_first else rows)
 
     required = REQUIRED_COLUMNS if cleanse_first else ()
-    run = Run(spark, spec.source, change, spec.destination, required)
+    recipe = f"cleanse, then {spec.digest}" if cleanse_first else spec.digest
+    run = Run(spark, spec.source, change, spec.destination, required, recipe)
     if not staged:
         run.run_unstaged()
     elif stage_root is None and run.is_in_place():
         raise ValueError("A spec that replaces its own source needs a stage_root that outlasts it")
     else:
-        root = storage.join(stage_root or scratch_folder(spark), folder_name(user_prefix))
+        root = storage.join(stage_root or _shared_stages(spark), folder_name(user_prefix))
         run.run_staged(root, resume, until)
     return spec.destination
 
@@ -184,6 +190,10 @@ def folder_name(text: str) -> str:
     return name if name.strip(".") else name.replace(".", "%2E") or "%"
 
 
+def _shared_stages(spark: SparkSession) -> str:
+    return storage.join(shared_root(spark), "rowrinse-stages")
+
+
 def _require_stages_to_stop_at(staged: bool, until: str | None) -> None:
     if until and not staged:
         raise ValueError(f"An unstaged run can't stop after {until}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -64,6 +65,7 @@ class Spec:
     """
 
     def __init__(self, text: str):
+        self.digest = hashlib.sha256(text.encode()).hexdigest()
         try:
             self._document = yaml.safe_load(text)
         except (yaml.YAMLError, ValueError, RecursionError) as error:

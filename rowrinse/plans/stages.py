@@ -6,7 +6,7 @@ import json
 import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import SparkSession
@@ -24,23 +24,40 @@ _LASTING_ERRORS = (ValueError, TypeError, AnalysisException, PythonException)
 
 @dataclass(frozen=True)
 class Progress:
-    """Which stages of a run are complete, kept as a small file in the run's own folder."""
+    """How far a run has come, kept as a small file in the run's own folder.
+
+    The ``recipe`` names what the run does to its rows. Stages made by another are never reused.
+    """
 
     spark: SparkSession
     folder: str
+    recipe: str = ""
 
     def completed(self) -> list[str]:
+        return self._read()["completed"] if self.as_recorded() == self else []
+
+    def begun(self) -> str | None:
+        """The stage that the last attempt, by any recipe, began and didn't complete."""
+        return self._read().get("begun")
+
+    def as_recorded(self) -> Progress:
+        """The progress under the recipe of the last attempt."""
+        return replace(self, recipe=self._read().get("recipe"))
+
+    def record(self, completed: Sequence[str], begun: str | None = None) -> None:
+        state = {"recipe": self.recipe, "completed": completed, "begun": begun}
+        if state != self._read():
+            storage.write_text(self.spark, self._path, json.dumps(state))
+
+    def _read(self) -> dict:
         if not storage.exists(self.spark, self._path):
-            return []
+            return {}
         # A run that was stopped while creating the file leaves it empty.
-        return json.loads(storage.read_text(self.spark, self._path) or "[]")
-
-    def record(self, completed: Sequence[str]) -> None:
-        storage.write_text(self.spark, self._path, json.dumps(completed))
+        return json.loads(storage.read_text(self.spark, self._path) or "{}")
 
     @property
     def _path(self) -> str:
-        return storage.join(self.folder, "completed_stages.json")
+        return storage.join(self.folder, "progress.json")
 
 
 def run_stages(
@@ -57,13 +74,13 @@ def run_stages(
     if until is not None and until not in stages:
         raise ValueError(f"Unknown stage {until!r}: the stages are {', '.join(stages)}")
     completed = progress.completed() if resume else []
-    if not completed or completed == list(stages):
+    if completed == list(stages):
         completed = []
-        progress.record(completed)
     for name, stage in stages.items():
         if name in completed:
             log.info("Reusing the finished %s stage in %s", name, progress.folder)
         else:
+            progress.record(completed, begun=name)
             _run_with_retries(name, stage)
             completed.append(name)
             progress.record(completed)

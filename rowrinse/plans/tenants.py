@@ -72,7 +72,7 @@ class Tenant:
         def change(rows: DataFrame) -> DataFrame:
             return _empty_text_as_null(rewrite_columns(rows, rewrites))
 
-        return Run(spark, source, change, destination)
+        return Run(spark, source, change, destination, recipe=spec.digest)
 
     def _confine(self, dataset: Dataset, root: str) -> Dataset:
         names = filter(None, posixpath.normpath(f"/{dataset.location}").split("/"))

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rowrinse import storage
 from rowrinse.functions.amounts import TOTAL_TYPE, exact_total, strict_amount
 from rowrinse.functions.text import all_filled
 from rowrinse.operators.cleanse import (
@@ -17,7 +18,7 @@ from rowrinse.operators.cleanse import (
     encode_flag,
     require_columns,
 )
-from rowrinse.sinks.writers import write_parquet
+from rowrinse.sinks.writers import LEAVE_UNFINISHED, write_parquet
 from rowrinse.tables import KEY_COLUMNS, REQUIRED_COLUMNS, literal_table
 
 REPORT_SCHEMA = f"item string, n_rows bigint, amt_total {TOTAL_TYPE}, n_bad_amt bigint"
@@ -39,7 +40,8 @@ def publish_and_reconcile(rows: DataFrame, snapshot: str) -> DataFrame:
 
     Its items are ``extracted``, ``blank_key``, ``duplicate`` and ``published``. They are measured
     in three independent places: on the input, inside the cleanse, and on the written files. Raises
-    ``ReconciliationError`` unless the first item is the sum of the others.
+    ``ReconciliationError`` unless the first item is the sum of the others, and only if it is does
+    the snapshot count as finished.
     """
     require_columns(rows, [*REQUIRED_COLUMNS, "amt"])
     has_blank_key = (~all_filled(KEY_COLUMNS)).cast("int")
@@ -48,7 +50,7 @@ def publish_and_reconcile(rows: DataFrame, snapshot: str) -> DataFrame:
     surplus = Observation()
     counted = count_copies(drop_blank_keys(rows))
     watched = counted.observe(surplus, *_measure_columns(F.col(COPIES) - 1))
-    stored = write_parquet(encode_flag(watched.drop(COPIES)), snapshot)
+    stored = write_parquet(encode_flag(watched.drop(COPIES)), snapshot, **LEAVE_UNFINISHED)
     (published,) = stored.agg(_measures(F.lit(1))).first()
 
     items = {
@@ -63,6 +65,7 @@ def publish_and_reconcile(rows: DataFrame, snapshot: str) -> DataFrame:
     whole, *parts = items.values()
     if whole != tuple(map(sum, zip(*parts))):
         raise ReconciliationError(f"The items of {snapshot} don't add up: {items}")
+    storage.mark_finished(rows.sparkSession, snapshot)
     return stored_report
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -25,6 +26,8 @@ CSV_OPTIONS = {
 
 # Readers tell finished folders by their success marker, so a cluster's settings mustn't drop it.
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# The options of a write whose caller sets the marker, after some further step.
+LEAVE_UNFINISHED = {_MARK_SUCCESS: False}
 
 
 def write_table(rows: DataFrame, path: str, file_format: str, **options) -> None:
@@ -32,6 +35,28 @@ def write_table(rows: DataFrame, path: str, file_format: str, **options) -> None
     write(rows, path, **options)
 
 
+def swap_in_table(rows: DataFrame, path: str, file_format: str, **options) -> None:
+    """Like ``write_table``, but a job that fails leaves what was there before untouched.
+
+    The rows are written once, into a hidden folder beside the path, and then renamed. What they
+    replace is kept in that folder, as ``superseded``.
+    """
+    spark = rows.sparkSession
+    parent = storage.qualified(spark, path).rpartition("/")[0]
+    own = storage.join(parent, f"_swap-{uuid.uuid4().hex}")
+    draft, superseded = storage.join(own, "draft"), storage.join(own, "superseded")
+    try:
+        write_table(rows, draft, file_format, **options)
+        if storage.exists(spark, path):
+            storage.rename(spark, path, superseded)
+            log.info("The former %s is now %s", path, superseded)
+        storage.rename(spark, draft, path)
+    finally:
+        if not storage.exists(spark, superseded):
+            file_system, location = storage.locate(spark, own)
+            file_system.delete(location, True)
+
+
 def write_parquet(rows: DataFrame, path: str, **options) -> DataFrame:
     """Replace a folder with unpartitioned Parquet, and return the rows as they are stored."""
     _overwriting(rows).options(**options).parquet(path)
@@ -64,9 +89,9 @@ def write_partitioned(rows: DataFrame, path: str, folders: Sequence[str]) -> Non
     Only then is the table marked as finished.
     """
     writer = _partitioned(rows, folders).option("partitionOverwriteMode", "static")
-    writer.option(_MARK_SUCCESS, False).parquet(path)
-    for name, text in ((SCHEMA_FILE, rows.schema.json()), (storage.SUCCESS_MARKER, "")):
-        storage.write_text(rows.sparkSession, storage.join(path, name), text)
+    writer.options(**LEAVE_UNFINISHED).parquet(path)
+    storage.write_text(rows.sparkSession, storage.join(path, SCHEMA_FILE), rows.schema.json())
+    storage.mark_finished(rows.sparkSession, path)
 
 
 def replace_partitions(rows: DataFrame, path: str, folders: Sequence[str]) -> None:

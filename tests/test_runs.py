@@ -122,6 +122,21 @@ class TestStandardRun:
         assert len(attempts) == 1 and not (tmp_path / "out").exists()
         assert not list(tmp_path.rglob("*.parquet"))
 
+    @pytest.mark.parametrize("staged", [True, False])
+    @pytest.mark.parametrize("header", ["acct_num,social,gender", "acct_num,ssn,sex"])
+    def test_one_file_without_a_required_column(self, tmp_path, standard_run, header, staged):
+        write_files(tmp_path / "raw", {"odd.csv": f"{header}\n03,9,F\n"})
+        with pytest.raises(ValueError, match="missing from .*odd.csv"):
+            standard_run(staged=staged)
+        assert not (tmp_path / "out").exists()
+
+    def test_a_run_without_a_stage_root_can_be_continued(self, spark, tmp_path, monkeypatch):
+        ends = write_files(tmp_path / "raw", RAW_FILES), str(tmp_path / "out")
+        extractions = fail_first(monkeypatch, "extract_dataset", 0)
+        run_standard(spark, *ends, RUN_TIME, until="extract")
+        assert_rows(read_stage(spark, run_standard(spark, *ends, RUN_TIME)), CLEANSED)
+        assert len(extractions) == 1
+
     def test_a_stage_is_retried_three_times(self, spark, standard_run, monkeypatch):
         fail_first(monkeypatch, "transform_stage", 3)
         assert_rows(read_stage(spark, standard_run()), CLEANSED)
@@ -169,6 +184,27 @@ class TestConfiguredRun:
         assert_rows(published, [("01", "9", 1, "X\nY"), *CLEANSED[1:]])
         assert len(list(tmp_path.glob("stages/ann/*/*/_SUCCESS"))) == 2
 
+    def test_an_unstaged_run_replaces_its_destination_only_if_it_succeeds(self, spark, tmp_path):
+        ship_card_functions(spark)
+        item = entry("required_amount", "amt", udfFile="card_functions", returnType="double")
+        spec = write_spec(tmp_path, [item])
+        for amount in (1, 2):
+            write_files(tmp_path / "raw", {"a.csv": f"amt\n{amount}\n"})
+            run_configured(spark, spec, "ann", staged=False)
+        assert_rows(read_stage(spark, str(tmp_path / "out")), [(2,)])
+        before = files_below(write_files(tmp_path, {"raw/b.csv": "amt\nmuch\n"}))
+        with pytest.raises(PythonException):
+            run_configured(spark, spec, "ann", staged=False)
+        assert before.items() <= files_below(tmp_path).items()
+        assert_rows(read_stage(spark, str(tmp_path / "out")), [(2,)])
+
+    def test_the_stages_of_another_spec_are_not_resumed(self, spark, tmp_path):
+        write_files(tmp_path / "raw", {"a.csv": "dob\nsoon\n"})
+        run_configured(spark, write_spec(tmp_path, [SANITIZE]), "ann", until="transform")
+        corrected = write_spec(tmp_path, [entry("upper_ascii", "dob")])
+        run_configured(spark, corrected, "ann", resume=True)
+        assert_rows(read_stage(spark, str(tmp_path / "out")), [("SOON",)])
+
     def test_the_whole_spec_is_checked_before_the_source_is_looked_for(self, spark, tmp_path):
         with pytest.raises(ValueError, match="targetDataType"):
             run_configured(spark, write_spec(tmp_path, targetDataType="orc"), "ann")
@@ -183,7 +219,7 @@ class TestRunInPlace:
     def run_into(self, spark, tmp_path):
         write_parquet(birth_dates(), str(tmp_path / "data" / "raw" / "deep"))
 
-        def run(destination: str, item: dict = SANITIZE, stage_root=str(tmp_path / "stages")):
+        def run(destination: str, item: dict = SANITIZE, **choices):
             spec = write_spec(
                 tmp_path,
                 [item],
@@ -191,8 +227,9 @@ class TestRunInPlace:
                 sourceDataType="parquet",
                 destinationLocation=str(tmp_path / destination),
             )
-            published = run_configured(spark, spec, "ann", stage_root=stage_root)
-            return read_stage(spark, published.location)
+            choices.setdefault("stage_root", str(tmp_path / "stages"))
+            published = run_configured(spark, spec, "ann", **choices)
+            return read_source(spark, published.location, "parquet")
 
         return run
 
@@ -225,3 +262,16 @@ class TestRunInPlace:
             run_into("data/raw")
         write_parquet(birth_dates().limit(1), str(tmp_path / "data" / "raw"))
         assert_rows(run_into("data/raw"), SANITIZED)
+
+    def test_a_stop_before_loading_costs_neither_new_rows_nor_a_new_spec(self, tmp_path, run_into):
+        run_into("data/raw", until="transform")
+        write_parquet(table("id string, dob string", ("3", "new")), str(tmp_path / "data/raw/more"))
+        expected = [("1", "2023-02-31"), ("2", "SOON"), ("2", "SOON"), ("3", "NEW")]
+        assert_rows(run_into("data/raw", entry("upper_ascii", "dob")), expected)
+
+    def test_a_new_spec_follows_the_load_that_was_interrupted(self, run_into, monkeypatch):
+        fail_first(monkeypatch, "load_dataset", 4)
+        with pytest.raises(OSError):
+            run_into("data/raw", entry("upper_ascii", "dob"))
+        expected = [("0000-00-00", dob) for dob in ("2023-02-31", "SOON", "SOON")]
+        assert_rows(run_into("data/raw", entry("sanitize_dates", "id")), expected)
