@@ -41,27 +41,22 @@ def audit_dates(delivered: DataFrame, names: Sequence[str] = DATE_COLUMNS) -> Da
 def audit_gender_encoding(rows: DataFrame) -> DataFrame:
     """For each raw gender spelling: its code, and its rows and accounts in the standard cleanse.
 
-    ``n_twinned`` counts the rows that encoding makes identical to another published row. They are
-    found as all rows less those whose published form comes from a single spelling.
+    ``n_twinned`` counts the rows that encoding makes identical to another published row. The wide
+    rows are scanned and shuffled once, into the spellings of each published form.
     """
     gender, others = column(FLAG_COLUMN), rows.drop(FLAG_COLUMN).columns
-    spellings = usable_rows(rows).groupBy(FLAG_COLUMN).agg(
-        F.count("*").alias("n_rows"), F.count_distinct("acct_num").alias("n_accounts")
-    )
-    alone = (
+    is_twinned = (F.size("spellings") > 1).alias("is_twinned")
+    return (
         drop_blank_keys(rows)
         .groupBy(*map(column, others), flag(gender))
-        .agg(F.min(gender).alias("spelling"), _varies(gender).alias("is_twinned"))
-        .where(~F.col("is_twinned"))
-        .groupBy("spelling")
-        .agg(F.count("*").alias("n_alone"))
-    )
-    return spellings.join(alone, gender.eqNullSafe(F.col("spelling")), "left").select(
-        gender,
-        flag(gender).alias("gender_code"),
-        "n_rows",
-        "n_accounts",
-        (F.col("n_rows") - F.zeroifnull("n_alone")).alias("n_twinned"),
+        .agg(F.collect_set(F.struct(gender)).alias("spellings"))
+        .select("acct_num", is_twinned, F.inline("spellings"))
+        .groupBy(gender, flag(gender).alias("gender_code"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("acct_num").alias("n_accounts"),
+            F.count_if("is_twinned").alias("n_twinned"),
+        )
     )
 
 

@@ -60,15 +60,21 @@ def test_the_reconciliation_lies_beside_what_it_measures(spark, odd_dir, tmp_pat
     report = queries.run_reconciliation(spark, odd_dir, str(tmp_path))
     assert_rows(stored("published"), cleanse_standard(spark, odd_dir))
     assert_rows(stored("published.reconciliation"), report)
+    assert (tmp_path / "published" / "_SUCCESS").exists()
 
 
-def test_rows_lost_in_writing_fail_the_reconciliation(spark, odd_dir, monkeypatch):
-    def lossy_write(rows, path):
-        return write_parquet(rows.limit(10), path)
+def test_rows_lost_in_writing_fail_the_reconciliation(spark, odd_dir, tmp_path, monkeypatch):
+    def lossy_write(rows, path, **options):
+        return write_parquet(rows.limit(10), path, **options)
 
     monkeypatch.setattr(reconciliation, "write_parquet", lossy_write)
     with pytest.raises(reconciliation.ReconciliationError):
-        queries.run_reconciliation(spark, odd_dir)
+        queries.run_reconciliation(spark, odd_dir, str(tmp_path))
+    assert not (tmp_path / "published" / "_SUCCESS").exists()
+
+
+def test_the_gender_audit_scans_its_table_once(spark, odd_dir):
+    assert plan_of(queries.gender_encoding_audit(spark, odd_dir)).count("FileScan") == 1
 
 
 def test_a_dry_run_follows_users_functions_through_a_change_of_type(spark):
