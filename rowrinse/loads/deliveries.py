@@ -11,6 +11,7 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowrinse import storage
 from rowrinse.functions.columns import column, row_digest
@@ -28,8 +29,6 @@ DIGEST = "row_digest"
 MONTH = "trans_month"
 LOAD = "load_no"
 
-_NEEDED_COLUMNS = (*REQUIRED_COLUMNS, "trans_date")
-
 
 def append_load(delivery: DataFrame, table: str, load_no: int) -> None:
     """Add the delivery's unpublished rows in a folder of their own, leaving earlier loads alone.
@@ -47,7 +46,10 @@ def append_load(delivery: DataFrame, table: str, load_no: int) -> None:
 
 
 def read_loads(spark: SparkSession, table: str) -> DataFrame:
-    """The rows of all finished loads, each with the ``load_no`` that added it."""
+    """The rows of all finished loads, each with the ``load_no`` that added it.
+
+    A column that only some loads brought is null in the others.
+    """
     return _loads(spark, table).drop(DIGEST, MONTH)
 
 
@@ -89,12 +91,18 @@ def _loads(spark: SparkSession, table: str) -> DataFrame:
     folders = storage.finished_folders(spark, table, f"{LOAD}=*")
     if not folders:
         raise FileNotFoundError(f"No load of {table} is finished")
-    schema = stored_schema(spark, folders[0]).add(LOAD, "integer")
+    fields = {}
+    for folder in folders:
+        for field in stored_schema(spark, folder):
+            fields.setdefault(field.name.lower(), field)
+    schema = StructType(list(fields.values())).add(LOAD, "integer")
     return spark.read.schema(schema).option("basePath", table).parquet(*folders)
 
 
-def _trans_month() -> Column:
-    return month_of(strict_date(F.col("trans_date")))
+def _trans_month(rows: DataFrame) -> Column:
+    """Without a ``trans_date``, every row's month is the unknown one."""
+    has_dates = "trans_date" in map(str.lower, rows.columns)
+    return month_of(strict_date(F.col("trans_date") if has_dates else F.lit("")))
 
 
 def _months(rows: DataFrame) -> list[str]:
@@ -103,18 +111,19 @@ def _months(rows: DataFrame) -> list[str]:
 
 
 def _publishable(rows: DataFrame) -> DataFrame:
-    require_columns(rows, _NEEDED_COLUMNS)
+    require_columns(rows, REQUIRED_COLUMNS)
     return _as_stored(usable_rows(rows))
 
 
 def _unpublished(delivery: DataFrame, published: DataFrame) -> DataFrame:
     """One shuffle, by digest, drops both the delivery's own repeats and what is published."""
-    require_columns(delivery, _NEEDED_COLUMNS)
-    months = _months(delivery.select(_trans_month().alias(MONTH)))
+    require_columns(delivery, REQUIRED_COLUMNS)
+    months = _months(delivery.select(_trans_month(delivery).alias(MONTH)))
     seen = published.where(F.col(MONTH).isin(months)).select(DIGEST)
     rows = _as_stored(drop_blank_keys(delivery)).dropDuplicates([DIGEST])
     return rows.join(seen, DIGEST, "left_anti").select([column(name) for name in rows.columns])
 
 
 def _as_stored(rows: DataFrame) -> DataFrame:
-    return encode_flag(rows.withColumns({DIGEST: row_digest(rows.columns), MONTH: _trans_month()}))
+    identity = {DIGEST: row_digest(rows.columns), MONTH: _trans_month(rows)}
+    return encode_flag(rows.withColumns(identity))

@@ -22,21 +22,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*keys, "_latest.*").select(rows.columns)
 
 
-def apply_changes(
-    table: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """``latest_per_key`` of a table with one row per key and a set of changes to it.
-
-    Only the rows that a change touches are compared. Where Spark finds the changed keys small
-    enough to broadcast, the rest of the table is never shuffled.
-    """
-    changed_keys = changes.select(*keys).distinct()
-    untouched = table.join(changed_keys, list(keys), "left_anti")
-    touched = table.join(changed_keys, list(keys), "left_semi")
-    winners = latest_per_key(touched.unionByName(changes), keys, order)
-    return untouched.unionByName(winners).select(table.columns)
-
-
 def split_by_time(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> list[DataFrame]:
     """The rows before the first of the ascending cuts, and those from each cut to the next."""
     moment, always = F.col(time), F.lit(True)

@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowrinse import storage
-from rowrinse.operators.versions import apply_changes, latest_per_key
-from rowrinse.sinks.writers import write_parquet
+from rowrinse.operators.versions import latest_per_key
+from rowrinse.session import shuffle_partitions
 
-_FULL, _CHANGES = "full", "changes"
+# A bucket is the name and size of each folder that holds its rows, oldest first.
+Bucket = list[tuple[str, int]]
+
+_CONTENTS = "_contents.json"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One row per value of ``keys``, which are never null: the one that is greatest in ``order``.
 
-    Each merge writes one new numbered folder below ``root``, and readers see only finished ones.
-    So a merge that stops midway leaves the table as it was, and batches may repeat or come in any
-    order. A merge stores just its batch, as ``<n>-changes``, until the pending changes outgrow
-    ``max_change_share`` of the table or ``max_change_folders``. Then it writes the whole table, as
-    ``<n>-full``, after which no earlier folder is read again. One writer at a time is assumed.
+    Keys are hashed into as many buckets as the first merge had shuffle partitions. A merge adds a
+    folder to each bucket that it touches, and rewrites only those whose changes have outgrown
+    ``max_change_share`` or ``max_change_folders``. Readers see finished merges alone, so one that
+    stops midway leaves the table as it was. Batches may repeat or come in any order, one at a time.
     """
 
     spark: SparkSession
@@ -33,50 +37,59 @@ class KeyedTable:
     max_change_folders: int = 100
 
     def exists(self) -> bool:
-        return bool(self._live_folders())
+        return self.next_merge_number() > 1
 
     def next_merge_number(self) -> int:
-        live = self._live_folders()
-        return int(storage.base_name(live[-1]).partition("-")[0]) + 1 if live else 1
+        merges = reversed(storage.glob(self.spark, storage.join(self.root, "[0-9]*")))
+        last = next((merge for merge in merges if storage.is_finished(self.spark, merge)), "0")
+        return int(storage.base_name(last)) + 1
 
     def read(self) -> DataFrame:
-        full, *changes = self._folders_to_read()
-        rows = self.spark.read.parquet(full)
-        if not changes:
-            return rows
-        changed = self.spark.read.schema(rows.schema).parquet(*changes)
-        return apply_changes(rows, changed, self.keys, self.order)
+        """The current rows, in one scan. Only buckets with pending changes are shuffled."""
+        schema, buckets = self._contents()
+        settled = self._scan(schema, [bucket for bucket in buckets if len(bucket) == 1])
+        changed = self._scan(schema, [bucket for bucket in buckets if len(bucket) > 1])
+        return settled.union(latest_per_key(changed, self.keys, self.order))
 
     def read_versions(self) -> DataFrame:
         """The current rows together with those that pending changes replace, at a scan's cost."""
-        return self.spark.read.parquet(*self._folders_to_read())
+        return self._scan(*self._contents())
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new keys, and replace stored rows that are older than its own."""
-        live = self._live_folders()
-        kind = _CHANGES if live and self._has_room_for_changes(live) else _FULL
-        if live and kind == _FULL:
-            batch = self.spark.read.parquet(*live).unionByName(batch)
-        folder = storage.join(self.root, f"{self.next_merge_number():010d}-{kind}")
-        write_parquet(latest_per_key(batch, self.keys, self.order), folder)
-
-    def _live_folders(self) -> list[str]:
-        """The newest full folder and the changes that follow it. Older ones aren't looked into."""
-        live: list[str] = []
-        for folder in reversed(storage.glob(self.spark, storage.join(self.root, "[0-9]*-*"))):
-            if storage.is_finished(self.spark, folder):
-                live.insert(0, folder)
-                if folder.endswith(_FULL):
-                    break
-        return live
-
-    def _has_room_for_changes(self, live: Sequence[str]) -> bool:
-        full, *changes = (storage.size_in_bytes(self.spark, folder) for folder in live)
-        are_few = len(changes) < self.max_change_folders
-        return are_few and sum(changes) < self.max_change_share * full
-
-    def _folders_to_read(self) -> list[str]:
-        live = self._live_folders()
-        if not live:
+        fresh = batch.schema.toDDL(), [[] for _ in range(shuffle_partitions(self.spark))]
+        schema, buckets = self._contents() if self.exists() else fresh
+        merge = f"{self.next_merge_number():010d}"
+        self._add(batch, f"{merge}/changes", buckets)
+        if outgrown := [bucket for bucket in buckets if self._is_outgrown(bucket)]:
+            rows = self._scan(schema, outgrown)
+            buckets = [[] if self._is_outgrown(bucket) else bucket for bucket in buckets]
+            self._add(rows, f"{merge}/rewritten", buckets)
+        folder, contents = storage.join(self.root, merge), json.dumps([schema, buckets])
+        storage.write_text(self.spark, storage.join(folder, _CONTENTS), contents)
+        storage.mark_finished(self.spark, folder)
+
+    def _add(self, rows: DataFrame, name: str, buckets: list[Bucket]) -> None:
+        # This is the hash that Spark shuffles by, so a task holds whole buckets.
+        bucket, path = F.pmod(F.hash(*self.keys), len(buckets)), storage.join(self.root, name)
+        latest = latest_per_key(rows, self.keys, self.order).withColumn("key_bucket", bucket)
+        writer = latest.write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, "overwrite", "key_bucket")
+        for folder in storage.glob(self.spark, storage.join(path, "key_bucket=*")):
+            part = f"{name}/{storage.base_name(folder)}", storage.size_in_bytes(self.spark, folder)
+            buckets[int(folder.rpartition("=")[2])].append(part)
+
+    def _is_outgrown(self, bucket: Bucket) -> bool:
+        sizes = [size for _, size in bucket]
+        are_many = len(sizes) > 1 + self.max_change_folders
+        return are_many or sum(sizes[1:]) > self.max_change_share * sum(sizes[:1])
+
+    def _scan(self, schema: str, buckets: Iterable[Bucket]) -> DataFrame:
+        folders = [storage.join(self.root, name) for bucket in buckets for name, _ in bucket]
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _contents(self) -> tuple[str, list[Bucket]]:
+        if not (last := self.next_merge_number() - 1):
             raise FileNotFoundError(f"Nothing has been merged into {self.root} yet")
-        return live
+        path = storage.join(self.root, f"{last:010d}", _CONTENTS)
+        return json.loads(storage.read_text(self.spark, path))

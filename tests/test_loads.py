@@ -49,6 +49,13 @@ class TestAppend:
             deliveries.append_load(second, str(tmp_path), 2)
         assert deliveries.read_loads(spark, str(tmp_path)).count() == 2
 
+    def test_a_column_that_a_later_load_brings_is_returned(self, spark, tmp_path):
+        deliveries.append_load(delivery(("F", JANUARY)), str(tmp_path), 1)
+        with_memo = delivery(("F", FEBRUARY)).selectExpr("*", "'new' AS memo")
+        deliveries.append_load(with_memo, str(tmp_path), 2)
+        loaded = deliveries.read_loads(spark, str(tmp_path))
+        assert_rows(loaded.select("memo", "load_no"), [(None, 1), ("new", 2)])
+
 
 class TestBackfill:
     @pytest.fixture

@@ -13,7 +13,7 @@ from rowrinse.sinks import snapshots
 from rowrinse.sinks.keyed_table import KeyedTable
 from rowrinse.sinks.writers import replace_partitions, write_csv, write_partitioned, write_table
 from rowrinse.sources.readers import read_stage, read_typed
-from tests.support import assert_rows, files_below, leave_unfinished, table, write_files
+from tests.support import assert_rows, files_below, leave_unfinished, plan_of, table, write_files
 
 MOMENT = datetime(2024, 11, 3, 9, 30, 0, 123456)
 
@@ -101,15 +101,26 @@ class TestSnapshots:
 class TestKeyedTable:
     SCHEMA = "k int, version int, v string"
 
-    @pytest.mark.parametrize(("max_change_share", "last_kind"), [(0, "full"), (100, "changes")])
-    def test_the_newest_version_wins_whole(self, spark, tmp_path, max_change_share, last_kind):
+    @pytest.mark.parametrize(("max_change_share", "rewrites"), [(0, True), (100, False)])
+    def test_the_newest_version_wins_whole(self, spark, tmp_path, max_change_share, rewrites):
         keyed = KeyedTable(spark, str(tmp_path), ["k"], ["version"], max_change_share)
         first = table(self.SCHEMA, (1, 1, "old"), (2, 5, "kept"), (2, 4, "lost"), (4, 1, "alone"))
         second = table(self.SCHEMA, (1, 2, None), (2, 1, "late"), (3, 1, "new"))
         for batch in (first, second, first.where("k < 4")):
             keyed.merge(batch)
         assert_rows(keyed.read(), [(1, 2, None), (2, 5, "kept"), (3, 1, "new"), (4, 1, "alone")])
-        assert max(tmp_path.iterdir()).name == f"0000000003-{last_kind}"
+        assert (tmp_path / "0000000003" / "rewritten").exists() == rewrites
+
+    @pytest.mark.parametrize(("max_change_share", "n_written"), [(0, 2), (100, 1)])
+    def test_a_small_merge_touches_one_bucket(self, spark, tmp_path, max_change_share, n_written):
+        keyed = KeyedTable(spark, str(tmp_path), ["k"], ["version"], max_change_share)
+        rows = [(k, 1, "old") for k in range(100)]
+        keyed.merge(table(self.SCHEMA, *rows))
+        keyed.merge(table(self.SCHEMA, (0, 2, "new")))
+        assert_rows(keyed.read(), [(0, 2, "new"), *rows[1:]])
+        assert len(list(tmp_path.glob("0000000002/**/*.parquet"))) == n_written
+        shuffled = plan_of(keyed.read()).partition("Exchange")[2]
+        assert f"({2 if max_change_share else 0} paths)" in shuffled
 
     def test_a_merge_that_stops_midway_leaves_the_table_as_it_was(self, spark, tmp_path):
         keyed = KeyedTable(spark, str(tmp_path), ["k"], ["version"])
@@ -117,7 +128,7 @@ class TestKeyedTable:
         update = table(self.SCHEMA, (1, 2, "b"))
         with pytest.raises(PySparkException):
             keyed.merge(update.withColumn("v", F.raise_error("stopped").cast("string")))
-        leave_unfinished(update, tmp_path / "0000000002-full")
+        leave_unfinished(update, tmp_path / "0000000002" / "changes")
         assert_rows(keyed.read(), [(1, 1, "a")])
         keyed.merge(update)
         assert_rows(keyed.read(), update)
