@@ -22,14 +22,13 @@ from rowrinse.sinks.writers import write_parquet
 from rowrinse.sources import landing
 from rowrinse.sources.readers import read_source, read_stage
 from rowrinse.streaming import bursts, current_tables, etl
-from rowrinse.streaming.runtime import StreamRuntime, await_stream, read_arrivals
+from rowrinse.streaming.runtime import StreamRuntime, read_arrivals
 from rowrinse.tables import SCHEMAS, TEXT_COLUMNS, text_schema
 
 # Exit codes besides 0. A job that fails in Spark ends with a traceback, and so with 1 as well.
 PARTLY_DONE = 1
 REFUSED = 2
 
-_SHOWN_ROWS = 1000
 _SIZE_UNITS = {"k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 
 _OPTIONS = {
@@ -51,7 +50,7 @@ _OPTIONS = {
     "checkpoint": {"help": "the stream's progress and state; give it again to resume"},
     "interval": {"help": "such as '1 minute'; without it the stream ends once it has caught up"},
     "batch_size": {"help": "such as '500g'; without it a backlog is worked off as one batch"},
-    "allowed_disorder": {"default": bursts.ALLOWED_DISORDER, "help": "how late a row may come"},
+    "allowed_disorder": {"default": bursts.ALLOWED_DISORDER, "help": "how long to wait for rows"},
     "schema": {"default": text_schema(TEXT_COLUMNS), "help": "the files' columns and SQL types"},
     "name": {"help": "one of the names that list-queries prints"},
     "data_dir": {"help": "the folder that holds the service's tables"},
@@ -169,7 +168,8 @@ def _dry_run(spark: SparkSession, args: Namespace) -> None:
     spec = Spec.load(spark, args.config_path)
     source, rewrites = spec.source, resolve_entries(spec.entries)
     rows = read_source(spark, source.location, source.format, **source.options)
-    dry_run(rows, rewrites).orderBy("entry_no", "feature").show(_SHOWN_ROWS, truncate=False)
+    n_lines = sum(len(entry.features) for entry in spec.entries)
+    dry_run(rows, rewrites).orderBy("entry_no", "feature").show(n_lines, truncate=False)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -190,39 +190,41 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _stream_cleanse(spark: SparkSession, args: Namespace) -> None:
     """Append each distinct usable row of arriving Parquet files once, with gender encoded."""
     rows = _arrivals(spark, args, args.schema)
-    await_stream(etl.start_cleanse(rows, args.output_path, _runtime(args)))
+    etl.start_cleanse(rows, args.output_path, _runtime(args)).awaitTermination()
 
 
 def _stream_configured(spark: SparkSession, args: Namespace) -> None:
     """Apply a spec to each file that arrives in its source."""
-    await_stream(etl.start_configured(spark, args.config_path, args.schema, _runtime(args)))
+    spec, runtime = args.config_path, _runtime(args)
+    etl.start_configured(spark, spec, args.schema, runtime, **_pace(args)).awaitTermination()
 
 
 def _stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Stage the sound records of arriving CSV files, with a ledger line for each file."""
     jobs.require_apart(spark, args.input_path, args.output_path, args.checkpoint)
-    files = landing.read_landing_tree(spark, args.input_path, as_stream=True)
+    files = landing.read_landing_tree(spark, args.input_path, as_stream=True, **_pace(args))
     stage, ledger = (storage.join(args.output_path, name) for name in ("extracted", "ledger"))
-    await_stream(etl.start_ingest(files, stage, ledger, _runtime(args)))
+    etl.start_ingest(files, stage, ledger, _runtime(args)).awaitTermination()
 
 
 def _stream_bursts(spark: SparkSession, args: Namespace) -> None:
     """Collapse copies of a row that land within seven days of each other."""
     rows = _arrivals(spark, args, SCHEMAS["raw_transactions"])
     allowance = {"allowed_disorder": args.allowed_disorder}
-    await_stream(bursts.start_burst_collapse(rows, args.output_path, _runtime(args), **allowance))
+    query = bursts.start_burst_collapse(rows, args.output_path, _runtime(args), **allowance)
+    query.awaitTermination()
 
 
 def _stream_quality(spark: SparkSession, args: Namespace) -> None:
     """Keep each tenant's counts of blank keys and bad dates over sliding seven-day windows."""
     rows = _arrivals(spark, args, SCHEMAS["raw_transactions"])
-    await_stream(current_tables.start_quality_monitor(rows, args.output_path, _runtime(args)))
+    current_tables.start_quality_monitor(rows, args.output_path, _runtime(args)).awaitTermination()
 
 
 def _stream_accounts(spark: SparkSession, args: Namespace) -> None:
     """Keep the current version of each account from arriving account records."""
-    records = _arrivals(spark, args, SCHEMAS["account_records"])
-    await_stream(current_tables.start_account_upsert(records, args.output_path, _runtime(args)))
+    rows = _arrivals(spark, args, SCHEMAS["account_records"])
+    current_tables.start_account_upsert(rows, args.output_path, _runtime(args)).awaitTermination()
 
 
 def _staging(args: Namespace) -> dict:
@@ -231,8 +233,11 @@ def _staging(args: Namespace) -> dict:
 
 def _arrivals(spark: SparkSession, args: Namespace, schema: str) -> DataFrame:
     jobs.require_apart(spark, args.input_path, args.output_path, args.checkpoint)
-    pace = {"maxBytesPerTrigger": _in_bytes(args.batch_size)} if args.batch_size else {}
-    return read_arrivals(spark, args.input_path, schema, **pace)
+    return read_arrivals(spark, args.input_path, schema, **_pace(args))
+
+
+def _pace(args: Namespace) -> dict:
+    return {"maxBytesPerTrigger": _in_bytes(args.batch_size)} if args.batch_size else {}
 
 
 def _in_bytes(size: str) -> int:
@@ -264,9 +269,9 @@ _COMMANDS = {
     "dry-run": _Command(_dry_run, ["config_path"], ["package"]),
     "stream-cleanse": _Command(_stream_cleanse, _STREAM_ENDS, ["schema", *_PACE]),
     "stream-configured": _Command(
-        _stream_configured, ["config_path", "checkpoint"], ["package", "schema", "interval"]
+        _stream_configured, ["config_path", "checkpoint"], ["package", "schema", *_PACE]
     ),
-    "stream-ingest": _Command(_stream_ingest, _STREAM_ENDS, ["interval"]),
+    "stream-ingest": _Command(_stream_ingest, _STREAM_ENDS, _PACE),
     "stream-bursts": _Command(_stream_bursts, _STREAM_ENDS, ["allowed_disorder", *_PACE]),
     "stream-quality": _Command(_stream_quality, _STREAM_ENDS, _PACE),
     "stream-accounts": _Command(_stream_accounts, _STREAM_ENDS, _PACE),

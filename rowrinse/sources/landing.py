@@ -19,12 +19,14 @@ from rowrinse.functions import csv_text
 from rowrinse.functions.columns import all_of, column
 from rowrinse.operators.skew import find_hot_keys, join_skewed
 from rowrinse.sinks.writers import write_parquet
+from rowrinse.sources.csv_trees import BINARY_FILE_SCHEMA
 from rowrinse.tables import REQUIRED_COLUMNS, TEXT_COLUMNS
 from rowrinse.workspace import materialize, materialize_and_count
 
 log = logging.getLogger(__name__)
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# The records of a longer file are dealt out to many tasks. That changes no result.
+LONG_FILE_BYTES = 2**24
 _RECORDS_PER_RUN = 1000
 
 
@@ -46,10 +48,12 @@ class ExtractionReport(NamedTuple):
     records_skipped: int
 
 
-def read_landing_tree(spark: SparkSession, root: str, as_stream: bool = False) -> DataFrame:
+def read_landing_tree(
+    spark: SparkSession, root: str, as_stream: bool = False, **options
+) -> DataFrame:
     """The UTF-8 files below a folder as rows of ``rel_path``, ``landed_at`` and ``body``."""
     reader = spark.readStream if as_stream else spark.read
-    files = reader.load(root, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+    files = reader.load(root, "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True, **options)
     below_root = len(storage.join(storage.qualified(spark, root), "")) + 1
     modified = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime"))
     return files.select(
@@ -66,16 +70,25 @@ def inspect_files(files: DataFrame, layout: Layout = Layout()) -> DataFrame:
     ``missing_column``; a record has ``too_few_fields`` or ``too_many_fields``, or is a
     ``repeated_header``. Faults keep their ``raw_text``, and records have the expected columns. The
     files' other columns, except ``body``, pass through.
+
+    A file is taken apart by the task that reads it. Only the records of long files are shuffled.
     """
+    is_long = F.zeroifnull(F.octet_length("body")) > LONG_FILE_BYTES
+    short, long = (_cut_into_records(files.where(some), layout) for some in (~is_long, is_long))
+    carried = [column(name) for name in files.columns if name != "body"]
+    return _judge_records(short.union(spread_records(long)), carried, layout)
+
+
+def _cut_into_records(files: DataFrame, layout: Layout) -> DataFrame:
     carried = [column(name) for name in files.columns if name != "body"]
-    text, header, fields = F.col("text"), F.col("header"), F.col("fields")
+    text, header = F.col("text"), F.col("header")
     file_fault = (
         F.when(~csv_text.is_well_quoted(text), "broken_quoting")
         .when(header.isNull(), "empty_file")
         .when(~layout.is_loadable(header), "missing_column")
     )
     pieces = F.when(F.col("file_fault").isNull(), csv_text.split_records(text))
-    records = (
+    return (
         _with_header(files)
         .withColumn("file_fault", file_fault)
         .select(
@@ -84,9 +97,13 @@ def inspect_files(files: DataFrame, layout: Layout = Layout()) -> DataFrame:
             "file_fault",
             F.posexplode_outer(pieces.otherwise(F.array("body"))).alias("record_no", "raw_text"),
         )
-        .transform(spread_records)
-        .withColumn("fields", F.when(is_record(), csv_text.split_fields(F.col("raw_text"))))
     )
+
+
+def _judge_records(records: DataFrame, carried: Sequence[Column], layout: Layout) -> DataFrame:
+    header, fields = F.col("header"), F.col("fields")
+    split = csv_text.split_fields(F.col("raw_text"))
+    records = records.withColumn("fields", F.when(is_record(), split))
     record_fault = (
         F.when(F.array_size(fields) < F.array_size(header), "too_few_fields")
         .when(F.array_size(fields) > F.array_size(header), "too_many_fields")

@@ -1,30 +1,69 @@
-"""Collapsing copies of a row that land close together, with state that doesn't grow for ever."""
+"""Collapsing copies of a row that land close together, with state that doesn't grow for ever.
+
+A watermark would drop rows that come too late. So the open bursts are kept as Parquet folders
+beside the stream's checkpoint instead, where a row of any age can join them. Each batch adds a
+folder. Whenever the stream has moved on by a day, the folders are merged, and the bursts that can
+no longer grow are appended to the output and forgotten.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+import json
+from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rowrinse import storage
+from rowrinse.functions.columns import row_digest
 from rowrinse.functions.dates import epoch_micros
 from rowrinse.operators.cleanse import drop_blank_keys
+from rowrinse.sinks.writers import write_parquet
 from rowrinse.streaming.runtime import StreamRuntime
-from rowrinse.tables import TEXT_COLUMNS
+from rowrinse.tables import TEXT_COLUMNS, text_schema
+from rowrinse.workspace import materialize, release
 
 ALLOWED_DISORDER = "1 day"
 
-_MEASURES = ("first_landed", "last_landed", "n_copies")
-
-# Spark's watermark starts in 1970, which would make any earlier row late. So the stream's clock
-# runs 2,000 years ahead, and its progress reports show 2025 as 4025.
-_CLOCK_AHEAD = (datetime(4000, 1, 1) - datetime(2000, 1, 1)) // timedelta(microseconds=1)
+_BURST = f"""
+    {text_schema(TEXT_COLUMNS)},
+    first_landed timestamp_ntz, last_landed timestamp_ntz, n_copies bigint, is_late boolean
+"""
+_STATE = "open_bursts"
+_MICROSECOND = timedelta(microseconds=1)
+_CLOSING_INTERVAL = timedelta(days=1) // _MICROSECOND
+_LONG_AGO = -(2**62)
 
 # Merge each task's copies before the shuffle, so that a row repeated without end is no hot spot.
 _MERGE_LOCALLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
+@dataclass(frozen=True)
+class _Progress:
+    """The state after a ``batch``. Times are in microseconds."""
+
+    horizon: int
+    batch: int = -1
+    closed_until: int = _LONG_AGO
+    open_folders: list[str] = field(default_factory=list)
+
+    def save(self, spark: SparkSession, checkpoint: str) -> None:
+        path = storage.join(checkpoint, _STATE, f"{self.batch:012d}.json")
+        storage.write_text(spark, path, json.dumps(asdict(self)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, checkpoint: str, batch: int | None = None) -> _Progress:
+        """The state after a batch, or after the last one. A stop may leave an empty file."""
+        name = "*.json" if batch is None else f"{batch:012d}.json"
+        folder = storage.as_pattern(storage.join(checkpoint, _STATE))
+        for path in reversed(storage.glob(spark, storage.join(folder, name))):
+            if text := storage.read_text(spark, path):
+                return cls(**json.loads(text))
+        raise FileNotFoundError(f"{checkpoint} holds no finished batch")
+
+
 def start_burst_collapse(
     delivered: DataFrame,
     output_path: str,
@@ -34,27 +73,93 @@ def start_burst_collapse(
 ) -> StreamingQuery:
     """Append one row for each burst of copies that land at most ``horizon`` after one another.
 
-    A burst is written and forgotten once the stream has moved on by the horizon and the
-    ``allowed_disorder``. Files must arrive in the order of ``landed_at`` to within that allowance;
-    ``await_stream`` raises an error rather than let a still later row vanish.
+    A burst is written once the stream has moved on by the horizon and the ``allowed_disorder``. A
+    still later row isn't lost: its burst ``is_late``, and ``read_bursts`` joins it to the others.
     """
-    measures = [F.min("landed_at"), F.max("landed_at"), F.count("*")]
-    bursts = (
-        drop_blank_keys(delivered)
-        .withColumn("clock", F.timestamp_micros(epoch_micros(F.col("landed_at")) + _CLOCK_AHEAD))
-        .withWatermark("clock", allowed_disorder)
-        .groupBy(*TEXT_COLUMNS, F.session_window("clock", horizon))
-        .agg(*[measure.alias(name) for measure, name in zip(measures, _MEASURES, strict=True)])
-    )
-    return runtime.append_parquet(bursts.drop("session_window"), output_path, _MERGE_LOCALLY)
+    spark, checkpoint = delivered.sparkSession, runtime.checkpoint
+    gap, disorder = (_in_microseconds(spark, text) for text in (horizon, allowed_disorder))
+    written: set[str] = set()
+
+    def keep_open(bursts: DataFrame, name: str) -> str:
+        written.add(folder := storage.join(checkpoint, _STATE, name))
+        write_parquet(bursts, folder)
+        return folder
+
+    def collapse(batch: DataFrame, batch_id: int) -> None:
+        spark, last = batch.sparkSession, epoch_micros(F.col("last_landed"))
+        state = _Progress.load(spark, checkpoint, batch_id - 1) if batch_id else _Progress(gap)
+        for superseded in written.difference(state.open_folders):
+            file_system, location = storage.locate(spark, superseded)
+            file_system.delete(location, True)
+            written.remove(superseded)
+
+        new = keep_open(_merge(_as_bursts(batch, state.closed_until), gap), f"{batch_id}-new")
+        state = replace(state, batch=batch_id, open_folders=[*state.open_folders, new])
+        (until,) = _read(spark, [new]).agg(F.max(last) - disorder).first()
+        if until is not None and until >= state.closed_until + _CLOSING_INTERVAL:
+            merged = materialize(_merge(_read(spark, state.open_folders), gap))
+            write_parquet(merged.where(last + gap < until), f"{output_path}/batch={batch_id}")
+            rest = keep_open(merged.where(last + gap >= until), f"{batch_id}-rest")
+            release(merged)
+            state = replace(state, closed_until=until, open_folders=[rest])
+        state.save(spark, checkpoint)
+
+    return runtime.start(spark, delivered.writeStream.foreachBatch(collapse), _MERGE_LOCALLY)
 
 
 def read_open_bursts(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The bursts that may still grow, from the state of the job's last finished batch."""
-    state = spark.read.format("statestore").load(checkpoint).select("value.*")
-    return state.drop("session_window").toDF(*TEXT_COLUMNS, *_MEASURES)
+    """The bursts that may still grow, as of the job's last finished batch."""
+    state = _Progress.load(spark, checkpoint)
+    return _merge(_read(spark, state.open_folders), state.horizon)
 
 
 def read_bursts(spark: SparkSession, output_path: str, checkpoint: str) -> DataFrame:
-    """All bursts of a stopped job: the finished ones and those still open."""
-    return spark.read.parquet(output_path).unionByName(read_open_bursts(spark, checkpoint))
+    """All bursts of a stopped job, as if its rows had come in order."""
+    state = _Progress.load(spark, checkpoint)
+    folders = storage.finished_folders(spark, output_path, "batch=*")
+    finished = [folder for folder in folders if int(folder.rpartition("=")[2]) <= state.batch]
+    bursts = _read(spark, finished).union(read_open_bursts(spark, checkpoint))
+    stored = _read(spark, [*finished, *state.open_folders])
+    late = stored.where("is_late").select(row_digest(TEXT_COLUMNS).alias("digest"))
+    if not late.isEmpty():
+        late, is_same = materialize(late), row_digest(TEXT_COLUMNS) == F.col("digest")
+        rejoined = _merge(bursts.join(late, is_same, "semi"), state.horizon)
+        bursts = bursts.join(late, is_same, "anti").union(rejoined)
+    return bursts.drop("is_late")
+
+
+def _as_bursts(delivered: DataFrame, closed_until: int) -> DataFrame:
+    landed = F.col("landed_at")
+    return drop_blank_keys(delivered).select(
+        *TEXT_COLUMNS,
+        landed.alias("first_landed"),
+        landed.alias("last_landed"),
+        F.lit(1).alias("n_copies"),
+        (epoch_micros(landed) < closed_until).alias("is_late"),
+    )
+
+
+def _merge(bursts: DataFrame, horizon: int) -> DataFrame:
+    """Join the bursts of each row that lie at most the horizon apart."""
+    first, last = (epoch_micros(F.col(name)) for name in ("first_landed", "last_landed"))
+    minutes, rest = F.expr("reach div 60000000"), F.expr("reach % 60000000 * 0.000001")
+    reach = F.make_interval(mins=minutes.cast("int"), secs=rest)
+    return (
+        bursts.withColumns({"clock": F.timestamp_micros(first), "reach": last - first + horizon})
+        .groupBy(*TEXT_COLUMNS, F.session_window("clock", reach))
+        .agg(
+            F.min("first_landed").alias("first_landed"),
+            F.max("last_landed").alias("last_landed"),
+            F.sum("n_copies").alias("n_copies"),
+            F.bool_or("is_late").alias("is_late"),
+        )
+        .drop("session_window")
+    )
+
+
+def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return spark.read.schema(_BURST).parquet(*folders)
+
+
+def _in_microseconds(spark: SparkSession, interval: str) -> int:
+    return spark.sql("SELECT INTERVAL {text}", text=interval).first()[0] // _MICROSECOND

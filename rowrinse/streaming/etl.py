@@ -2,50 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowrinse import storage
-from rowrinse.functions.columns import row_digest
-from rowrinse.operators.cleanse import drop_blank_keys, encode_flag, require_columns
+from rowrinse.loads import deliveries
+from rowrinse.operators.cleanse import require_columns
 from rowrinse.plans.jobs import require_apart, spec_transform
 from rowrinse.plans.spec import Spec
 from rowrinse.sinks.writers import CSV_OPTIONS, as_csv_text, write_parquet
 from rowrinse.sources import landing
 from rowrinse.streaming.runtime import StreamRuntime, read_arrivals
 from rowrinse.tables import REQUIRED_COLUMNS
+from rowrinse.workspace import materialize, release
 
-_DIGEST = "_digest"
 _BATCH = "batch"
 
-# Without this, a cached batch keeps all shuffle partitions, and so is written as many tiny files.
-_FIT_CACHE_TO_BATCH = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-
 
 def start_cleanse(rows: DataFrame, output_path: str, runtime: StreamRuntime) -> StreamingQuery:
     """Append each distinct row once, so that the output equals a batch cleanse of all arrivals.
 
-    A copy is dropped however late it comes, so the state is never trimmed. It holds a 32-byte
-    digest of each row, not the row.
+    Each batch is one incremental load: its copies are combined before the shuffle, and it is
+    checked against the stored digests of its own months. So a copy is dropped however late it is.
     """
     require_columns(rows, REQUIRED_COLUMNS)
-    identified = drop_blank_keys(rows).withColumn(_DIGEST, row_digest(rows.columns))
-    unseen = _drop_nearby_copies(identified).dropDuplicates([_DIGEST]).drop(_DIGEST)
-    return runtime.append_parquet(encode_flag(unseen), output_path)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        deliveries.append_load(batch, output_path, batch_id)
+
+    return runtime.start(rows.sparkSession, rows.writeStream.foreachBatch(append))
+
+
+def read_cleansed(spark: SparkSession, output_path: str) -> DataFrame:
+    """The rows of all batches that ``start_cleanse`` has finished."""
+    return deliveries.read_loads(spark, output_path).drop(deliveries.LOAD)
 
 
 def start_configured(
-    spark: SparkSession, config_path: str, schema: str, runtime: StreamRuntime
+    spark: SparkSession, config_path: str, schema: str, runtime: StreamRuntime, **pace
 ) -> StreamingQuery:
-    """Apply a spec to each file that arrives in its source, appending to its destination."""
+    """Apply a spec to each file that arrives in its source, appending to its destination.
+
+    Options such as ``maxBytesPerTrigger`` set the ``pace``.
+    """
     spec = Spec.load(spark, config_path)
     source, rewrite, destination = spec.source, spec_transform(spec), spec.destination
     require_apart(spark, source.location, destination.location)
-    rows = rewrite(read_arrivals(spark, source.location, schema, source.format, **source.options))
+    settings = {**source.options, **pace}
+    rows = rewrite(read_arrivals(spark, source.location, schema, source.format, **settings))
     options = {**destination.options, "path": destination.location}
     if destination.format == "csv":
         rows, options = as_csv_text(rows), {**CSV_OPTIONS, **options}
@@ -60,8 +66,7 @@ def start_ingest(
     def ingest(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, batch_id, stage, ledger)
 
-    writer = files.writeStream.foreachBatch(ingest)
-    return runtime.start(files.sparkSession, writer, _FIT_CACHE_TO_BATCH)
+    return runtime.start(files.sparkSession, files.writeStream.foreachBatch(ingest))
 
 
 def ingest_batch(files: DataFrame, batch_id: int, stage: str, ledger: str) -> None:
@@ -71,12 +76,12 @@ def ingest_batch(files: DataFrame, batch_id: int, stage: str, ledger: str) -> No
     """
     folder = f"{_BATCH}={batch_id}"
     file_columns = [name for name in ("rel_path", "tenant_id") if name in files.columns]
-    inspected = landing.inspect_files(files.select(*file_columns, "body")).persist()
+    inspected = materialize(landing.inspect_files(files.select(*file_columns, "body")))
     try:
         write_parquet(landing.sound_records(inspected), storage.join(stage, folder))
         write_parquet(landing.ledger(inspected, file_columns), storage.join(ledger, folder))
     finally:
-        inspected.unpersist()
+        release(inspected)
 
 
 def read_ingested(spark: SparkSession, stage: str, ledger: str) -> Sequence[DataFrame]:
@@ -88,19 +93,3 @@ def read_ingested(spark: SparkSession, stage: str, ledger: str) -> Sequence[Data
         spark.read.parquet(*[storage.join(root, batch) for batch in batches])
         for root in (stage, ledger)
     ]
-
-
-def _drop_nearby_copies(identified: DataFrame) -> DataFrame:
-    """Keep one row per digest in each Arrow batch, without a shuffle.
-
-    On a stream, ``dropDuplicates`` combines nothing before it shuffles, so every copy of a row that
-    is repeated without end would otherwise go to one task.
-    """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digest_numbers = batch[_DIGEST].dictionary_encode().indices
-            _, firsts = np.unique(digest_numbers, return_index=True)
-            yield batch.take(firsts)
-
-    return identified.mapInArrow(first_of_each, identified.schema)

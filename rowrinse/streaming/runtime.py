@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowrinse import storage
 from rowrinse.session import scoped_settings
-from rowrinse.sources.csv_trees import reader_options
+from rowrinse.sources.csv_trees import stream_csv
 from rowrinse.sources.readers import PARQUET_OPTIONS, known_format
 
 # State lives on the executors' disks, not in their heaps. Changelogs stay off: batches of files
@@ -28,11 +28,6 @@ _LOCAL_DISK_DEFAULTS = {
         ".FileSystemBasedCheckpointFileManager"
     ),
 }
-_POLL_SECONDS = 5
-
-
-class LateRowsError(RuntimeError):
-    """Rows are missing from a job's output because they arrived behind its watermark."""
 
 
 @dataclass(frozen=True)
@@ -64,13 +59,6 @@ class StreamRuntime:
         with scoped_settings(spark, {**chosen, **(settings or {})}):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def append_parquet(
-        self, rows: DataFrame, path: str, settings: Mapping[str, str] | None = None
-    ) -> StreamingQuery:
-        """Append a stream to a Parquet folder, whose log shows readers each batch exactly once."""
-        writer = rows.writeStream.format("parquet").option("path", path)
-        return self.start(rows.sparkSession, writer, settings)
-
 
 def read_arrivals(
     spark: SparkSession, inbox: str, schema: str, file_format: str = "parquet", **options
@@ -79,17 +67,6 @@ def read_arrivals(
 
     Options such as ``maxFilesPerTrigger`` go to Spark's reader.
     """
-    file_format = known_format(file_format)
-    settings = reader_options(options) if file_format == "csv" else {**PARQUET_OPTIONS, **options}
-    return spark.readStream.load(inbox, file_format, schema, **settings)
-
-
-def await_stream(query: StreamingQuery) -> None:
-    """Wait until a job ends. If its watermark passes over a row, stop it and raise an error."""
-    ended = False
-    while not ended:
-        ended = query.awaitTermination(_POLL_SECONDS)
-        states = (state for batch in query.recentProgress for state in batch.stateOperators)
-        if any(state.numRowsDroppedByWatermark for state in states):
-            query.stop()
-            raise LateRowsError("Rows came too late: allow more disorder, and use a new checkpoint")
+    if known_format(file_format) == "csv":
+        return stream_csv(spark, inbox, schema, **options)
+    return spark.readStream.load(inbox, "parquet", schema, **{**PARQUET_OPTIONS, **options})

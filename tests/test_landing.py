@@ -95,13 +95,16 @@ def test_faults_keep_their_raw_text():
     assert_rows(landing.faults(inspected).select("raw_text"), [('"a\nb",c',), ('stray"\n',)])
 
 
-def test_inspection_reads_each_file_once_and_needs_no_python(spark, small_dir):
+def test_inspection_shuffles_only_long_files_and_needs_no_python(spark, small_dir):
     plan = plan_of(landing.inspect_files(read_table(spark, small_dir, "landing_files")))
-    assert "Python" not in plan and plan.count("FileScan") == plan.count("Exchange") == 1
+    short_files, long_files = plan.split("Exchange")
+    assert f"<= {landing.LONG_FILE_BYTES}" in short_files and "FileScan" in short_files
+    assert f"> {landing.LONG_FILE_BYTES}" in long_files and "Python" not in plan
 
 
 @pytest.mark.parametrize(("read", "ending"), [(landing.inspect_files, ""), (salvage_files, '"cut')])
-def test_one_very_large_file_is_parsed_by_many_tasks(spark, read, ending):
+def test_one_very_large_file_is_parsed_by_many_tasks(spark, monkeypatch, read, ending):
+    monkeypatch.setattr(landing, "LONG_FILE_BYTES", 100_000)
     with scoped_settings(spark, NO_BROADCAST):
         records = read(files_of(f"{KEYS}\n" + "1,2,F\n" * 60_000 + ending))
         assert largest_task_share(records) < 0.3

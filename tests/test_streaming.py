@@ -1,5 +1,6 @@
 """Streaming jobs across batches, restarts and replays. All rows are made up."""
 
+import re
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial
@@ -8,12 +9,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
+from rowrinse.loads import deliveries
 from rowrinse.sources.landing import read_landing_tree
 from rowrinse.sources.readers import read_source
 from rowrinse.streaming import bursts, current_tables, etl
-from rowrinse.streaming.runtime import LateRowsError, StreamRuntime, await_stream, read_arrivals
+from rowrinse.streaming.runtime import StreamRuntime, read_arrivals
 from rowrinse.tables import SCHEMAS
-from tests.support import assert_rows, entry, table, write_files, write_spec
+from tests.support import assert_rows, entry, plan_of, table, write_files, write_spec
 
 KEYED = "acct_num string, ssn string, gender string"
 LANDED = "acct_num string, ssn string, tenant_id bigint, landed_at timestamp_ntz"
@@ -32,7 +34,7 @@ class Job:
         if arriving is not None:
             arriving.coalesce(1).write.mode("append").parquet(self.inbox)
         query = start(self.runtime)
-        await_stream(query)
+        query.awaitTermination()
         return query
 
     def replay_last_batch(self, start: Callable) -> None:
@@ -59,13 +61,24 @@ def test_each_distinct_row_is_published_once(spark, job):
     job.run(start, table(KEYED, ("1", "9", "F"), ("1", "9", "")))
     job.replay_last_batch(start)
     job.run(start)
-    assert_rows(spark.read.parquet(job.output), [("1", "9", 1), ("1", "9", 0), ("1", "9", 0)])
+    assert_rows(etl.read_cleansed(spark, job.output), [("1", "9", 1), ("1", "9", 0), ("1", "9", 0)])
 
 
-def test_copies_are_combined_before_they_reach_the_state(spark, job):
+def test_copies_are_combined_before_the_shuffle_and_without_python(spark, job, monkeypatch):
     start = partial(etl.start_cleanse, read_arrivals(spark, job.inbox, KEYED), job.output)
-    (state,) = job.run(start, table(KEYED, *[("1", "9", "F")] * 50_000)).lastProgress.stateOperators
-    assert state.numRowsUpdated == 1 and state.customMetrics["numDroppedDuplicateRows"] < 10
+    plans, write = [], deliveries.write_partitioned
+
+    def watched(rows, *target):
+        plans.append(plan_of(rows))
+        write(rows, *target)
+
+    monkeypatch.setattr(deliveries, "write_partitioned", watched)
+    for _ in range(2):
+        job.run(start, table(KEYED, *[("1", "9", "F")] * 50_000))
+    assert etl.read_cleansed(spark, job.output).count() == 1 and len(plans) == 2
+    for plan in plans:
+        assert re.search(r"Exchange hashpartitioning.*\n.*Aggregate", plan)
+        assert not re.search("Python|Arrow", plan)
 
 
 def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, job):
@@ -85,6 +98,15 @@ def test_a_spec_rewrites_every_arriving_row_once(spark, tmp_path, job, target):
     assert_rows(read_source(spark, job.output, target), [("X", " y\nz")] * 2)
 
 
+def test_a_csv_stream_binds_by_name_and_keeps_values_as_a_batch_does(spark, tmp_path, job):
+    spec = write_spec(tmp_path, [entry("sanitize_dates", "dob")])
+    bodies = ['dob,memo\r\n"2024-01-05\r\n","x\r\ny"\r\n', "memo,dob\nz,2024-01-05\r\n"]
+    for number, body in enumerate(bodies):
+        write_files(Path(job.inbox), {f"{number}.csv": body})
+        job.run(partial(etl.start_configured, spark, spec, "dob string, memo string"))
+    assert_rows(spark.read.parquet(job.output), [("0000-00-00", "x\r\ny"), ("2024-01-05", "z")])
+
+
 def test_stage_and_ledger_agree_after_a_replay(spark, job):
     outputs = (f"{job.output}/stage", f"{job.output}/ledger")
     start = partial(etl.start_ingest, read_landing_tree(spark, job.inbox, as_stream=True), *outputs)
@@ -136,7 +158,14 @@ class TestBursts:
         still_open = bursts.read_open_bursts(spark, job.runtime.checkpoint)
         assert_rows(still_open.select("acct_num", "n_copies"), [("1", 1), ("2", 1)])
 
-    def test_a_row_behind_the_watermark_is_an_error_and_no_silent_loss(self, job, start):
-        job.run(start, landing(("1", 100)))
-        with pytest.raises(LateRowsError):
-            job.run(start, landing(("1", 0)))
+    def test_late_rows_join_and_bridge_bursts_that_are_already_written(self, spark, job, start):
+        job.run(start, landing(("1", 0), ("2", 9)))
+        job.run(start, landing(("1", 6), ("2", 20), ("3", 100)))
+        job.run(start, landing(("2", 15), ("4", -30_000)))
+        job.replay_last_batch(start)
+        expected = [("1", 0, 6, 2), ("2", 9, 20, 3), ("3", 100, 100, 1), ("4", -30_000, -30_000, 1)]
+        found = bursts.read_bursts(spark, job.output, job.runtime.checkpoint)
+        assert_rows(
+            found.select("acct_num", "first_landed", "last_landed", "n_copies"),
+            [(key, START + timedelta(a), START + timedelta(b), n) for key, a, b, n in expected],
+        )
