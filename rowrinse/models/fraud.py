@@ -1,7 +1,7 @@
 """Scoring transactions for fraud with a logistic regression learned from analysts' verdicts.
 
-Spark ML fits the weights. They are stored as readable JSON and applied as one column expression, so
-scoring costs little more than the scan.
+Spark ML fits the weights. They are stored as JSON and applied without a shuffle, so scoring costs
+little more than the scan.
 """
 
 from __future__ import annotations
@@ -31,8 +31,9 @@ FEATURES = ("log_amount", *FACTORS)
 
 # The pull of each weight towards zero. It is fixed, so it counts for less as verdicts accumulate.
 RIDGE_PENALTY = 10.0
-# The size of the model, whatever the data holds. Rarer levels weigh nothing, like unknown ones.
-MAX_LEVELS = 4096
+# Categories are free text, so they are hashed to this many levels. That bounds the model's size,
+# and still gives every category a weight.
+CATEGORY_LEVELS = 2**20
 
 # Tasks finish in any order, which changes the last digits of a fit. Rounding makes it repeatable.
 _WEIGHT_DIGITS = 4
@@ -53,10 +54,11 @@ class FraudModel:
     def load(cls, spark: SparkSession, path: str) -> FraudModel:
         return cls(**json.loads(storage.read_text(spark, path)))
 
-    def chance(self) -> Column:
-        terms = [self.per_log_amount * F.col("log_amount")] + [
+    def chance(self, category_weight: Column) -> Column:
+        terms = [self.per_log_amount * F.col("log_amount"), category_weight] + [
             F.from_json(F.lit(json.dumps(levels)), "map<string, double>")[F.col(factor)]
             for factor, levels in self.weights.items()
+            if factor != "category"
         ]
         return 1 / (1 + F.exp(-sum(map(F.zeroifnull, terms), self.intercept)))
 
@@ -73,13 +75,13 @@ class FraudQuality(NamedTuple):
 def transaction_features(delivered: DataFrame) -> DataFrame:
     """``FEATURES`` of the last delivered version of each transaction; a dirty value is unknown."""
     amount, day = strict_amount(F.col("amt")), strict_date(F.col("trans_date"))
-    hour = strict_hour(F.col("trans_time"))
+    hour, category = strict_hour(F.col("trans_time")), normal_category(F.col("category"))
     levels = {
         "amount_sign": F.coalesce(F.sign(amount).cast("string"), F.lit("unknown")),
         "hour": hour,
         "quarter_of_day": F.floor(hour / 6),
         "weekday": F.weekday(day),
-        "category": normal_category(F.col("category")),
+        "category": F.when(category.isNotNull(), F.pmod(F.xxhash64(category), CATEGORY_LEVELS)),
         "gender": flag(F.col("gender")),
         "age_band": age_band(strict_date(F.col("dob")), day),
     }
@@ -109,7 +111,7 @@ def train(labelled: DataFrame) -> FraudModel:
     One featureless row of each label acts as a prior, so it is defined even without any fraud.
     """
     verdicts = labelled.where(F.col("data_split") == "train").select("fraud_label", *FEATURES)
-    levels = _commonest_levels(verdicts)
+    levels = _levels(verdicts)
     if not levels:
         return FraudModel(0.0, 0.0, {})
     prior = literal_table(labelled.sparkSession, [(0,), (1,)], "fraud_label int")
@@ -131,7 +133,10 @@ def train(labelled: DataFrame) -> FraudModel:
 
 def score(features: DataFrame, model: FraudModel) -> DataFrame:
     """Replace the features by ``score``, the chance of fraud according to the model."""
-    return features.withColumn("score", model.chance()).drop(*FEATURES)
+    known = model.weights.get("category", {}).items()
+    weights = literal_table(features.sparkSession, known, "category string, _weight double")
+    weighted = features.join(F.broadcast(weights), "category", "left")
+    return weighted.withColumn("score", model.chance(F.col("_weight"))).drop(*FEATURES, "_weight")
 
 
 def evaluate(scored: DataFrame) -> FraudQuality:
@@ -145,10 +150,10 @@ def evaluate(scored: DataFrame) -> FraudQuality:
     return FraudQuality(n_rows, n_frauds, area, brier)
 
 
-def _commonest_levels(examples: DataFrame) -> list[tuple[str, str]]:
-    levels = examples.unpivot([], list(FACTORS), "factor", "level").dropna()
-    ranked = levels.groupBy("factor", "level").count().orderBy(F.desc("count"), "factor", "level")
-    return sorted((factor, level) for factor, level, _ in ranked.take(MAX_LEVELS))
+def _levels(examples: DataFrame) -> list[tuple[str, str]]:
+    """All levels that occur: a few dozen, and at most ``CATEGORY_LEVELS`` for the category."""
+    levels = examples.unpivot([], list(FACTORS), "factor", "level").dropna().distinct()
+    return sorted(map(tuple, levels.collect()))
 
 
 def _with_vectors(examples: DataFrame, levels: list[tuple[str, str]]) -> DataFrame:

@@ -81,6 +81,20 @@ class TestFraud:
         model = fraud.FraudModel.load(spark, str(output / "model.json"))
         assert_rows(fraud.score(features, model), scores.select("txn_id", "score"))
 
+    def test_a_rare_but_telling_category_among_thousands_moves_the_score(self, spark, empty_dir):
+        is_rare = F.col("id") < 2
+        delivered = spark.range(30_002).select(
+            F.col("id").cast("string").alias("txn_id"),
+            *[F.lit("1").alias(key) for key in ("acct_num", "ssn")],
+            F.when(is_rare, "rare").otherwise(F.expr("string(id % 10000)")).alias("category"),
+        )
+        delivered = read_table(spark, empty_dir, "raw_transactions").unionByName(delivered, True)
+        features, number = fraud.transaction_features(delivered), F.col("txn_id").cast("int")
+        label = ((number < 2) | (number > 27_000)).cast("int")
+        labelled = features.withColumns({"fraud_label": label, "data_split": F.lit("train")})
+        scores = dict(fraud.score(features.where(number < 3), fraud.train(labelled)).collect())
+        assert scores["0"] > 1.1 * scores["2"]
+
 
 class TestCategories:
     def test_every_transaction_has_its_split_and_a_trained_category(self, spark, data_dir):
