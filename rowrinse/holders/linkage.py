@@ -6,7 +6,7 @@ field follows from how often its values repeat. The m, and the share of pairs wi
 fitted by expectation maximisation to the counts of the agreement patterns.
 
 Only accounts that agree in at least two fields are compared, and in a group that agrees exactly,
-each only with the smallest. Following the probable links then gathers each holder's accounts.
+each only with a few anchors. Following the probable links then gathers each holder's accounts.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowrinse import storage
+from rowrinse.functions.columns import all_of
 from rowrinse.functions.identifiers import known_birth_date, normal_ssn
 from rowrinse.functions.text import blank_to_null, normal_name, only_digits
 from rowrinse.holders.records import VERSION_ORDER
 from rowrinse.operators.cleanse import drop_blank_keys
-from rowrinse.operators.graph import connected_components, link_sharers
+from rowrinse.operators.graph import connected_components
 from rowrinse.operators.similarity import MAX_EDITS, near_pairs
 from rowrinse.operators.skew import find_hot_keys, join_skewed
 from rowrinse.workspace import materialize, materialize_and_count
@@ -33,6 +34,8 @@ from rowrinse.workspace import materialize, materialize_and_count
 FIELDS = ("name", "dob", "address", "phone")
 AGREEMENTS = tuple(f"same_{field}" for field in FIELDS)
 MIN_AGREEING_FIELDS = 2
+# How often strangers have nearly the same name is estimated from about this many accounts.
+NAME_SAMPLE = 20_000
 
 _FITTING_STEPS = 500
 
@@ -79,7 +82,8 @@ def link_holders(
     pairs, n_pairs = materialize_and_count(_compare(_candidate_pairs(profiles), profiles))
     if model is None:
         patterns = {row[:-1]: row[-1] for row in pairs.groupBy(*AGREEMENTS).count().collect()}
-        model = fit_model(patterns, _chance_agreement(profiles), math.comb(n_accounts, 2))
+        by_chance = _chance_agreement(profiles, n_accounts)
+        model = fit_model(patterns, by_chance, math.comb(n_accounts, 2))
 
     is_linked = model.probability() >= min_probability
     holders = connected_components(pairs.where(is_linked)).withColumnRenamed("node", "b")
@@ -146,42 +150,67 @@ def fit_model(patterns: dict[tuple, int], u: list[float], n_all_pairs: int) -> L
     return LinkageModel(float(share), m.tolist(), u)
 
 
-def _field_values(profiles: DataFrame) -> DataFrame:
-    """One row for each ``value`` of each ``field`` of each account."""
+def _chance_agreement(profiles: DataFrame, n_accounts: int) -> list[float]:
+    """For each field, the share of all pairs of its values that agree."""
     lists = [F.array("name"), F.array("dob"), F.array("address"), F.col("phones")]
     named = [values.alias(field) for field, values in zip(FIELDS, lists, strict=True)]
-    fields = profiles.unpivot(["acct_num", F.col("name").alias("text")], named, "field", "value")
-    return fields.withColumn("value", F.explode(F.array_compact("value")))
-
-
-def _chance_agreement(profiles: DataFrame) -> list[float]:
-    """For each field, the share of all pairs of its values that are equal."""
+    fields = profiles.unpivot([], named, "field", "values")
+    values = fields.select("field", F.explode(F.array_compact("values")).alias("value"))
     n = F.col("count").cast("double")
     equal_pairs, all_pairs = F.sum(n * (n - 1) / 2), F.sum(n) * (F.sum(n) - 1) / 2
-    frequencies = _field_values(profiles).groupBy("field", "value").count()
+    frequencies = values.groupBy("field", "value").count()
     shares = dict(frequencies.groupBy("field").agg((equal_pairs + 1) / (all_pairs + 2)).collect())
-    return [shares.get(field, 0.5) for field in FIELDS]
+    equal_names, *others = (shares.get(field, 0.5) for field in FIELDS)
+    return [equal_names + (1 - equal_names) * _near_name_share(profiles, n_accounts), *others]
+
+
+def _near_name_share(profiles: DataFrame, n_accounts: int) -> float:
+    """The share of pairs with different names that agree all the same, being two edits apart."""
+    is_drawn = F.pmod(F.xxhash64("acct_num"), max(n_accounts, 1)) < NAME_SAMPLE
+    drawn = profiles.where(is_drawn & F.col("name").isNotNull())
+    names = materialize(drawn.groupBy(F.col("name").alias("text")).count())
+    n = F.col("count")
+    (n_near,) = near_pairs(names).agg(F.sum(n * F.col("other.count"))).first()
+    (n_different,) = names.agg((F.sum(n) ** 2 - F.sum(n * n)) / 2).first()
+    return (n_near or 0) / ((n_different or 0) + 1)
 
 
 def _candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` that connect all accounts which agree in two fields."""
-    two_fields = [
-        F.when(F.col(x).isNotNull() & F.col(y).isNotNull(), F.array(F.lit(x + y), x, y))
-        for x, y in combinations(FIELDS, 2)
-    ]
-    claims = profiles.withColumn("phone", F.explode_outer("phones")).select(
-        F.col("acct_num").alias("node"),
-        F.explode(F.array_compact(F.array(*two_fields))).alias("value"),
-    )
-    spellings = materialize(
-        _field_values(profiles)
-        .where((F.col("field") != "name") & F.col("text").isNotNull())
-        .groupBy("field", "value", "text")
-        .agg(F.min("acct_num").alias("a"))
+    """Pairs ``a`` < ``b`` whose links connect the same accounts as those of all pairs would.
+
+    A score depends only on which fields agree, differ or are missing. Accounts are grouped by each
+    set of fields, and a group has one anchor for each set of known fields. Whatever links two
+    members also links each with the other's anchor, and the two anchors with each other.
+    """
+    subsets = [some for size in (1, 2, 3) for some in combinations(FIELDS[1:], size)]
+    groups = [_group(fields, F.col("name")) for fields in subsets]
+    groups += [_group(fields, F.lit("")) for fields in subsets if len(fields) > 1]
+    claims, n_claims = materialize_and_count(
+        profiles.withColumn("phone", F.explode_outer("phones")).select(
+            F.col("acct_num").alias("a"),
+            sum(F.isnull(field).cast("int") * 2**i for i, field in enumerate(FIELDS)).alias("gaps"),
+            F.inline(F.array_compact(F.array(groups))),
+        )
     )
-    misspelt = near_pairs(spellings, ["field", "value"]).select("a", F.col("other.a").alias("b"))
-    pairs = link_sharers(claims).unionByName(misspelt)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    kinds = claims.groupBy("block", "group", "text", "gaps")
+    anchors = materialize(kinds.agg(F.min("a").alias("b")))
+    spellings = materialize(anchors.where(F.col("text") != "").select("block", "text").distinct())
+    both_ways = F.expr("stack(2, text, other.text, other.text, text) AS (text, misspelt)")
+    near = near_pairs(spellings, ["block"]).select("block", both_ways)
+    aliases = join_skewed(anchors, near, ["block", "text"]).select("group", "misspelt", "b")
+    keys = ["group", "text"]
+    targets = anchors.select(*keys, "b").union(aliases)
+    pairs = join_skewed(claims, targets, keys, hot_keys=find_hot_keys(claims, keys, n_claims))
+    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where(F.col("a") < F.col("b")).distinct()
+
+
+def _group(fields: tuple[str, ...], text: Column) -> Column:
+    """The ``group`` of accounts equal in some fields. Names are matched within its ``block``."""
+    block, group = (F.xxhash64(F.lit(" ".join(some)), *some) for some in (fields[:1], fields))
+    is_known = all_of(F.isnotnull(value) for value in (*fields, text))
+    claim = F.struct(block.alias("block"), group.alias("group"), text.alias("text"))
+    return F.when(is_known, claim)
 
 
 def _compare(candidates: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -135,7 +135,8 @@ def _pair_up_uncrowded(
 
 def _pair_up(entries: DataFrame, probes: DataFrame) -> DataFrame:
     # Spark's size estimates ignore that filing multiplies rows, so neither side may be broadcast.
-    return join_skewed(probes.drop("rest"), entries.drop("rest").hint("merge"), ["bucket"])
+    filed = entries.drop("rest").hint("merge")
+    return join_skewed(probes.drop("rest"), filed, ["bucket"], keep_width=True)
 
 
 def _edited_layouts() -> list[_Layout]:

@@ -63,21 +63,29 @@ def join_skewed(
     keys: Sequence[str],
     how: str = "inner",
     hot_keys: Sequence[int] | None = None,
+    keep_width: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join of rows with hot keys to a table with few rows per key.
 
     The rows of a hot key are salted with the number of the partition that they come from, which
     spreads even exact copies and is the same when a task is retried. Only the lookup rows of hot
     keys are replicated. The keys must have the same types on both sides.
+
+    Adaptive execution merges tasks by their bytes. A join that makes many pairs of each row can
+    ``keep_width`` instead, and so run in as many tasks as there are shuffle partitions.
     """
+    keys, n_tasks = list(keys), shuffle_partitions(rows.sparkSession)
     if hot_keys is None:
         hot_keys = find_hot_keys(rows, keys)
-    if not hot_keys:
-        return rows.join(lookup, list(keys), how)
-    n_salts = salt_count(keys, hot_keys, shuffle_partitions(rows.sparkSession))
-    salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), n_salts))
-    replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(replicated, [*keys, _SALT], how).drop(_SALT)
+    if hot_keys:
+        n_salts = salt_count(keys, hot_keys, n_tasks)
+        rows = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), n_salts))
+        lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        keys.append(_SALT)
+    if keep_width:
+        rows, lookup = (side.repartition(n_tasks, *keys) for side in (rows, lookup))
+    joined = rows.join(lookup, keys, how)
+    return joined.drop(_SALT) if hot_keys else joined
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:

@@ -10,9 +10,10 @@ from string import ascii_lowercase
 
 import pytest
 
-from rowrinse.holders.linkage import LinkageModel, link_holders
+from rowrinse.holders.linkage import LinkageModel, holder_profiles, link_holders
 from rowrinse.holders.queries import fuzzy_duplicate_holders, holder_linkage_model
 from rowrinse.repair.queries import standardize_merchants
+from rowrinse.tables import read_table
 from tests import plain
 from tests.support import assert_rows, stored_rows, table
 
@@ -119,6 +120,44 @@ class TestLinkage:
         assert n_right > 0.97 * len(linked)
         assert n_right > 0.97 * sum(pair.same_ssn for pair in pairs)
 
+    def test_most_pairs_with_one_ssn_get_one_holder(self, spark, medium_dir):
+        pairs = holder_linkage_model(spark, medium_dir).where("holder_id IS NOT NULL").collect()
+        holders = {account: pair.holder_id for pair in pairs for account in pair[:2]}
+        profiles = holder_profiles(read_table(spark, medium_dir, "account_records"))
+        accounts = profiles.dropna(subset="ssn").select("acct_num", "ssn").collect()
+        found = [
+            holders.get(a, a) == holders.get(b, b)
+            for (a, ssn), (b, other_ssn) in combinations(accounts, 2)
+            if ssn == other_ssn
+        ]
+        assert sum(found) > 0.85 * len(found)
+
+    def test_holders_are_those_of_all_pairs_whatever_strangers_share(self):
+        draw, model = random.Random(3), LinkageModel(1e-5, [0.95] * 4, [0.01] * 4)
+        accounts = {
+            f"{number:03d}": [
+                draw.choice([None, *(f"{letter * 6}{draw.randrange(2)}" for letter in "abcdefg")]),
+                draw.choice([None, *(date(1980, 1, day) for day in range(1, 9))]),
+                draw.choice([None, *((street, "01234") for street in "pqrstu")]),
+                draw.choice([None, *([phone] for phone in "123456")]),
+            ]
+            for number in range(250)
+        }
+        holders = {account: account for account in accounts}
+        for (a, ours), (b, theirs) in combinations(accounts.items(), 2):
+            odds = model.match_share / (1 - model.match_share)
+            for field, (x, y) in enumerate(zip(ours, theirs)):
+                if x and y:
+                    odds *= 95 if x == y or (field == 0 and x[0] == y[0]) else 0.05 / 0.99
+            if odds / (1 + odds) >= 0.05:
+                low, high = sorted((holders[a], holders[b]))
+                holders = {key: low if own == high else own for key, own in holders.items()}
+        rows = [(key, *values, None, 1, datetime(2025, 1, 1)) for key, values in accounts.items()]
+        pairs, _ = link_holders(table(RECORD_SCHEMA, *rows), model, min_probability=0.05)
+        found = {end: p.holder_id for p in pairs.collect() if p.holder_id for end in p[:2]}
+        assert {account: found.get(account, account) for account in accounts} == holders
+        assert 20 < len(set(holders.values())) < 200
+
     @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
     def test_any_table_gives_distinct_pairs_with_probabilities(self, spark, request, tables):
         pairs = holder_linkage_model(spark, request.getfixturevalue(tables)).collect()
