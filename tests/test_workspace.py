@@ -31,3 +31,12 @@ def test_materialized_rows_lose_their_lineage_and_lie_in_the_shared_folder(spark
     assert n_small == 3 and "Range" not in plan_of(stored)
     root = workspace.shared_root(spark)
     assert all(storage.contains(spark, root, file) for file in stored.inputFiles())
+
+
+def test_only_materialized_tables_can_be_released(spark):
+    stored = workspace.materialize(spark.range(10))
+    files = stored.inputFiles()
+    with pytest.raises(KeyError):
+        workspace.release(spark.read.parquet(*files))
+    workspace.release(stored)
+    assert not any(storage.exists(spark, file) for file in files)
