@@ -10,18 +10,15 @@ import base64
 import gzip
 import hashlib
 import math
-import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from datetime import datetime, timezone
 from itertools import chain, islice
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from rowrinse import storage
 from rowrinse.session import shuffle_partitions
+from rowrinse.task_files import create_file, open_file
 from rowrinse.workspace import materialize
 
 RECORD = "file string, offset bigint, headers map<string, string>, block binary, is_sound boolean"
@@ -155,27 +153,6 @@ def map_segments(
     return segments.repartitionByRange(n_tasks, "path", "start").mapInArrow(read, columns)
 
 
-def open_file(path: str) -> BinaryIO:
-    file_system, name = _resolve(path)
-    return file_system.open_input_file(name)
-
-
-@contextmanager
-def create_file(path: str) -> Iterator[BinaryIO]:
-    """Write under a hidden name first, so that a task that is lost leaves no partial file."""
-    file_system, name = _resolve(path)
-    folder, _, base = name.rpartition("/")
-    draft = f"{folder}/.{base}.{uuid.uuid4().hex}"
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(draft, compression=None, buffer_size=2**20) as file:
-        yield file
-    file_system.move(draft, name)
-
-
-def _resolve(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", path), safe="/:@"))
-
-
 def _records(file: BinaryIO, start: int, segment: bytes) -> Iterator[Record]:
     """The records that begin in a segment, at whose end the file must stand.
 
