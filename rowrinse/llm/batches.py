@@ -56,8 +56,3 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The values of all lists, and the row of each. A null list has none."""
     lengths = lists.value_lengths().fill_null(0).to_numpy()
     return lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lengths)
-
-
-def is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Like ``numpy.isin``, but by hashing rather than sorting."""
-    return pc.is_in(pa.array(values), pa.array(wanted)).to_numpy(zero_copy_only=False)

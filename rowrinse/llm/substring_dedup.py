@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowrinse.llm.batches import as_lists, as_struct, from_lists, is_in, over_texts
+from rowrinse.llm.batches import as_lists, as_struct, from_lists, over_texts
 from rowrinse.llm.rows import unused_name, with_fields
 from rowrinse.llm.words import Spans, combine, find_words, flatten, window_hashes
 from rowrinse.operators.skew import hot_among, join_skewed
@@ -57,7 +57,7 @@ class Anchoring:
         """Cut out the extensions of each text, except those that it ``owned`` before any other."""
         words = find_words(texts)
         starts, rows, hashes = self._extend(words, shared)
-        is_repeat = ~is_in(combine(hashes, rows), combine(*from_lists(owned)))
+        is_repeat = ~_is_listed(hashes, rows, owned)
         starts, rows = starts[is_repeat], rows[is_repeat]
         # Windows that overlap form one passage. Those of different texts never overlap.
         opens = np.diff(starts, prepend=-self.window) >= self.window
@@ -77,8 +77,8 @@ class Anchoring:
     def _extend(self, words: Spans, shared: pa.ListArray) -> tuple[np.ndarray, ...]:
         """The first word, the text and the hash of each window that contains a shared anchor."""
         word_hashes = words.hashes()
-        anchors, _, hashes = self._anchors(words, word_hashes)
-        anchors = anchors[is_in(hashes, shared.flatten().to_numpy())]
+        anchors, rows, hashes = self._anchors(words, word_hashes)
+        anchors = anchors[_is_listed(hashes, rows, shared)]
         n_before = np.cumsum(np.bincount(anchors + 1, minlength=len(word_hashes) + 1))
         starts, rows = words.windows(self.window)
         chosen = np.flatnonzero(n_before[starts + self.period] > n_before[starts])
@@ -126,6 +126,12 @@ def _shared_anchors(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
     return shared
 
 
+def _is_listed(hashes: np.ndarray, rows: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """Whether each hash is in the list of its own row."""
+    own, listed = pa.array(combine(hashes, rows)), pa.array(combine(*from_lists(lists)))
+    return pc.is_in(own, listed).to_numpy(zero_copy_only=False)
+
+
 def _without_bytes(
     texts: pa.Array, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray
 ) -> pa.Array:
