@@ -28,5 +28,5 @@ def with_results(rows: DataFrame, key: Column, results: DataFrame, how: str = "l
     """Join results by their column ``key``. Their other columns replace any of the same names."""
     name = unused_name(rows)
     packed = results.select(F.col("key").alias(name), F.struct("*").alias(f"{name}_"))
-    joined = rows.join(packed, key == F.col(name), how)
+    joined = rows.withColumn(name, key).join(packed, name, how)
     return with_fields(joined, F.col(f"{name}_").dropFields("key")).drop(*packed.columns)
