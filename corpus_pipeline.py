@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowrinse.llm.decontamination import find_contamination
 from rowrinse.llm.jaccard_join import near_duplicate_classes
-from rowrinse.llm.language_id import fit_languages, identify_languages
+from rowrinse.llm.language_id import LETTER, fit_languages, identify_languages
 from rowrinse.llm.mixing import Recipe, mix_sources
 from rowrinse.llm.secret_scan import mask_live_secrets
 from rowrinse.llm.tables import read_corpus
@@ -26,10 +26,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that are in none of the languages which the corpus is labelled with.
 
     A null text, or one without a letter, goes. A document that stays gets its predicted language if
-    its ``lang`` is null. If no document is labelled, no language is known and none stays.
+    its ``lang`` is null. If no document is labelled, all that have a letter stay as they are.
     """
-    identified = identify_languages(docs.select(*COLUMNS), fit_languages(docs))
-    kept = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    docs, model = docs.select(*COLUMNS), fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
+    kept = identify_languages(docs, model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 

@@ -22,6 +22,7 @@ from rowrinse.llm.samples import SampleBound
 from rowrinse.llm.words import flatten
 
 UNDETERMINED = "und"
+LETTER = r"\pL"
 
 # Scores are a softmax of this sharpness over the regressions and one constant, which stands for
 # "none of them" and so leaves a text in an unknown script with a low score.
@@ -148,4 +149,4 @@ def _norms(present: np.ndarray) -> np.ndarray:
 
 
 def _has_letter(texts: pa.Array) -> pa.Array:
-    return pc.match_substring_regex(texts, r"\pL").fill_null(False)
+    return pc.match_substring_regex(texts, LETTER).fill_null(False)

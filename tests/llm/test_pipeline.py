@@ -53,6 +53,11 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, small_dir, name, kept)
     assert STAGES[name](spark, corpus([]), small_dir).collect() == []
 
 
+def test_a_corpus_without_language_labels_keeps_what_has_a_letter(spark, small_dir):
+    docs = corpus([(1, "é", None, None), (2, "12", None, None), (3, None, None, None)])
+    assert [row.doc_id for row in STAGES["language_id"](spark, docs, small_dir).collect()] == [1]
+
+
 def test_the_whole_run_leaves_no_copy_and_no_benchmark_item(spark, small_dir):
     mixed = corpus_pipeline.run(spark, small_dir).collect()
     texts = {row.doc_id: " ".join(row.text.split()) for row in mixed}
