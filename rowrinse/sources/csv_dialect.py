@@ -29,6 +29,7 @@ from rowrinse.task_files import open_file
 
 CODECS = {".gz": "gzip", ".deflate": "gzip", ".bz2": "bz2", ".zst": "zstd"}
 
+_ONLY_IN_HADOOP = (".lz4", ".snappy")
 _BUFFER_BYTES = 2**14
 _PIECE_BYTES = 2**22
 # Files are read as Latin-1, in which a character is a byte, until Arrow takes them as UTF-8.
@@ -169,9 +170,11 @@ def _not_among(names: Sequence[str], others: Sequence[str]) -> str:
 
 
 def _open(part: dict, offset: int = 0) -> TextIO:
+    if (suffix := PurePosixPath(part["path"]).suffix) in _ONLY_IN_HADOOP:
+        raise ValueError(f"{part['path']} needs Spark's own reader: set the option compression")
     file = pa.BufferReader(part["content"]) if "content" in part else open_file(part["path"])
     file.seek(offset)
-    stream = pa.input_stream(file, CODECS.get(PurePosixPath(part["path"]).suffix), _BUFFER_BYTES)
+    stream = pa.input_stream(file, CODECS.get(suffix), _BUFFER_BYTES)
     return io.TextIOWrapper(stream, "latin-1", newline="")
 
 
