@@ -8,7 +8,9 @@ the corpus down to tiles of bounded size, and DivideSkip searches each tile.
    over a third of the shingles, and leaves few suspects.
 3. The suspects' lists are counted over the whole corpus. Two sets that link share a list that isn't
    among the T - 1 longest of either, so boilerplate brings nobody together. Such short lists that
-   begin with the same document form a block.
+   begin with the same document form a block. The smaller set of a link has so many lists left that
+   it could link with a set of its own size: it is in the block's core. So sets outside the core,
+   such as a mass of texts from one template that just fail to link, needn't meet each other.
 4. Blocks are cut into tiles, and each tile of a block also gets the block's most typical set, its
    pivot. Sets that reach the pivot within their tile are in one class already. Only the others, the
    strays, are searched for in the other tiles, so a huge group of near copies takes linear work.
@@ -131,7 +133,11 @@ def _suspects(signatures: DataFrame, members: DataFrame, similarity: Similarity)
 
 
 def _enter_blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each ``set_id`` and ``block`` that it enters, through ``n_lists`` short lists."""
+    """A row for each ``set_id`` and each ``block`` that one of its short lists belongs to.
+
+    A link is sought in the block of the shortest list that its sets share. So they share at most as
+    many lists as the ``reach``, the rank of that list from the longest.
+    """
     postings = sets.select("doc_id", "set_id", "size", F.explode("shingles").alias("shingle"))
     counted = postings.groupBy("shingle").agg(
         F.count("*").alias("length"), F.min("doc_id").alias("block")
@@ -145,7 +151,8 @@ def _enter_blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("rank", F.sum("n_lists").over(longest_first))
         .where(F.col("rank") >= similarity.least_overlap(F.col("size")))
         .groupBy("set_id", "size", "block")
-        .agg(F.sum("n_lists").alias("n_lists"))
+        .agg(F.max("rank").alias("reach"))
+        .withColumn("is_core", similarity.suffices(F.col("reach"), 2 * F.col("size")))
     )
     release(lists)
     return entrants
@@ -157,17 +164,24 @@ def _search_blocks(
     def search(seats: DataFrame) -> DataFrame:
         return _search_tiles(seats.join(sets, "set_id"), similarity, every_link)
 
-    pivot = F.max_by("set_id", F.col("n_lists") / F.col("size")).alias("pivot")
-    sizes = entrants.groupBy("block").agg(F.count("*").alias("n"), _n_tiles("n_tiles"), pivot)
-    blocks = materialize(sizes.where(F.col("n") > 1))
+    sizes = entrants.groupBy("block").agg(
+        F.count("*").alias("n"),
+        _n_groups().alias("n_tiles"),
+        F.max_by("set_id", F.col("reach") / F.col("size")).alias("pivot"),
+        F.min(F.when(F.col("is_core"), F.col("size"))).alias("smallest"),
+    )
+    blocks = materialize(sizes.where((F.col("n") > 1) & F.col("smallest").isNotNull()))
     crowds = hot_among(blocks, ["block"], "n")
-    placed = join_skewed(entrants, blocks, ["block"], hot_keys=crowds)
-    placed = placed.withColumn("home", _pick("n_tiles"))
+    placed = (
+        join_skewed(entrants, blocks, ["block"], hot_keys=crowds)
+        .where(similarity.suffices(F.col("reach"), F.col("size") + F.col("smallest")))
+        .withColumn("home", _own_group("n_tiles"))
+    )
 
     is_pivot = F.col("set_id") == F.col("pivot")
-    tiles = F.when(is_pivot, _each("n_tiles")).otherwise(F.array("home"))
+    tiles = F.when(is_pivot, _groups_to_meet("n_tiles")).otherwise(F.array("home"))
     at_home = placed.withColumn("tile", F.explode(tiles)).withColumn("party", F.lit(0))
-    within = search(_seats(at_home, asks=True, settled=is_pivot & (F.col("n_tiles") > 1)))
+    within = search(_seats(at_home, asks=True, settled=is_pivot & (F.col("n_tiles.all") > 1)))
     findings, n_strays = materialize_and_count(within, F.col("stray").isNotNull())
     if n_strays:
         findings = findings.union(materialize(search(_visits(placed, findings, crowds))))
@@ -176,33 +190,39 @@ def _search_blocks(
 
 
 def _visits(placed: DataFrame, findings: DataFrame, crowds: list[int]) -> DataFrame:
-    """Seat the strays of each block, in parties of a tile's size, at all tiles but their own."""
-    marks = findings.where(F.col("stray").isNotNull()).selectExpr("block", "stray set_id", "stray")
+    """Seat the strays of each block, in parties of a tile's size, at the tiles of the others."""
+    is_stray = F.col("stray").isNotNull()
+    marks = findings.where(is_stray).select("block", F.col("stray").alias("set_id"), "stray")
     marked = placed.join(marks, ["block", "set_id"], "left")
-    parties = marked.where(F.col("stray").isNotNull()).groupBy("block").agg(_n_tiles("n_parties"))
+    parties = marked.where(is_stray).groupBy("block").agg(_n_groups().alias("n_parties"))
     marked = materialize(join_skewed(marked, parties, ["block"], hot_keys=crowds))
-    hosts = marked.withColumn("party", F.explode(_each("n_parties")))
+    hosts = marked.withColumn("party", F.explode(_groups_to_meet("n_parties")))
     guests = (
-        marked.where(F.col("stray").isNotNull())
-        .withColumn("party", _pick("n_parties"))
-        .withColumn("tile", F.explode(F.array_remove(_each("n_tiles"), F.col("home"))))
+        marked.where(is_stray)
+        .withColumn("party", _own_group("n_parties"))
+        .withColumn("tile", F.explode(F.array_remove(_groups_to_meet("n_tiles"), F.col("home"))))
     )
     return _seats(guests, asks=True, settled=F.lit(False)).union(
-        _seats(hosts.withColumnRenamed("home", "tile"), asks=False, settled=F.isnull("stray"))
+        _seats(hosts.withColumnRenamed("home", "tile"), asks=False, settled=~is_stray)
     )
 
 
-def _n_tiles(name: str) -> Column:
-    load = F.greatest(F.sum("size") / TILE_SHINGLES, F.count("*") / TILE_SETS)
-    return F.ceil(F.least(load, F.count("*") / 2)).alias(name)
+def _n_groups() -> Column:
+    """How many groups of a tile's size ``all`` sets need, and how many the ``core`` alone."""
+    load = F.least(F.greatest(F.col("size") / TILE_SHINGLES, F.lit(1 / TILE_SETS)), F.lit(0.5))
+    core_load = load * F.col("is_core").cast("int")
+    return F.struct(F.ceil(F.sum(load)).alias("all"), F.ceil(F.sum(core_load)).alias("core"))
 
 
-def _pick(count: str) -> Column:
-    return F.pmod(F.xxhash64("set_id"), F.col(count))
+def _own_group(counts: str) -> Column:
+    """The core keeps to the first groups."""
+    count = F.when(F.col("is_core"), F.col(counts)["core"]).otherwise(F.col(counts)["all"])
+    return F.pmod(F.xxhash64("set_id"), count)
 
 
-def _each(count: str) -> Column:
-    return F.sequence(F.lit(0), F.col(count) - 1)
+def _groups_to_meet(counts: str) -> Column:
+    count = F.when(F.col("is_core"), F.col(counts)["all"]).otherwise(F.col(counts)["core"])
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1))
 
 
 def _seats(rows: DataFrame, asks: bool, settled: Column) -> DataFrame:

@@ -39,6 +39,10 @@ class Similarity:
         """How many shingles sets of these sizes must share in order to link."""
         return -(-self.percent * (size + other_sizes) // (100 + self.percent))
 
+    def suffices(self, overlap: Column, both_sizes: Column) -> Column:
+        """Whether an overlap links two sets whose sizes have this sum."""
+        return overlap.cast("long") * (100 + self.percent) >= both_sizes.cast("long") * self.percent
+
     def least_overlap(self, size: Column) -> Column:
         """How many of its shingles a set shares with any set that it links to."""
         return F.ceil(size.cast("long") * self.percent / 100)
