@@ -43,8 +43,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     later = near_duplicate_classes(docs).where(F.col("doc_id") != F.col("component_id"))
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(*COLUMNS[1:]))
-    firsts = docs.select(*COLUMNS).join(later, "doc_id", "anti").withColumn("rank", rank)
-    return firsts.where((F.col("rank") == 1) | F.col("doc_id").isNull()).select(*COLUMNS)
+    docs, has_id = docs.select(*COLUMNS), F.col("doc_id").isNotNull()
+    firsts = docs.where(has_id).join(later, "doc_id", "anti").withColumn("rank", rank)
+    return firsts.where(F.col("rank") == 1).drop("rank").unionByName(docs.where(~has_id))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

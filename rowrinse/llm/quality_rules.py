@@ -56,7 +56,7 @@ def plan_cascade(
 
     Rules overlap, so each next one is chosen by what it rejects of the rest of the sample.
     """
-    rows = docs.select(F.xxhash64("doc_id").alias("doc_id"), F.lit(0).alias("label"), "text")
+    rows = docs.select("doc_id", F.lit(0).alias("label"), "text").dropna(subset="doc_id")
     texts = sample.collect(sample.draw(rows, sample.count_labels(rows)), 1)["text"]
     trials = {name: _try_rule(rule, texts) for name, rule in rules.items()}
     plan, is_left = [], np.ones(len(texts), bool)
