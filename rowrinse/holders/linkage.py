@@ -34,8 +34,6 @@ from rowrinse.workspace import materialize, materialize_and_count
 FIELDS = ("name", "dob", "address", "phone")
 AGREEMENTS = tuple(f"same_{field}" for field in FIELDS)
 MIN_AGREEING_FIELDS = 2
-# How often strangers have nearly the same name is estimated from about this many accounts.
-NAME_SAMPLE = 20_000
 
 _FITTING_STEPS = 500
 
@@ -70,19 +68,26 @@ class LinkageModel:
 
 
 def link_holders(
-    records: DataFrame, model: LinkageModel | None = None, min_probability: float = 0.9
+    records: DataFrame,
+    model: LinkageModel | None = None,
+    min_probability: float = 0.9,
+    name_sample: int = 20_000,
 ) -> tuple[DataFrame, LinkageModel]:
     """Score the compared pairs of accounts, with a stored model or with one fitted to them.
 
     A pair that reaches ``min_probability`` has a ``holder_id``, the smallest account that such
     pairs connect it to. ``same_ssn`` plays no part in the score: where it is null or false beside
     a holder, an ssn is missing or wrong.
+
+    How often strangers have nearly the same name is fitted on about ``name_sample`` accounts. All
+    else covers every account.
     """
     profiles, n_accounts = materialize_and_count(holder_profiles(records))
     pairs, n_pairs = materialize_and_count(_compare(_candidate_pairs(profiles), profiles))
     if model is None:
         patterns = {row[:-1]: row[-1] for row in pairs.groupBy(*AGREEMENTS).count().collect()}
-        by_chance = _chance_agreement(profiles, n_accounts)
+        is_drawn = F.pmod(F.xxhash64("acct_num"), max(n_accounts, 1)) < name_sample
+        by_chance = _chance_agreement(profiles, _near_name_share(profiles.where(is_drawn)))
         model = fit_model(patterns, by_chance, math.comb(n_accounts, 2))
 
     is_linked = model.probability() >= min_probability
@@ -150,7 +155,7 @@ def fit_model(patterns: dict[tuple, int], u: list[float], n_all_pairs: int) -> L
     return LinkageModel(float(share), m.tolist(), u)
 
 
-def _chance_agreement(profiles: DataFrame, n_accounts: int) -> list[float]:
+def _chance_agreement(profiles: DataFrame, near_names: float) -> list[float]:
     """For each field, the share of all pairs of its values that agree."""
     lists = [F.array("name"), F.array("dob"), F.array("address"), F.col("phones")]
     named = [values.alias(field) for field, values in zip(FIELDS, lists, strict=True)]
@@ -161,14 +166,12 @@ def _chance_agreement(profiles: DataFrame, n_accounts: int) -> list[float]:
     frequencies = values.groupBy("field", "value").count()
     shares = dict(frequencies.groupBy("field").agg((equal_pairs + 1) / (all_pairs + 2)).collect())
     equal_names, *others = (shares.get(field, 0.5) for field in FIELDS)
-    return [equal_names + (1 - equal_names) * _near_name_share(profiles, n_accounts), *others]
+    return [equal_names + (1 - equal_names) * near_names, *others]
 
 
-def _near_name_share(profiles: DataFrame, n_accounts: int) -> float:
+def _near_name_share(profiles: DataFrame) -> float:
     """The share of pairs with different names that agree all the same, being two edits apart."""
-    is_drawn = F.pmod(F.xxhash64("acct_num"), max(n_accounts, 1)) < NAME_SAMPLE
-    drawn = profiles.where(is_drawn & F.col("name").isNotNull())
-    names = materialize(drawn.groupBy(F.col("name").alias("text")).count())
+    names = materialize(profiles.groupBy(F.col("name").alias("text")).count().dropna())
     n = F.col("count")
     (n_near,) = near_pairs(names).agg(F.sum(n * F.col("other.count"))).first()
     (n_different,) = names.agg((F.sum(n) ** 2 - F.sum(n * n)) / 2).first()
