@@ -7,7 +7,8 @@ expressions, and fields are bound by header name, so no value is ever swapped.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from rowrinse import storage
 from rowrinse.functions import csv_text
 from rowrinse.functions.columns import all_of, column
 from rowrinse.operators.skew import find_hot_keys, join_skewed
-from rowrinse.sinks.writers import write_parquet
+from rowrinse.sinks.writers import LEAVE_UNFINISHED
 from rowrinse.sources.csv_trees import BINARY_FILE_SCHEMA
 from rowrinse.tables import REQUIRED_COLUMNS, TEXT_COLUMNS
 from rowrinse.workspace import materialize, materialize_and_count
@@ -63,7 +64,7 @@ def read_landing_tree(
     )
 
 
-def inspect_files(files: DataFrame, layout: Layout = Layout()) -> DataFrame:
+def inspect_files(files: DataFrame, layout: Layout = Layout(), spread: bool = False) -> DataFrame:
     """One row for each file, with ``record_no`` 0, and one for each record of a readable file.
 
     ``reason`` is null for what is sound. A file is an ``empty_file``, has ``broken_quoting`` or a
@@ -71,24 +72,17 @@ def inspect_files(files: DataFrame, layout: Layout = Layout()) -> DataFrame:
     ``repeated_header``. Faults keep their ``raw_text``, and records have the expected columns. The
     files' other columns, except ``body``, pass through.
 
-    A file is taken apart by the task that reads it. Only the records of long files are shuffled.
+    A file is taken apart by the task that reads it, unless its records are ``spread`` over many.
     """
-    is_long = F.zeroifnull(F.octet_length("body")) > LONG_FILE_BYTES
-    short, long = (_cut_into_records(files.where(some), layout) for some in (~is_long, is_long))
     carried = [column(name) for name in files.columns if name != "body"]
-    return _judge_records(short.union(spread_records(long)), carried, layout)
-
-
-def _cut_into_records(files: DataFrame, layout: Layout) -> DataFrame:
-    carried = [column(name) for name in files.columns if name != "body"]
-    text, header = F.col("text"), F.col("header")
+    text, header, fields = F.col("text"), F.col("header"), F.col("fields")
     file_fault = (
         F.when(~csv_text.is_well_quoted(text), "broken_quoting")
         .when(header.isNull(), "empty_file")
         .when(~layout.is_loadable(header), "missing_column")
     )
     pieces = F.when(F.col("file_fault").isNull(), csv_text.split_records(text))
-    return (
+    records = (
         _with_header(files)
         .withColumn("file_fault", file_fault)
         .select(
@@ -97,13 +91,9 @@ def _cut_into_records(files: DataFrame, layout: Layout) -> DataFrame:
             "file_fault",
             F.posexplode_outer(pieces.otherwise(F.array("body"))).alias("record_no", "raw_text"),
         )
+        .transform(spread_records if spread else lambda records: records)
+        .withColumn("fields", F.when(is_record(), csv_text.split_fields(F.col("raw_text"))))
     )
-
-
-def _judge_records(records: DataFrame, carried: Sequence[Column], layout: Layout) -> DataFrame:
-    header, fields = F.col("header"), F.col("fields")
-    split = csv_text.split_fields(F.col("raw_text"))
-    records = records.withColumn("fields", F.when(is_record(), split))
     record_fault = (
         F.when(F.array_size(fields) < F.array_size(header), "too_few_fields")
         .when(F.array_size(fields) > F.array_size(header), "too_many_fields")
@@ -119,6 +109,18 @@ def _judge_records(records: DataFrame, carried: Sequence[Column], layout: Layout
     )
 
 
+def inspect_by_length(files: DataFrame, layout: Layout = Layout()) -> Iterator[DataFrame]:
+    """``inspect_files`` of the short files, and then, if there are any, of the long ones, spread.
+
+    Those are counted while the first table is computed, so run it before asking for the second.
+    """
+    is_long, tally = F.zeroifnull(F.octet_length("body")) > LONG_FILE_BYTES, Observation()
+    counted = files.observe(tally, F.count_if(is_long).alias("n_long"))
+    yield inspect_files(counted.where(~is_long), layout)
+    if tally.get["n_long"]:
+        yield inspect_files(files.where(is_long), layout, spread=True)
+
+
 def spread_records(records: DataFrame) -> DataFrame:
     """Deal out runs of records, so that many tasks split the fields of one very large file."""
     return records.repartition("rel_path", F.floor(F.col("record_no") / _RECORDS_PER_RUN))
@@ -161,19 +163,25 @@ def extract_files(
 
     If a ``quarantine`` is given, it is replaced with the faulty files and records.
     """
-    tally = Observation()
-    inspected = inspect_files(files.select("rel_path", "body"), layout).observe(
-        tally,
-        F.count_if(~is_record() & is_sound()).alias("files_loaded"),
-        F.count_if(~is_record() & ~is_sound()).alias("files_refused"),
-        F.count_if(is_record() & is_sound()).alias("records_staged"),
-        F.count_if(is_record() & ~is_sound()).alias("records_skipped"),
-    )
-    if quarantine:
-        inspected = materialize(inspected)
-        write_parquet(faults(inspected), quarantine)
-    write_parquet(sound_records(inspected, layout), stage)
-    report = ExtractionReport(**tally.get)
+    totals, mode = Counter(), "overwrite"
+    for rows in inspect_by_length(files.select("rel_path", "body"), layout):
+        tally = Observation()
+        inspected = rows.observe(
+            tally,
+            F.count_if(~is_record() & is_sound()).alias("files_loaded"),
+            F.count_if(~is_record() & ~is_sound()).alias("files_refused"),
+            F.count_if(is_record() & is_sound()).alias("records_staged"),
+            F.count_if(is_record() & ~is_sound()).alias("records_skipped"),
+        )
+        if quarantine:
+            inspected = materialize(inspected)
+            faults(inspected).write.options(**LEAVE_UNFINISHED).parquet(quarantine, mode)
+        sound_records(inspected, layout).write.options(**LEAVE_UNFINISHED).parquet(stage, mode)
+        totals.update(tally.get)
+        mode = "append"
+    for folder in filter(None, (quarantine, stage)):
+        storage.mark_finished(files.sparkSession, folder)
+    report = ExtractionReport(**totals)
     log.log(logging.WARNING if report.files_refused else logging.INFO, "%s: %s", stage, report)
     return report
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -76,12 +77,13 @@ def ingest_batch(files: DataFrame, batch_id: int, stage: str, ledger: str) -> No
     """
     folder = f"{_BATCH}={batch_id}"
     file_columns = [name for name in ("rel_path", "tenant_id") if name in files.columns]
-    inspected = materialize(landing.inspect_files(files.select(*file_columns, "body")))
+    parts = list(map(materialize, landing.inspect_by_length(files.select(*file_columns, "body"))))
+    inspected = reduce(DataFrame.union, parts)
     try:
         write_parquet(landing.sound_records(inspected), storage.join(stage, folder))
         write_parquet(landing.ledger(inspected, file_columns), storage.join(ledger, folder))
     finally:
-        release(inspected)
+        release(*parts)
 
 
 def read_ingested(spark: SparkSession, stage: str, ledger: str) -> Sequence[DataFrame]:

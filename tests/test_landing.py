@@ -1,6 +1,7 @@
 """Strict extraction and salvage of delivered files. The broken files here are made up."""
 
 import json
+from functools import partial
 
 import pytest
 from hypothesis import given
@@ -95,16 +96,28 @@ def test_faults_keep_their_raw_text():
     assert_rows(landing.faults(inspected).select("raw_text"), [('"a\nb",c',), ('stray"\n',)])
 
 
-def test_inspection_shuffles_only_long_files_and_needs_no_python(spark, small_dir):
-    plan = plan_of(landing.inspect_files(read_table(spark, small_dir, "landing_files")))
-    short_files, long_files = plan.split("Exchange")
-    assert f"<= {landing.LONG_FILE_BYTES}" in short_files and "FileScan" in short_files
-    assert f"> {landing.LONG_FILE_BYTES}" in long_files and "Python" not in plan
+def test_short_files_are_read_once_without_a_shuffle_or_python(spark, small_dir):
+    plans = []
+    for inspected in landing.inspect_by_length(read_table(spark, small_dir, "landing_files")):
+        plans.append(plan_of(inspected))
+        inspected.collect()
+    (plan,) = plans
+    assert plan.count("FileScan") == 1 and "Python" not in plan and "Exchange" not in plan
 
 
-@pytest.mark.parametrize(("read", "ending"), [(landing.inspect_files, ""), (salvage_files, '"cut')])
-def test_one_very_large_file_is_parsed_by_many_tasks(spark, monkeypatch, read, ending):
-    monkeypatch.setattr(landing, "LONG_FILE_BYTES", 100_000)
+def test_long_files_follow_the_short_ones_into_the_same_outputs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "LONG_FILE_BYTES", 100)
+    files = files_of(f"{KEYS}\n1,2,F\nshort\n", f"{KEYS}\n" + "1,2,F\n" * 9_000 + "short\n")
+    stage, quarantine = str(tmp_path / "stage"), str(tmp_path / "quarantine")
+    assert landing.extract_files(files, stage, quarantine) == (2, 0, 9_001, 2)
+    assert [read_stage(spark, path).count() for path in (stage, quarantine)] == [9_001, 2]
+    assert len(list(tmp_path.glob("*/_SUCCESS"))) == 2
+
+
+@pytest.mark.parametrize(
+    ("read", "ending"), [(partial(landing.inspect_files, spread=True), ""), (salvage_files, '"cut')]
+)
+def test_one_very_large_file_is_parsed_by_many_tasks(spark, read, ending):
     with scoped_settings(spark, NO_BROADCAST):
         records = read(files_of(f"{KEYS}\n" + "1,2,F\n" * 60_000 + ending))
         assert largest_task_share(records) < 0.3
