@@ -93,7 +93,8 @@ def remove_repeated_passages(docs: DataFrame, anchoring: Anchoring = Anchoring()
     words. A row without an id neither loses words nor takes them from others. Rows with the same
     id, and repeats within one text, don't count against each other.
     """
-    texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    has_id = F.col("doc_id").isNotNull()
+    texts = docs.select("doc_id", "text").where(has_id)
     shared = _shared_anchors(texts, anchoring)
     extensions = over_texts(anchoring.extension_hashes, _HASHES, "shared")
     owned = (
@@ -106,10 +107,12 @@ def remove_repeated_passages(docs: DataFrame, anchoring: Anchoring = Anchoring()
     )
     found = unused_name(docs)
     both = F.struct("shared", "owned").alias(found)
-    findings = materialize(shared.join(owned, "doc_id", "left").select("doc_id", both))
-    release(shared)
+    findings = shared.join(owned, "doc_id", "left").select("doc_id", both)
+    # With the same rows on its left as the first join, this one can reuse the shuffle of the texts.
+    known = docs.where(has_id).join(findings, "doc_id", "left")
+    rows = known.unionByName(docs.where(~has_id), allowMissingColumns=True)
     trimmed = over_texts(anchoring.trim, _TRIMMED, f"{found}.shared", f"{found}.owned")
-    return with_fields(docs.join(findings, "doc_id", "left"), trimmed).drop(found)
+    return with_fields(rows, trimmed).drop(found)
 
 
 def _shared_anchors(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
