@@ -56,11 +56,11 @@ class KeyedTable:
         return self._scan(*self._contents())
 
     def merge(self, batch: DataFrame) -> None:
-        """Insert the batch's new keys, and replace stored rows that are older than its own."""
+        """Insert new keys and replace older rows. The batch must have the table's columns."""
         fresh = batch.schema.toDDL(), [[] for _ in range(shuffle_partitions(self.spark))]
         schema, buckets = self._contents() if self.exists() else fresh
         merge = f"{self.next_merge_number():010d}"
-        self._add(batch, f"{merge}/changes", buckets)
+        self._add(self._scan(schema, []).unionByName(batch), f"{merge}/changes", buckets)
         if outgrown := [bucket for bucket in buckets if self._is_outgrown(bucket)]:
             rows = self._scan(schema, outgrown)
             buckets = [[] if self._is_outgrown(bucket) else bucket for bucket in buckets]

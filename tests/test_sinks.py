@@ -122,6 +122,15 @@ class TestKeyedTable:
         shuffled = plan_of(keyed.read()).partition("Exchange")[2]
         assert f"({2 if max_change_share else 0} paths)" in shuffled
 
+    def test_a_narrower_key_finds_its_row_and_a_further_column_is_refused(self, spark, tmp_path):
+        keyed = KeyedTable(spark, str(tmp_path), ["k"], ["version"])
+        keyed.merge(table("k bigint, version int, v string", *[(k, 1, "a") for k in range(9)]))
+        update = table(self.SCHEMA, *[(k, 2, "b") for k in range(9)])
+        keyed.merge(update)
+        with pytest.raises(PySparkException):
+            keyed.merge(update.withColumn("memo", F.lit("new")))
+        assert_rows(keyed.read(), update)
+
     def test_a_merge_that_stops_midway_leaves_the_table_as_it_was(self, spark, tmp_path):
         keyed = KeyedTable(spark, str(tmp_path), ["k"], ["version"])
         keyed.merge(table(self.SCHEMA, (1, 1, "a")))
