@@ -7,24 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# In UTF-32 each code point has four bytes, so a piece is cut out without scanning up to it.
+_WIDTH = 4
+# The decoder drops one leading byte-order mark, which must not be one of the text's own.
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
+
 
 def mask_spans(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets. Overlapping spans share a mask."""
+    """The text with each span replaced by its kind in brackets. Overlapping spans share a mask.
 
-    def state(masked: Column, done: Column) -> Column:
-        return F.struct(masked.alias("masked"), done.cast("int").alias("done"))
+    The n-th span overlaps no earlier one exactly if n - 1 spans end before it starts.
+    """
+    ends = F.concat(F.array(F.lit(0)), F.sort_array(spans["end"]))
 
-    def mask(so_far: Column, span: Column) -> Column:
-        masked, done = so_far["masked"], so_far["done"]
-        gap = F.substr(text, done + 1, span["start"].cast("int") - done)
-        longer = F.concat(masked, gap, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        masked = F.when(span["start"] >= done, longer).otherwise(masked)
-        return state(masked, F.greatest(done, span["end"]))
+    def masked(wide: Column) -> Column:
+        def gap_and_mask(span: Column, done: Column) -> Column:
+            first = (_WIDTH * done).cast("int")
+            length = F.coalesce(_WIDTH * span["start"], F.length(wide)).cast("int") - first
+            gap = F.concat(F.lit(_BYTE_ORDER_MARK), F.substr(wide, first + 1, length))
+            mask = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(length >= 0, F.concat_ws("", F.decode(gap, "UTF-32"), mask))
 
-    def finish(so_far: Column) -> Column:
-        return F.concat(so_far["masked"], F.substr(text, so_far["done"] + 1))
+        return F.array_join(F.zip_with(spans, ends, gap_and_mask), "")
 
-    whole = F.aggregate(spans, state(F.lit(""), F.lit(0)), mask, finish)
+    whole = F.transform(F.array(F.encode(F.make_valid_utf8(text), "UTF-32")), masked)[0]
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 

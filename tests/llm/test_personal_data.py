@@ -61,6 +61,7 @@ def test_checksums_and_context_decide_what_is_masked():
         "Order 123-45-6789, version 1.2.3.4": "Order 123-45-6789, version [IP]",
         "ann@192.0.2.1 overlaps": "[EMAIL] overlaps",
         f"{long_runs} x 1.2.3.4 a@b.c": f"{long_runs} x [IP] [EMAIL]",
+        "\ufeffsee 192.0.2.1\ufeff\uffff " * 50_000: "\ufeffsee [IP]\ufeff\uffff " * 50_000,
         "": "",
         None: None,
     }
