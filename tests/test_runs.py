@@ -1,6 +1,7 @@
 """Jobs and whole runs, and how they fail, retry and continue. All rows are made up."""
 
 from datetime import datetime
+from functools import partial
 from itertools import product
 from pathlib import Path
 
@@ -200,9 +201,9 @@ class TestConfiguredRun:
 
     def test_the_stages_of_another_spec_are_not_resumed(self, spark, tmp_path):
         write_files(tmp_path / "raw", {"a.csv": "dob\nsoon\n"})
-        run_configured(spark, write_spec(tmp_path, [SANITIZE]), "ann", until="transform")
-        corrected = write_spec(tmp_path, [entry("upper_ascii", "dob")])
-        run_configured(spark, corrected, "ann", resume=True)
+        run = partial(run_configured, spark, user_prefix="ann", stage_root=str(tmp_path / "stages"))
+        run(write_spec(tmp_path, [SANITIZE]), until="transform")
+        run(write_spec(tmp_path, [entry("upper_ascii", "dob")]), resume=True)
         assert_rows(read_stage(spark, str(tmp_path / "out")), [("SOON",)])
 
     def test_the_whole_spec_is_checked_before_the_source_is_looked_for(self, spark, tmp_path):
