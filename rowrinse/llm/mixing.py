@@ -9,25 +9,23 @@ which it begins. Nothing depends on how the input is partitioned, so reruns agre
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowrinse.llm.rows import row_key, unused_name, with_results
+from rowrinse.llm.source_targets import Weights, water_fill, weigh_sources
 from rowrinse.llm.splitting_tree import deal_blocks
 from rowrinse.llm.words import count_words
-from rowrinse.tables import literal_table
+from rowrinse.operators.skew import hot_among, join_skewed
 from rowrinse.workspace import materialize
 
-# A weight for each source, or weights that repeat over the sources by code point, with null last.
-Weights = Mapping[str | None, float] | Sequence[float]
-
-_SOURCE = "source string, source_no int, source_size bigint, n_slices bigint, target double"
+# A larger table of sources is joined by a salted shuffle instead.
+BROADCAST_BYTES = 16 * 2**20
+_BYTES_BESIDE_NAME = 100
 
 
 @dataclass(frozen=True)
@@ -35,8 +33,7 @@ class Recipe:
     """The mix has ``scale`` times the corpus's words, and no document over ``max_epochs`` times.
 
     The document that crosses a source's target is cut there, unless ``whole_documents`` is set: it
-    is then taken if half of it fits. Sources are planned in one row each, so a column with more
-    than ``max_sources`` values is refused as a source.
+    is then taken if half of it fits.
     """
 
     weights: Weights = (5, 2, 1)
@@ -46,9 +43,13 @@ class Recipe:
     block_words: int = 2**13
     shard_words: int = 2**25
     min_shards: int = 64
-    max_sources: int = 10_000
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if min(weights, default=0) < 0:
+            raise ValueError("A source's weight must not be negative")
+
 
 class Mix(NamedTuple):
     """The distinct ``documents``, and the ``draws``: a row for each time that one is taken."""
@@ -75,13 +76,13 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     measured = docs.select(row_key("source").alias("key"), count_words(F.col("text")).alias("size"))
     sized = materialize(measured.distinct())
     sources = _plan_sources(sized, recipe)
-    plans = F.broadcast(literal_table(docs.sparkSession, sources, _SOURCE))
-    documents = sized.join(plans, F.col("key.source").eqNullSafe(F.col("source")))
+    row_bytes = F.coalesce(F.octet_length("source"), F.lit(0)) + _BYTES_BESIDE_NAME
+    n_words, n_bytes = sources.agg(F.sum("quota"), F.sum(row_bytes)).fillna(0).first()
+    documents = _with_sources(sized, sources, n_bytes)
 
-    quotas = [math.floor(target + 0.5) for *_, target in sources]
-    n_shards = max(recipe.min_shards, math.ceil(sum(quotas) / recipe.shard_words))
-    n_blocks = [math.ceil(quota / recipe.block_words) for quota in quotas]
-    blocks = deal_blocks(docs.sparkSession, n_blocks, n_shards, recipe.seed)
+    n_shards = max(recipe.min_shards, math.ceil(n_words / recipe.shard_words))
+    n_blocks = F.ceil(F.col("quota") / recipe.block_words).alias("n_blocks")
+    blocks = deal_blocks(sources.select("source_no", n_blocks), n_shards, recipe.seed)
     draws = _cut_into_blocks(documents, recipe).join(blocks, ["source_no", "block"])
     return Mix(documents, draws.select("key", "shard", "epoch", "n_words", "size"))
 
@@ -104,36 +105,26 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     return drawn.withColumn("position", position).withColumn("text", text).drop(name)
 
 
-def water_fill(limits: Sequence[int], weights: Sequence[float], budget: Fraction) -> list[float]:
-    """Share a budget by weight. What a share has above its limit goes to the others, by weight."""
-    if min(weights, default=0) < 0:
-        raise ValueError("A source's weight must not be negative")
-    claims = {i: Fraction(weight) for i, weight in enumerate(weights) if weight}
-    shares, open_claims = [Fraction(0)] * len(limits), sum(claims.values())
-    for i in sorted(claims, key=lambda i: limits[i] / claims[i]):
-        shares[i] = min(limits[i], budget * claims[i] / open_claims)
-        budget, open_claims = budget - shares[i], open_claims - claims[i]
-    return [float(share) for share in shares]
-
-
-def _plan_sources(sized: DataFrame, recipe: Recipe) -> list[tuple]:
-    totals = sized.groupBy(F.col("key.source").alias("source")).agg(F.sum("size"), F.count("*"))
-    totals = totals.orderBy(F.asc_nulls_last("source")).limit(recipe.max_sources + 1).collect()
-    if len(totals) > recipe.max_sources:
-        raise ValueError(f"There are over {recipe.max_sources} sources: group them, or allow more")
-    named = recipe.weights
-    if not isinstance(named, Mapping):
-        named = {row.source: weight for row, weight in zip(totals, cycle(named))}
-    sizes = [size for _, size, _ in totals]
-    targets = water_fill(
-        [recipe.max_epochs * size for size in sizes],
-        [named.get(row.source, 0) for row in totals],
-        Fraction(recipe.scale) * sum(sizes),
+def _plan_sources(sized: DataFrame, recipe: Recipe) -> DataFrame:
+    """A row for each source, with its ``target`` and that in whole words, its ``quota``."""
+    totals = sized.groupBy(F.col("key.source").alias("source")).agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("n_documents")
     )
-    return [
-        (source, number, size, math.isqrt(n_documents), targets[number])
-        for number, (source, size, n_documents) in enumerate(totals)
-    ]
+    sources = materialize(weigh_sources(totals, recipe.weights))
+    n_words = sources.agg(F.sum("source_size")).first()[0] or 0
+    claims = sources.withColumn("limit", recipe.max_epochs * F.col("source_size"))
+    planned = water_fill(claims, recipe.scale * n_words).drop("limit", "weight")
+    return planned.withColumn("quota", F.floor(F.col("target") + 0.5))
+
+
+def _with_sources(sized: DataFrame, sources: DataFrame, n_bytes: int) -> DataFrame:
+    """Sources are compared inside a struct, where null equals null."""
+    rows = sized.withColumn("origin", F.struct(F.col("key.source").alias("source")))
+    plans = sources.withColumn("origin", F.struct("source")).drop("source")
+    if n_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(plans), "origin").drop("origin")
+    largest = hot_among(plans, ["origin"], "n_documents")
+    return materialize(join_skewed(rows, plans, ["origin"], hot_keys=largest).drop("origin"))
 
 
 def _cut_into_blocks(documents: DataFrame, recipe: Recipe) -> DataFrame:
@@ -148,7 +139,7 @@ def _cut_into_blocks(documents: DataFrame, recipe: Recipe) -> DataFrame:
         documents.where((size > 0) & (target > 0))
         .withColumn("epoch", F.explode(epochs))
         .withColumn("lot", F.xxhash64(F.lit(recipe.seed), "key", "epoch"))
-        .withColumn("slice", F.pmod("lot", "n_slices"))
+        .withColumn("slice", F.pmod("lot", F.floor(F.sqrt("n_documents"))))
     )
     keys = ["source_no", "epoch", "slice"]
     over_slices = F.sum("size").over(Window.partitionBy("source_no").orderBy("epoch", "slice"))
@@ -157,7 +148,7 @@ def _cut_into_blocks(documents: DataFrame, recipe: Recipe) -> DataFrame:
     within_slice = F.sum("size").over(Window.partitionBy(*keys).orderBy("lot", "key"))
     laid_out = copies.join(slices, keys).withColumn("start", F.col("start") + within_slice - size)
 
-    room = F.floor(target + 0.5) - F.col("start")
+    room = F.col("quota") - F.col("start")
     n_words = F.when(2 * room >= size, size) if recipe.whole_documents else F.least(size, room)
     block = F.expr(f"start div {recipe.block_words}")
     return laid_out.withColumns({"n_words": n_words, "block": block}).where("n_words > 0")

@@ -4,19 +4,22 @@ The root of a binary tree holds every source's quota of blocks and all shards. E
 left child a multivariate hypergeometric draw of its blocks, and the right child the rest. So every
 quota is met exactly, shards differ by one block at most, and each gets a fair random mixture,
 without any sort of all blocks. Draws are Spark expressions, and depend only on the seed.
+
+A node is one row. So that its size is bounded, each ``SOURCES_PER_TREE`` sources have a tree of
+their own over all shards, and shards may then differ by one block for each tree.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowrinse.session import shuffle_partitions
-from rowrinse.tables import literal_table
 
-_NODE = "shard bigint, n_shards bigint, firsts array<bigint>, counts array<bigint>"
+SOURCES_PER_TREE = 256
+
 # After so many levels, the nodes are dealt out to all tasks.
 _LEVELS_PER_STAGE = 8
 # By Hoeffding's bound, a draw lies within this many times the root of the smaller class's size from
@@ -24,32 +27,57 @@ _LEVELS_PER_STAGE = 8
 _REACH = 4.5
 
 
-def deal_blocks(spark: SparkSession, quotas: Sequence[int], n_shards: int, seed: int) -> DataFrame:
-    """The ``shard`` of each ``block`` of each ``source_no``. All three are numbered from 0."""
-    nodes = literal_table(spark, [(0, n_shards, [0] * len(quotas), list(quotas))], _NODE)
-    shard, n_left = F.col("shard"), F.expr("n_shards div 2")
-    total = F.aggregate("counts", F.lit(0).cast("long"), lambda so_far, count: so_far + count)
-    share = F.call_function("div", total * n_left, F.col("n_shards"))
-    lot = F.xxhash64(F.lit(seed), "shard", "n_shards")
-    left = _multivariate_hypergeometric(F.col("counts"), total, share, lot)
-    children = F.array(
-        _fields(shard=shard, n_shards=n_left, firsts=F.col("firsts"), counts=F.col("left")),
-        _fields(
-            shard=shard + n_left,
-            n_shards=F.col("n_shards") - n_left,
-            firsts=F.zip_with("firsts", "left", lambda first, taken: first + taken),
-            counts=F.zip_with("counts", "left", lambda count, taken: count - taken),
-        ),
+def deal_blocks(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
+    """The ``shard`` of each ``block`` of each ``source_no``, which has ``n_blocks`` of them.
+
+    Shards, blocks and sources are numbered from 0.
+    """
+    first = F.lit(0).cast("long")
+    run = _fields(source_no=F.col("source_no"), first=first, count=F.col("n_blocks"))
+    nodes = (
+        quotas.where("n_blocks > 0")
+        .groupBy(F.expr(f"source_no div {SOURCES_PER_TREE}").alias("tree"))
+        .agg(F.sort_array(F.collect_list(run)).alias("runs"))
+        .withColumns({"shard": first, "n_shards": F.lit(n_shards).cast("long")})
     )
+    left, children = _left_counts(seed), F.inline(_children(F.col("left")))
     for level in range(1, (n_shards - 1).bit_length() + 1):
-        nodes = nodes.withColumn("left", left).select(F.inline(children)).where("n_shards > 0")
+        nodes = nodes.withColumn("left", left).select("tree", children).where(F.size("runs") > 0)
         if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(shuffle_partitions(spark), "shard")
+            nodes = nodes.repartition(shuffle_partitions(quotas.sparkSession), "tree", "shard")
+
+    # Each tree starts at another shard, so that their odd blocks don't fall on the same ones.
+    shard = (F.col("shard") + F.pmod(F.xxhash64(F.lit(seed), "tree"), F.lit(n_shards))) % n_shards
+    blocks = F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)).alias("block")
+    return nodes.select(shard.alias("shard"), F.inline("runs")).select("source_no", blocks, "shard")
+
+
+def _left_counts(seed: int) -> Column:
+    """How many blocks of each of a node's runs go to the first half of its shards."""
+    counts = F.col("runs")["count"]
+    total = F.aggregate(counts, F.lit(0).cast("long"), lambda so_far, count: so_far + count)
+    share = F.call_function("div", total * F.expr("n_shards div 2"), F.col("n_shards"))
+    lot = F.xxhash64(F.lit(seed), "tree", "shard", "n_shards")
+    return _multivariate_hypergeometric(counts, total, share, lot)
 
-    runs = F.posexplode(F.arrays_zip("firsts", "counts")).alias("source_no", "run")
-    first, count = F.col("run.firsts"), F.col("run.counts")
-    blocks = F.explode(F.sequence(first, first + count - 1)).alias("block")
-    return nodes.select("shard", runs).where(count > 0).select("source_no", blocks, "shard")
+
+def _children(left: Column) -> Column:
+    """Both halves of a node, each with those parts of its runs that have blocks."""
+
+    def head(run: Column, k: Column) -> Column:
+        return _fields(source_no=run["source_no"], first=run["first"], count=k)
+
+    def tail(run: Column, k: Column) -> Column:
+        return _fields(source_no=run["source_no"], first=run["first"] + k, count=run["count"] - k)
+
+    def runs(part: Callable[[Column, Column], Column]) -> Column:
+        return F.filter(F.zip_with("runs", left, part), lambda run: run["count"] > 0)
+
+    shard, n_left = F.col("shard"), F.expr("n_shards div 2")
+    return F.array(
+        _fields(shard=shard, n_shards=n_left, runs=runs(head)),
+        _fields(shard=shard + n_left, n_shards=F.col("n_shards") - n_left, runs=runs(tail)),
+    )
 
 
 def _multivariate_hypergeometric(counts: Column, total: Column, n: Column, lot: Column) -> Column:

@@ -2,20 +2,22 @@
 
 import math
 from collections import Counter, defaultdict
-from fractions import Fraction
 from itertools import cycle
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from rowrinse.llm import queries
-from rowrinse.llm.mixing import Recipe, mix_sources, plan_mix, water_fill
+from rowrinse.llm import mixing, queries
+from rowrinse.llm.mixing import Recipe, mix_sources, plan_mix
+from rowrinse.llm.source_targets import water_fill
 from rowrinse.llm.splitting_tree import deal_blocks
+from rowrinse.session import scoped_settings
 from tests.llm.support import assert_own_columns_pass, documents, prose, words_of
-from tests.support import assert_rows, plan_of, stored_rows
+from tests.support import NO_BROADCAST, assert_rows, plan_of, stored_rows, table
 
+QUOTAS = "source_no bigint, n_blocks bigint"
 SOURCES = ["big", "big", "big", "Z", "a", "ｚ", "😀", "", None]
 ROWS = [(i, prose(i, i % 70), SOURCES[i % len(SOURCES)]) for i in range(400)]
 ROWS += [(400, None, "mute"), (401, prose("long", 30_000), "a"), (None, "no id", "Z")]
@@ -46,15 +48,17 @@ def targets_of(rows):
 
 @settings(max_examples=200)
 @given(st.lists(st.tuples(st.integers(0, 99), st.integers(0, 5)), min_size=1), st.integers(0, 500))
+@example([(10, 1), (20, 1), (27, 1), (99, 1), (5, 0)], 90)
 def test_the_excess_of_capped_sources_is_shared_by_weight(sources, budget):
     limits, weights = zip(*sources)
     expected = reshare(limits, weights, budget)
-    assert water_fill(limits, weights, Fraction(budget)) == pytest.approx(expected)
+    claims = table("limit bigint, weight double", *sources).coalesce(1)
+    assert [row.target for row in water_fill(claims, budget).collect()] == pytest.approx(expected)
 
 
-def test_the_tree_deals_each_block_once_and_as_a_full_shuffle_would(spark):
+def test_the_tree_deals_each_block_once_and_as_a_full_shuffle_would():
     quotas, n_shards = [20_000, 0, 9_990, 10], 3_000
-    dealt = deal_blocks(spark, quotas, n_shards, seed=1).collect()
+    dealt = deal_blocks(table(QUOTAS, *enumerate(quotas)), n_shards, seed=1).collect()
     blocks = [(source, block) for source, quota in enumerate(quotas) for block in range(quota)]
     assert sorted(row[:2] for row in dealt) == blocks
     assert Counter(row.shard for row in dealt) == dict.fromkeys(range(n_shards), 10)
@@ -65,6 +69,15 @@ def test_the_tree_deals_each_block_once_and_as_a_full_shuffle_would(spark):
     assert shares == pytest.approx([way / sum(ways) for way in ways], abs=0.025)
 
 
+@pytest.mark.parametrize("n_shards", [1, 37])
+def test_several_trees_deal_each_block_once_and_evenly(n_shards):
+    quotas, n_trees = [source % 4 for source in range(1_000)], 4
+    dealt = deal_blocks(table(QUOTAS, *enumerate(quotas)), n_shards, seed=1).collect()
+    blocks = [(source, block) for source, quota in enumerate(quotas) for block in range(quota)]
+    assert sorted(row[:2] for row in dealt) == blocks
+    assert np.ptp(np.bincount([row.shard for row in dealt], minlength=n_shards)) <= n_trees
+
+
 def test_each_source_gives_its_target_to_shuffled_shards():
     recipe = Recipe(block_words=100, min_shards=5)
     mixed = mix_sources(documents(ROWS + ROWS[:50], "source"), recipe)
@@ -95,10 +108,25 @@ def test_named_weights_whole_documents_and_reruns_on_other_partitions():
     assert_rows(plan_mix(docs.repartition(7), recipe).tally(), tally)
 
 
-def test_an_empty_table_and_too_many_sources():
+@pytest.mark.usefixtures("hot_keys_everywhere")
+def test_any_number_of_sources_is_mixed_alike_with_and_without_a_broadcast(spark, monkeypatch):
+    rows = [(i, "word " * (i % 9), f"host{i}" if i % 3 else None) for i in range(18_000)]
+    docs, taken = documents(rows, "source"), Counter()
+    tally = plan_mix(docs).tally().collect()
+    for row in tally:
+        taken[rows[row.doc_id][2]] += row.taken
+    assert taken == pytest.approx(targets_of(rows)[1], abs=0.5)
+
+    monkeypatch.setattr(mixing, "BROADCAST_BYTES", 0)
+    with scoped_settings(spark, NO_BROADCAST):
+        assert_rows(plan_mix(docs).tally(), tally)
+
+
+def test_an_empty_table_no_weights_and_a_negative_weight():
     assert mix_sources(documents([], "source")).collect() == []
-    with pytest.raises(ValueError, match="over 3 sources"):
-        plan_mix(documents(ROWS, "source"), Recipe(max_sources=3))
+    assert mix_sources(documents(ROWS[:9], "source"), Recipe(weights=())).collect() == []
+    with pytest.raises(ValueError, match="must not be negative"):
+        Recipe({"big": -1})
 
 
 def test_the_query_meets_its_targets_without_python(spark, medium_dir):
