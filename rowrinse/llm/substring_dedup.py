@@ -7,7 +7,8 @@ repeated window contains an anchor that both of its documents hashed.
 
 Shared anchors are then extended to the windows around them. The extensions are compared by grouping
 their hashes, never pair by pair, so a passage in a million documents costs a million rows. Two
-different windows are taken for equal with a chance of 2**-64.
+different windows are taken for equal with a chance of 2**-96, or 2**-64 if they differ only in the
+order of their words. Anchors that collide merely cause a needless extension.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 
 from rowrinse.llm.batches import as_lists, as_struct, from_lists, over_texts
 from rowrinse.llm.rows import unused_name, with_fields
-from rowrinse.llm.words import Spans, combine, find_words, flatten, window_hashes
+from rowrinse.llm.words import Spans, combine, find_words, flatten, window_checks, window_hashes
 from rowrinse.operators.skew import hot_among, join_skewed
 from rowrinse.workspace import materialize, release
 
 _HASHES = "array<bigint>"
+_EXTENSIONS = "array<struct<hash: bigint, check: int>>"
 _TRIMMED = "struct<text: string, n_words: bigint, n_removed: bigint>"
 
 
@@ -49,14 +51,14 @@ class Anchoring:
         _, rows, hashes = self._anchors(words, words.hashes())
         return as_lists(hashes, rows, len(texts))
 
-    def extension_hashes(self, texts: pa.Array, shared: pa.ListArray) -> pa.ListArray:
-        _, rows, hashes = self._extend(find_words(texts), shared)
-        return as_lists(hashes, rows, len(texts))
+    def extensions(self, texts: pa.Array, shared: pa.ListArray) -> pa.ListArray:
+        _, rows, hashes, checks = self._extend(find_words(texts), shared)
+        return as_lists(as_struct({"hash": hashes, "check": checks}), rows, len(texts))
 
     def trim(self, texts: pa.Array, shared: pa.ListArray, owned: pa.ListArray) -> pa.StructArray:
         """Cut out the extensions of each text, except those that it ``owned`` before any other."""
         words = find_words(texts)
-        starts, rows, hashes = self._extend(words, shared)
+        starts, rows, hashes, _ = self._extend(words, shared)
         is_repeat = ~_is_listed(hashes, rows, owned)
         starts, rows = starts[is_repeat], rows[is_repeat]
         # Windows that overlap form one passage. Those of different texts never overlap.
@@ -75,14 +77,16 @@ class Anchoring:
         return starts[chosen], rows[chosen], window_hashes(word_hashes, width)[starts[chosen]]
 
     def _extend(self, words: Spans, shared: pa.ListArray) -> tuple[np.ndarray, ...]:
-        """The first word, the text and the hash of each window that contains a shared anchor."""
+        """The first word, text, hash and check of each window that contains a shared anchor."""
         word_hashes = words.hashes()
         anchors, rows, hashes = self._anchors(words, word_hashes)
         anchors = anchors[_is_listed(hashes, rows, shared)]
         n_before = np.cumsum(np.bincount(anchors + 1, minlength=len(word_hashes) + 1))
         starts, rows = words.windows(self.window)
         chosen = np.flatnonzero(n_before[starts + self.period] > n_before[starts])
-        return starts[chosen], rows[chosen], window_hashes(word_hashes, self.window)[starts[chosen]]
+        starts, rows = starts[chosen], rows[chosen]
+        hashes = window_hashes(word_hashes, self.window)[starts]
+        return starts, rows, hashes, window_checks(word_hashes, starts, self.window)
 
 
 def remove_repeated_passages(docs: DataFrame, anchoring: Anchoring = Anchoring()) -> DataFrame:
@@ -96,11 +100,11 @@ def remove_repeated_passages(docs: DataFrame, anchoring: Anchoring = Anchoring()
     has_id = F.col("doc_id").isNotNull()
     texts = docs.select("doc_id", "text").where(has_id)
     shared = _shared_anchors(texts, anchoring)
-    extensions = over_texts(anchoring.extension_hashes, _HASHES, "shared")
+    extensions = over_texts(anchoring.extensions, _EXTENSIONS, "shared")
     owned = (
         texts.join(shared, "doc_id")
-        .select("doc_id", F.explode(extensions).alias("hash"))
-        .groupBy("hash")
+        .select("doc_id", F.inline(extensions))
+        .groupBy("hash", "check")
         .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("doc_id")
         .agg(F.collect_list("hash").alias("owned"))

@@ -96,6 +96,15 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+def window_checks(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """32 further bits for each window from ``starts`` on, which don't follow from its hash.
+
+    Among the trillions of windows in a large corpus, many pairs agree in 64 bits by chance.
+    """
+    sums = np.append(0, np.cumsum(hashes))
+    return (sums[starts + width] - sums[starts]).astype(np.int32)
+
+
 def number_within(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For consecutive groups of the given sizes, each member's group and its rank in it."""
     groups = np.repeat(np.arange(len(counts)), counts)

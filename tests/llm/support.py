@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterable
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,11 @@ def edited(text: str, n_edits: int, seed: object) -> str:
     return " ".join(words)
 
 
+def make_all_windows_collide(monkeypatch, module) -> None:
+    """Give every window the same 64-bit hash, in the tasks of an operator's module too."""
+    monkeypatch.setattr(module, "window_hashes", lambda hashes, width: np.zeros_like(hashes))
+
+
 def documents(rows: Iterable[tuple], *others: str) -> DataFrame:
     """Rows of an id, a text and ``others``, beside many further columns with clashing names."""
     ddl = ", ".join(["doc_id bigint", *(f"{name} string" for name in ("text", *others))])

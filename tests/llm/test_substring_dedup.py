@@ -2,9 +2,17 @@
 
 import pytest
 
-from rowrinse.llm import queries, sql
+from rowrinse.llm import queries, sql, substring_dedup
 from rowrinse.llm.substring_dedup import Anchoring, remove_repeated_passages
-from tests.llm.support import assert_own_columns_pass, documents, edited, prose, sql_rows, words_of
+from tests.llm.support import (
+    assert_own_columns_pass,
+    documents,
+    edited,
+    make_all_windows_collide,
+    prose,
+    sql_rows,
+    words_of,
+)
 from tests.support import assert_rows
 
 
@@ -59,6 +67,11 @@ def test_layout_outside_a_cut_and_null_texts_stay():
     assert_rows(trimmed, [(1, passage), (2, "A  title\n\r\n\tend\n"), (3, None)])
 
 
+def test_windows_that_only_share_a_hash_are_not_removed(monkeypatch):
+    make_all_windows_collide(monkeypatch, substring_dedup)
+    assert_like_all_windows([(i, prose(i % 5, 80)) for i in range(7)], Anchoring())
+
+
 def test_an_empty_table():
     assert remove_repeated_passages(documents([])).collect() == []
 
