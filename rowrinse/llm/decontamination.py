@@ -50,7 +50,7 @@ class _Screen:
     def likely_windows(self, texts: pa.Array) -> pa.ListArray:
         return self.templates.windows(texts, self.widths, self._may_hold)
 
-    def _may_hold(self, hashes: np.ndarray, rows: np.ndarray, width: int) -> np.ndarray:
+    def _may_hold(self, hashes: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
         bits = (1 << (hashes & 63)) | (1 << ((hashes >> 6) & 63))
         return (self.cells[(hashes >> 12) & (len(self.cells) - 1)] & bits) == bits
 
@@ -73,16 +73,16 @@ def find_contamination(
     own_windows = F.inline(over_texts(templates.item_windows, WINDOWS))
     items, n_windows = materialize_and_count(
         benchmark.select("item_id", own_windows)
-        .groupBy("item_id", "hash", "width", F.col("slots").alias("old"))
+        .groupBy("item_id", "hash", "check", "width", F.col("slots").alias("old"))
         .agg(F.min("position").alias("item_position"))
     )
     likely = over_texts(_Screen.of(items, n_windows, templates).likely_windows, WINDOWS)
     keyed = docs.select(row_key().alias("key"), likely.alias("windows"))
     windows = keyed.select("key", F.inline("windows")).drop("width")
     if n_windows <= BROADCAST_WINDOWS:
-        matches = windows.join(F.broadcast(items), "hash")
+        matches = windows.join(F.broadcast(items), ["hash", "check"])
     else:
-        matches = join_skewed(materialize(windows), items, ["hash"])
+        matches = join_skewed(materialize(windows), items, ["hash", "check"])
     results = materialize(_leaked_items(matches, min_consistency))
     release(items)
 

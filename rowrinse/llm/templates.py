@@ -1,7 +1,8 @@
 """Canonical forms of text, in which numbers, names and units have become typed placeholders.
 
 Tokens are runs of letters and digits, compared without regard to case, so punctuation and layout
-don't count. A name is any capitalised token that is not a function word.
+don't count. A name is any capitalised token that is not a function word. A name or number of
+several words is one placeholder, so "Ann has 3" and "Mary Lee has twenty-five" are one template.
 """
 
 from __future__ import annotations
@@ -9,15 +10,23 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from rowrinse.llm.batches import as_lists, as_struct
-from rowrinse.llm.words import Spans, find_runs, flatten, number_within, window_hashes
+from rowrinse.llm.words import (
+    Spans,
+    find_runs,
+    flatten,
+    number_within,
+    window_checks,
+    window_hashes,
+)
 
-WINDOWS = "array<struct<hash: bigint, position: int, width: int, slots: array<bigint>>>"
+WINDOWS = "array<struct<hash: bigint, check: int, position: int, width: int, slots: array<bigint>>>"
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
 
@@ -57,10 +66,9 @@ class Templates:
 
     def item_windows(self, texts: pa.Array) -> pa.ListArray:
         """All windows of benchmark items. An item that is shorter than a window is one itself."""
-        counts = _tokenize(texts).counts()
 
-        def suits_item(hashes: np.ndarray, rows: np.ndarray, width: int) -> np.ndarray:
-            return np.minimum(counts[rows], self.window) == width
+        def suits_item(hashes: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+            return np.minimum(lengths, self.window) == width
 
         return self.windows(texts, range(self.min_literals, self.window + 1), suits_item)
 
@@ -70,30 +78,34 @@ class Templates:
         widths: Iterable[int],
         is_wanted: Callable[[np.ndarray, np.ndarray, int], np.ndarray],
     ) -> pa.ListArray:
-        """The wanted windows of each text. Only templates have ``slots``: what they replaced."""
-        tokens, values, kinds = self._classify(texts)
+        """The wanted windows of each text. Only templates have ``slots``: what they replaced.
+
+        Windows are chosen by their hashes, the lengths of their texts and their width.
+        """
+        tokens, written, kinds = self._classify(texts)
+        phrases, values, kinds = _join_phrases(tokens, written, kinds)
         is_slot = kinds != LITERAL
         canonical = np.where(is_slot, kinds, values)
         slots_before = np.append(0, np.cumsum(is_slot))
-        found = [np.empty((5, 0), np.int64)]
-        for width in widths:
-            starts, rows = tokens.windows(width)
-            for form in (values, canonical):
-                hashes = window_hashes(form, width)[starts]
-                chosen = np.flatnonzero(is_wanted(hashes, rows, width))
-                at, n_slots = starts[chosen], np.zeros_like(chosen)
-                details = np.stack([at, rows[chosen], hashes[chosen], n_slots + width, n_slots])
-                if form is canonical:
-                    details[-1] = n_slots = slots_before[at + width] - slots_before[at]
-                    details = details[:, (n_slots > 0) & (width - n_slots >= self.min_literals)]
-                found.append(details)
+        found = [np.empty((7, 0), np.int64)]
+        for width, (spans, form) in product(widths, [(tokens, written), (phrases, canonical)]):
+            starts, rows = spans.windows(width)
+            hashes = window_hashes(form, width)[starts]
+            chosen = np.flatnonzero(is_wanted(hashes, spans.counts()[rows], width))
+            at, rows, none = starts[chosen], rows[chosen], np.zeros_like(chosen)
+            checks, positions = window_checks(form, at, width), at - spans.firsts[rows]
+            details = np.stack([rows, hashes[chosen], checks, positions, none + width, none, none])
+            if form is canonical:
+                details[-2] = slots_before[at]
+                details[-1] = n_slots = slots_before[at + width] - slots_before[at]
+                details = details[:, (n_slots > 0) & (width - n_slots >= self.min_literals)]
+            found.append(details)
         found = np.hstack(found)
-        starts, rows, hashes, widths, n_slots = found[:, np.argsort(found[0])]
+        rows, *fields, first_slots, n_slots = found[:, np.argsort(found[0])]
         owners, ranks = number_within(n_slots)
-        slots = as_lists(values[is_slot][slots_before[starts[owners]] + ranks], owners, len(starts))
-        positions = starts - tokens.firsts[rows]
-        windows = as_struct(dict(hash=hashes, position=positions, width=widths, slots=slots))
-        return as_lists(windows, rows, len(texts))
+        slots = as_lists(values[is_slot][first_slots[owners] + ranks], owners, len(rows))
+        windows = dict(zip(("hash", "check", "position", "width"), fields), slots=slots)
+        return as_lists(as_struct(windows), rows, len(texts))
 
     def _classify(self, texts: pa.Array) -> tuple[Spans, np.ndarray, np.ndarray]:
         """The tokens, with the hash and the kind of each."""
@@ -114,6 +126,22 @@ class Templates:
         return pa.array(words.hashes()), np.array([NUMBER, UNIT, LITERAL])[words.rows()]
 
 
+def _join_phrases(
+    tokens: Spans, values: np.ndarray, kinds: np.ndarray
+) -> tuple[Spans, np.ndarray, np.ndarray]:
+    """Make one token of placeholders of the same kind with just a space or hyphen between them."""
+    later = np.flatnonzero((kinds[1:] == kinds[:-1]) & (kinds[1:] != LITERAL)) + 1
+    gaps = tokens.ends[later - 1]
+    opens = np.ones(len(kinds), bool)
+    opens[later] = (tokens.starts[later] - gaps > 1) | ~np.isin(tokens.data[gaps], list(b" -"))
+    heads = np.flatnonzero(opens)
+    lengths = np.diff(heads, append=len(kinds))
+    firsts = np.searchsorted(heads, tokens.firsts)
+    phrases = Spans(tokens.data, tokens.starts[heads], tokens.ends[heads + lengths - 1], firsts)
+    _, ranks = number_within(lengths)
+    return phrases, np.add.reduceat(values * (2 * ranks + 1), heads), kinds[heads]
+
+
 def _tokenize(texts: pa.Array) -> Spans:
     data, bounds = flatten(texts)
     folded, is_digit = data | 0x20, _is_digit(data)

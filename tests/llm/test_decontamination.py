@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from rowrinse.llm import decontamination, queries
+from rowrinse.llm import decontamination, queries, templates
 from rowrinse.llm.decontamination import find_contamination
-from tests.llm.support import assert_own_columns_pass, documents, prose
+from tests.llm.support import assert_own_columns_pass, documents, make_all_windows_collide, prose
 from tests.support import assert_rows, stored_rows, table
 
 BENCHMARK = "item_id bigint, text string"
@@ -48,6 +48,29 @@ def test_copies_and_consistent_variants_are_caught(monkeypatch, broadcast_window
     assert_own_columns_pass(found, "contaminated")
 
 
+def test_names_and_numbers_may_change_their_number_of_words():
+    mary, jean = "Mary Lee", "Jean-Luc Van Damme"
+    longer = QUESTION.format(mary, "twenty-five", "km", jean, mary, "two hundred", "km", jean, mary)
+    muddled = QUESTION.format(mary, 4, "km", jean, "Lee Mary", 4, "days", "Jean Roe", "Mary Roe")
+    short = "Did {} sell {} apples at the fair today?"
+    items = table(BENCHMARK, (1, ITEM), (2, short.format(f"Sir {jean}", "one hundred five")))
+    cases = [
+        (f"Practice Test\n{longer}", [1]),
+        (muddled, []),
+        (short.format("Kim", 12), [2]),
+        (short.format("Kim, Lee", 12), []),
+    ]
+    found = find_contamination(documents((i, text) for i, (text, _) in enumerate(cases)), items)
+    assert_rows(found.select("text", "varied_items"), cases)
+
+
+def test_windows_that_only_share_a_hash_are_no_leak(monkeypatch):
+    make_all_windows_collide(monkeypatch, templates)
+    docs, items = documents([(1, ITEM), (2, prose(2, 40))]), table(BENCHMARK, (1, ITEM))
+    found = find_contamination(docs, items)
+    assert_rows(found.select("doc_id", "contaminated"), [(1, True), (2, False)])
+
+
 def test_empty_tables_and_an_item_without_an_id():
     docs, items = documents([(1, ITEM)]), table(BENCHMARK, (None, ITEM))
     assert find_contamination(docs, items).first().contaminated
