@@ -4,6 +4,9 @@ Each file is cut into ranges of a fixed size. A leaf is the SHA-256 of a range's
 records that begin in it, and an inner node that of its children in order. Replicas whose roots are
 equal are identical. Where roots differ, only the branches that differ are followed down, so after
 one read of each replica the work is in proportion to the damage.
+
+The leaves of a collection are its manifest. A stored manifest can stand in for a replica, so even a
+single copy can be audited against its own past.
 """
 
 from __future__ import annotations
@@ -20,8 +23,11 @@ from pyspark.sql import functions as F
 from rowrinse.llm.warc import SEGMENT_BYTES, Record, list_segments, map_segments
 from rowrinse.workspace import materialize, materialize_and_count
 
+LEAF_BYTES = 2**16
+FAN_OUT = 16
+
 _LEAF = """
-    replica string, file string, index bigint, digest string, start bigint, end bigint,
+    file string, index bigint, digest string, start bigint, end bigint,
     records array<struct<
         record_id: string, url: string, start: bigint, end: bigint, digest: binary, sound: boolean
     >>
@@ -56,29 +62,41 @@ class Audit(NamedTuple):
 
 
 def audit_replicas(
-    spark: SparkSession, replicas: Mapping[str, str], leaf_bytes: int = 2**16, fan_out: int = 16
+    spark: SparkSession,
+    replicas: Mapping[str, str],
+    leaf_bytes: int = LEAF_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> Audit:
     """Compare the files of the same relative path below some folders, given by the replicas' names.
 
     Records that have merely moved aren't reported, but their ranges are. Damage that all replicas
-    share goes unnoticed, unless a root is compared with one kept from before. Of a file's records
-    with the same id, or none, the first counts. Empty folders give empty tables.
+    share is noticed only where it makes a record corrupt; a stored manifest shows the rest. Of a
+    file's records with the same id, or none, the first corrupt one counts, or else the first. Empty
+    folders give empty tables.
     """
-    if len(replicas) < 2 or fan_out < 2:
+    manifests = {name: make_manifest(spark, at, leaf_bytes) for name, at in replicas.items()}
+    return compare_manifests(manifests, fan_out)
+
+
+def make_manifest(spark: SparkSession, folder: str, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
+    """The leaves of all files below a folder. They are hashed anew on each use, unless stored."""
+    segments = list_segments(spark, folder, leaf_bytes * max(SEGMENT_BYTES // leaf_bytes, 1))
+    return map_segments(segments, partial(_leaves, leaf_bytes), _LEAF)
+
+
+def compare_manifests(manifests: Mapping[str, DataFrame], fan_out: int = FAN_OUT) -> Audit:
+    """Like ``audit_replicas``, from manifests that were made with the same ``leaf_bytes``."""
+    if len(manifests) < 2 or fan_out < 2:
         raise ValueError("An audit needs two replicas, and two children to a node, at least")
-    segment_bytes = leaf_bytes * max(SEGMENT_BYTES // leaf_bytes, 1)
-    listings = [
-        list_segments(spark, folder, segment_bytes).withColumn("replica", F.lit(name))
-        for name, folder in replicas.items()
-    ]
-    nodes = map_segments(reduce(DataFrame.union, listings), partial(_leaves, leaf_bytes), _LEAF)
+    named = [leaves.withColumn("replica", F.lit(name)) for name, leaves in manifests.items()]
+    nodes = reduce(DataFrame.unionByName, named)
     levels, n_siblings = [], 1
     while n_siblings:
         stored, n_siblings = materialize_and_count(nodes, F.col("index") > 0)
         levels.append(stored)
         nodes = _parents(stored, fan_out)
 
-    names, roots = list(replicas), levels[-1]
+    names, roots = list(manifests), levels[-1]
     differing = _differing(roots, len(names))
     for children in reversed(levels[:-1]):
         branches = materialize(differing.select("file", F.col("index").alias("parent")).distinct())
@@ -87,7 +105,8 @@ def audit_replicas(
     leaves = materialize(differing)
     ranges = leaves.groupBy("file", "start").agg(F.max("end").alias("end"))
     ranges = ranges.withColumn("finding", F.lit("divergent"))
-    return Audit(_judge_files(roots, names), ranges, _judge_records(leaves, names))
+    suspects = _records(leaves).union(_records(levels[0]).where(~F.col("sound")))
+    return Audit(_judge_files(roots, names), ranges, _judge_records(suspects, names))
 
 
 def _leaves(
@@ -161,9 +180,12 @@ def _judge_files(roots: DataFrame, names: Sequence[str]) -> DataFrame:
     return judged.withColumnRenamed("digest", "root")
 
 
-def _judge_records(leaves: DataFrame, names: Sequence[str]) -> DataFrame:
-    records = leaves.select("replica", "file", F.inline("records"))
-    first = F.min(F.struct("start", "end", "url", "digest", "sound")).alias("copy")
+def _records(leaves: DataFrame) -> DataFrame:
+    return leaves.select("replica", "file", F.inline("records"))
+
+
+def _judge_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    first = F.min(F.struct("sound", "start", "end", "url", "digest")).alias("copy")
     copies = records.groupBy("file", "record_id", "replica").agg(first)
     n_sound = F.size(F.filter("copies", lambda copy: copy["sound"]))
     finding = (

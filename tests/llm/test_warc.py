@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 import pytest
 
 from rowrinse.llm import fixity
-from rowrinse.llm.fixity import audit_replicas
+from rowrinse.llm.fixity import audit_replicas, compare_manifests, make_manifest
 from rowrinse.llm.warc import encode_record, read_warc, write_warc
 from tests.llm.support import prose
 from tests.support import assert_rows, table
@@ -96,6 +96,25 @@ def test_each_kind_of_damage_is_blamed_on_its_replica(spark, tmp_path):
     }
 
 
+def test_a_record_that_is_corrupt_in_every_replica_is_reported(spark, tmp_path):
+    files = {"f": [record(0), record(1), rewritten(record(1), prose(1, 1).encode(), b"x")]}
+    audit = audit_replicas(spark, write_replicas(tmp_path, {"a": files, "b": files}), LEAF_BYTES)
+    faults = [(name, "corrupt", len(record(0) + record(1))) for name in "ab"]
+    assert_rows(audit.records.select("replica", "finding", "start"), faults)
+    assert audit.ranges.collect() == []
+
+
+def test_a_single_copy_is_audited_against_its_stored_manifest(spark, tmp_path):
+    sound, stored = [record(number) for number in range(20)], str(tmp_path / "manifest")
+    folder = write_replicas(tmp_path, {"a": {"f": sound}})["a"]
+    make_manifest(spark, folder, LEAF_BYTES).write.parquet(stored)
+    (tmp_path / "a" / "f").write_bytes(b"".join([*sound[:7], flipped(sound[7]), *sound[8:]]))
+    then, now = spark.read.parquet(stored), make_manifest(spark, folder, LEAF_BYTES)
+    records = compare_manifests({"then": then, "now": now}).records
+    fault = ("now", "unreadable", "https://example.com/7")
+    assert_rows(records.select("replica", "finding", "url"), [fault])
+
+
 def test_an_empty_table_makes_an_empty_archive(spark, tmp_path):
     assert write_warc(table(PAGES), str(tmp_path / "a"), CRAWLED_AT).collect() == []
     shutil.copytree(tmp_path / "a", tmp_path / "b")
