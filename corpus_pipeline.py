@@ -7,15 +7,22 @@ An empty table passes through every stage.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowrinse import storage
 from rowrinse.llm.decontamination import find_contamination
 from rowrinse.llm.jaccard_join import near_duplicate_classes
 from rowrinse.llm.language_id import LETTER, fit_languages, identify_languages
 from rowrinse.llm.mixing import Recipe, mix_sources
 from rowrinse.llm.secret_scan import mask_live_secrets
 from rowrinse.llm.tables import read_corpus
+from rowrinse.session import get_session
+from rowrinse.sinks.writers import write_parquet
+from rowrinse.tables import table_path
 from rowrinse.workspace import materialize, release
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -88,3 +95,44 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*stored)
         stored = [docs]
     return docs
+
+
+def run_resumably(spark: SparkSession, data_dir: str, output_root: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep each stage in a folder of its name, and return all of them.
+
+    The root must be new, or that of an earlier call on the same, unchanged input. That run is then
+    continued after its last finished stage.
+    """
+    record, inputs = storage.join(output_root, "_inputs"), _describe_inputs(spark, data_dir)
+    if not storage.exists(spark, output_root):
+        storage.write_text(spark, record, inputs)
+    if not storage.exists(spark, record) or storage.read_text(spark, record) != inputs:
+        raise FileExistsError(f"{output_root} holds no run over {data_dir} as it is now")
+    docs, outputs = read_corpus(spark, data_dir), {}
+    for name, stage in STAGES:
+        folder = storage.join(output_root, name)
+        if not storage.is_finished(spark, folder):
+            write_parquet(stage(spark, docs, data_dir), folder)
+        docs = outputs[name] = spark.read.parquet(storage.as_pattern(folder))
+    return outputs
+
+
+def _describe_inputs(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the input files' paths, sizes and times. Their contents aren't read."""
+    tables = [table_path(data_dir, name) for name in ("documents", "benchmark")]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or continue the pipeline, and print how many rows each stage returned."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data_dir", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--output_root", required=True, help="a new folder, or a stopped run's")
+    options = parser.parse_args(arguments)
+    for name, rows in run_resumably(get_session(), options.data_dir, options.output_root).items():
+        print(f"{name}\t{rows.count()}")
+
+
+if __name__ == "__main__":
+    main()

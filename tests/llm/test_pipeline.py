@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from rowrinse.llm.tables import read_corpus
+from rowrinse.tables import table_path
 from rowrinse.workspace import materialize
 from tests.llm.support import documents, edited, prose
-from tests.support import stored_rows
+from tests.support import assert_rows, files_below, stored_rows
 
 STAGES = dict(corpus_pipeline.STAGES)
 COLUMNS = list(corpus_pipeline.COLUMNS)
@@ -65,3 +67,32 @@ def test_the_whole_run_leaves_no_copy_and_no_benchmark_item(spark, small_dir):
     assert len(set(texts.values())) == len(texts) > 0.6 * len(stored_rows(small_dir, "documents"))
     assert not any(item in text for item in items for text in texts.values())
     assert len({(row.shard, row.position) for row in mixed}) == len(mixed) > len(texts)
+
+
+def test_a_stopped_run_is_continued_only_over_the_same_input(
+    spark, small_dir, tmp_path, monkeypatch, capsys
+):
+    def fail(spark, docs, sf_dir):
+        return docs.where(F.raise_error("stopped on purpose").isNull())
+
+    data, root = str(tmp_path / "data"), tmp_path / "run"
+    for name in ("documents", "benchmark"):
+        read_corpus(spark, small_dir, name).write.parquet(table_path(data, name))
+    first, second = corpus_pipeline.STAGES[2:4]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (second[0], fail)])
+    with pytest.raises(Exception, match="stopped on purpose"):
+        corpus_pipeline.run_resumably(spark, data, str(root))
+    finished = files_below(root / first[0])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, second])
+    monkeypatch.setattr(corpus_pipeline, "get_session", lambda: spark)
+    corpus_pipeline.main(["--data_dir", data, "--output_root", str(root)])
+    undisturbed = corpus_pipeline.run(spark, data)
+    assert_rows(spark.read.parquet(str(root / second[0])), undisturbed)
+    assert f"{second[0]}\t{undisturbed.count()}" in capsys.readouterr().out
+    assert finished and files_below(root / first[0]) == finished
+
+    undisturbed.limit(1).write.parquet(table_path(data, "documents"), mode="append")
+    for folder in (str(root), data):
+        with pytest.raises(FileExistsError, match="holds no run"):
+            corpus_pipeline.run_resumably(spark, data, folder)
