@@ -32,13 +32,14 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the languages which the corpus is labelled with.
 
-    A null text, or one without a letter, goes. A document that stays gets its predicted language if
-    its ``lang`` is null. If no document is labelled, all that have a letter stay as they are.
+    A null text, or one without a letter, goes; one that mixes known languages stays. A document
+    that stays gets its predicted language if its ``lang`` is null. If no document is labelled, all
+    that have a letter stay as they are.
     """
     docs, model = docs.select(*COLUMNS), fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(LETTER))
-    kept = identify_languages(docs, model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    kept = identify_languages(docs, model).where(F.col("known_score") >= MIN_LANGUAGE_SCORE)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 

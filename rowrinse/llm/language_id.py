@@ -24,6 +24,8 @@ from rowrinse.llm.words import flatten
 UNDETERMINED = "und"
 LETTER = r"\pL"
 
+_PREDICTION = "struct<lang_pred: string, score: double, known_score: double>"
+
 # Scores are a softmax of this sharpness over the regressions and one constant, which stands for
 # "none of them" and so leaves a text in an unknown script with a low score.
 _SHARPNESS = 20
@@ -78,12 +80,14 @@ class LanguageModel:
         regressions = self.kernel.times(texts, self.weights).astype(np.float64)
         odds = np.exp(_SHARPNESS * (regressions - _NONE_OF_THEM))
         scores = np.round(odds.max(axis=1) / (1 + odds.sum(axis=1)), 4)
+        known_scores = np.round(odds.sum(axis=1) / (1 + odds.sum(axis=1)), 4)
         best = pa.array(self.languages).take(regressions.argmax(axis=1))
         has_letter = _has_letter(texts)
         return as_struct(
             {
                 "lang_pred": pc.if_else(has_letter, best, UNDETERMINED),
                 "score": pc.if_else(has_letter, scores, 0.0),
+                "known_score": pc.if_else(has_letter, known_scores, 0.0),
             }
         )
 
@@ -120,13 +124,17 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the ``lang_pred`` of each whole text and a ``score`` from 0 to 1, without a shuffle.
 
-    A text that is null or has no letter is ``und`` with a score of 0, and so is every text if the
+    ``known_score`` is that of all learned languages together. It stays high for a text that mixes
+    them, and is low only for one in none of them.
+
+    A text that is null or has no letter is ``und`` with scores of 0, and so is every text if the
     model has learned no language. Of tied languages, the model's first wins. No other column is
     read, so repeated rows get the same answer.
     """
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    return with_fields(docs, over_texts(model.predict, "struct<lang_pred: string, score: double>"))
+        scores = dict.fromkeys(("score", "known_score"), F.lit(0.0))
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), **scores})
+    return with_fields(docs, over_texts(model.predict, _PREDICTION))
 
 
 def _nystrom_ridge(similarities: np.ndarray, classes: np.ndarray, ridge: float) -> np.ndarray:

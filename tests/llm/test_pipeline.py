@@ -10,6 +10,7 @@ from rowrinse.llm.tables import read_corpus
 from rowrinse.tables import table_path
 from rowrinse.workspace import materialize
 from tests.llm.support import documents, edited, prose
+from tests.llm.test_language_id import SYLLABLES, speak
 from tests.support import assert_rows, files_below, stored_rows
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -60,6 +61,15 @@ def test_a_corpus_without_language_labels_keeps_what_has_a_letter(spark, small_d
     assert [row.doc_id for row in STAGES["language_id"](spark, docs, small_dir).collect()] == [1]
 
 
+def test_texts_that_mix_known_languages_stay(spark, small_dir):
+    names = list(SYLLABLES) * 20
+    rows = [(i, speak(name, 40, i), name, "a") for i, name in enumerate(names)]
+    mixture = " ".join(speak(name, 40, 100) for name in SYLLABLES)
+    rows += [(100 + i, mixture, name, "a") for i, name in enumerate([*SYLLABLES, None])]
+    kept = STAGES["language_id"](spark, corpus([*rows, (200, "Ελληνικά", None, "a")]), small_dir)
+    assert_rows(kept.select("doc_id"), [row[:1] for row in rows])
+
+
 def test_the_whole_run_leaves_no_copy_and_no_benchmark_item(spark, small_dir):
     mixed = corpus_pipeline.run(spark, small_dir).collect()
     texts = {row.doc_id: " ".join(row.text.split()) for row in mixed}
