@@ -4,6 +4,10 @@ The kernel is the blended-spectrum presence kernel: the number of distinct n-gra
 up to a limit, that two texts share, scaled so that a text has 1 with itself. N-grams are taken from
 the lower-cased UTF-8 bytes and hashed into a fixed number of places. The Nyström method restricts
 the solution to the span of a few landmark texts, and each language is regressed against the rest.
+
+Presence ignores frequency: in a long text, a few foreign paragraphs or an encoded image would count
+as much as all the rest. So texts are cut into segments, which are learned from and scored one by
+one, and a text's scores are those of all its segments, weighted by their length.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from rowrinse.llm.batches import as_struct, over_texts, pieces
 from rowrinse.llm.rows import with_fields
 from rowrinse.llm.samples import SampleBound
-from rowrinse.llm.words import flatten
+from rowrinse.llm.words import flatten, number_within
 
 UNDETERMINED = "und"
 LETTER = r"\pL"
@@ -39,11 +43,30 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 class SpectrumKernel:
     longest_gram: int = 4
     hash_bits: int = 15
+    segment_bytes: int = 2**12
+
+    def segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Cut each text into equal parts; return all that have a letter, and the text of each."""
+        data, bounds = flatten(texts)
+        lengths = np.diff(bounds) - 1
+        counts = -(-lengths // self.segment_bytes)
+        rows, ranks = number_within(counts)
+        starts = bounds[rows] + lengths[rows] * ranks // counts[rows]
+        while (is_within_character := (data[starts] & 0xC0) == 0x80).any():
+            starts += is_within_character
+        data = np.delete(data, bounds[1:] - 1)
+        offsets = np.append(starts - rows, len(data)).astype(np.int32)
+        parts = pa.StringArray.from_buffers(len(rows), pa.py_buffer(offsets), pa.py_buffer(data))
+        has_letter = pc.match_substring_regex(parts, LETTER).to_numpy(zero_copy_only=False)
+        return parts.filter(has_letter), rows[has_letter]
 
     def times(self, texts: pa.Array, matrix: np.ndarray) -> np.ndarray:
         """The product of the texts' unit-length presence vectors with a matrix."""
-        present = self._presence(texts)
-        return (present.astype(np.float32) @ matrix) / _norms(present)
+        products = np.empty((len(texts), matrix.shape[1]))
+        for rows in pieces(texts):
+            present = self._presence(texts[rows])
+            products[rows] = (present.astype(np.float32) @ matrix) / _norms(present)
+        return products
 
     def vectors(self, texts: pa.Array) -> np.ndarray:
         """A row for each text, such that the product of two rows is the kernel."""
@@ -77,17 +100,18 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        regressions = self.kernel.times(texts, self.weights).astype(np.float64)
-        odds = np.exp(_SHARPNESS * (regressions - _NONE_OF_THEM))
-        scores = np.round(odds.max(axis=1) / (1 + odds.sum(axis=1)), 4)
-        known_scores = np.round(odds.sum(axis=1) / (1 + odds.sum(axis=1)), 4)
-        best = pa.array(self.languages).take(regressions.argmax(axis=1))
-        has_letter = _has_letter(texts)
+        segments, rows = self.kernel.segments(texts)
+        odds = np.exp(_SHARPNESS * (self.kernel.times(segments, self.weights) - _NONE_OF_THEM))
+        sizes = pc.binary_length(segments).to_numpy()
+        totals = np.bincount(rows, sizes, len(texts))
+        shares = np.zeros((len(texts), len(self.languages)))
+        np.add.at(shares, rows, odds * (sizes / totals[rows] / (1 + odds.sum(axis=1)))[:, None])
+        best = pa.array(self.languages).take(shares.argmax(axis=1))
         return as_struct(
             {
-                "lang_pred": pc.if_else(has_letter, best, UNDETERMINED),
-                "score": pc.if_else(has_letter, scores, 0.0),
-                "known_score": pc.if_else(has_letter, known_scores, 0.0),
+                "lang_pred": pc.if_else(totals > 0, best, UNDETERMINED),
+                "score": np.round(shares.max(axis=1), 4),
+                "known_score": np.round(shares.sum(axis=1), 4),
             }
         )
 
@@ -107,16 +131,18 @@ def fit_languages(
     known = known.dropna(subset=["doc_id", "label"])
     counts = sample.count_labels(known)
     examples = sample.collect(sample.draw(known, counts), len(counts))
-    examples = examples.filter(_has_letter(examples["text"]))
-    if not len(examples):
+    segments, owners = kernel.segments(examples["text"])
+    if not len(segments):
         return LanguageModel(kernel, (), np.empty((0, 0)))
-    texts, labels = examples["text"], examples["label"].dictionary_encode()
-    classes = labels.indices.to_numpy()
+    # Texts take turns, so that a long one doesn't supply all the landmarks.
+    order = np.argsort(number_within(np.bincount(owners))[1], kind="stable")
+    segments = segments.take(order)
+    labels = examples["label"].take(owners[order]).dictionary_encode()
 
-    chosen = texts[: max(n_landmarks, len(labels.dictionary))]
+    chosen = segments[: max(n_landmarks, len(labels.dictionary))]
     landmarks = np.concatenate([kernel.vectors(chosen[rows]) for rows in pieces(chosen)]).T
-    similarities = np.concatenate([kernel.times(texts[rows], landmarks) for rows in pieces(texts)])
-    coefficients = _nystrom_ridge(similarities.astype(np.float64), classes, ridge)
+    similarities = kernel.times(segments, landmarks)
+    coefficients = _nystrom_ridge(similarities, labels.indices.to_numpy(), ridge)
     weights = landmarks @ coefficients.astype(np.float32)
     return LanguageModel(kernel, tuple(labels.dictionary.to_pylist()), weights)
 
@@ -124,8 +150,8 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the ``lang_pred`` of each whole text and a ``score`` from 0 to 1, without a shuffle.
 
-    ``known_score`` is that of all learned languages together. It stays high for a text that mixes
-    them, and is low only for one in none of them.
+    In a long text, the score is about the language's share. ``known_score`` is that of all learned
+    languages together. It stays high for a text that mixes them, and is low for one in none.
 
     A text that is null or has no letter is ``und`` with scores of 0, and so is every text if the
     model has learned no language. Of tied languages, the model's first wins. No other column is
@@ -154,7 +180,3 @@ def _nystrom_ridge(similarities: np.ndarray, classes: np.ndarray, ridge: float)
 def _norms(present: np.ndarray) -> np.ndarray:
     counts = [max(np.count_nonzero(row), 1) for row in present]
     return np.sqrt(counts, dtype=np.float32)[:, None]
-
-
-def _has_letter(texts: pa.Array) -> pa.Array:
-    return pc.match_substring_regex(texts, LETTER).fill_null(False)

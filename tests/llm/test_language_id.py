@@ -1,5 +1,6 @@
 """Language identification: its kernel, odd rows, and accuracy on held-out documents."""
 
+import base64
 import random
 import zlib
 
@@ -48,6 +49,25 @@ def test_languages_are_told_apart_among_odd_rows():
     assert_own_columns_pass(found, "lang_pred", "score")
 
 
+def test_segments_cover_each_text_and_split_no_character():
+    texts = [None, "aé語𐐀" * 50, "", "12 34", "x", "語" * 7]
+    segments, rows = SpectrumKernel(segment_bytes=16).segments(pa.array(["before", *texts])[1:])
+    joined = ["".join(segments.filter(rows == row).to_pylist()) for row in range(len(texts))]
+    assert joined == ["", texts[1], "", "", "x", texts[5]]
+    assert max(len(segment.encode()) for segment in segments.to_pylist()) < 16 + 4
+
+
+def test_a_long_text_has_the_language_of_most_of_it():
+    rows = [(i, speak(name, 30, i), name) for i, name in enumerate(list(SYLLABLES) * 20)]
+    model = fit_languages(documents(rows, "lang"))
+    image = base64.b64encode(random.Random(0).randbytes(30_000)).decode()
+    quotations = " ".join(speak(name, 300, 0) for name in SYLLABLES)
+    texts = [f"{quotations} {image} {speak(name, 80_000, 1)}" for name in SYLLABLES]
+    found = model.predict(pa.array(texts)).to_pylist()
+    assert [row["lang_pred"] for row in found] == list(SYLLABLES)
+    assert all(row["score"] > 0.9 for row in found)
+
+
 def test_without_labelled_documents_no_language_is_known():
     model = fit_languages(documents([], "lang"))
     found = identify_languages(documents([(1, "text")]), model)
