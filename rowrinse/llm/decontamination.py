@@ -6,6 +6,10 @@ stand for the item's consistently: what was one value stays one value, and what
 differs. That holds for a re-parameterised question, and not for text that is merely phrased alike.
 
 A bit filter of bounded size drops nearly all windows where they are read, so texts aren't shuffled.
+
+Many items may share an instruction or come from one template, and a document isn't paired with them
+all. Items that are variants of each other have one template, and a window first meets only the
+first item that holds it. The others are tried only on documents which that leaves unproven.
 """
 
 from __future__ import annotations
@@ -14,13 +18,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowrinse.llm.batches import over_texts
 from rowrinse.llm.rows import row_key, with_results
 from rowrinse.llm.templates import WINDOWS, Templates
-from rowrinse.operators.skew import join_skewed
+from rowrinse.operators.skew import find_hot_keys, join_skewed
 from rowrinse.workspace import materialize, materialize_and_count, release
 
 # The windows of a larger benchmark, each about 100 bytes, are joined by a shuffle instead.
@@ -28,6 +32,8 @@ BROADCAST_WINDOWS = 200_000
 # The filter has four 64-bit cells to a window, up to 32 MB. A fuller one only lets more through.
 MAX_FILTER_CELLS = 2**22
 
+_WINDOW = ["hash", "check"]
+
 
 @dataclass(frozen=True)
 class _Screen:
@@ -65,32 +71,62 @@ def find_contamination(
 
     The benchmark has an ``item_id`` and a ``text``. An item is copied if a window of it occurs as
     written. It is varied if only templates do, and the pairs of old and new values along such a
-    passage are one to one, at least by the share ``min_consistency``.
+    passage are one to one, at least by the share ``min_consistency``. Where items share a window or
+    a template, the lists need name only the one with the smallest id.
 
     A null or empty text is clean, and an item with too few tokens for a window matches nothing.
     Repeated items count once. Repeated rows, and rows without an id, are judged like any other.
     """
-    own_windows = F.inline(over_texts(templates.item_windows, WINDOWS))
-    items, n_windows = materialize_and_count(
-        benchmark.select("item_id", own_windows)
-        .groupBy("item_id", "hash", "check", "width", F.col("slots").alias("old"))
-        .agg(F.min("position").alias("item_position"))
-    )
+    items, n_windows = _index_items(benchmark, templates)
     likely = over_texts(_Screen.of(items, n_windows, templates).likely_windows, WINDOWS)
     keyed = docs.select(row_key().alias("key"), likely.alias("windows"))
-    windows = keyed.select("key", F.inline("windows")).drop("width")
-    if n_windows <= BROADCAST_WINDOWS:
-        matches = windows.join(F.broadcast(items), ["hash", "check"])
-    else:
-        matches = join_skewed(materialize(windows), items, ["hash", "check"])
-    results = materialize(_leaked_items(matches, min_consistency))
-    release(items)
+    windows = materialize(keyed.select("key", F.inline("windows")).drop("width"))
+
+    def look_up(rows: DataFrame, among: DataFrame) -> DataFrame:
+        if n_windows <= BROADCAST_WINDOWS:
+            return rows.join(F.broadcast(among), _WINDOW)
+        return join_skewed(rows, among, _WINDOW, hot_keys=find_hot_keys(windows, _WINDOW))
+
+    matches = look_up(windows, items.where("is_first"))
+    proven = _leaked_items(matches.where("is_decisive"), min_consistency)
+    further = look_up(windows.join(proven, "key", "anti"), items.where(~F.col("is_first")))
+    results = materialize(_leaked_items(matches.unionByName(further), min_consistency))
+    release(items, windows)
 
     lists = {name: F.coalesce(name, F.array()) for name in ("copied_items", "varied_items")}
     found = with_results(docs, row_key(), results)
     return found.withColumns({**lists, "contaminated": F.col("copied_items").isNotNull()})
 
 
+def _index_items(benchmark: DataFrame, templates: Templates) -> tuple[DataFrame, int]:
+    """The windows of the items, each saying if its item ``is_first`` to hold it, and their number.
+
+    A match ``is_decisive`` if it can be judged without the windows that aren't first: it is a copy,
+    or its item's template has no such window.
+    """
+    shape = over_texts(templates.shapes, "binary")
+    by_shape = benchmark.select("item_id", "text", shape.alias("shape")).groupBy("shape")
+    originals = by_shape.agg(F.min(F.struct("item_id", "text")).alias("item")).select("item.*")
+    own_windows = F.inline(over_texts(templates.item_windows, WINDOWS))
+    written = benchmark.select("item_id", own_windows).where(F.size("slots") == 0)
+    held, n_held = materialize_and_count(
+        written.union(originals.select("item_id", own_windows).where(F.size("slots") > 0))
+        .groupBy("item_id", *_WINDOW, "width", F.col("slots").alias("old"))
+        .agg(F.min("position").alias("item_position"))
+    )
+    firsts = held.groupBy(_WINDOW).agg(F.min("item_id").alias("first"))
+    is_copy, of_item = F.size("old") == 0, Window.partitionBy("item_id")
+    index = materialize_and_count(
+        join_skewed(held, firsts, _WINDOW, hot_keys=find_hot_keys(held, _WINDOW, n_held))
+        .withColumn("is_first", F.col("item_id").eqNullSafe(F.col("first")))
+        .where(F.col("is_first") | ~is_copy)
+        .withColumn("is_decisive", is_copy | F.bool_and("is_first").over(of_item))
+        .drop("first")
+    )
+    release(held)
+    return index
+
+
 def _leaked_items(matches: DataFrame, min_consistency: float) -> DataFrame:
     """Windows that lie as far apart in the document as in the item form one passage."""
     pairs = F.collect_set(F.arrays_zip("old", F.col("slots").alias("new")))

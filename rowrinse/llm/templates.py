@@ -7,6 +7,7 @@ several words is one placeholder, so "Ann has 3" and "Mary Lee has twenty-five"
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,6 +20,7 @@ import pyarrow.compute as pc
 from rowrinse.llm.batches import as_lists, as_struct
 from rowrinse.llm.words import (
     Spans,
+    combine,
     find_runs,
     flatten,
     number_within,
@@ -64,6 +66,16 @@ class Templates:
     unit_words: str = UNIT_WORDS
     function_words: str = FUNCTION_WORDS
 
+    def shapes(self, texts: pa.Array) -> pa.Array:
+        """A digest of each whole text's template, and of which of its slots hold the same value."""
+        phrases, values, kinds = _join_phrases(*self._classify(texts))
+        rows = phrases.rows()
+        _, firsts, equals = np.unique(combine(values, rows), return_index=True, return_inverse=True)
+        first_mentions = firsts[equals] - phrases.firsts[rows]
+        forms = np.column_stack([kinds, np.where(kinds == LITERAL, values, first_mentions)])
+        parts = np.split(forms, phrases.firsts[1:-1])
+        return pa.array([hashlib.sha256(part.tobytes()).digest() for part in parts])
+
     def item_windows(self, texts: pa.Array) -> pa.ListArray:
         """All windows of benchmark items. An item that is shorter than a window is one itself."""
 

@@ -1,5 +1,6 @@
 """Finding benchmark items in documents. The questions are made up for these tests."""
 
+import random
 import re
 
 import pytest
@@ -64,6 +65,43 @@ def test_names_and_numbers_may_change_their_number_of_words():
     assert_rows(found.select("text", "varied_items"), cases)
 
 
+def test_a_document_is_not_paired_with_every_item_of_a_template_or_an_instruction():
+    def walk(n):
+        return QUESTION.format("Ann", n, "km", "Bob", "Ann", n + 1, "km", "Bob", "Ann")
+
+    heading = "choose the best of the answers to this question about {} and give a reason for it"
+    items = [(i, walk(2 * i)) for i in range(300)]
+    items += [(i, f"{heading.format('Rome')} {prose(i, 20)}") for i in range(300, 600)]
+    cases = [
+        (QUESTION.format("Kim", 9, "m", "Lee", "Kim", 4, "m", "Lee", "Kim"), [], [0]),
+        (walk(14), [0, 7], []),
+        (heading.format("Rome"), [300], []),
+        (heading.format("Oslo"), [], [300]),
+        (items[450][1], [300, 450], []),
+    ]
+    docs = documents((i, text) for i, (text, *_) in enumerate(cases))
+    found = find_contamination(docs, table(BENCHMARK, *items))
+    assert_rows(found.select("text", "copied_items", "varied_items"), cases)
+
+
+def test_items_that_share_windows_flag_what_comparing_with_each_item_flags():
+    def cast(seed, names):
+        return random.Random(seed).choices(names.split(), k=8)
+
+    def is_one_to_one(old, new):
+        return len(set(zip(old, new))) == len(set(old)) == len(set(new))
+
+    story = " ".join(f"{{}} {prose(i, 4)}" for i in range(8))
+    items = [cast(i, "Ann Bob Eve") for i in range(150)]
+    texts = [cast(1000 + i, "Kim Lee Max") for i in range(150)]
+    expected = [(i, any(is_one_to_one(old, new) for old in items)) for i, new in enumerate(texts)]
+    assert 5 < sum(is_leaked for _, is_leaked in expected) < 100
+    benchmark = table(BENCHMARK, *[(i, story.format(*names)) for i, names in enumerate(items)])
+    docs = documents((i, story.format(*names)) for i, names in enumerate(texts))
+    found = find_contamination(docs, benchmark, min_consistency=1)
+    assert_rows(found.select("doc_id", "contaminated"), expected)
+
+
 def test_windows_that_only_share_a_hash_are_no_leak(monkeypatch):
     make_all_windows_collide(monkeypatch, templates)
     docs, items = documents([(1, ITEM), (2, prose(2, 40))]), table(BENCHMARK, (1, ITEM))
