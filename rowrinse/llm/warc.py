@@ -1,4 +1,7 @@
-"""Writing and reading WARC files (ISO 28500) in which each record is a gzip member of its own.
+"""Writing and reading WARC files (ISO 28500).
+
+Each record is a gzip member of its own, unless the file's name ends in ``.warc``: such a file is
+read as uncompressed.
 
 Tasks reach the files through Arrow's file systems, so a folder must be one that all workers share:
 on S3, GCS, HDFS or a common mount. A file is read in segments, by as many tasks as it has segments.
@@ -10,12 +13,13 @@ import base64
 import gzip
 import hashlib
 import math
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
 from itertools import chain, islice
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -36,8 +40,12 @@ SEGMENT_BYTES = 2**25
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _WARC_MAGIC = b"WARC/"
 _BLANK_LINE = b"\r\n\r\n"
+_HEADER = re.compile(rb"WARC/\d\.\d+\r\n(?:[^\r\n]++\r\n)++\r\n")
+_CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r", re.IGNORECASE)
 _INFLATE_BYTES = 2**13
 _READ_ON_BYTES = 2**20
+# In an uncompressed file, a header that hasn't ended by then is taken for damage.
+_LONGEST_HEADER = 2**20
 _ROWS_PER_BATCH = 256
 # The characters that a URI may hold besides letters and digits (RFC 3986).
 _URI_SIGNS = "%/:?#[]@!$&'()*+,;="
@@ -110,7 +118,11 @@ def encode_record(page_id: str | None, url: str | None, html: bytes | None, date
 
 
 def read_warc(spark: SparkSession, folder: str, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
-    """The readable records of all files below a folder. Damaged ones are passed over."""
+    """The readable records of all files below a folder. Damaged ones are passed over.
+
+    A file that compresses several records together has no offsets for them, and is refused. In an
+    uncompressed file, a complete record that another one's block quotes is returned as well.
+    """
 
     def describe(segment: dict, data: bytes, records: Iterator[Record]) -> Iterator[dict]:
         for record in records:
@@ -145,7 +157,7 @@ def map_segments(
             with open_file(segment["path"]) as file:
                 file.seek(segment["start"])
                 data = file.read(segment["end"] - segment["start"])
-                rows = iter(describe(segment, data, _records(file, segment["start"], data)))
+                rows = iter(describe(segment, data, _records(file, segment, data)))
                 while some := list(islice(rows, _ROWS_PER_BATCH)):
                     yield pa.RecordBatch.from_pylist(some, schema)
 
@@ -153,25 +165,52 @@ def map_segments(
     return segments.repartitionByRange(n_tasks, "path", "start").mapInArrow(read, columns)
 
 
-def _records(file: BinaryIO, start: int, segment: bytes) -> Iterator[Record]:
+def _records(file: pa.NativeFile, segment: dict, content: bytes) -> Iterator[Record]:
     """The records that begin in a segment, at whose end the file must stand.
 
-    A record is whatever inflates to WARC text with a right checksum, so reading can begin, or
-    recover from damage, at any offset.
+    A record is whatever inflates to WARC text with a right checksum or, if uncompressed, ends where
+    its header says. So reading can begin, or recover from damage, at any offset.
     """
-    data = bytearray(segment + file.read(len(_GZIP_MAGIC)))
-    at = data.find(_GZIP_MAGIC)
-    while 0 <= at < len(segment):
-        text, end = _inflate(data, at, file)
+    start, is_plain = segment["start"], segment["file"].lower().endswith(".warc")
+    magic, take = (_WARC_MAGIC, _take_plain) if is_plain else (_GZIP_MAGIC, _inflate)
+    data = bytearray(content + file.read(len(magic)))
+    at = data.find(magic)
+    while 0 <= at < len(content):
+        text, end = take(data, at, file)
         if text:
+            if text.startswith(_WARC_MAGIC, _stated_end(text, 0) or len(text)):
+                raise ValueError(f"{segment['path']} must compress each record by itself")
             header, _, rest = text.partition(_BLANK_LINE)
             fields = (line.partition(":") for line in header.decode(errors="replace").split("\r\n"))
             headers = {name.lower(): value.strip() for name, colon, value in fields if colon}
             yield Record(start + at, bytes(data[at:end]), headers, rest.removesuffix(_BLANK_LINE))
-        at = data.find(_GZIP_MAGIC, end)
+        at = data.find(magic, at + 1 if is_plain else end)
+
+
+def _stated_end(data: bytes | bytearray, start: int) -> int | None:
+    """Where the record at a place ends, if it has a header that states a length."""
+    header = _HEADER.match(data, start, start + _LONGEST_HEADER)
+    length = header and _CONTENT_LENGTH.search(header[0])
+    return header.end() + int(length[1]) + len(_BLANK_LINE) if length else None
+
+
+def _take_plain(data: bytearray, start: int, file: pa.NativeFile) -> tuple[bytes | None, int]:
+    """Like ``_inflate``, for an uncompressed record. A damaged length doesn't cause a long read."""
+    if len(data) < start + _LONGEST_HEADER:
+        data += file.read(_LONGEST_HEADER)
+    end = _stated_end(data, start) or 0
+    if 0 < (n_missing := end - len(data)) <= file.size() - (position := file.tell()):
+        file.seek(position + n_missing - len(_BLANK_LINE))
+        is_closed = file.read(len(_BLANK_LINE)) == _BLANK_LINE
+        file.seek(position)
+        if is_closed:
+            data += file.read(n_missing)
+    if end <= len(data) and data.endswith(_BLANK_LINE, start, end):
+        return bytes(data[start:end]), end
+    return None, start + 1
 
 
-def _inflate(data: bytearray, start: int, file: BinaryIO) -> tuple[bytes | None, int]:
+def _inflate(data: bytearray, start: int, file: pa.NativeFile) -> tuple[bytes | None, int]:
     """The record at a place, if any, and where to go on. ``data`` is extended as needed."""
     inflater, text, at = zlib.decompressobj(wbits=31), bytearray(), start
     while not inflater.eof and text.startswith(_WARC_MAGIC[: len(text)]):

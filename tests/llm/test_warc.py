@@ -115,6 +115,38 @@ def test_a_single_copy_is_audited_against_its_stored_manifest(spark, tmp_path):
     assert_rows(records.select("replica", "finding", "url"), [fault])
 
 
+def test_uncompressed_files_are_read_in_any_segments_and_audited(spark, tmp_path):
+    texts = [prose(0, 100), "\r\n\r\nWARC/1.1\r\n\r\n", prose(2, 5000), prose(3, 100), "last"]
+    sound = [gzip.decompress(record(number, text)) for number, text in enumerate(texts)]
+    overlong = sound[0].replace(b"Content-Length: ", b"Content-Length:9")
+    damaged = [overlong, *sound[1:3], sound[3][:-9] + b"edits\r\n\r\n", sound[4][:-5]]
+    folders = write_replicas(tmp_path, {"a": {"f.warc": sound}, "b": {"f.warc": damaged}})
+    for segment_bytes in (97, 2**25):
+        found = read_warc(spark, folders["a"], segment_bytes)
+        assert_rows(found.selectExpr("string(block)", "is_sound"), [(text, True) for text in texts])
+    faults = audit_replicas(spark, folders, LEAF_BYTES).records
+    assert_rows(
+        faults.selectExpr("replica", "finding", "int(right(url, 1))"),
+        [("b", "unreadable", 0), ("b", "corrupt", 3), ("b", "unreadable", 4)],
+    )
+
+
+def test_a_quoted_record_is_returned_wherever_the_segments_are_cut(spark, tmp_path):
+    quoting = prose(0, 100) + gzip.decompress(record(1, "inner")).decode()
+    files = {"f.warc": [gzip.decompress(record(0, quoting))]}
+    folder = write_replicas(tmp_path, {"a": files})["a"]
+    for segment_bytes in (97, 2**25):
+        found = read_warc(spark, folder, segment_bytes)
+        assert_rows(found.selectExpr("string(block)"), [(quoting,), ("inner",)])
+
+
+def test_a_file_that_is_compressed_as_a_whole_is_refused_by_name(spark, tmp_path):
+    together = gzip.compress(gzip.decompress(record(0) + record(1)))
+    folder = write_replicas(tmp_path, {"a": {"whole.warc.gz": [together]}})["a"]
+    with pytest.raises(Exception, match="whole.warc.gz must compress each record"):
+        read_warc(spark, folder).collect()
+
+
 def test_an_empty_table_makes_an_empty_archive(spark, tmp_path):
     assert write_warc(table(PAGES), str(tmp_path / "a"), CRAWLED_AT).collect() == []
     shutil.copytree(tmp_path / "a", tmp_path / "b")
