@@ -2,17 +2,22 @@
 
 The kernel is the blended-spectrum presence kernel: the number of distinct n-grams, of all lengths
 up to a limit, that two texts share, scaled so that a text has 1 with itself. N-grams are taken from
-the lower-cased UTF-8 bytes and hashed into a fixed number of places. The Nyström method restricts
-the solution to the span of a few landmark texts, and each language is regressed against the rest.
+the lower-cased UTF-8 bytes, with ASCII digits and signs as spaces, and hashed into a fixed number
+of places. The Nyström method restricts the solution to the span of a few landmark texts, and each
+language is regressed against the rest.
 
 Presence ignores frequency: in a long text, a few foreign paragraphs or an encoded image would count
 as much as all the rest. So texts are cut into segments, which are learned from and scored one by
 one, and a text's scores are those of all its segments, weighted by their length.
+
+The regressions only rank the learned languages, and would give any text in their script to one of
+them. So a segment's scores also fall as fewer of its n-grams are common in those languages.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +40,13 @@ _PREDICTION = "struct<lang_pred: string, score: double, known_score: double>"
 _SHARPNESS = 20
 _NONE_OF_THEM = 0.1
 
+# An n-gram is common in a language if this share of its segments have it. A segment's scores fall
+# in proportion once less than the second share of its n-grams are common.
+_COMMON_FROM = 0.02
+_FAMILIAR_FROM = 0.8
+
+_SPELLING = np.array([b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)], np.uint8)
+
 # The odd number nearest to 2**32 divided by the golden ratio, for multiplicative hashing.
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
@@ -73,9 +85,13 @@ class SpectrumKernel:
         present = self._presence(texts)
         return present / _norms(present)
 
+    def frequencies(self, texts: pa.Array) -> np.ndarray:
+        """For each place, the share of the texts that have an n-gram there."""
+        return sum(self._presence(texts[rows]).sum(axis=0) for rows in pieces(texts)) / len(texts)
+
     def _presence(self, texts: pa.Array) -> np.ndarray:
         data, bounds = flatten(pc.utf8_lower(texts))
-        n_places = 2**self.hash_bits
+        data, n_places = _SPELLING.take(data), 2**self.hash_bits
         # One further row takes the n-grams that reach beyond the end of their text.
         present = np.zeros((len(texts) + 1) * n_places, bool)
         origins = np.repeat(np.arange(len(texts)) * n_places, np.diff(bounds))
@@ -92,20 +108,21 @@ class LanguageModel:
     """``weights`` is the landmarks' vectors times their coefficients, a column for each language.
 
     Multiplying those two first gives the same regressions as the kernel with each landmark would,
-    at a cost that doesn't depend on the number of landmarks.
+    at a cost that doesn't depend on the number of landmarks. ``common`` has the same shape, and
+    marks the places of each language's common n-grams.
     """
 
     kernel: SpectrumKernel
     languages: tuple[str, ...]
     weights: np.ndarray
+    common: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         segments, rows = self.kernel.segments(texts)
-        odds = np.exp(_SHARPNESS * (self.kernel.times(segments, self.weights) - _NONE_OF_THEM))
         sizes = pc.binary_length(segments).to_numpy()
         totals = np.bincount(rows, sizes, len(texts))
         shares = np.zeros((len(texts), len(self.languages)))
-        np.add.at(shares, rows, odds * (sizes / totals[rows] / (1 + odds.sum(axis=1)))[:, None])
+        np.add.at(shares, rows, self._score(segments) * (sizes / totals[rows])[:, None])
         best = pa.array(self.languages).take(shares.argmax(axis=1))
         return as_struct(
             {
@@ -115,6 +132,24 @@ class LanguageModel:
             }
         )
 
+    def _score(self, segments: pa.Array) -> np.ndarray:
+        """Each segment's score for each language, from one matrix product."""
+        products = self.kernel.times(segments, self._columns)
+        regressions, strange, every = np.hsplit(products, [len(self.languages), -1])
+        familiar = 1 - strange.min(axis=1, keepdims=True) / every
+        odds = np.exp(_SHARPNESS * (regressions - _NONE_OF_THEM))
+        return odds / (1 + odds.sum(axis=1, keepdims=True)) * (familiar / _FAMILIAR_FROM).clip(0, 1)
+
+    @cached_property
+    def _columns(self) -> np.ndarray:
+        """The weights; counters of n-grams that are strange to each language, and to all; and ones.
+
+        A strange n-gram may fall on a common place by chance, so those that don't count for more.
+        """
+        is_strange = ~np.column_stack([self.common, self.common.any(axis=1)])
+        counters = is_strange * (len(is_strange) / np.maximum(is_strange.sum(axis=0), 1))
+        return np.column_stack([self.weights, counters, np.ones(len(counters))]).astype(np.float32)
+
 
 def fit_languages(
     docs: DataFrame,
@@ -133,18 +168,19 @@ def fit_languages(
     examples = sample.collect(sample.draw(known, counts), len(counts))
     segments, owners = kernel.segments(examples["text"])
     if not len(segments):
-        return LanguageModel(kernel, (), np.empty((0, 0)))
+        return LanguageModel(kernel, (), np.empty((0, 0)), np.empty((0, 0), bool))
     # Texts take turns, so that a long one doesn't supply all the landmarks.
     order = np.argsort(number_within(np.bincount(owners))[1], kind="stable")
     segments = segments.take(order)
     labels = examples["label"].take(owners[order]).dictionary_encode()
+    languages, classes = tuple(labels.dictionary.to_pylist()), labels.indices.to_numpy()
 
-    chosen = segments[: max(n_landmarks, len(labels.dictionary))]
+    chosen = segments[: max(n_landmarks, len(languages))]
     landmarks = np.concatenate([kernel.vectors(chosen[rows]) for rows in pieces(chosen)]).T
-    similarities = kernel.times(segments, landmarks)
-    coefficients = _nystrom_ridge(similarities, labels.indices.to_numpy(), ridge)
+    coefficients = _nystrom_ridge(kernel.times(segments, landmarks), classes, ridge)
     weights = landmarks @ coefficients.astype(np.float32)
-    return LanguageModel(kernel, tuple(labels.dictionary.to_pylist()), weights)
+    usage = [kernel.frequencies(segments.filter(classes == one)) for one in range(len(languages))]
+    return LanguageModel(kernel, languages, weights, np.column_stack(usage) >= _COMMON_FROM)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

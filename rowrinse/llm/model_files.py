@@ -18,14 +18,16 @@ from rowrinse.llm.quality_classifier import Network
 
 
 def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    arrays = {"weights": model.weights, "common": model.common}
     languages = np.array(model.languages, str)
-    _write(spark, path, kernel=astuple(model.kernel), languages=languages, weights=model.weights)
+    _write(spark, path, kernel=astuple(model.kernel), languages=languages, **arrays)
 
 
 def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
     stored = _read(spark, path)
     kernel = SpectrumKernel(*stored["kernel"].tolist())
-    return LanguageModel(kernel, tuple(stored["languages"].tolist()), stored["weights"])
+    languages = tuple(stored["languages"].tolist())
+    return LanguageModel(kernel, languages, stored["weights"], stored["common"])
 
 
 def save_quality_network(spark: SparkSession, network: Network, path: str) -> None:

@@ -1,5 +1,7 @@
 """The stages from raw documents to a training mix. The credential is made up for the test."""
 
+import random
+import string
 from collections import Counter
 
 import pytest
@@ -70,6 +72,19 @@ def test_texts_that_mix_known_languages_stay(spark, small_dir):
     assert_rows(kept.select("doc_id"), [row[:1] for row in rows])
 
 
+def test_unknown_languages_go_even_in_a_known_script_and_the_corpus_stays(spark, medium_dir):
+    # The sentences and the random letters are made up for the test.
+    foreign = [
+        "Wczoraj wieczorem poszliśmy na długi spacer wzdłuż rzeki, a potem zjedliśmy kolację.",
+        "Это предложение написано по-русски, и оно довольно длинное.",
+        "".join(random.Random(0).choices(string.ascii_lowercase + "   ", k=1500)),
+    ]
+    known = read_corpus(spark, medium_dir)
+    docs = known.union(corpus((None, text, None, "a") for text in foreign).select(COLUMNS))
+    kept = STAGES["language_id"](spark, docs, medium_dir)
+    assert_rows(kept.select("doc_id"), known.select("doc_id"))
+
+
 def test_the_whole_run_leaves_no_copy_and_no_benchmark_item(spark, small_dir):
     mixed = corpus_pipeline.run(spark, small_dir).collect()
     texts = {row.doc_id: " ".join(row.text.split()) for row in mixed}
