@@ -53,3 +53,30 @@ NEAR_DUPLICATE_CLASSES = f"""
         min(reached) AS component_id
     FROM reach GROUP BY doc_id
 """
+
+QUALITY_MEASURES_AND_VERDICTS = f"""
+    WITH split AS (
+        SELECT doc_id, whole, regexp_extract_all(whole, {_WORD}) AS words,
+            [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, {_WORD})] lines
+        FROM (SELECT doc_id, coalesce(text, '') AS whole FROM documents)
+    ), triples AS (
+        SELECT doc_id, unnest(range(1, len(words) - 1)) AS place,
+            unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, len(words) - 1)]) AS run
+        FROM split
+    ), repeated AS (
+        SELECT doc_id, count(DISTINCT place + step) AS n_covered
+        FROM (FROM triples QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1), range(3) t(step)
+        GROUP BY doc_id
+    )
+    SELECT doc_id, len(words) AS n_words,
+        coalesce(list_sum([len(word) FOR word IN words]), 0)::BIGINT AS word_chars,
+        len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        coalesce(n_covered, 0) AS n_repeat_words,
+        n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
+        NOT base_failed AND 10 * n_symbols <= n_words AND 2 * n_dup_lines <= len(lines)
+            AND 2 * len(regexp_extract_all(whole, '[A-Z]')) <= word_chars
+            AND 2 * len(regexp_extract_all(whole, '[0-9]')) <= word_chars
+            AND word_chars BETWEEN 2 * n_words AND 15 * n_words AS kept
+    FROM split LEFT JOIN repeated USING (doc_id)
+"""

@@ -8,10 +8,10 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rowrinse.llm import queries
+from rowrinse.llm import queries, sql
 from rowrinse.llm.quality_rules import RULES, Estimate, apply_rules, plan_cascade
 from rowrinse.llm.text_measures import Measures
-from tests.llm.support import assert_own_columns_pass, documents, prose, words_of
+from tests.llm.support import assert_own_columns_pass, documents, prose, sql_rows, words_of
 from tests.support import assert_rows, plan_of, stored_rows
 
 
@@ -101,3 +101,8 @@ def test_the_query_agrees_with_all_rules_in_plain_python(spark, medium_dir):
         kept = not any(rule(of) for rule in RULES.values())
         expected.append((row["doc_id"], *list(of.values())[:5], base_failed, kept))
     assert_rows(queries.quality_rules(spark, medium_dir), expected)
+
+
+def test_the_query_matches_its_sql(spark, medium_dir):
+    expected = sql_rows(sql.QUALITY_MEASURES_AND_VERDICTS, medium_dir)
+    assert_rows(queries.quality_rules(spark, medium_dir), expected)
