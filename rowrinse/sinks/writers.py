@@ -39,7 +39,7 @@ def swap_in_table(rows: DataFrame, path: str, file_format: str, **options) -> No
     """Like ``write_table``, but a job that fails leaves what was there before untouched.
 
     The rows are written once, into a hidden folder beside the path, and then renamed. What they
-    replace is kept in that folder, as ``superseded``.
+    replace is kept in that folder, as ``superseded``, and is put back if they can't be renamed.
     """
     spark = rows.sparkSession
     parent = storage.qualified(spark, path).rpartition("/")[0]
@@ -52,6 +52,8 @@ def swap_in_table(rows: DataFrame, path: str, file_format: str, **options) -> No
             log.info("The former %s is now %s", path, superseded)
         storage.rename(spark, draft, path)
     finally:
+        if storage.exists(spark, superseded) and not storage.exists(spark, path):
+            storage.rename(spark, superseded, path)
         if not storage.exists(spark, superseded):
             file_system, location = storage.locate(spark, own)
             file_system.delete(location, True)
@@ -60,7 +62,7 @@ def swap_in_table(rows: DataFrame, path: str, file_format: str, **options) -> No
 def write_parquet(rows: DataFrame, path: str, **options) -> DataFrame:
     """Replace a folder with unpartitioned Parquet, and return the rows as they are stored."""
     _overwriting(rows).options(**options).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(storage.as_pattern(path))
 
 
 def write_csv(rows: DataFrame, path: str, **options) -> None:

@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from rowrinse.sinks import snapshots
+from rowrinse import storage
+from rowrinse.sinks import snapshots, writers
 from rowrinse.sinks.keyed_table import KeyedTable
 from rowrinse.sinks.writers import replace_partitions, write_csv, write_partitioned, write_table
 from rowrinse.sources.readers import read_stage, read_typed
@@ -141,3 +142,23 @@ class TestKeyedTable:
         assert_rows(keyed.read(), [(1, 1, "a")])
         keyed.merge(update)
         assert_rows(keyed.read(), update)
+
+
+def test_a_swap_that_fails_between_its_renames_puts_the_old_table_back(tmp_path, monkeypatch):
+    def refuse_drafts(spark, path, new_path):
+        if storage.base_name(path) == "draft":
+            raise OSError("refused on purpose")
+        rename(spark, path, new_path)
+
+    rename, target = storage.rename, str(tmp_path / "out")
+    writers.swap_in_table(table("n int", (1,)), target, "parquet")
+    before = files_below(tmp_path)
+    monkeypatch.setattr(storage, "rename", refuse_drafts)
+    with pytest.raises(OSError, match="on purpose"):
+        writers.swap_in_table(table("n int", (2,)), target, "parquet")
+    assert files_below(tmp_path) == before
+
+
+def test_a_folder_named_like_a_pattern_returns_its_own_rows(tmp_path):
+    writers.write_parquet(table("n int", (1,)), str(tmp_path / "out1"))
+    assert_rows(writers.write_parquet(table("n int", (2,)), str(tmp_path / "out[1]")), [(2,)])
