@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 # JSON spellings of timestamps that keep their microseconds.
 EXACT_JSON_TIMES = {
@@ -42,3 +43,14 @@ def row_digest(names: Iterable[str]) -> Column:
     """
     row = F.struct(*[column(name) for name in sorted(names)])
     return F.unhex(F.sha2(F.to_json(row, EXACT_JSON_TIMES), 256))
+
+
+def row_fingerprint(schema: StructType) -> Column:
+    """A 64-bit hash of a row's values: enough to tell apart the versions of one key.
+
+    Spark's hashes skip nulls, so the places of these are hashed too, at any depth.
+    """
+    values = [column(name) for name in schema.names]
+    nested = [field.name for field in schema if isinstance(field.dataType, (ArrayType, StructType))]
+    shapes = [F.to_json(column(name)) for name in nested]
+    return F.xxhash64(*values, *[value.isNull() for value in values], *shapes)

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowrinse.functions.columns import row_fingerprint
 from rowrinse.functions.dates import wall_clock
+from rowrinse.session import shuffle_partitions
+from rowrinse.workspace import materialized
+
+# Keys are hashed to slots, 64 to a word. So many words are broadcast at most, whatever the size.
+SLOT_WORDS = 2**20
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -22,9 +29,55 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.select(*keys, "_latest.*").select(rows.columns)
 
 
+@contextmanager
+def merged_versions(
+    settled: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> Iterator[DataFrame]:
+    """The ``latest_per_key`` of two stored tables of one schema, to be read in a ``with`` block.
+
+    ``settled`` must have one row per key. Hashes are compared first, so that settled rows which
+    nothing rivals pass without a shuffle, and changes that merely repeat them are dropped. Keys
+    that share a slot with a changed one are shuffled needlessly, which doesn't alter the result.
+    """
+    # With a multiple of the shuffle's width, all keys of a word are compared in the same task.
+    width = shuffle_partitions(settled.sparkSession)
+    word = F.pmod(F.hash("_key"), max(SLOT_WORDS // width, 1) * width).alias("_word")
+    bit = F.expr("shiftleft(1L, CAST(pmod(_key, 64) AS int))")
+
+    def slots_where(name: str) -> Column:
+        return F.bit_or(F.when(F.col(name), bit)).alias(name)
+
+    def is_marked(name: str) -> Column:
+        return F.col(name).bitwiseAND(bit).eqNullSafe(bit)
+
+    def those(rows: DataFrame, wanted: Column) -> DataFrame:
+        placed = rows.withColumn("_key", F.xxhash64(*keys)).select("*", word)
+        return placed.join(F.broadcast(slots), "_word", "left").where(wanted).select(rows.columns)
+
+    compared = _compare_keys(settled, changes, keys).groupBy(word)
+    with materialized(compared.agg(slots_where("_differs"), slots_where("_in_both"))) as slots:
+        is_rivalled = is_marked("_differs") & is_marked("_in_both")
+        rivals = those(settled, is_rivalled).union(those(changes, is_marked("_differs")))
+        yield those(settled, ~is_rivalled).union(latest_per_key(rivals, keys, order))
+
+
 def split_by_time(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> list[DataFrame]:
     """The rows before the first of the ascending cuts, and those from each cut to the next."""
     moment, always = F.col(time), F.lit(True)
     started = [always, *[moment >= wall_clock(cut) for cut in cuts]]
     unfinished = [*[moment < wall_clock(cut) for cut in cuts], always]
     return [rows.where(start & end) for start, end in zip(started, unfinished, strict=True)]
+
+
+def _compare_keys(settled: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each hashed key of the changes, whether it is settled, and whether they bring news."""
+    hashes = F.xxhash64(*keys).alias("_key"), row_fingerprint(settled.schema).alias("row")
+    sides = settled.select(*hashes, F.lit(True).alias("is_settled")).union(
+        changes.select(*hashes, F.lit(False))
+    )
+    is_known = F.bool_or("is_settled")
+    compared = sides.groupBy("_key").agg(
+        (~is_known | (F.min("row") != F.max("row"))).alias("_differs"),
+        (is_known & ~F.bool_and("is_settled")).alias("_in_both"),
+    )
+    return compared.where(F.col("_differs") | F.col("_in_both"))

@@ -5,13 +5,16 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowrinse import storage
-from rowrinse.operators.versions import latest_per_key
-from rowrinse.session import shuffle_partitions
+from rowrinse.operators.versions import latest_per_key, merged_versions
+from rowrinse.session import scoped_settings, shuffle_partitions
+from rowrinse.sinks.writers import WRITE_UNSORTED
+from rowrinse.workspace import materialized
 
 # A bucket is the name and size of each folder that holds its rows, oldest first.
 Bucket = list[tuple[str, int]]
@@ -59,28 +62,61 @@ class KeyedTable:
         """Insert new keys and replace older rows. The batch must have the table's columns."""
         fresh = batch.schema.toDDL(), [[] for _ in range(shuffle_partitions(self.spark))]
         schema, buckets = self._contents() if self.exists() else fresh
-        merge = f"{self.next_merge_number():010d}"
-        self._add(self._scan(schema, []).unionByName(batch), f"{merge}/changes", buckets)
-        if outgrown := [bucket for bucket in buckets if self._is_outgrown(bucket)]:
-            rows = self._scan(schema, outgrown)
-            buckets = [[] if self._is_outgrown(bucket) else bucket for bucket in buckets]
-            self._add(rows, f"{merge}/rewritten", buckets)
+        merge, no_rows = f"{self.next_merge_number():010d}", self._scan(schema, [])
+        rows = no_rows.unionByName(batch)
+        if rows.dtypes != no_rows.dtypes:
+            raise ValueError(f"The batch's types don't fit those of {self.root}: {schema}")
+        if any(buckets):
+            with materialized(rows) as staged:
+                self._update(staged, merge, schema, buckets)
+        else:
+            self._add_changes(rows, merge, buckets)
         folder, contents = storage.join(self.root, merge), json.dumps([schema, buckets])
         storage.write_text(self.spark, storage.join(folder, _CONTENTS), contents)
         storage.mark_finished(self.spark, folder)
 
-    def _add(self, rows: DataFrame, name: str, buckets: list[Bucket]) -> None:
-        # This is the hash that Spark shuffles by, so a task holds whole buckets.
-        bucket, path = F.pmod(F.hash(*self.keys), len(buckets)), storage.join(self.root, name)
-        latest = latest_per_key(rows, self.keys, self.order).withColumn("key_bucket", bucket)
-        writer = latest.write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, "overwrite", "key_bucket")
+    def _update(self, staged: DataFrame, merge: str, schema: str, buckets: list[Bucket]) -> None:
+        """Rows for a bucket that they would outgrow go straight into its rewrite."""
+        added = self._sizes_by_bucket(staged, buckets)
+        outgrown = [n for n, size in added.items() if self._is_outgrown(buckets[n], size)]
+        is_rewritten = self._bucket_number(buckets).isin(outgrown)
+        if len(outgrown) < len(added):
+            self._add_changes(staged.where(~is_rewritten), merge, buckets)
+        if outgrown:
+            settled = self._scan(schema, [buckets[n][:1] for n in outgrown])
+            pending = self._scan(schema, [buckets[n][1:] for n in outgrown])
+            changes = pending.union(staged.where(is_rewritten))
+            for n in outgrown:
+                buckets[n].clear()
+            with merged_versions(settled, changes, self.keys, self.order) as latest:
+                self._add(latest, f"{merge}/rewritten", buckets)
+
+    def _add_changes(self, rows: DataFrame, merge: str, buckets: list[Bucket]) -> None:
+        self._add(latest_per_key(rows, self.keys, self.order), f"{merge}/changes", buckets)
+
+    def _add(self, latest: DataFrame, name: str, buckets: list[Bucket]) -> None:
+        path = storage.join(self.root, name)
+        placed = latest.withColumn("key_bucket", self._bucket_number(buckets))
+        writer = placed.write.option("partitionOverwriteMode", "static")
+        with scoped_settings(self.spark, WRITE_UNSORTED):
+            writer.parquet(path, "overwrite", "key_bucket")
         for folder in storage.glob(self.spark, storage.join(path, "key_bucket=*")):
             part = f"{name}/{storage.base_name(folder)}", storage.size_in_bytes(self.spark, folder)
             buckets[int(folder.rpartition("=")[2])].append(part)
 
-    def _is_outgrown(self, bucket: Bucket) -> bool:
-        sizes = [size for _, size in bucket]
+    def _bucket_number(self, buckets: list[Bucket]) -> Column:
+        # This is the hash that Spark shuffles by, so a task holds whole buckets.
+        return F.pmod(F.hash(*self.keys), len(buckets))
+
+    def _sizes_by_bucket(self, staged: DataFrame, buckets: list[Bucket]) -> dict[int, float]:
+        """The batch's bytes, shared among the buckets that it touches by their numbers of rows."""
+        counts = dict(staged.groupBy(self._bucket_number(buckets)).count().collect())
+        size = sum(storage.size_in_bytes(self.spark, unquote(uri)) for uri in staged.inputFiles())
+        n_rows = sum(counts.values())
+        return {n: size * count / n_rows for n, count in counts.items()}
+
+    def _is_outgrown(self, bucket: Bucket, added: float) -> bool:
+        sizes = [*[size for _, size in bucket], added]
         are_many = len(sizes) > 1 + self.max_change_folders
         return are_many or sum(sizes[1:]) > self.max_change_share * sum(sizes[:1])
 

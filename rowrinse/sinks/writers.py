@@ -28,6 +28,8 @@ CSV_OPTIONS = {
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # The options of a write whose caller sets the marker, after some further step.
 LEAVE_UNFINISHED = {_MARK_SUCCESS: False}
+# A task that writes to a few folders keeps a file open in each, instead of sorting and spilling.
+WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 def write_table(rows: DataFrame, path: str, file_format: str, **options) -> None:

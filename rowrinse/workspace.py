@@ -9,6 +9,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -72,6 +74,16 @@ def release(*tables: DataFrame) -> None:
         file_system.cancelDeleteOnExit(location)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize rows for a ``with`` block, and free them afterwards."""
+    stored = materialize(rows)
+    try:
+        yield stored
+    finally:
+        release(stored)
+
+
 def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """Materialize rows, and count them, or those that meet a condition, in the same pass."""
     tally = Observation()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
@@ -14,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import yaml
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -122,6 +122,24 @@ def largest_task_share(frame: DataFrame) -> float:
     return max(Counter(tasks.to_numpy()).values()) / len(tasks)
 
 
+def shuffled_bytes(action: Callable[[], object]) -> int:
+    """How many bytes the jobs of an action write to shuffles."""
+    context = SparkSession.active().sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
+def noise(seed: str) -> Column:
+    """Made-up text of 1,024 characters that follows from a column and hardly compresses."""
+    return F.concat(*[F.sha2(F.concat_ws("/", seed, F.lit(part)), 512) for part in range(8)])
+
+
 def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain()

@@ -10,11 +10,21 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rowrinse import storage
+from rowrinse.operators import versions
 from rowrinse.sinks import snapshots, writers
 from rowrinse.sinks.keyed_table import KeyedTable
 from rowrinse.sinks.writers import replace_partitions, write_csv, write_partitioned, write_table
 from rowrinse.sources.readers import read_stage, read_typed
-from tests.support import assert_rows, files_below, leave_unfinished, plan_of, table, write_files
+from tests.support import (
+    assert_rows,
+    files_below,
+    leave_unfinished,
+    noise,
+    plan_of,
+    shuffled_bytes,
+    table,
+    write_files,
+)
 
 MOMENT = datetime(2024, 11, 3, 9, 30, 0, 123456)
 
@@ -123,6 +133,40 @@ class TestKeyedTable:
         shuffled = plan_of(keyed.read()).partition("Exchange")[2]
         assert f"({2 if max_change_share else 0} paths)" in shuffled
 
+    def test_stored_and_repeated_rows_are_not_shuffled_again(self, spark, tmp_path):
+        keyed = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
+        rows = spark.range(3000).withColumns({"version": F.lit(1), "v": noise("id")})
+        first = shuffled_bytes(lambda: keyed.merge(rows.where("id < 2000")))
+        assert shuffled_bytes(lambda: keyed.merge(rows.where("id >= 2000"))) < 0.7 * first
+        assert shuffled_bytes(lambda: keyed.merge(rows.where("id < 2000"))) < 0.2 * first
+        assert_rows(keyed.read(), rows)
+
+    def test_a_rewrite_is_exact_when_keys_share_slots(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(versions, "SLOT_WORDS", 1)
+        first = [(k, 2, "b") for k in range(600)]
+        pending = [(k, 3, "pending") for k in range(0, 700, 50)]
+        last = [*first[:300], *[(k, k % 4, v) for k in range(500, 800) for v in "aac"]]
+        for rows, max_change_share in ((first, 0), (pending, 100), (last, 0)):
+            keyed = KeyedTable(spark, str(tmp_path), ["k"], ["version"], max_change_share)
+            keyed.merge(table(self.SCHEMA, *rows))
+        assert_rows(keyed.read(), {row[0]: row for row in sorted(first + pending + last)}.values())
+
+    def test_a_value_that_swaps_places_with_a_null_is_a_change(self, spark, tmp_path):
+        schema = "k int, a string, b string, s struct<x: int, y: int>, list array<int>"
+        older = [(1, None, "v", None, []), (2, "", "", (None, 1), []), (3, "", "", None, [None, 1])]
+        newer = [(1, "v", None, None, []), (2, "", "", (1, None), []), (3, "", "", None, [1, None])]
+        keyed = KeyedTable(spark, str(tmp_path), ["k"], ["a"], max_change_share=0)
+        for rows in (older, newer):
+            keyed.merge(table(schema, *rows))
+        assert_rows(keyed.read(), newer)
+
+    def test_a_wider_key_is_refused(self, spark, tmp_path):
+        keyed = KeyedTable(spark, str(tmp_path), ["k"], ["version"])
+        keyed.merge(table(self.SCHEMA, (1, 1, "a")))
+        with pytest.raises(ValueError, match="types"):
+            keyed.merge(table("k bigint, version int, v string", (1, 2, "b")))
+        assert_rows(keyed.read(), [(1, 1, "a")])
+
     def test_a_narrower_key_finds_its_row_and_a_further_column_is_refused(self, spark, tmp_path):
         keyed = KeyedTable(spark, str(tmp_path), ["k"], ["version"])
         keyed.merge(table("k bigint, version int, v string", *[(k, 1, "a") for k in range(9)]))
