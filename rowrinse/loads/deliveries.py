@@ -8,6 +8,7 @@ share their month, so a delivery is checked only against the digests of its own
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,12 @@ from rowrinse.functions.columns import column, row_digest
 from rowrinse.functions.dates import month_of, strict_date
 from rowrinse.operators.cleanse import drop_blank_keys, encode_flag, require_columns, usable_rows
 from rowrinse.plans.stages import Progress, run_stages
-from rowrinse.sinks.writers import replace_partitions, write_parquet, write_partitioned
+from rowrinse.sinks.writers import (
+    gather_by_folder,
+    replace_partitions,
+    write_parquet,
+    write_partitioned,
+)
 from rowrinse.sources.readers import read_stage, stored_schema
 from rowrinse.tables import REQUIRED_COLUMNS
 from rowrinse.workspace import materialize
@@ -29,6 +35,10 @@ DIGEST = "row_digest"
 MONTH = "trans_month"
 LOAD = "load_no"
 
+# A month with this share of a delivery is written by the tasks that drop the repeats, without a
+# second shuffle. The share bounds the number of files that such a task writes.
+LARGE_MONTH_SHARE = 1 / 32
+
 
 def append_load(delivery: DataFrame, table: str, load_no: int) -> None:
     """Add the delivery's unpublished rows in a folder of their own, leaving earlier loads alone.
@@ -41,8 +51,12 @@ def append_load(delivery: DataFrame, table: str, load_no: int) -> None:
         log.info("Load %s of %s is already finished", load_no, table)
         return
     is_first = not storage.finished_folders(spark, table, f"{LOAD}=*")
-    rows = _publishable(delivery) if is_first else _unpublished(delivery, _loads(spark, table))
-    write_partitioned(rows, folder, [MONTH])
+    months = _delivered_months(delivery)
+    if is_first:
+        rows = _publishable(delivery)
+    else:
+        rows = _unpublished(delivery, months, _loads(spark, table))
+    write_partitioned(rows, folder, [MONTH], _in_large_month(months))
 
 
 def read_loads(spark: SparkSession, table: str) -> DataFrame:
@@ -55,22 +69,23 @@ def read_loads(spark: SparkSession, table: str) -> DataFrame:
 
 def publish_by_month(rows: DataFrame, table: str) -> None:
     """Replace a table with the standard cleanse of the rows, ready for ``backfill``."""
-    write_partitioned(_publishable(rows), table, [MONTH])
+    write_partitioned(_publishable(rows), table, [MONTH], _in_large_month(_delivered_months(rows)))
 
 
 def backfill(delivery: DataFrame, table: str, stage: str) -> list[str]:
     """Fold a late delivery into the table, replacing only the months that gain rows; return those.
 
     Their new contents are complete in ``stage`` before any folder is replaced. If an earlier
-    backfill stopped while replacing folders, it is first finished from there.
+    backfill stopped while replacing folders, it is first finished from there. Published rows
+    already lie by month, so they are copied, and only their digests are shuffled.
     """
     spark, merged = delivery.sparkSession, storage.join(stage, "merged_months")
 
     def merge() -> None:
         published = read_stage(spark, table)
-        gained = materialize(_unpublished(delivery, published))
+        gained = materialize(_unpublished(delivery, _delivered_months(delivery), published))
         kept = published.where(F.col(MONTH).isin(_months(gained)))
-        write_parquet(kept.unionByName(gained), merged)
+        write_parquet(kept.unionByName(gather_by_folder(gained, [MONTH])), merged)
 
     stages = {
         "merge": merge,
@@ -110,16 +125,25 @@ def _months(rows: DataFrame) -> list[str]:
     return sorted(month for (month,) in rows.select(MONTH).distinct().collect())
 
 
+def _delivered_months(delivery: DataFrame) -> dict[str, int]:
+    """The number of rows in each month, repeats included."""
+    return dict(delivery.groupBy(_trans_month(delivery)).count().collect())
+
+
+def _in_large_month(months: Mapping[str, int]) -> Column:
+    least = LARGE_MONTH_SHARE * sum(months.values())
+    return F.col(MONTH).isin([month for month, n_rows in months.items() if n_rows >= least])
+
+
 def _publishable(rows: DataFrame) -> DataFrame:
     require_columns(rows, REQUIRED_COLUMNS)
     return _as_stored(usable_rows(rows))
 
 
-def _unpublished(delivery: DataFrame, published: DataFrame) -> DataFrame:
+def _unpublished(delivery: DataFrame, months: Iterable[str], published: DataFrame) -> DataFrame:
     """One shuffle, by digest, drops both the delivery's own repeats and what is published."""
     require_columns(delivery, REQUIRED_COLUMNS)
-    months = _months(delivery.select(_trans_month(delivery).alias(MONTH)))
-    seen = published.where(F.col(MONTH).isin(months)).select(DIGEST)
+    seen = published.where(F.col(MONTH).isin(list(months))).select(DIGEST)
     rows = _as_stored(drop_blank_keys(delivery)).dropDuplicates([DIGEST])
     return rows.join(seen, DIGEST, "left_anti").select([column(name) for name in rows.columns])
 

@@ -7,12 +7,13 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from rowrinse import storage
 from rowrinse.functions.columns import column, quoted
 from rowrinse.functions.csv_values import to_text
+from rowrinse.session import scoped_settings
 from rowrinse.sources.readers import SCHEMA_FILE, known_format
 
 log = logging.getLogger(__name__)
@@ -86,21 +87,40 @@ def as_csv_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns(texts)
 
 
-def write_partitioned(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
+def write_partitioned(
+    rows: DataFrame, path: str, folders: Sequence[str], in_large_folder: Column | None = None
+) -> None:
     """Replace a Parquet table that has one ``key=value`` folder level for each of ``folders``.
 
     The schema is stored with it, as folder names have no types and an empty table has no files.
-    Only then is the table marked as finished.
+    Only then is the table marked as finished. Rows are gathered by folder in a shuffle, except
+    for those that are ``in_large_folder``, which each task writes as it has them.
     """
-    writer = _partitioned(rows, folders).option("partitionOverwriteMode", "static")
+    if in_large_folder is None:
+        placed = gather_by_folder(rows, folders)
+    else:
+        stays = in_large_folder.eqNullSafe(True)
+        placed = rows.where(stays).union(gather_by_folder(rows.where(~stays), folders))
+    writer = _overwriting(placed).partitionBy(*folders).option("partitionOverwriteMode", "static")
     writer.options(**LEAVE_UNFINISHED).parquet(path)
     storage.write_text(rows.sparkSession, storage.join(path, SCHEMA_FILE), rows.schema.json())
     storage.mark_finished(rows.sparkSession, path)
 
 
 def replace_partitions(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
-    """Replace only those folders of a partitioned table for which there are rows."""
-    _partitioned(rows, folders).option("partitionOverwriteMode", "dynamic").parquet(path)
+    """Replace only those folders of a partitioned table for which there are rows.
+
+    Nothing is shuffled: each task writes a file to every folder for which it has rows. Rows that
+    are scattered over the tasks should go through ``gather_by_folder`` first.
+    """
+    writer = _overwriting(rows).partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
+    with scoped_settings(rows.sparkSession, WRITE_UNSORTED):
+        writer.parquet(path)
+
+
+def gather_by_folder(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that a small folder is in one task, and a large one is split over many."""
+    return rows.hint("rebalance", *[quoted(name) for name in folders])
 
 
 def write_report(spark: SparkSession, path: str, figures: Mapping[str, object]) -> None:
@@ -111,9 +131,3 @@ def write_report(spark: SparkSession, path: str, figures: Mapping[str, object])
 
 def _overwriting(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").option(_MARK_SUCCESS, True)
-
-
-def _partitioned(rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
-    # Rebalancing gathers a small folder into one file, but splits a large one over many tasks.
-    balanced = rows.hint("rebalance", *[quoted(name) for name in folders])
-    return _overwriting(balanced).partitionBy(*folders)

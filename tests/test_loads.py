@@ -2,13 +2,23 @@
 
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from rowrinse.exports.code_tables import CodeTable, with_codes
 from rowrinse.loads import deliveries, history
+from rowrinse.session import scoped_settings
 from rowrinse.sinks.writers import write_parquet
-from tests.support import assert_rows, files_below, leave_unfinished, table
+from tests.support import (
+    NO_BROADCAST,
+    assert_rows,
+    files_below,
+    leave_unfinished,
+    noise,
+    shuffled_bytes,
+    table,
+)
 
 JANUARY, FEBRUARY = "2025-01-15", "2025-02-15"
 
@@ -18,6 +28,13 @@ def delivery(*rows: tuple[str, str | None]):
     return table(schema, *[("1", "9", *row) for row in rows])
 
 
+def long_memos(spark, n_rows: int):
+    """Rows of about 1 KB each. One in a hundred is of February, and the others are of January."""
+    day = f"IF(id % 100 = 0, '{FEBRUARY}', '{JANUARY}') AS trans_date"
+    rows = spark.range(n_rows).withColumn("memo", noise("id"))
+    return rows.selectExpr("'1' AS acct_num", "'9' AS ssn", "'F' AS gender", day, "memo")
+
+
 def versions(*rows: tuple[int, int]):
     schema = """
         acct_num string, record_id bigint, updated_at timestamp_ntz, credit_limit decimal(12, 2),
@@ -57,6 +74,17 @@ class TestAppend:
         assert_rows(loaded.select("memo", "load_no"), [(None, 1), ("new", 2)])
 
 
+@pytest.mark.parametrize(
+    "publish", [deliveries.publish_by_month, partial(deliveries.append_load, load_no=1)]
+)
+def test_a_large_month_is_shuffled_once_and_a_small_one_is_one_file(spark, tmp_path, publish):
+    with scoped_settings(spark, NO_BROADCAST):
+        shuffled = shuffled_bytes(lambda: publish(long_memos(spark, 2000), str(tmp_path)))
+    assert 0 < shuffled < 1.5 * 2000 * 1024
+    assert len(list(tmp_path.glob("**/trans_month=2025-02/*.parquet"))) == 1
+    assert deliveries.rows_by_month(spark, str(tmp_path)) == {"2025-01": 1980, "2025-02": 20}
+
+
 class TestBackfill:
     @pytest.fixture
     def paths(self, tmp_path) -> tuple[str, str]:
@@ -76,6 +104,14 @@ class TestBackfill:
         months = deliveries.rows_by_month(spark, paths[0])
         assert months == {"2025-01": 1, "2025-02": 2, "unknown": 1}
 
+    def test_published_rows_are_not_shuffled(self, spark, tmp_path):
+        published, stage = str(tmp_path / "table"), str(tmp_path / "stage")
+        deliveries.publish_by_month(long_memos(spark, 2000), published)
+        late = long_memos(spark, 10).replace("F", "M", "gender")
+        shuffled = shuffled_bytes(lambda: deliveries.backfill(late, published, stage))
+        assert 0 < shuffled < 0.2 * 2000 * 1024
+        assert deliveries.rows_by_month(spark, published) == {"2025-01": 1989, "2025-02": 21}
+
     def test_a_backfill_stopped_while_replacing_loses_nothing(self, spark, paths, monkeypatch):
         def empty_a_month_and_stop(rows, published, folders):
             write_parquet(rows.drop(*folders).limit(0), f"{published}/trans_month=2025-02")
