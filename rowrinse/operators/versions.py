@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -17,6 +17,8 @@ from rowrinse.workspace import materialized
 # Keys are hashed to slots, 64 to a word. So many words are broadcast at most, whatever the size.
 SLOT_WORDS = 2**20
 
+IS_SETTLED = "_is_settled"
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row of each key that is greatest in ``order``, with null lowest.
@@ -32,33 +34,39 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 @contextmanager
 def merged_versions(
     settled: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> Iterator[DataFrame]:
+) -> Iterator[tuple[DataFrame, Callable[[DataFrame], DataFrame]]]:
     """The ``latest_per_key`` of two stored tables of one schema, to be read in a ``with`` block.
 
+    It comes in two parts: the winners of the keys that may change, each with ``IS_SETTLED`` if it
+    was stored already, and a function that picks the other keys' rows from any part of ``settled``.
+
     ``settled`` must have one row per key. Hashes are compared first, so that settled rows which
     nothing rivals pass without a shuffle, and changes that merely repeat them are dropped. Keys
     that share a slot with a changed one are shuffled needlessly, which doesn't alter the result.
     """
     # With a multiple of the shuffle's width, all keys of a word are compared in the same task.
     width = shuffle_partitions(settled.sparkSession)
-    word = F.pmod(F.hash("_key"), max(SLOT_WORDS // width, 1) * width).alias("_word")
+    word = F.pmod(F.hash("_key"), max(SLOT_WORDS // width, 1) * width)
     bit = F.expr("shiftleft(1L, CAST(pmod(_key, 64) AS int))")
+    differing = F.col("_differs")
+    rivalled = differing.bitwiseAND(F.col("_in_both"))
 
     def slots_where(name: str) -> Column:
         return F.bit_or(F.when(F.col(name), bit)).alias(name)
 
-    def is_marked(name: str) -> Column:
-        return F.col(name).bitwiseAND(bit).eqNullSafe(bit)
-
-    def those(rows: DataFrame, wanted: Column) -> DataFrame:
-        placed = rows.withColumn("_key", F.xxhash64(*keys)).select("*", word)
-        return placed.join(F.broadcast(slots), "_word", "left").where(wanted).select(rows.columns)
-
-    compared = _compare_keys(settled, changes, keys).groupBy(word)
-    with materialized(compared.agg(slots_where("_differs"), slots_where("_in_both"))) as slots:
-        is_rivalled = is_marked("_differs") & is_marked("_in_both")
-        rivals = those(settled, is_rivalled).union(those(changes, is_marked("_differs")))
-        yield those(settled, ~is_rivalled).union(latest_per_key(rivals, keys, order))
+    def those(rows: DataFrame, marks: Column, how: str) -> DataFrame:
+        marked = slots.select("_word", marks.alias("_marks")).where(F.col("_marks") != 0)
+        is_marked = (word == F.col("_word")) & (F.col("_marks").bitwiseAND(bit) != 0)
+        placed = rows.withColumn("_key", F.xxhash64(*keys))
+        return placed.join(F.broadcast(marked), is_marked, how).drop("_key")
+
+    compared = _compare_keys(settled, changes, keys).groupBy(word.alias("_word"))
+    words = compared.agg(slots_where("_differs"), slots_where("_in_both"))
+    with materialized(words.where(differing.isNotNull())) as slots:
+        stored = those(settled, rivalled, "semi").withColumn(IS_SETTLED, F.lit(True))
+        offered = those(changes, differing, "semi").withColumn(IS_SETTLED, F.lit(False))
+        winners = latest_per_key(stored.union(offered), keys, order)
+        yield winners, lambda rows: those(rows, rivalled, "anti")
 
 
 def split_by_time(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> list[DataFrame]:

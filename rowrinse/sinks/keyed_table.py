@@ -7,11 +7,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowrinse import storage
-from rowrinse.operators.versions import latest_per_key, merged_versions
+from rowrinse.operators.versions import IS_SETTLED, latest_per_key, merged_versions
 from rowrinse.session import scoped_settings, shuffle_partitions
 from rowrinse.sinks.writers import WRITE_UNSORTED
 from rowrinse.workspace import materialized
@@ -67,52 +67,89 @@ class KeyedTable:
         if rows.dtypes != no_rows.dtypes:
             raise ValueError(f"The batch's types don't fit those of {self.root}: {schema}")
         if any(buckets):
-            with materialized(rows) as staged:
-                self._update(staged, merge, schema, buckets)
+            tally, n_keys = Observation(), F.approx_count_distinct(F.xxhash64(*self.keys))
+            counted = rows.observe(tally, F.count("*").alias("n_rows"), n_keys.alias("n_keys"))
+            with materialized(counted) as staged:
+                added = self._sizes_by_bucket(staged, buckets, **tally.get)
+                self._update(staged, added, merge, schema, buckets)
         else:
             self._add_changes(rows, merge, buckets)
         folder, contents = storage.join(self.root, merge), json.dumps([schema, buckets])
         storage.write_text(self.spark, storage.join(folder, _CONTENTS), contents)
         storage.mark_finished(self.spark, folder)
 
-    def _update(self, staged: DataFrame, merge: str, schema: str, buckets: list[Bucket]) -> None:
+    def _update(
+        self,
+        staged: DataFrame,
+        added: dict[int, float],
+        merge: str,
+        schema: str,
+        buckets: list[Bucket],
+    ) -> None:
         """Rows for a bucket that they would outgrow go straight into its rewrite."""
-        added = self._sizes_by_bucket(staged, buckets)
         outgrown = [n for n, size in added.items() if self._is_outgrown(buckets[n], size)]
         is_rewritten = self._bucket_number(buckets).isin(outgrown)
         if len(outgrown) < len(added):
             self._add_changes(staged.where(~is_rewritten), merge, buckets)
         if outgrown:
-            settled = self._scan(schema, [buckets[n][:1] for n in outgrown])
-            pending = self._scan(schema, [buckets[n][1:] for n in outgrown])
-            changes = pending.union(staged.where(is_rewritten))
-            for n in outgrown:
-                buckets[n].clear()
-            with merged_versions(settled, changes, self.keys, self.order) as latest:
-                self._add(latest, f"{merge}/rewritten", buckets)
+            self._rewrite(staged.where(is_rewritten), outgrown, merge, schema, buckets)
 
     def _add_changes(self, rows: DataFrame, merge: str, buckets: list[Bucket]) -> None:
-        self._add(latest_per_key(rows, self.keys, self.order), f"{merge}/changes", buckets)
-
-    def _add(self, latest: DataFrame, name: str, buckets: list[Bucket]) -> None:
-        path = storage.join(self.root, name)
-        placed = latest.withColumn("key_bucket", self._bucket_number(buckets))
+        name = f"{merge}/changes"
+        self._add(latest_per_key(rows, self.keys, self.order), name, buckets, "overwrite")
+        for n, part in self._parts(name).items():
+            buckets[n].append(part)
+
+    def _rewrite(
+        self, rows: DataFrame, outgrown: list[int], merge: str, schema: str, buckets: list[Bucket]
+    ) -> None:
+        """Fold changes into buckets. One in which no change wins keeps its settled folder."""
+        name, tally = f"{merge}/rewritten", Observation()
+        settled = self._scan(schema, [buckets[n][:1] for n in outgrown])
+        changes = self._scan(schema, [buckets[n][1:] for n in outgrown]).union(rows)
+        won_in = F.collect_set(F.when(~F.col(IS_SETTLED), self._bucket_number(buckets)))
+        with merged_versions(settled, changes, self.keys, self.order) as (winners, unrivalled):
+            observed = winners.observe(tally, won_in.alias("buckets"))
+            self._add(observed.drop(IS_SETTLED), name, buckets, "overwrite")
+            if changed := set(tally.get["buckets"]):
+                stored = self._scan(schema, [buckets[n][:1] for n in changed])
+                self._add(unrivalled(stored), name, buckets, "append")
+        parts = self._parts(name)
+        for n in outgrown:
+            buckets[n] = [parts[n]] if n in changed else buckets[n][:1]
+
+    def _add(self, rows: DataFrame, name: str, buckets: list[Bucket], mode: str) -> None:
+        placed = rows.withColumn("key_bucket", self._bucket_number(buckets))
         writer = placed.write.option("partitionOverwriteMode", "static")
         with scoped_settings(self.spark, WRITE_UNSORTED):
-            writer.parquet(path, "overwrite", "key_bucket")
-        for folder in storage.glob(self.spark, storage.join(path, "key_bucket=*")):
+            writer.parquet(storage.join(self.root, name), mode, "key_bucket")
+
+    def _parts(self, name: str) -> dict[int, tuple[str, int]]:
+        """The name and size of the folder that each bucket has below a written one."""
+        parts = {}
+        for folder in storage.glob(self.spark, storage.join(self.root, name, "key_bucket=*")):
             part = f"{name}/{storage.base_name(folder)}", storage.size_in_bytes(self.spark, folder)
-            buckets[int(folder.rpartition("=")[2])].append(part)
+            parts[int(folder.rpartition("=")[2])] = part
+        return parts
 
     def _bucket_number(self, buckets: list[Bucket]) -> Column:
         # This is the hash that Spark shuffles by, so a task holds whole buckets.
         return F.pmod(F.hash(*self.keys), len(buckets))
 
-    def _sizes_by_bucket(self, staged: DataFrame, buckets: list[Bucket]) -> dict[int, float]:
-        """The batch's bytes, shared among the buckets that it touches by their numbers of rows."""
-        counts = dict(staged.groupBy(self._bucket_number(buckets)).count().collect())
+    def _sizes_by_bucket(
+        self, staged: DataFrame, buckets: list[Bucket], n_rows: int, n_keys: int
+    ) -> dict[int, float]:
+        """The batch's bytes, shared among the buckets that it touches by their numbers of rows.
+
+        Keys spread evenly, however hot some are. So if one row of each key is enough to outgrow all
+        buckets, the batch isn't read to count the others.
+        """
         size = sum(storage.size_in_bytes(self.spark, unquote(uri)) for uri in staged.inputFiles())
-        n_rows = sum(counts.values())
+        if n_keys > len(buckets):
+            least = size * n_keys / n_rows / len(buckets)
+            if all(self._is_outgrown(bucket, least) for bucket in buckets):
+                return dict.fromkeys(range(len(buckets)), least)
+        counts = dict(staged.groupBy(self._bucket_number(buckets)).count().collect())
         return {n: size * count / n_rows for n, count in counts.items()}
 
     def _is_outgrown(self, bucket: Bucket, added: float) -> bool:

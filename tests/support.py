@@ -135,6 +135,16 @@ def shuffled_bytes(action: Callable[[], object]) -> int:
     return so_far() - before
 
 
+def scanned_rows(action: Callable[[], object]) -> int:
+    """How many rows the jobs of an action read from files."""
+    context = SparkSession.active().sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(n).inputRecords() for n in stages)
+
+
 def noise(seed: str) -> Column:
     """Made-up text of 1,024 characters that follows from a column and hardly compresses."""
     return F.concat(*[F.sha2(F.concat_ws("/", seed, F.lit(part)), 512) for part in range(8)])

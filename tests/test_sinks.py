@@ -21,6 +21,7 @@ from tests.support import (
     leave_unfinished,
     noise,
     plan_of,
+    scanned_rows,
     shuffled_bytes,
     table,
     write_files,
@@ -141,6 +142,46 @@ class TestKeyedTable:
         assert shuffled_bytes(lambda: keyed.merge(rows.where("id < 2000"))) < 0.2 * first
         assert_rows(keyed.read(), rows)
 
+    def test_a_large_batch_of_new_keys_reads_each_row_twice(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(versions, "SLOT_WORDS", 64)
+        keyed = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
+        rows = spark.range(3000).withColumns({"version": F.lit(1), "v": noise("id")})
+        keyed.merge(rows.where("id < 2000"))
+        batch = table(rows.schema.toDDL(), *rows.where("id >= 2000").collect())
+        assert 3000 < scanned_rows(lambda: keyed.merge(batch)) <= 2 * 3000 + 3 * 64
+        assert_rows(keyed.read(), rows)
+
+    @pytest.mark.parametrize("winners", [[], [(0, 2, "c")], [(0, 3, None)], [(100, None, None)]])
+    def test_a_bucket_is_copied_only_if_a_change_wins_in_it(self, spark, tmp_path, winners):
+        def folders():
+            return {file.rpartition("/")[0] for file in keyed.read().inputFiles()}
+
+        keyed = KeyedTable(spark, str(tmp_path), ["k"], ["version"], max_change_share=0)
+        rows = [(k, 2, "b") for k in range(100)]
+        losers = [(k, *rest) for k in range(50) for rest in ((1, "z"), (2, None), (None, "z"))]
+        keyed.merge(table(self.SCHEMA, *rows))
+        before = folders()
+        keyed.merge(table(self.SCHEMA, *rows, *rows, *losers, *winners))
+        keyed.merge(table(self.SCHEMA))
+        assert_rows(keyed.read(), {row[0]: row for row in rows + winners}.values())
+        assert len(folders() - before) == len(before - folders()) == len(winners)
+
+    def test_a_batch_of_repeats_settles_the_changes_that_were_pending(self, spark, tmp_path):
+        rows = [(k, 2, "b") for k in range(100)]
+        pending = [(0, 3, "won"), *[(k, 1, "lost") for k in range(1, 100)]]
+        for batch, max_change_share in ((rows, 0), (pending, 100), (rows, 0)):
+            keyed = KeyedTable(spark, str(tmp_path), ["k"], ["version"], max_change_share)
+            keyed.merge(table(self.SCHEMA, *batch))
+        assert_rows(keyed.read_versions(), [pending[0], *rows[1:]])
+
+    def test_a_batch_that_is_large_by_a_hot_key_rewrites_one_bucket(self, spark, tmp_path):
+        keyed = KeyedTable(spark, str(tmp_path), ["k"], ["id"])
+        rows = spark.range(4000).withColumn("v", noise("id"))
+        keyed.merge(rows.where("id < 2000").withColumn("k", F.col("id")))
+        keyed.merge(rows.where("id >= 2000").withColumn("k", F.least("id", F.lit(2050))))
+        assert len(list(tmp_path.glob("0000000002/rewritten/key_bucket=*"))) == 1
+        assert_rows(keyed.read().select("k", "id"), [*[(k, k) for k in range(2050)], (2050, 3999)])
+
     def test_a_rewrite_is_exact_when_keys_share_slots(self, spark, tmp_path, monkeypatch):
         monkeypatch.setattr(versions, "SLOT_WORDS", 1)
         first = [(k, 2, "b") for k in range(600)]
