stream_dedup_within_horizon: merge each batch only once

Symptom: A batch that closed bursts was merged and stored, merged again with the open bursts, and then scanned in full for each of its two outputs.
Evidence: On 2,038,700 input rows the query read 17,350,297 rows in 35 stages: five passes and two shuffles of whole rows for each batch, and one more merge to read the result.
Fix: Such a batch now goes straight into one merge with the open bursts. Finished and open bursts are stored apart, through a new split_by argument of materialize, so each output reads only its own rows. A single open folder is not merged again when read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1411 -> 1243 s, shuffle 4.70 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 5.33 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7932 -> 5800 s, shuffle 28.20 -> 13.91 GB, spill 72.53 -> 30.83 GB, read 40.00 -> 33.06 GB, longest task 49 -> 54 s, peak JVM execution memory of a task 2026 -> 1824 MB; with hot keys, at 1 GB of input CPU 1325 -> 1238 s, shuffle 4.75 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 6.42 -> 5.28 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 436 -> 453 MB.

@@ -2,8 +2,8 @@
 
 A watermark would drop rows that come too late. So the open bursts are kept as Parquet folders
 beside the stream's checkpoint instead, where a row of any age can join them. Each batch adds a
-folder. Whenever the stream has moved on by a day, the folders are merged, and the bursts that can
-no longer grow are appended to the output and forgotten.
+folder, unless it moves the stream on by a day. Then it is merged with all folders in one shuffle,
+and the bursts that can no longer grow are appended to the output and forgotten.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from rowrinse import storage
 from rowrinse.functions.columns import row_digest
 from rowrinse.functions.dates import epoch_micros
 from rowrinse.operators.cleanse import drop_blank_keys
-from rowrinse.sinks.writers import write_parquet
+from rowrinse.sinks.writers import WRITE_UNSORTED, write_parquet
 from rowrinse.streaming.runtime import StreamRuntime
 from rowrinse.tables import TEXT_COLUMNS, text_schema
 from rowrinse.workspace import materialize, release
@@ -93,24 +93,31 @@ def start_burst_collapse(
             file_system.delete(location, True)
             written.remove(superseded)
 
-        new = keep_open(_merge(_as_bursts(batch, state.closed_until), gap), f"{batch_id}-new")
-        state = replace(state, batch=batch_id, open_folders=[*state.open_folders, new])
-        (until,) = _read(spark, [new]).agg(F.max(last) - disorder).first()
+        arrived = _as_bursts(batch, state.closed_until)
+        (until,) = arrived.agg(epoch_micros(F.max("last_landed")) - disorder).first()
         if until is not None and until >= state.closed_until + _CLOSING_INTERVAL:
-            merged = materialize(_merge(_read(spark, state.open_folders), gap))
-            write_parquet(merged.where(last + gap < until), f"{output_path}/batch={batch_id}")
-            rest = keep_open(merged.where(last + gap >= until), f"{batch_id}-rest")
-            release(merged)
+            merged = _merge(arrived.union(_read(spark, state.open_folders)), gap)
+            split = materialize(merged.withColumn("is_open", last + gap >= until), "is_open")
+            finished = split.where(~F.col("is_open")).drop("is_open")
+            write_parquet(finished, f"{output_path}/batch={batch_id}")
+            rest = keep_open(split.where("is_open").drop("is_open"), f"{batch_id}-rest")
+            release(split)
             state = replace(state, closed_until=until, open_folders=[rest])
-        state.save(spark, checkpoint)
+        else:
+            new = keep_open(_merge(arrived, gap), f"{batch_id}-new")
+            state = replace(state, open_folders=[*state.open_folders, new])
+        replace(state, batch=batch_id).save(spark, checkpoint)
 
-    return runtime.start(spark, delivered.writeStream.foreachBatch(collapse), _MERGE_LOCALLY)
+    writer = delivered.writeStream.foreachBatch(collapse)
+    return runtime.start(spark, writer, {**_MERGE_LOCALLY, **WRITE_UNSORTED})
 
 
 def read_open_bursts(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The bursts that may still grow, as of the job's last finished batch."""
     state = _Progress.load(spark, checkpoint)
-    return _merge(_read(spark, state.open_folders), state.horizon)
+    stored = _read(spark, state.open_folders)
+    # Each folder was merged when it was written.
+    return _merge(stored, state.horizon) if len(state.open_folders) > 1 else stored
 
 
 def read_bursts(spark: SparkSession, output_path: str, checkpoint: str) -> DataFrame:

@@ -54,13 +54,16 @@ def output_paths(spark: SparkSession, output: str | None, *names: str) -> list[s
     return [storage.join(root, name) for name in names]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into a scratch table, and return them without their lineage."""
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
+    """Compute rows once, into a scratch table, and return them without their lineage.
+
+    Each value of ``split_by``, the last column, gets its own folder, which a filter reads alone.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     path = storage.join(folder, "rows")
     with scoped_settings(spark, _FREE_SHUFFLE_FILES):
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=split_by)
     stored = spark.read.schema(rows.schema).parquet(path)
     _folders[stored] = folder
     return stored

@@ -15,7 +15,7 @@ from rowrinse.sources.readers import read_source
 from rowrinse.streaming import bursts, current_tables, etl
 from rowrinse.streaming.runtime import StreamRuntime, read_arrivals
 from rowrinse.tables import SCHEMAS
-from tests.support import assert_rows, entry, plan_of, table, write_files, write_spec
+from tests.support import assert_rows, entry, plan_of, scanned_rows, table, write_files, write_spec
 
 KEYED = "acct_num string, ssn string, gender string"
 LANDED = "acct_num string, ssn string, tenant_id bigint, landed_at timestamp_ntz"
@@ -158,6 +158,26 @@ class TestBursts:
         still_open = bursts.read_open_bursts(spark, job.runtime.checkpoint)
         assert_rows(still_open.select("acct_num", "n_copies"), [("1", 1), ("2", 1)])
 
+    def test_a_batch_that_closes_bursts_is_merged_once(self, spark, job, start):
+        arriving = landing(*[(str(n), n / 10) for n in range(300)])
+        assert 300 <= scanned_rows(lambda: job.run(start, arriving)) <= 3 * 300
+        found = bursts.read_bursts(spark, job.output, job.runtime.checkpoint)
+        assert found.count() == 300 and "Exchange" not in plan_of(found)
+
+    def test_unusable_rows_close_nothing_and_open_folders_add_up(self, spark, job, start):
+        job.run(start, table(LANDED, ("1", "9", 1, None)))
+        job.run(start, landing(("1", 0), ("1", 0), (" ", 100), (None, 100)))
+        job.run(start, landing())
+        job.run(start, landing(("1", 0.5), ("2", 0.5)))
+        job.replay_last_batch(start)
+        assert spark.read.parquet(job.output).isEmpty()
+        still_open = bursts.read_open_bursts(spark, job.runtime.checkpoint)
+        assert_rows(still_open.select("acct_num", "n_copies"), [("1", 3), ("2", 1)])
+        job.run(start, landing(("2", 7.5), ("3", 20)))
+        finished = spark.read.parquet(job.output)
+        assert finished.drop("batch").dtypes == still_open.dtypes
+        assert_rows(finished.select("acct_num", "n_copies"), [("1", 3), ("2", 2)])
+
     def test_late_rows_join_and_bridge_bursts_that_are_already_written(self, spark, job, start):
         job.run(start, landing(("1", 0), ("2", 9)))
         job.run(start, landing(("1", 6), ("2", 20), ("3", 100)))
